@@ -49,8 +49,8 @@ def score_listings(
     )
 
 
-def score_stream(cleaned: DataFrame, folder: str, benchmarks: DataFrame) -> DataFrame:
-    """Append the scores of a stream's new rows to a table in the folder, and return that table."""
-    scores = score_listings(cleaned, benchmarks)
+def score_stream(cleaned: DataFrame, folder: str, benchmarks: DataFrame, **options) -> DataFrame:
+    """Append the scores of a stream's new rows to a table in the folder, and return it. Options go to `score_listings`."""
+    scores = score_listings(cleaned, benchmarks, **options)
     run_to_end(scores.writeStream.format("parquet").option("path", f"{folder}/scores"), f"{folder}/checkpoint")
     return cleaned.sparkSession.read.schema(scores.schema).parquet(f"{folder}/scores")

@@ -1,14 +1,15 @@
 """Building small inputs, and comparing results as bags of rows."""
 
 import math
+from contextlib import contextmanager
 from datetime import datetime, timedelta, timezone
 from pathlib import Path
 
 import duckdb
+import pytest
 
 from hearthlake.crosscheck import expand_includes
-
-TABLES = ("source_registry", "landed_files", "scraped_listings", "staged_listings", "listing_history")
+from hearthlake.storage.batches import BatchFolder
 
 
 def instant(days=0.0, **offset):
@@ -35,9 +36,8 @@ def duck(data_dir, sql):
     """The rows of a DuckDB statement over a data folder's tables."""
     with duckdb.connect() as connection:
         connection.execute("SET TimeZone = 'UTC'")
-        for table in TABLES:
-            path = Path(data_dir, f"{table}.parquet")
-            connection.execute(f"CREATE VIEW {table} AS FROM '{path / '*.parquet' if path.is_dir() else path}'")
+        for path in Path(data_dir).glob("*.parquet"):
+            connection.execute(f"CREATE VIEW {path.stem} AS FROM '{path / '*.parquet' if path.is_dir() else path}'")
         return connection.sql(expand_includes(sql)).to_arrow_table().to_pylist()
 
 
@@ -60,3 +60,40 @@ def _sort_key(row):
     values = [row[name] for name in sorted(row)]
     exact = [value.timestamp() if isinstance(value, datetime) else value for value in values if not isinstance(value, float)]
     return repr(exact), [value for value in values if isinstance(value, float)]
+
+
+@contextmanager
+def settings(spark, **overrides):
+    """Force `spark.sql.` settings for a block; underscores in the names stand for dots."""
+    keys = {"spark.sql." + name.replace("_", "."): str(value) for name, value in overrides.items()}
+    before = {key: spark.conf.get(key, None) for key in keys}
+    for key, value in keys.items():
+        spark.conf.set(key, value)
+    try:
+        yield
+    finally:
+        for key, value in before.items():
+            spark.conf.unset(key) if value is None else spark.conf.set(key, value)
+
+
+def final_plan(frame):
+    """The physical plan as it was run."""
+    frame.collect()
+    return frame._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+
+
+@contextmanager
+def crash_on_write(monkeypatch, folder_name, finished=False):
+    """Expect the block to fail on writing a batch to this folder, just before or after the batch is finished."""
+    store = BatchFolder._store
+
+    def store_and_crash(self, rows, batch):
+        if not self.path.endswith(folder_name):
+            return store(self, rows, batch)
+        writer = rows.write.mode("overwrite").option("mapreduce.fileoutputcommitter.marksuccessfuljobs", finished)
+        writer.parquet(f"{self.path}/{batch.partition}")
+        raise RuntimeError("crash made up for the test")
+
+    with monkeypatch.context() as patch, pytest.raises(Exception, match="crash made up for the test"):
+        patch.setattr(BatchFolder, "_store", store_and_crash)
+        yield
