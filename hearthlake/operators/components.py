@@ -1,8 +1,8 @@
 """Connected components of a graph with 64-bit node ids.
 
 Passes alternate the two rewirings of Kiveris et al., "Connected Components in MapReduce and Beyond"
-(2014), which need a number of passes logarithmic in the longest chain. Their small-star step is
-widened to contract all edges that a task holds, so short chains finish in very few passes.
+(2014), which need few passes even for long chains. Between them each task contracts the edges that
+it happens to hold. That saves passes, but the result never depends on which edges meet.
 """
 
 from collections.abc import Iterator
@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hearthlake.operators.joins import join_on_keys
-from hearthlake.storage.scratch import checkpointed
+from hearthlake.storage.scratch import stored
 
 # The most edges that a task holds in memory at a time.
 EDGES_PER_CHUNK = 2_000_000
@@ -25,16 +25,14 @@ def connected_components(edges: DataFrame, edges_per_chunk: int = EDGES_PER_CHUN
 
     `edges` has two id columns. A component's least node gets no row, like a node without edges.
     """
-    links = edges.toDF("a", "b").where("a <> b").selectExpr(
-        "CAST(greatest(a, b) AS BIGINT) AS node", "CAST(least(a, b) AS BIGINT) AS component"
-    )
+    ends = edges.toDF("a", "b").where("a <> b")
+    links = ends.selectExpr("bigint(greatest(a, b)) AS node", "bigint(least(a, b)) AS component")
     while True:
-        # Rebalancing keeps a node's links together, except that it splits those of a hub across tasks.
         contracted = links.hint("rebalance", "node").mapInArrow(partial(_contract, edges_per_chunk), links.schema)
-        links = checkpointed(contracted)
+        links = stored(contracted, "links")
         if _is_star_forest(links):
             return links
-        links = _skip_to_least_neighbour(links)
+        links = _small_star(_large_star(links))
 
 
 def with_component(rows: DataFrame, node: str, edges: DataFrame, name: str) -> DataFrame:
@@ -45,16 +43,25 @@ def with_component(rows: DataFrame, node: str, edges: DataFrame, name: str) -> D
 
 def _is_star_forest(links: DataFrame) -> bool:
     """Whether every node has one link at most, and that link ends at a node with none."""
-    ends = links.selectExpr("inline(array(struct(node AS id, 1 AS leaves), struct(component AS id, 0 AS leaves)))")
-    degrees = ends.groupBy("id").agg(F.max("leaves").alias("leaves"), F.count("*").alias("degree"))
-    return degrees.where("leaves = 1 AND degree > 1").isEmpty()
+    ends = links.selectExpr("stack(2, node, true, component, false) AS (id, links_on)")
+    degrees = ends.groupBy("id").agg(F.max("links_on").alias("links_on"), F.count("*").alias("degree"))
+    return degrees.where("links_on AND degree > 1").isEmpty()
 
 
-def _skip_to_least_neighbour(links: DataFrame) -> DataFrame:
-    """The large-star step: a link to a node moves on to the least node that this one links to."""
-    onward = links.groupBy("node").agg(F.min("component")).toDF("component", "_onward")
-    moved = join_on_keys(links, onward, ["component"], "left")
-    return moved.select("node", F.coalesce("_onward", "component").alias("component"))
+def _least_linked(links: DataFrame) -> DataFrame:
+    return links.groupBy("node").agg(F.min("component").alias("least"))
+
+
+def _large_star(links: DataFrame) -> DataFrame:
+    """A link to a node moves on to the least node that this one links to."""
+    moved = join_on_keys(links, _least_linked(links).withColumnRenamed("node", "component"), ["component"], "left")
+    return moved.select("node", F.coalesce("least", "component").alias("component")).distinct()
+
+
+def _small_star(links: DataFrame) -> DataFrame:
+    """A node keeps only its least link, and the other nodes that it linked to link there instead."""
+    compared = join_on_keys(links, _least_linked(links), ["node"])
+    return compared.selectExpr("if(component = least, node, component) AS node", "least AS component").distinct()
 
 
 def _contract(edges_per_chunk: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

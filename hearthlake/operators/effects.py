@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hearthlake.operators.joins import join_on_keys
-from hearthlake.storage.scratch import checkpointed
+from hearthlake.storage.scratch import checkpointed, stored
 
 # Up to this many kinds per model, the equations are solved directly, and beyond it by conjugate gradients.
 MAX_DIRECT_KINDS = 500
@@ -110,7 +110,7 @@ def _solve_iteratively(terms: DataFrame) -> DataFrame:
     tolerance = terms.agg(F.expr("sum(_weight * _value * _value)")).first()[0] * _RELATIVE_RESIDUAL**2
     while remaining > tolerance:
         along = join_on_keys(terms.drop("_value"), state.selectExpr(*_KIND, "direction AS _value"), _KIND)
-        state = checkpointed(join_on_keys(state, _pull_per_kind(along).drop("scale"), _KIND))
+        state = stored(join_on_keys(state, _pull_per_kind(along).drop("scale"), _KIND), "effects")
         step = remaining / state.agg(F.expr("sum(direction * pull)")).first()[0]
         state = state.withColumns(
             {"_effect": F.col("_effect") + F.col("direction") * step, "residual": F.col("residual") - F.col("pull") * step}

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from hearthlake.operators.joins import join_on_keys
 from hearthlake.operators.latest import top_per_key
-from hearthlake.storage.scratch import checkpointed
+from hearthlake.storage.scratch import checkpointed, stored
 
 TAIL_VALUES = 900
 
@@ -51,7 +51,7 @@ def trim_outliers(
         if unsettled.isEmpty():
             return join_on_keys(totals, reduce(DataFrame.union, settled).drop("settled"), keys)
         inside = join_on_keys(values.drop("steps"), unsettled, keys).where("value BETWEEN kept_min AND kept_max")
-        values = checkpointed(inside.drop("kept_min", "kept_max"))
+        values = stored(inside.drop("kept_min", "kept_max"), "untrimmed_values")
 
 
 def _trim_tails(values: DataFrame, keys: Sequence[str], deviations: int, tail_values: int) -> DataFrame:

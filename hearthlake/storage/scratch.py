@@ -34,7 +34,7 @@ def new_folder(spark: SparkSession, label: str) -> str:
 
 
 def checkpointed(rows: DataFrame) -> DataFrame:
-    """Compute the rows once and cut their lineage, for a result that is used twice or is fed to a loop."""
+    """Compute the rows once and cut their lineage, for a result that is used twice."""
     shared_folder(rows.sparkSession)
     return rows.checkpoint()
 
@@ -43,6 +43,8 @@ def stored(rows: DataFrame, label: str) -> DataFrame:
     """Write the rows as a new Parquet table in the shared folder and read that table.
 
     Unlike a checkpoint, the table can be pruned by column, and its size is known when a join is planned.
+    Loops need that: a checkpoint inherits its plan's size estimate, which each join multiplies, until
+    planning itself stalls on numbers with millions of digits.
     """
     path = new_folder(rows.sparkSession, label)
     rows.write.parquet(path)
