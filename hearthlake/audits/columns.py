@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hearthlake.functions.text import clean_text
+from hearthlake.operators.columns import Conversion
 from hearthlake.plans import cleaning
 from hearthlake.schema import SEEN_AT
 
@@ -17,11 +18,11 @@ _LOSSY = (
     cleaning.INTEGERS,
     cleaning.INSTANTS,
     cleaning.MONTHS,
-    cleaning.Conversion(cleaning.modified_time, ("modified_date_raw",)),
+    Conversion(cleaning.modified_time, ("modified_date_raw",)),
 )
 
 
-def cleaning_losses(scraped: DataFrame, conversions: Sequence[cleaning.Conversion] = _LOSSY) -> DataFrame:
+def cleaning_losses(scraped: DataFrame, conversions: Sequence[Conversion] = _LOSSY) -> DataFrame:
     """Per converted column: how many values are null, null words, lost and converted, and the commonest lost one."""
     columns = [name for conversion in conversions for name in conversion.columns]
     cells = scraped.unpivot(SEEN_AT, columns, "column_name", "given")

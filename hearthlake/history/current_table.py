@@ -8,9 +8,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from hearthlake.functions.dates import utc_midnight, utc_month
-from hearthlake.operators.latest import latest_per_key
 from hearthlake.operators.rules import Rule
-from hearthlake.plans.current import RECENCY, recency
+from hearthlake.plans.current import RECENCY, current_listings, recency
 from hearthlake.plans.quality import LISTING_RULES, evaluate_rules, quarantined_rows, validated_rows
 from hearthlake.session import WIDE_ROW_SETTINGS, session_settings
 from hearthlake.storage.batches import BatchFolder
@@ -46,7 +45,7 @@ class CurrentTable(KeyedTable):
                 F.struct(recency().alias("recency"), *self._remember).alias("previous"),
             )
             # A load need not come from whole files, so equally recent rows can differ; the dearest is taken.
-            candidates = latest_per_key(load, self.keys, [*RECENCY, "price"])
+            candidates = current_listings(load, tie_breaks=["price"])
             compared = candidates.join(stored, "listing_id", "left")
             changes = compared.where(F.isnull("previous") | (recency() > F.col("previous.recency"))).withColumns(
                 {

@@ -1,22 +1,34 @@
-"""Applying one column function to a group of columns."""
+"""Applying column functions to groups of columns."""
 
 from collections.abc import Callable, Iterable
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
-def map_columns(rows: DataFrame, names: Iterable[str], convert: Callable[[Column], Column]) -> DataFrame:
-    """Convert the named columns in place. They must share a type; those that the input lacks are skipped.
+class Conversion(NamedTuple):
+    """A column function, and the columns of one type to which it applies."""
 
-    The columns pass through one array, so the plan holds the function once however many there are.
+    convert: Callable[[Column], Column]
+    columns: tuple[str, ...]
+
+
+def map_columns(rows: DataFrame, conversions: Iterable[Conversion]) -> DataFrame:
+    """Convert columns in place, each by one conversion at most. Those that the input lacks are skipped.
+
+    A conversion's columns pass through one array, so the plan holds its function once however many there are.
     Sixty separate copies of the text cleaner would overflow the JVM's limit on the size of a method.
     """
     columns = rows.columns
-    present = [name for name in dict.fromkeys(names) if name in columns]
-    if not present:
+    arrays, converted = {}, {}
+    for number, conversion in enumerate(conversions):
+        present = [name for name in dict.fromkeys(conversion.columns) if name in columns]
+        if repeated := converted.keys() & present:
+            raise ValueError(f"Columns with two conversions: {sorted(repeated)}")
+        if present:
+            arrays[f"_converted_{number}"] = F.transform(F.array(*present), conversion.convert)
+            converted |= {name: f"_converted_{number}[{index}] AS `{name}`" for index, name in enumerate(present)}
+    if not arrays:
         return rows
-    converted = rows.withColumn("_converted", F.transform(F.array(*present), lambda value: convert(value)))
-    return converted.selectExpr(
-        *(f"_converted[{present.index(name)}] AS `{name}`" if name in present else f"`{name}`" for name in columns)
-    )
+    return rows.withColumns(arrays).selectExpr(*(converted.get(name, f"`{name}`") for name in columns))

@@ -1,8 +1,4 @@
-"""Exact percentiles and ranks of groups that are too large to sort in one task.
-
-Equal values are counted first. The distinct values then fall into narrow ranges, which are sorted
-apart from each other; only the few thousand range totals of a group ever meet in one place.
-"""
+"""Exact percentiles and ranks of groups that are too large to sort in one task."""
 
 from collections.abc import Mapping, Sequence
 
@@ -11,22 +7,56 @@ from pyspark.sql import functions as F
 
 from hearthlake.operators.joins import join_on_keys
 
-# Ranges grow with the value: each spans about 0.4% of it.
+# A percentile sketch of this accuracy is off by at most one rank in this many.
+BRACKET_ACCURACY = 20_000
+
+# Values are ranked in ranges that grow with the value: each spans about 0.4% of it.
 _RANGES_PER_LOG_UNIT = 256
 
 
 def exact_percentiles(
-    rows: DataFrame, keys: Sequence[str], value: str, percents: Mapping[str, int], count: str
+    rows: DataFrame,
+    keys: Sequence[str],
+    value: str,
+    percents: Mapping[str, int],
+    count: str,
+    accuracy: int = BRACKET_ACCURACY,
 ) -> DataFrame:
-    """Per group with non-null values: their number n, and for each percent the value at rank ceil(percent x n / 100)."""
-    ranks = {name: f"greatest(({percent} * _total + 99) DIV 100, 1)" for name, percent in percents.items()}
-    holds_a_rank = " OR ".join(f"{rank} - _below_range BETWEEN 1 AND _in_range" for rank in ranks.values())
-    values = _ranked_values(rows, keys, value, ranges_where=holds_a_rank)
-    picks = (
-        F.expr(f"max(`{value}`) FILTER (WHERE {rank} - _below BETWEEN 1 AND _copies) AS `{name}`")
-        for name, rank in ranks.items()
+    """Per group with non-null values: their number n, and for each percent p the value at rank ceil(p x n / 100).
+
+    A first pass sketches each group, which brackets every percentile between two nearby values. A second
+    moves all values outside a bracket to its nearer end. That leaves the percentile as it is, and so few
+    distinct values, at most 6 in `accuracy` whatever their distribution, that one task can sort them.
+    """
+    values = rows.select(*keys, F.col(value).alias("_value")).where("_value IS NOT NULL")
+    bracketed = join_on_keys(values, _brackets(values, keys, sorted(set(percents.values())), accuracy), keys)
+    candidates = (
+        bracketed.select(*keys, "_total", "_value", F.inline("_brackets"))
+        .groupBy(*keys, "_total", "_percent", F.expr("least(greatest(_value, _low), _high)").alias("_value"))
+        .agg(F.count("*").alias("_copies"))
+    )
+    reached = F.sum("_copies").over(Window.partitionBy(*keys, "_percent").orderBy("_value"))
+    picks = (F.expr(f"min(_value) FILTER (WHERE _percent = {p})").alias(name) for name, p in percents.items())
+    return (
+        candidates.repartition(*keys)
+        .withColumn("_reached", reached)
+        .where("_reached * 100 >= _total * _percent")
+        .groupBy(*keys)
+        .agg(F.max("_total").alias(count), *picks)
+    )
+
+
+def _brackets(values: DataFrame, keys: Sequence[str], percents: Sequence[int], accuracy: int) -> DataFrame:
+    """Per group: its `_total`, and for each percent the values that lie twice the sketch's error to either side."""
+    fractions = [min(max(percent / 100 + side * 2 / accuracy, 0.0), 1.0) for percent in percents for side in (-1, 1)]
+    sketched = values.groupBy(*keys).agg(
+        F.count("*").alias("_total"), F.percentile_approx("_value", fractions, accuracy).alias("_ends")
     )
-    return values.groupBy(*keys).agg(F.max("_total").alias(count), *picks)
+    brackets = (
+        F.expr(f"struct({percent} AS _percent, _ends[{2 * index}] AS _low, _ends[{2 * index + 1}] AS _high)")
+        for index, percent in enumerate(percents)
+    )
+    return sketched.select(*keys, "_total", F.array(*brackets).alias("_brackets"))
 
 
 def exact_median(rows: DataFrame, keys: Sequence[str], value: str, median: str, count: str) -> DataFrame:
@@ -35,34 +65,20 @@ def exact_median(rows: DataFrame, keys: Sequence[str], value: str, median: str,
 
 
 def with_descending_rank(rows: DataFrame, keys: Sequence[str], value: str, rank: str) -> DataFrame:
-    """Add 1 plus the number of the group's rows with a greater value; null for a null value. Reads `rows` twice."""
-    ranks = _ranked_values(rows, keys, value).select(
-        *keys, value, F.expr("CAST(_total - _below - _copies + 1 AS INT)").alias(rank)
-    )
-    return join_on_keys(rows, ranks, [*keys, value], "left")
+    """Add 1 plus the number of the group's rows with a greater value; null for a null value. Reads `rows` twice.
 
+    Meant for rounded amounts, of which a narrow range holds few. The distinct values of each range are
+    sorted apart, and only the few thousand range totals of a group meet in one task.
+    """
+    value_range = F.expr(f"floor(signum(`{value}`) * log1p(abs(double(`{value}`))) * {_RANGES_PER_LOG_UNIT})")
+    values = rows.dropna(subset=value).groupBy(*keys, value).agg(F.count("*").alias("_copies"))
+    values = values.withColumn("_range", value_range)
 
-def _ranked_values(rows: DataFrame, keys: Sequence[str], value: str, ranges_where: str = "true") -> DataFrame:
-    """Each distinct value with its `_copies`, the rows `_below` it and the group's `_total`."""
-    value_range = F.expr(f"floor(signum(`{value}`) * log1p(abs(CAST(`{value}` AS DOUBLE))) * {_RANGES_PER_LOG_UNIT})")
-    values = (
-        rows.where(f"`{value}` IS NOT NULL")
-        .groupBy(*keys, value)
-        .agg(F.count("*").alias("_copies"))
-        .withColumn("_range", value_range)
-    )
-    group = Window.partitionBy(*keys)
-    ranges = (
-        values.groupBy(*keys, "_range")
-        .agg(F.sum("_copies").alias("_in_range"))
-        .withColumns(
-            {
-                "_below_range": F.sum("_in_range").over(group.orderBy("_range")) - F.col("_in_range"),
-                "_total": F.sum("_in_range").over(group),
-            }
-        )
-        .where(ranges_where)
-    )
-    so_far = F.sum("_copies").over(Window.partitionBy(*keys, "_range").orderBy(value))
-    located = join_on_keys(values, ranges, [*keys, "_range"])
-    return located.withColumn("_below", so_far + F.expr("_below_range - _copies"))
+    ranges = values.groupBy(*keys, "_range").agg(F.sum("_copies").alias("_copies"))
+    down_to_range = F.sum("_copies").over(Window.partitionBy(*keys).orderBy(F.desc("_range")))
+    ranges = ranges.select(*keys, "_range", (down_to_range - F.col("_copies")).alias("_above_range"))
+
+    down_to_value = F.sum("_copies").over(Window.partitionBy(*keys, "_range").orderBy(F.desc(value)))
+    position = (down_to_value + F.expr("_above_range - _copies + 1")).cast("int")
+    ranks = join_on_keys(values, ranges, [*keys, "_range"]).select(*keys, value, position.alias(rank))
+    return join_on_keys(rows, ranks, [*keys, value], "left")

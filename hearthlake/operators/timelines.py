@@ -1,7 +1,7 @@
 """Looking back and ahead along each key's events.
 
-A window over a key would sort all events of a hot key in one task. These operators sort each day
-of a key apart, and pass between days only one summary row per day.
+A window over a key would sort all events of a hot key in one task. These operators cut time into
+short slices, sort each slice of a key apart, and pass on only one summary row per slice.
 """
 
 from collections.abc import Sequence
@@ -9,9 +9,11 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from hearthlake.functions.dates import MICROS_PER_DAY, utc_date
 from hearthlake.operators.joins import join_on_keys
 
+# Ten minutes: short enough to split a single crawl, and only about 50,000 slices to a year.
+_SLICE_MICROS = 600_000_000
+
 
 def with_earlier_max(rows: DataFrame, keys: Sequence[str], time: str, value: Column, name: str) -> DataFrame:
     """Add the greatest value among the key's strictly earlier rows; null if there is none."""
@@ -24,21 +26,21 @@ def with_later_min(rows: DataFrame, keys: Sequence[str], time: str, value: Colum
 
 
 def _with_preceding(rows: DataFrame, keys: Sequence[str], tick: Column, value: Column, fold, name: str) -> DataFrame:
-    events = rows.withColumns({"_tick": tick, "_day": F.floor(tick / MICROS_PER_DAY), "_value": value})
-    days_before = Window.partitionBy(*keys).orderBy("_day").rowsBetween(Window.unboundedPreceding, -1)
-    # What the days before contribute enters each day as one extra row, ahead of its first event.
+    events = rows.withColumns({"_tick": tick, "_slice": F.floor(tick / _SLICE_MICROS), "_value": value})
+    slices_before = Window.partitionBy(*keys).orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
+    # What the slices before contribute enters each slice as one extra row, ahead of its first event.
     carried_in = (
-        events.groupBy(*keys, "_day")
+        events.groupBy(*keys, "_slice")
         .agg(fold("_value").alias("_value"), (F.min("_tick") - 1).alias("_tick"))
-        .withColumns({"_value": fold("_value").over(days_before), "_carried": F.lit(True)})
+        .withColumns({"_value": fold("_value").over(slices_before), "_carried": F.lit(True)})
         .where("_value IS NOT NULL")
     )
-    ticks_before = Window.partitionBy(*keys, "_day").orderBy("_tick").rangeBetween(Window.unboundedPreceding, -1)
+    ticks_before = Window.partitionBy(*keys, "_slice").orderBy("_tick").rangeBetween(Window.unboundedPreceding, -1)
     return (
         events.unionByName(carried_in, allowMissingColumns=True)
         .withColumn(name, fold("_value").over(ticks_before))
         .where("_carried IS NULL")
-        .drop("_tick", "_day", "_value", "_carried")
+        .drop("_tick", "_slice", "_value", "_carried")
     )
 
 
@@ -48,27 +50,29 @@ def value_runs(rows: DataFrame, keys: Sequence[str], time: str, tie_break: str,
     Columns: the keys, `run_no` from 1, the value, `previous_value`, `event_count`, `start_time`,
     and `end_time`, which is the next run's start and null for the last run.
     """
-    day_key = [*keys, "_day"]
-    in_day = Window.partitionBy(*day_key).orderBy(time, tie_break)
-    whole_day = in_day.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    # A day's first event is only a candidate start until the day before is known.
+    slice_key = [*keys, "_slice"]
+    in_slice = Window.partitionBy(*slice_key).orderBy(time, tie_break)
+    whole_slice = in_slice.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    # A slice's first event is only a candidate start until the slice before is known.
     starts = (
-        rows.select(*keys, time, tie_break, value, utc_date(time).alias("_day"))
+        rows.select(*keys, time, tie_break, value, F.floor(F.unix_micros(time) / _SLICE_MICROS).alias("_slice"))
         .withColumns(
             {
-                "_position": F.row_number().over(in_day),
-                "_before": F.lag(value).over(in_day),
-                "_day_events": F.count("*").over(whole_day),
+                "_position": F.row_number().over(in_slice),
+                "_before": F.lag(value).over(in_slice),
+                "_slice_events": F.count("*").over(whole_slice),
             }
         )
         .where(f"NOT _before <=> `{value}`")
-        .withColumns({"_start_no": F.row_number().over(in_day), "_next": F.lead(_mark("_position", time)).over(in_day)})
+        .withColumns(
+            {"_start_no": F.row_number().over(in_slice), "_next": F.lead(_mark("_position", time)).over(in_slice)}
+        )
     )
-    days = _days_in_context(starts, keys, time, value)
+    slices = _slices_in_context(starts, keys, time, value)
     position = F.expr("_events_before + _position")
     next_position = F.expr("coalesce(_events_before + _next.position, _later.position, _all_events + 1)")
     return (
-        join_on_keys(starts, days, day_key)
+        join_on_keys(starts, slices, slice_key)
         .where("_start_no > _continued")
         .select(
             *keys,
@@ -86,15 +90,15 @@ def _mark(position: str, time: str) -> Column:
     return F.expr(f"named_struct('position', {position}, 'time', {time})")
 
 
-def _days_in_context(starts: DataFrame, keys: Sequence[str], time: str, value: str) -> DataFrame:
-    """Per key and day: what came before it, whether its first run continues, and where the next run starts."""
-    by_day = Window.partitionBy(*keys).orderBy("_day")
-    days_before = by_day.rowsBetween(Window.unboundedPreceding, -1)
-    days_after = Window.partitionBy(*keys).orderBy(F.desc("_day")).rowsBetween(Window.unboundedPreceding, -1)
-    days = (
-        starts.groupBy(*keys, "_day")
+def _slices_in_context(starts: DataFrame, keys: Sequence[str], time: str, value: str) -> DataFrame:
+    """Per key and slice: what came before it, whether its first run continues, and where the next run starts."""
+    by_slice = Window.partitionBy(*keys).orderBy("_slice")
+    slices_before = by_slice.rowsBetween(Window.unboundedPreceding, -1)
+    slices_after = Window.partitionBy(*keys).orderBy(F.desc("_slice")).rowsBetween(Window.unboundedPreceding, -1)
+    slices = (
+        starts.groupBy(*keys, "_slice")
         .agg(
-            F.max("_day_events").alias("_events"),
+            F.max("_slice_events").alias("_events"),
             F.count("*").alias("_starts"),
             F.min_by(value, "_position").alias("_first_value"),
             F.max_by(value, "_position").alias("_last_value"),
@@ -104,8 +108,8 @@ def _days_in_context(starts: DataFrame, keys: Sequence[str], time: str, value: s
         )
         .withColumns(
             {
-                "_carried_value": F.lag("_last_value").over(by_day),
-                "_events_before": F.coalesce(F.sum("_events").over(days_before), F.lit(0)),
+                "_carried_value": F.lag("_last_value").over(by_slice),
+                "_events_before": F.coalesce(F.sum("_events").over(slices_before), F.lit(0)),
                 "_all_events": F.sum("_events").over(Window.partitionBy(*keys)),
             }
         )
@@ -114,13 +118,13 @@ def _days_in_context(starts: DataFrame, keys: Sequence[str], time: str, value: s
     first_new_run = F.when(F.expr("_continued = 0"), _mark("_events_before + 1", "_first_time")).when(
         F.expr("_starts > 1"), _mark("_events_before + _second_position", "_second_time")
     )
-    return days.select(
+    return slices.select(
         *keys,
-        "_day",
+        "_slice",
         "_carried_value",
         "_events_before",
         "_all_events",
         "_continued",
-        F.coalesce(F.sum(F.expr("_starts - _continued")).over(days_before), F.lit(0)).alias("_runs_before"),
-        F.min(first_new_run).over(days_after).alias("_later"),
+        F.coalesce(F.sum(F.expr("_starts - _continued")).over(slices_before), F.lit(0)).alias("_runs_before"),
+        F.min(first_new_run).over(slices_after).alias("_later"),
     )

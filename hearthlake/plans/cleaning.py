@@ -1,7 +1,6 @@
 """Cleaning and typing of flattened listings. Each row is cleaned on its own, and none is dropped."""
 
-from collections.abc import Callable, Sequence
-from typing import NamedTuple
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -10,21 +9,13 @@ from hearthlake.functions.arrays import parse_text_list
 from hearthlake.functions.dates import parse_edit_label, parse_instant, parse_month_label
 from hearthlake.functions.numbers import to_integer
 from hearthlake.functions.text import clean_text, remove_space, replace_line_break_tags, tighten_commas, title_case
-from hearthlake.operators.columns import map_columns
+from hearthlake.operators.columns import Conversion, map_columns
 from hearthlake.schema import FLATTENED_COLUMNS, SEEN_AT
 
-
-class Conversion(NamedTuple):
-    """A column function, and the columns to which it applies once their text is clean."""
-
-    convert: Callable[[Column], Column]
-    columns: tuple[str, ...]
-
-
 # The displayed price is kept exactly as the site showed it.
 TEXT_COLUMNS = tuple(name for name, kind in FLATTENED_COLUMNS.items() if kind == "string" and name != "price_display")
 
-# Which listing columns hold which kind of value.
+# Which listing columns hold which kind of value. Each is converted once its text is clean.
 INTEGERS = Conversion(
     to_integer,
     ("listing_id", "bedrooms", "bathrooms", "balconies", "floor_no", "total_floors", "owner_id", "dev_id", "psm_id"),
@@ -57,10 +48,7 @@ def convert_columns(
     listings: DataFrame, conversions: Sequence[Conversion] = CONVERSIONS, text_columns: Sequence[str] = TEXT_COLUMNS
 ) -> DataFrame:
     """Clean the text columns, then apply the conversions. Columns that the input lacks are skipped."""
-    listings = map_columns(listings, text_columns, clean_text)
-    for conversion in conversions:
-        listings = map_columns(listings, conversion.columns, conversion.convert)
-    return listings
+    return map_columns(map_columns(listings, [Conversion(clean_text, tuple(text_columns))]), conversions)
 
 
 def modified_time(cleaned_label: Column) -> Column:

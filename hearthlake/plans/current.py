@@ -1,5 +1,7 @@
 """From all sightings of a listing to the one that counts now."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -21,9 +23,9 @@ def recency() -> Column:
     return F.struct(*RECENCY)
 
 
-def current_listings(sightings: DataFrame) -> DataFrame:
-    """The most recent whole row of each listing."""
-    return latest_per_key(sightings, ["listing_id"], RECENCY)
+def current_listings(sightings: DataFrame, tie_breaks: Sequence[str] = ()) -> DataFrame:
+    """The most recent whole row of each listing. Of equally recent ones, the greatest by `tie_breaks`."""
+    return latest_per_key(sightings, ["listing_id"], [*RECENCY, *tie_breaks])
 
 
 def market_listings(sightings: DataFrame) -> DataFrame:

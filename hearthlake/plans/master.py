@@ -18,6 +18,17 @@ _TIME_ALIASES = {
     "modified_ts_clean": "modified_ts",
 }
 
+_MEDIAN_INPUTS = ("price", "covered_area_sqft", "sqft_price", *SEGMENT)
+
+
+def priced_listings(sightings: DataFrame) -> DataFrame:
+    """The current listings with normalised names and prices per square foot, ready for `with_local_medians`.
+
+    That reads them more than once. Letting its inputs break ties makes each reading see the same values,
+    even if a page shows a listing in two states, and lets all of them share one scan and shuffle.
+    """
+    return current_listings(sightings, _MEDIAN_INPUTS).withColumns(derive.normalized_names() | derive.price_rates())
+
 
 def local_medians(listings: DataFrame) -> DataFrame:
     """Per segment: the median price and benchmark rate of its locality, and its own."""
@@ -48,16 +59,20 @@ def with_local_medians(listings: DataFrame) -> DataFrame:
 
 
 def listing_master(sightings: DataFrame, snapshot_date: date) -> DataFrame:
-    """Each listing's current row with all its columns and 38 derived ones, as of the snapshot date."""
-    enriched = current_listings(sightings).withColumns(
+    """Each listing's current row with all its columns and 38 derived ones, as of the snapshot date.
+
+    Whole rows are shuffled once, by listing. The comparisons are worked out on a few columns and join them there.
+    """
+    listings = priced_listings(sightings)
+    comparisons = with_local_medians(listings).drop(*(name for name in listings.columns if name != "listing_id"))
+    enriched = listings.withColumns(
         {
-            **derive.normalized_names(),
             **{alias: F.col(name) for alias, name in _TIME_ALIASES.items()},
-            **derive.price_rates(),
             **derive.presence_flags(),
             **derive.seller_flags(),
             **derive.dates_and_age(snapshot_date),
             **derive.buckets(),
         }
     )
-    return with_local_medians(enriched)
+    in_order = dict.fromkeys([*sightings.columns, *_TIME_ALIASES, *enriched.columns, *comparisons.columns])
+    return enriched.join(comparisons, "listing_id", "left").selectExpr(*(f"`{name}`" for name in in_order))

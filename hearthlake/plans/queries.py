@@ -4,9 +4,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hearthlake.functions.text import clean_text
+from hearthlake.operators.columns import Conversion
 from hearthlake.periods import SNAPSHOT_DATE
 from hearthlake.plans import cleaning, current, derive
-from hearthlake.plans.master import with_local_medians
+from hearthlake.plans.master import priced_listings, with_local_medians
 from hearthlake.plans.quality import evaluate_rules
 from hearthlake.schema import SECONDARY_COLUMNS
 from hearthlake.sources.tables import read_table
@@ -15,7 +16,7 @@ from hearthlake.sources.tables import read_table
 _ORIGIN = ("source_file_path", "listing_id")
 
 
-def _converted(spark: SparkSession, data_dir: str, *conversions: cleaning.Conversion) -> DataFrame:
+def _converted(spark: SparkSession, data_dir: str, *conversions: Conversion) -> DataFrame:
     columns = [name for conversion in conversions for name in conversion.columns]
     scraped = read_table(spark, data_dir, "scraped_listings").select(*dict.fromkeys([*_ORIGIN, *columns]))
     return cleaning.convert_columns(scraped, conversions, [name for name in columns if name in cleaning.TEXT_COLUMNS])
@@ -107,8 +108,7 @@ def current_listings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def compare_to_local_medians(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each current listing beside the median price and rate of its locality and segment."""
-    listings = current.current_listings(read_table(spark, data_dir, "listing_history"))
-    priced = listings.withColumns(derive.normalized_names() | derive.price_rates()).select(
+    priced = priced_listings(read_table(spark, data_dir, "listing_history")).select(
         "listing_id", *current.SEGMENT, "price", "price_per_sqft", "benchmark_price_per_sqft"
     )
     return with_local_medians(priced).drop("benchmark_price_per_sqft")

@@ -9,13 +9,13 @@ import pytest
 from pyspark.sql import functions as F
 
 from hearthlake.operators import measures
-from hearthlake.operators.columns import map_columns
+from hearthlake.operators.columns import Conversion, map_columns
 from hearthlake.operators.components import connected_components
 from hearthlake.operators.effects import with_additive_fit
 from hearthlake.operators.joins import join_on_keys
 from hearthlake.operators.latest import latest_per_key
 from hearthlake.operators.neighbours import nearest_neighbours
-from hearthlake.operators.ranks import exact_percentiles, with_descending_rank
+from hearthlake.operators.ranks import BRACKET_ACCURACY, exact_percentiles, with_descending_rank
 from hearthlake.operators.sampling import stratified_sample
 from hearthlake.operators.timelines import value_runs, with_earlier_max, with_later_min
 from hearthlake.operators.trimming import trim_outliers
@@ -31,8 +31,11 @@ def rng():
 
 def test_map_columns_keeps_order_and_skips_missing_columns(spark):
     rows = spark.createDataFrame([("a", 1, None)], "x string, n int, y string")
-    assert records(map_columns(rows, ["y", "absent", "x"], F.upper)) == [{"x": "A", "n": 1, "y": None}]
-    assert map_columns(rows, ["absent"], F.upper) is rows
+    upper = Conversion(F.upper, ("y", "absent", "x"))
+    assert records(map_columns(rows, [upper, Conversion(F.negative, ("n",))])) == [{"x": "A", "n": -1, "y": None}]
+    assert map_columns(rows, [Conversion(F.upper, ("absent",))]) is rows
+    with pytest.raises(ValueError, match="two conversions"):
+        map_columns(rows, [upper, upper])
 
 
 def test_latest_row_is_whole_and_null_is_least(spark):
@@ -81,9 +84,11 @@ def keyed_values(rng):
     return values + [("one", 1.0), ("zeros", 0.0), ("zeros", -0.0), ("zeros", None), ("empty", None)]
 
 
-def test_exact_percentiles(spark, keyed_values):
+@pytest.mark.parametrize("accuracy", [3, 40, BRACKET_ACCURACY])
+def test_percentiles_are_exact_however_coarse_the_sketch(spark, keyed_values, accuracy):
     percents = {f"p{percent}": percent for percent in (0, 10, 25, 50, 90, 100)}
-    found = exact_percentiles(spark.createDataFrame(keyed_values, "k string, v double"), ["k"], "v", percents, "n")
+    frame = spark.createDataFrame(keyed_values, "k string, v double").repartition(13)
+    found = exact_percentiles(frame, ["k"], "v", percents, "n", accuracy)
     expected = set()
     for key, rows in grouped([row for row in keyed_values if row[1] is not None], lambda row: row[0]).items():
         values = sorted(value for _, value in rows)
@@ -102,7 +107,7 @@ def test_descending_rank_shares_ties(spark, keyed_values):
 def events(rng):
     keys = ["hot"] * 400 + [None] * 20 + [f"k{rng.randrange(40)}" for _ in range(200)]
     return [
-        (key, instant(hours=6 * rng.randrange(-20, 120)), tie_break, rng.choice([1] * 6 + [2, 3]))
+        (key, instant(minutes=2.5 * rng.randrange(-20, 120)), tie_break, rng.choice([1] * 6 + [2, 3]))
         for tie_break, key in enumerate(keys)
     ]
 
@@ -122,7 +127,7 @@ def test_looking_back_and_ahead_excludes_equal_times(spark, events):
     assert Counter(tuples(rows)) == Counter(expected)
 
 
-def test_value_runs_continue_across_days(spark, events):
+def test_value_runs_continue_across_time_slices(spark, events):
     expected = []
     for key, own in grouped(events, lambda event: event[0]).items():
         runs = [list(run) for _, run in groupby(sorted(own), lambda event: event[3])]
