@@ -1,12 +1,14 @@
-"""Checks on an archive of landed files: which yield listings, which are repeats, and which are missing."""
+"""Checks on an archive of landed files: which yield listings, and which are repeats, missing or late."""
 
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from hearthlake.functions.dates import utc_week
 from hearthlake.functions.json_values import is_valid_json
 from hearthlake.operators.joins import join_on_keys
+from hearthlake.operators.ranks import exact_percentiles
 from hearthlake.schema import LISTINGS_KEY
 from hearthlake.sources.landing import PAGE_SUFFIX
 from hearthlake.sources.registry import Source
@@ -79,7 +81,8 @@ def missing_pages(archive: DataFrame) -> DataFrame:
     Page numbers have four digits, which bounds the two sets that are gathered per folder.
     """
     folder = F.regexp_replace("file_path", r"/[^/]*\z", "").alias("crawl_folder")
-    landed = archive.select(folder, F.regexp_extract("file_path", PAGE_FILE, 1).alias("number"), F.lit(True).alias("landed"))
+    number = F.regexp_extract("file_path", PAGE_FILE, 1).alias("number")
+    landed = archive.select(folder, number, F.lit(True).alias("landed"))
     logged = (
         archive.where(F.col("file_path").endswith(FAILURE_LOG))
         .select(folder, F.explode(F.split("content", "\n")).alias("line"))
@@ -98,3 +101,14 @@ def missing_pages(archive: DataFrame) -> DataFrame:
     )
     gaps = crawls.withColumn("page_no", F.explode(F.expr("array_except(sequence(1, last_page), landed_pages)")))
     return gaps.selectExpr("crawl_folder", "page_no", "array_contains(logged_pages, page_no) AS was_logged")
+
+
+def delivery_lags(archive: DataFrame) -> DataFrame:
+    """Per source and week of arrival: how long its JSON files took from being written to landing."""
+    lags = archive.where(F.col("file_path").endswith(PAGE_SUFFIX)).select(
+        "source_name",
+        utc_week("arrival_time").alias("week_start"),
+        (F.unix_seconds("arrival_time") - F.unix_seconds("modified_time")).alias("lag"),
+    )
+    percents = {"median_lag_seconds": 50, "p95_lag_seconds": 95, "max_lag_seconds": 100}
+    return exact_percentiles(lags, ["source_name", "week_start"], "lag", percents, "file_count")

@@ -56,7 +56,8 @@ def schema_drift(archive: DataFrame) -> DataFrame:
 
 def rescued_fields(archive: DataFrame) -> DataFrame:
     """Every non-null listing field that flattening loses, as JSON text, with the reason."""
-    listings = _untyped_pages(archive).select("file_path", F.posexplode_outer("listings").alias("listing_index", "fields"))
+    pages = _untyped_pages(archive)
+    listings = pages.select("file_path", F.posexplode_outer("listings").alias("listing_index", "fields"))
     fields = listings.select("file_path", "listing_index", F.explode("fields").alias("payload_key", "value"))
     key, value = F.col("payload_key"), F.col("value")
     fits = (

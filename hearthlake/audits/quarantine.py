@@ -30,7 +30,7 @@ def rule_failures(listings: DataFrame, rules: Sequence[Rule] = LISTING_RULES) ->
     )
     sources = counts.groupBy("source_name").agg(
         F.sum("rows").alias("checked_rows"),
-        F.expr("map_from_entries(collect_list((rule_name, counts)) FILTER (WHERE rule_name IS NOT NULL))").alias("by_rule"),
+        F.map_from_entries(F.collect_list(F.expr("if(rule_name IS NULL, NULL, (rule_name, counts))"))).alias("by_rule"),
     )
     report = sources.withColumn("rule_name", F.explode(F.lit([rule.name for rule in rules]))).selectExpr(
         "source_name",
@@ -66,7 +66,9 @@ def quarantine_rates(
     )
 
 
-def review_sample(listings: DataFrame, rules: Sequence[Rule] = LISTING_RULES, size: int = 20, seed: int = 0) -> DataFrame:
+def review_sample(
+    listings: DataFrame, rules: Sequence[Rule] = LISTING_RULES, size: int = 20, seed: int = 0
+) -> DataFrame:
     """A repeatable random sample of the rows that fail each rule in each source, with weights to scale findings up."""
     failures = listings.select(
         "source_name", F.explode(failed_rules(rules)).alias("rule_name"), "source_file_path", "listing_id", "enc_id"

@@ -21,6 +21,11 @@ def crawl_page_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     return landing.missing_pages(read_table(spark, data_dir, "landed_files"))
 
 
+def source_delivery_lag(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How long each source's pages took to land, week by week."""
+    return landing.delivery_lags(read_table(spark, data_dir, "landed_files"))
+
+
 def payload_schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """The keys and JSON types that landed listings carry, declared or not."""
     return payload.schema_drift(read_table(spark, data_dir, "landed_files", spread=True))

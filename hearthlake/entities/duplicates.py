@@ -1,5 +1,7 @@
 """Listings that advertise one property under different ids."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -9,6 +11,9 @@ from hearthlake.operators.joins import join_on_keys
 from hearthlake.operators.latest import top_per_key
 from hearthlake.storage.scratch import stored
 
+# A photo that more listings show is a stock picture.
+MAX_LISTINGS_PER_PHOTO = 20
+
 
 def photo_links(listings: DataFrame, max_listings_per_photo: int) -> DataFrame:
     """Links from each listing to the least one that shows the same photo. Stock pictures link nothing.
@@ -22,14 +27,39 @@ def photo_links(listings: DataFrame, max_listings_per_photo: int) -> DataFrame:
     return shared.select(F.array_min("users").alias("least_user"), F.explode("users").alias("user"))
 
 
-def property_clusters(listings: DataFrame, max_listings_per_photo: int = 20) -> DataFrame:
+def property_clusters(listings: DataFrame, max_listings_per_photo: int = MAX_LISTINGS_PER_PHOTO) -> DataFrame:
     """Each listing's cluster of listings joined by chains of shared photos, with its size, sellers and lowest price."""
-    listings = stored(listings.select("listing_id", "owner_id", "price", "all_image_paths"), "listing_photos")
-    links = photo_links(listings, max_listings_per_photo)
-    members = with_component(listings.drop("all_image_paths"), "listing_id", links, "cluster_id")
+    members = _cluster_members(listings, ["owner_id", "price"], max_listings_per_photo)
     clusters = members.groupBy("cluster_id").agg(
         F.count("*").alias("cluster_size"),
         F.count_distinct("owner_id").alias("seller_count"),
         F.min("price").alias("lowest_price"),
     )
     return join_on_keys(members.select("listing_id", "cluster_id"), clusters, ["cluster_id"])
+
+
+def unique_supply(listings: DataFrame, max_listings_per_photo: int = MAX_LISTINGS_PER_PHOTO) -> DataFrame:
+    """Per city: its properties beside its listings, and the mean price gap of those advertised more than once.
+
+    A property is a cluster, and lies in the city of its least listing. Its gap is how far its highest
+    asking price exceeds its lowest, as a fraction of that.
+    """
+    members = _cluster_members(listings, ["city_name", "price"], max_listings_per_photo)
+    properties = members.groupBy("cluster_id").agg(
+        F.min_by("city_name", "listing_id").alias("city_name"),
+        F.count("*").alias("listings"),
+        F.expr("try_divide(max(price) - min(price), min(price))").alias("price_gap"),
+    )
+    return properties.groupBy("city_name").agg(
+        F.sum("listings").alias("listing_count"),
+        F.count("*").alias("property_count"),
+        F.expr("count_if(listings > 1)").alias("repeated_property_count"),
+        F.expr("1 - count(*) / sum(listings)").alias("duplicate_share"),
+        F.expr("avg(price_gap) FILTER (WHERE listings > 1)").alias("avg_price_gap"),
+    )
+
+
+def _cluster_members(listings: DataFrame, columns: Sequence[str], max_listings_per_photo: int) -> DataFrame:
+    listings = stored(listings.select("listing_id", *columns, "all_image_paths"), "listing_photos")
+    links = photo_links(listings, max_listings_per_photo)
+    return with_component(listings.drop("all_image_paths"), "listing_id", links, "cluster_id")

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from hearthlake.functions.text import trimmed_or_null
 from hearthlake.operators.joins import join_on_keys
+from hearthlake.operators.measures import Measure, distinct_count, median, summarize
 from hearthlake.storage.scratch import checkpointed
 
 # Words that end a company's name without telling it from another.
@@ -47,7 +48,7 @@ def locality_spellings(listings: DataFrame) -> DataFrame:
 
 def name_key(name: Column | str) -> Column:
     """A name without letter case, accents, punctuation and legal form; null if nothing is left."""
-    plain = F.translate(F.regexp_replace(F.lower(name), r"[̀-ͯ\p{Cf}]", ""), _ACCENTED, _UNACCENTED)
+    plain = F.translate(F.regexp_replace(F.lower(name), r"[\u0300-\u036f\p{Cf}]", ""), _ACCENTED, _UNACCENTED)
     words = F.trim(F.regexp_replace(F.replace(plain, F.lit("&"), F.lit(" and ")), r"[^\p{L}\p{M}\p{N}]+", " "))
     return trimmed_or_null(F.regexp_replace(words, rf"( ({'|'.join(LEGAL_FORMS)}))+\z", ""))
 
@@ -59,7 +60,8 @@ def resolve_mentions(listings: DataFrame, kind: EntityKind) -> DataFrame:
     the id that its name points to unambiguously, and failing that forms an entity with its namesakes in the
     widest scope. The canonical name is the commonest spelling. All matching runs on distinct mentions.
     """
-    mention = list(dict.fromkeys([kind.id_column, kind.name_column, *(name for scope in kind.scopes for name in scope)]))
+    scope_columns = dict.fromkeys(name for scope in kind.scopes for name in scope)
+    mention = [kind.id_column, kind.name_column, *scope_columns]
     counted = listings.groupBy(*mention).agg(F.count("*").alias("listings"))
     mentions = checkpointed(counted.withColumn("name_key", name_key(kind.name_column)))
 
@@ -119,12 +121,12 @@ def _signatures(kind: EntityKind) -> Column:
     return F.concat(F.array(*exact), deletions)
 
 
-def resolve_projects(listings: DataFrame) -> DataFrame:
+def resolve_projects(listings: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """Each listing's project and developer as scraped, beside their entity keys and canonical names.
 
     A listing that mentions no developer takes that of its project, if the project has exactly one.
     """
-    given = ["listing_id", "psm_id", "project_name", "dev_id", "dev_name"]
+    given = ["listing_id", "psm_id", "project_name", "dev_id", "dev_name", *keep]
     developer = ["developer_key", "canonical_developer_name"]
     listings = checkpointed(listings.select(*given, "source_city", "locality_id"))
     resolved = checkpointed(resolve_mentions(resolve_mentions(listings, PROJECT), DEVELOPER))
@@ -140,3 +142,23 @@ def resolve_projects(listings: DataFrame) -> DataFrame:
         "canonical_project_name",
         *(f"if(developer_key IS NULL, builder.{name}, {name}) AS {name}" for name in developer),
     )
+
+
+def project_totals(listings: DataFrame) -> DataFrame:
+    """One row per resolved project: its supply and prices, and the `spelling_count` that would have split it.
+
+    The developer is named where the project has exactly one.
+    """
+    resolved = resolve_projects(listings, keep=("owner_id", "price", "rate")).where("project_key IS NOT NULL")
+    sole_developer = "if(min(developer_key) = max(developer_key), max(canonical_developer_name), NULL)"
+    measures = {
+        "canonical_developer_name": Measure(sole_developer),
+        "listing_count": Measure("count(*)"),
+        "spelling_count": distinct_count("struct(project_name, dev_id, dev_name)"),
+        "seller_count": distinct_count("owner_id"),
+        "min_price": Measure("min(price)"),
+        "median_price": median("price"),
+        "max_price": Measure("max(price)"),
+        "median_price_per_sqft": median("rate"),
+    }
+    return summarize(resolved, ["project_key", "canonical_project_name"], measures)

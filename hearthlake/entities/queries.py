@@ -3,24 +3,34 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from hearthlake.entities import duplicates, names
-from hearthlake.plans.current import current_listings
+from hearthlake.plans.current import market_listings
 from hearthlake.sources.tables import read_table
 
 
-def _current(spark: SparkSession, data_dir: str) -> DataFrame:
-    return current_listings(read_table(spark, data_dir, "listing_history"))
+def _market(spark: SparkSession, data_dir: str) -> DataFrame:
+    return market_listings(read_table(spark, data_dir, "listing_history"))
 
 
 def locality_name_variants(spark: SparkSession, data_dir: str) -> DataFrame:
     """The spellings that split one locality in the marts, each mapped to the commonest."""
-    return names.locality_spellings(_current(spark, data_dir))
+    return names.locality_spellings(_market(spark, data_dir))
 
 
 def resolve_project_names(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each listing's project and developer, resolved to one key and one name per entity."""
-    return names.resolve_projects(_current(spark, data_dir))
+    return names.resolve_projects(_market(spark, data_dir))
+
+
+def resolved_project_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Supply and prices per project, in one row however the project and its developer are spelled."""
+    return names.project_totals(_market(spark, data_dir))
 
 
 def duplicate_property_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     """The listings that show the same property, found through chains of shared photos."""
-    return duplicates.property_clusters(_current(spark, data_dir))
+    return duplicates.property_clusters(_market(spark, data_dir))
+
+
+def unique_supply_by_city(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many different properties each city's listings offer, and how far apart the prices of one property lie."""
+    return duplicates.unique_supply(_market(spark, data_dir))

@@ -19,6 +19,11 @@ def utc_date(instant: Column | str) -> Column:
     return F.date_from_unix_date((midnight / MICROS_PER_DAY).cast("int"))
 
 
+def utc_week(instant: Column | str) -> Column:
+    """The Monday that starts the UTC week of an instant."""
+    return F.date_sub(F.next_day(utc_date(instant), "Mon"), 7)
+
+
 def utc_month(instant: Column | str) -> Column:
     """The first day of the UTC month of an instant."""
     return F.trunc(utc_date(instant), "month")

@@ -24,7 +24,9 @@ class CurrentTable(KeyedTable):
     row that it replaced, from which consumers withdraw that row's contribution.
     """
 
-    def __init__(self, spark: SparkSession, path: str, sighting_schema: StructType, remember: Sequence[str] = ("price",)):
+    def __init__(
+        self, spark: SparkSession, path: str, sighting_schema: StructType, remember: Sequence[str] = ("price",)
+    ):
         self._remember = list(remember)
         previous = StructType().add("recency", StructType([sighting_schema[name] for name in RECENCY]))
         for name in remember:

@@ -1,9 +1,9 @@
 """How asking prices move, going by when each sighting was scraped and not by when it was loaded."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from hearthlake.functions.dates import utc_date, utc_month
+from hearthlake.functions.dates import utc_month, utc_week
 from hearthlake.operators.latest import latest_per_key
 from hearthlake.operators.ranks import exact_median
 from hearthlake.operators.timelines import value_runs
@@ -29,11 +29,8 @@ def price_versions(sightings: DataFrame) -> DataFrame:
 
 def weekly_rates(sightings: DataFrame, moving_weeks: int = 4) -> DataFrame:
     """Per source city and week: the median rate of each listing's last sighting, its change, and a moving mean."""
-    monday = F.date_sub(F.next_day(utc_date(SEEN_AT), "Mon"), 7)
-    last_of_week = latest_per_key(sightings.withColumn("week_start", monday), ["listing_id", "week_start"], _SIGHTING_ORDER)
-    weeks = exact_median(
-        last_of_week.withColumn("rate", measured_rate()), ["source_city", "week_start"], "rate", "median_rate", "listing_count"
-    )
+    rates = _last_of_each(sightings, "week_start", utc_week(SEEN_AT)).withColumn("rate", measured_rate())
+    weeks = exact_median(rates, ["source_city", "week_start"], "rate", "median_rate", "listing_count")
     by_day = Window.partitionBy("source_city").orderBy(F.unix_date("week_start"))
     return weeks.withColumns(
         {
@@ -48,10 +45,9 @@ def repeat_listing_index(sightings: DataFrame) -> DataFrame:
 
     Comparing each listing with itself keeps a change in the mix of homes out of the index.
     """
-    last_of_month = latest_per_key(
-        sightings.withColumn("index_month", utc_month(SEEN_AT)), ["listing_id", "index_month"], _SIGHTING_ORDER
-    )
-    before = F.lag(F.struct("index_month", "source_city", "price")).over(Window.partitionBy("listing_id").orderBy("index_month"))
+    last_of_month = _last_of_each(sightings, "index_month", utc_month(SEEN_AT))
+    by_month = Window.partitionBy("listing_id").orderBy("index_month")
+    before = F.lag(F.struct("index_month", "source_city", "price")).over(by_month)
     pairs = last_of_month.withColumn("before", before).where(
         "before.index_month = add_months(index_month, -1) AND before.source_city = source_city "
         "AND before.price > 0 AND price > 0"
@@ -64,3 +60,7 @@ def repeat_listing_index(sightings: DataFrame) -> DataFrame:
     )
     so_far = Window.partitionBy("source_city").orderBy("index_month")
     return months.withColumn("price_index", F.product("monthly_ratio").over(so_far) * 100)
+
+
+def _last_of_each(sightings: DataFrame, name: str, period: Column) -> DataFrame:
+    return latest_per_key(sightings.withColumn(name, period), ["listing_id", name], _SIGHTING_ORDER)

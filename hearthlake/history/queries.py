@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from hearthlake.history import prices, snapshots
 from hearthlake.history.current_table import CurrentTable, merge_by_month, merge_delivery
 from hearthlake.history.locality_mart import LocalityMart
+from hearthlake.history.survival import survival_curves
 from hearthlake.periods import FIRST_SNAPSHOT_DATE, INTERIM_RUN_TIME, LAST_LOAD_START, RUN_TIME, SNAPSHOT_DATE
 from hearthlake.sources.tables import read_table
 from hearthlake.storage.batches import BatchFolder
@@ -69,3 +70,8 @@ def weekly_rate_trend(spark: SparkSession, data_dir: str) -> DataFrame:
 def repeat_listing_price_index(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each city's monthly asking-price index, with its counts of cuts and rises."""
     return prices.repeat_listing_index(_history(spark, data_dir))
+
+
+def time_on_market_curve(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The share of each city's listings that is still on offer, day by day from the first sighting."""
+    return survival_curves(_history(spark, data_dir))

@@ -110,7 +110,8 @@ def bronze_resume_add_source(spark: SparkSession, data_dir: str) -> DataFrame:
     restore_files(late, lake.landing_root)
     bronze.ingest_pages(lake, sources, RUN_TIME)
     run_no = F.when(F.col("ingestion_time") == INTERIM_RUN_TIME, 1).otherwise(2)
-    return lake.read(tables.RAW).select("source_file_path", "source_name", "source_file_size", run_no.alias("loaded_in_run"))
+    raw = lake.read(tables.RAW)
+    return raw.select("source_file_path", "source_name", "source_file_size", run_no.alias("loaded_in_run"))
 
 
 def bronze_expectation_report(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -132,7 +133,8 @@ def silver_clean_listings(spark: SparkSession, data_dir: str) -> DataFrame:
     lake = Lakehouse.scratch(spark)
     silver.clean_stream(lake, stream_table(spark, data_dir, "scraped_listings", spread=True))
     converted = (name for conversion in CONVERSIONS for name in conversion.columns)
-    return _main_columns(lake.read(tables.CLEANED), *converted, "price_display").drop("sqft_price", "owner_name", "company_name")
+    shown = _main_columns(lake.read(tables.CLEANED), *converted, "price_display")
+    return shown.drop("sqft_price", "owner_name", "company_name")
 
 
 def silver_validated_listings(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -35,7 +35,9 @@ class LogLinearSpec:
     groups: Sequence[str]
 
 
-def fit_and_predict(rows: DataFrame, spec: LogLinearSpec, is_training: Column, keep: Sequence[str], name: str) -> DataFrame:
+def fit_and_predict(
+    rows: DataFrame, spec: LogLinearSpec, is_training: Column, keep: Sequence[str], name: str
+) -> DataFrame:
     """The `keep` columns of every row, and a prediction that lies within the range of the training targets.
 
     Only training rows with a positive target are learned from. Without any, the prediction is 1.
@@ -70,7 +72,9 @@ def holdout_errors(rows: DataFrame, target: str, prediction: str, baseline: str)
         return F.percentile_approx(F.abs(F.col(estimate) / F.col(target) - 1), 0.5, SKETCH_ACCURACY)
 
     return rows.where(F.col(target) > 0).agg(
-        F.count("*").alias("holdout_rows"), error(prediction).alias("model_error"), error(baseline).alias("baseline_error")
+        F.count("*").alias("holdout_rows"),
+        error(prediction).alias("model_error"),
+        error(baseline).alias("baseline_error"),
     )
 
 
@@ -86,7 +90,8 @@ def _inputs(spec: LogLinearSpec) -> list[Column]:
 
 def _encoder(examples: DataFrame) -> PipelineModel:
     """Hashing needs no dictionary, so unseen categories are harmless and the number of features is fixed."""
-    numbers, categories = ([name for name in examples.columns if name.startswith(kind)] for kind in ("_number", "_category"))
+    numbers = [name for name in examples.columns if name.startswith("_number")]
+    categories = [name for name in examples.columns if name.startswith("_category")]
     hasher = FeatureHasher(inputCols=categories, outputCol="_hashed", numFeatures=_HASHED_FEATURES)
     return PipelineModel([hasher, VectorAssembler(inputCols=[*numbers, "_hashed"], outputCol="_features")])
 
@@ -94,7 +99,8 @@ def _encoder(examples: DataFrame) -> PipelineModel:
 def _with_group_effect(estimated: DataFrame, group: str) -> DataFrame:
     residual = _clamp(F.expr("_label - _estimate"), -_TYPO_RESIDUAL, _TYPO_RESIDUAL)
     training = estimated.dropna(subset=["_label", group])
-    effects = checkpointed(training.groupBy(group).agg((F.sum(residual) / (F.count("*") + _PRIOR_ROWS)).alias("_effect")))
+    shrunk_mean = F.sum(residual) / (F.count("*") + _PRIOR_ROWS)
+    effects = checkpointed(training.groupBy(group).agg(shrunk_mean.alias("_effect")))
     adjusted = join_on_keys(estimated, effects, [group], "left")
     return adjusted.withColumn("_estimate", F.expr("_estimate + coalesce(_effect, 0)")).drop("_effect")
 

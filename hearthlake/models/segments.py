@@ -40,9 +40,12 @@ def market_segments(profiles: DataFrame, segments: int = 5, seed: int = 0) -> Da
         return points.drop("point").withColumn("segment", F.lit(1))
     # The random start can miss a cluster when there are few distinct points; a longer start then finds it.
     for attempt in count():
-        kmeans = KMeans(k=clusters, featuresCol="point", seed=seed + attempt, initSteps=2 + attempt, maxIter=100, tol=1e-3)
+        kmeans = KMeans(
+            k=clusters, featuresCol="point", seed=seed + attempt, initSteps=2 + attempt, maxIter=100, tol=1e-3
+        )
         assigned = kmeans.fit(points).transform(points)
-        levels = assigned.groupBy("prediction").agg(F.avg("avg_rate").alias("rate")).orderBy("rate", "prediction").collect()
+        mean_rates = assigned.groupBy("prediction").agg(F.avg("avg_rate").alias("rate"))
+        levels = mean_rates.orderBy("rate", "prediction").take(clusters)
         if len(levels) == clusters:
             segment = F.array_position(F.lit([level.prediction for level in levels]), F.col("prediction"))
             return assigned.select(*profiles.columns, segment.cast("int").alias("segment"))

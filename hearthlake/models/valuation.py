@@ -6,10 +6,10 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from hearthlake.functions.numbers import to_number
 from hearthlake.models.regression import LogLinearSpec, fit_and_predict, holdout_errors
 from hearthlake.operators.joins import join_on_keys
 from hearthlake.operators.measures import SKETCH_ACCURACY
+from hearthlake.plans.derive import carpet_sqft
 from hearthlake.storage.scratch import checkpointed
 
 log = logging.getLogger(__name__)
@@ -17,9 +17,6 @@ log = logging.getLogger(__name__)
 # A model is accepted if its median error is at most this fraction of the baseline's.
 MAX_ERROR_RATIO = 0.7
 
-# Square feet per unit, by the unit's letters.
-AREA_UNITS = {"sqft": 1.0, "squarefeet": 1.0, "sqyrd": 9.0, "sqyd": 9.0, "sqm": 10.7639}
-
 _LOCALITY = "concat_ws('|', source_city, coalesce(string(locality_id), lower(locality_name)))"
 
 PRICE_MODEL = LogLinearSpec(
@@ -70,14 +67,6 @@ def is_holdout() -> Column:
     return F.col("listing_id") % 5 == 0
 
 
-def carpet_sqft() -> Column:
-    """The carpet area in square feet, also if it is given in another unit or with thousands separators."""
-    factors = F.map_from_arrays(F.lit(list(AREA_UNITS)), F.lit(list(AREA_UNITS.values())))
-    unit = F.regexp_replace(F.lower("carpet_area_unit"), "[^a-z]", "")
-    area = to_number(F.replace("carpet_area_raw", F.lit(","))) * F.try_element_at(factors, unit)
-    return F.when(area < float("inf"), area)
-
-
 def value_listings(listings: DataFrame) -> Validated:
     """A fair price for every listing, from place, size and features. The baseline is its city's median price."""
     rows = listings.withColumns({"is_holdout": is_holdout(), "carpet_sqft": carpet_sqft()})
@@ -101,7 +90,8 @@ def _validated(
     rows: DataFrame, spec: LogLinearSpec, training: Column, held_out: Column, peers: Column, shown: list[str], name: str
 ) -> Validated:
     predicted = checkpointed(fit_and_predict(rows.withColumn("peers", peers), spec, training, [*shown, "peers"], name))
-    medians = predicted.where(training).groupBy("peers").agg(F.percentile_approx(spec.target, 0.5, SKETCH_ACCURACY).alias("baseline"))
+    baseline = F.percentile_approx(spec.target, 0.5, SKETCH_ACCURACY).alias("baseline")
+    medians = predicted.where(training).groupBy("peers").agg(baseline)
     compared = join_on_keys(predicted.where(held_out), medians, ["peers"])
     result = Validated(predicted.drop("peers"), *holdout_errors(compared, spec.target, name, "baseline").first())
     log.log(

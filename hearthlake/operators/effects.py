@@ -22,6 +22,8 @@ MAX_DIRECT_KINDS = 500
 _RELATIVE_RESIDUAL = 1e-12
 _KIND = ["_model", "_kind"]
 _PLACE = ["_model", "_place"]
+_EQUATION_COLUMNS = "_model string, _kind string, other string, amount double"
+_EFFECT_COLUMNS = "_model string, _kind string, _effect double"
 
 
 def with_additive_fit(
@@ -60,9 +62,9 @@ def _with_place_mean(terms: DataFrame) -> DataFrame:
 def _solve_directly(terms: DataFrame) -> DataFrame:
     """Tasks add up their places' shares of the small normal equations, which are then solved per model."""
     places = terms.groupBy(*_PLACE).agg(F.collect_list(F.struct("_model", "_kind", "_value", "_weight")).alias("cells"))
-    shares = places.select("cells").mapInArrow(_equation_shares, "_model string, _kind string, other string, amount double")
+    shares = places.select("cells").mapInArrow(_equation_shares, _EQUATION_COLUMNS)
     equations = shares.groupBy(*_KIND, "other").agg(F.sum("amount").alias("amount"))
-    return checkpointed(equations.groupBy("_model").applyInPandas(_solve, "_model string, _kind string, _effect double"))
+    return checkpointed(equations.groupBy("_model").applyInPandas(_solve, _EFFECT_COLUMNS))
 
 
 def _equation_shares(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -102,9 +104,8 @@ def _solve(entries: pd.DataFrame) -> pd.DataFrame:
 
 def _solve_iteratively(terms: DataFrame) -> DataFrame:
     """Conjugate gradients, scaled by each kind's weight, with all vectors kept as tables."""
-    state = checkpointed(
-        _pull_per_kind(terms).selectExpr(*_KIND, "scale", "0D AS _effect", "pull AS residual", "pull / scale AS direction")
-    )
+    start = ("scale", "0D AS _effect", "pull AS residual", "pull / scale AS direction")
+    state = checkpointed(_pull_per_kind(terms).selectExpr(*_KIND, *start))
     size = F.expr("coalesce(sum(residual * residual / scale), 0)")
     remaining = state.agg(size).first()[0]
     tolerance = terms.agg(F.expr("sum(_weight * _value * _value)")).first()[0] * _RELATIVE_RESIDUAL**2
@@ -113,7 +114,10 @@ def _solve_iteratively(terms: DataFrame) -> DataFrame:
         state = stored(join_on_keys(state, _pull_per_kind(along).drop("scale"), _KIND), "effects")
         step = remaining / state.agg(F.expr("sum(direction * pull)")).first()[0]
         state = state.withColumns(
-            {"_effect": F.col("_effect") + F.col("direction") * step, "residual": F.col("residual") - F.col("pull") * step}
+            {
+                "_effect": F.col("_effect") + F.col("direction") * step,
+                "residual": F.col("residual") - F.col("pull") * step,
+            }
         ).drop("pull")
         before, remaining = remaining, state.agg(size).first()[0]
         state = state.withColumn("direction", F.expr("residual / scale") + F.col("direction") * (remaining / before))

@@ -51,7 +51,8 @@ def nearest_neighbours(
         .where(f"distance_m <= least(_reach, {radius_m})")
     )
     nearest = top_per_key(pairs, site, ["distance_m", target_id], count, "_position")
-    return nearest.groupBy(*site).agg(F.sort_array(F.collect_list(F.struct("distance_m", *details))).alias("neighbours"))
+    in_order = F.sort_array(F.collect_list(F.struct("distance_m", *details)))
+    return nearest.groupBy(*site).agg(in_order.alias("neighbours"))
 
 
 def _cell_sizes(radius_m: int) -> list[int]:
@@ -67,7 +68,9 @@ def _with_reach(
     """Add `_reach`: a distance within which all of a site's neighbours lie, including those that tie when rounded."""
     extents = (f"{end}({axis}) AS _{end}_{axis}" for axis in POSITION for end in ("min", "max"))
     full_cells = (
-        gridded.groupBy(*keys, *_CELL).agg(F.count("*").alias("_targets"), *map(F.expr, extents)).where(f"_targets >= {count}")
+        gridded.groupBy(*keys, *_CELL)
+        .agg(F.count("*").alias("_targets"), *map(F.expr, extents))
+        .where(f"_targets >= {count}")
     )
     north, east = (f"greatest({axis} - _min_{axis}, _max_{axis} - {axis})" for axis in POSITION)
     # Degrees of longitude are longest on the side of the equator, so this never underestimates.

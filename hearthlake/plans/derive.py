@@ -1,6 +1,6 @@
 """The business columns that are computed from a single listing row.
 
-Each function returns a mapping from column name to expression, ready for `DataFrame.withColumns`.
+Each function returns one expression, or several by column name, ready for `DataFrame.withColumns`.
 """
 
 from datetime import date
@@ -32,6 +32,9 @@ READY_SPELLINGS = ("ready to move", "ready-to-move")
 UNDER_CONSTRUCTION_SPELLINGS = ("under construction", "under-construction")
 SELLER_KINDS = {"owner": ("owner",), "broker": ("agent", "broker"), "builder": ("builder",)}
 
+# Square feet per unit, by the unit's letters.
+AREA_UNITS = {"sqft": 1.0, "squarefeet": 1.0, "sqyrd": 9.0, "sqyd": 9.0, "sqm": 10.7639}
+
 STALE_AFTER_DAYS = (30, 60, 90)
 
 # Dashboard bands by lower limit. L is a lakh (100,000) and Cr a crore (10,000,000).
@@ -78,6 +81,14 @@ def measured_rate() -> Column:
     return F.when(F.expr(f"covered_area_sqft <= {MAX_BENCHMARK_AREA}") & rate.between(MIN_RATE, MAX_RATE), rate)
 
 
+def carpet_sqft() -> Column:
+    """The carpet area in square feet, also if it is given in another unit or with thousands separators."""
+    factors = F.map_from_arrays(F.lit(list(AREA_UNITS)), F.lit(list(AREA_UNITS.values())))
+    unit = F.regexp_replace(F.lower("carpet_area_unit"), "[^a-z]", "")
+    area = to_number(F.replace("carpet_area_raw", F.lit(","))) * F.try_element_at(factors, unit)
+    return F.when(area < float("inf"), area)
+
+
 def price_rates() -> dict[str, Column]:
     """Prices per square foot, and whether the covered one may enter benchmarks.
 

@@ -23,7 +23,8 @@ def parse_pages(raw: DataFrame) -> DataFrame:
         {**STRICT_JSON, "columnNameOfCorruptRecord": "_complaint"},
     )
     readable = F.col("_page._complaint").isNull() | is_valid_json(F.col("raw_json"))
-    return raw.withColumn("_page", page).withColumn("listings", F.when(readable, F.col("_page")[LISTINGS_KEY])).drop("_page")
+    listings = F.when(readable, F.col("_page")[LISTINGS_KEY])
+    return raw.withColumn("_page", page).withColumn("listings", listings).drop("_page")
 
 
 def flatten_pages(raw: DataFrame) -> DataFrame:

@@ -63,7 +63,8 @@ def listing_master(sightings: DataFrame, snapshot_date: date) -> DataFrame:
 
     Whole rows are shuffled once, by listing. The comparisons are worked out on a few columns and join them there.
     """
-    listings = priced_listings(sightings)
+    # The join would add this filter to just one of the readings, which then could not share a shuffle.
+    listings = priced_listings(sightings.where("listing_id IS NOT NULL"))
     comparisons = with_local_medians(listings).drop(*(name for name in listings.columns if name != "listing_id"))
     enriched = listings.withColumns(
         {

@@ -34,6 +34,12 @@ LISTING_RULES = (
     Rule("has_images", "image_count > 0"),
 )
 
+# The columns that those rules read.
+RULE_INPUTS = (
+    *("listing_id", "price", "covered_area_sqft", "bedrooms", "bathrooms", "floor_no", "total_floors"),
+    *("property_title", "url", "latitude", "longitude", "image_count"),
+)
+
 
 def relax_rules(rules: Sequence[Rule], drop: Collection[str] = (), make_optional: Collection[str] = ()) -> list[Rule]:
     """A rule set without some rules, and with others passing when their input is unknown."""

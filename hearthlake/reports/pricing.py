@@ -9,31 +9,26 @@ from hearthlake.operators.joins import join_on_keys
 from hearthlake.operators.ranks import exact_median, exact_percentiles, with_descending_rank
 from hearthlake.operators.trimming import trim_outliers
 from hearthlake.plans.current import CITY, LOCALITY, SEGMENT
-from hearthlake.plans.derive import UNKNOWN_LOCALITY
+from hearthlake.plans.derive import UNKNOWN_LOCALITY, carpet_sqft
 from hearthlake.plans.marts import MIN_BENCHMARK_LISTINGS
+from hearthlake.reports.benchmarks import rate_benchmarks, with_benchmark
 from hearthlake.storage.scratch import checkpointed
 
 
 def city_percentiles(listings: DataFrame, percents: tuple[int, ...] = (10, 25, 50, 75, 90)) -> DataFrame:
     """The exact rate percentiles of each city, against which the marts' sketched ones can be checked."""
-    return exact_percentiles(listings, CITY, "rate", {f"p{percent}_rate": percent for percent in percents}, "rate_count")
-
-
-def place_medians(listings: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """The `rate_count` and exact `median_rate` of each named locality with enough rates, and of every city."""
-    rates = checkpointed(listings.where("rate IS NOT NULL").select(*LOCALITY, "rate"))
-    named = rates.where(F.col("locality_name") != UNKNOWN_LOCALITY)
-    localities = exact_median(named, LOCALITY, "rate", "median_rate", "rate_count")
-    cities = exact_median(rates, CITY, "rate", "median_rate", "rate_count")
-    return localities.where(F.col("rate_count") >= MIN_BENCHMARK_LISTINGS), cities
+    columns = {f"p{percent}_rate": percent for percent in percents}
+    return exact_percentiles(listings, CITY, "rate", columns, "rate_count")
 
 
 def locality_ranking(listings: DataFrame) -> DataFrame:
     """Each city's localities ranked by median rate, dearest first, with their premium over the city."""
-    localities, cities = place_medians(listings)
-    compared = join_on_keys(localities, cities.selectExpr(*CITY, "median_rate AS city_median_rate"), CITY)
-    premium = F.expr("100 * (median_rate - city_median_rate) / city_median_rate")
-    return with_descending_rank(checkpointed(compared.withColumn("premium_pct", premium)), CITY, "median_rate", "rate_rank")
+    benchmarks = checkpointed(rate_benchmarks(listings))
+    ranked = with_descending_rank(benchmarks.where("locality_name IS NOT NULL"), CITY, "median_rate", "rate_rank")
+    cities = benchmarks.where("locality_name IS NULL").selectExpr(*CITY, "median_rate AS city_median_rate")
+    return join_on_keys(ranked, cities, CITY).selectExpr(
+        "* EXCEPT (rate_rank)", "100 * (median_rate - city_median_rate) / city_median_rate AS premium_pct", "rate_rank"
+    )
 
 
 def bargains(listings: DataFrame, max_percent_of_median: int = 80) -> DataFrame:
@@ -87,3 +82,40 @@ def trimmed_benchmarks(listings: DataFrame, deviations: int = 3) -> DataFrame:
         "kept_min / 100 AS min_rate",
         "kept_max / 100 AS max_rate",
     )
+
+
+def likely_typos(listings: DataFrame, factor: float = 4.0) -> DataFrame:
+    """The listings whose price per square foot is more than `factor` times above or below their benchmark.
+
+    If the rate that the site states is within a factor of two of it, the area is the suspect, and its likely
+    value follows from that rate. Otherwise the price is, and its likely value follows from the benchmark.
+    """
+    homes = checkpointed(listings.select("listing_id", *LOCALITY, "price", "covered_area_sqft", "sqft_price", "rate"))
+    compared = with_benchmark(homes.where("covered_area_sqft > 0"), checkpointed(rate_benchmarks(homes)))
+    area_is_suspect = F.expr("sqft_price / benchmark_rate").between(0.5, 2.0)
+    likely_area, likely_price = F.expr("price / sqft_price"), F.expr("benchmark_rate * covered_area_sqft")
+    return compared.select(
+        "listing_id",
+        *LOCALITY,
+        "price",
+        "covered_area_sqft",
+        "benchmark_rate",
+        F.expr("try_divide(price, covered_area_sqft) / benchmark_rate").alias("times_benchmark"),
+        F.when(area_is_suspect, "covered_area_sqft").otherwise("price").alias("suspect_column"),
+        F.floor(F.when(area_is_suspect, likely_area).otherwise(likely_price) + 0.5).alias("likely_value"),
+    ).where(~F.col("times_benchmark").between(1 / factor, factor))
+
+
+def carpet_rates(listings: DataFrame, least_share: float = 0.4) -> DataFrame:
+    """Per locality: the share of the covered area that is usable floor, and the price of a square foot of each.
+
+    Only rated listings count whose carpet area, in any known unit, is a believable share of the covered one.
+    """
+    measured = listings.where("rate IS NOT NULL").withColumn("carpet_sqft", carpet_sqft())
+    believable = measured.where(F.expr("try_divide(carpet_sqft, covered_area_sqft)").between(least_share, 1.0))
+    return believable.groupBy(*LOCALITY).agg(
+        F.count("*").alias("listing_count"),
+        F.expr("sum(carpet_sqft) / sum(covered_area_sqft)").alias("carpet_share"),
+        F.expr("sum(price) / sum(covered_area_sqft)").alias("covered_rate"),
+        F.expr("sum(price) / sum(carpet_sqft)").alias("carpet_rate"),
+    )

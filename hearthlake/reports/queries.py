@@ -46,6 +46,11 @@ def possession_supply_calendar(spark: SparkSession, data_dir: str) -> DataFrame:
     return supply.supply_calendar(_market(spark, data_dir), SNAPSHOT_DATE)
 
 
+def permit_expiry_watch(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each project's unfinished homes whose permit is missing, has expired, or ends before handover."""
+    return supply.permit_risks(_market(spark, data_dir), SNAPSHOT_DATE)
+
+
 def rank_localities_by_rate(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each city's localities ranked by median price per square foot."""
     return pricing.locality_ranking(_market(spark, data_dir))
@@ -56,6 +61,16 @@ def underpriced_listings(spark: SparkSession, data_dir: str) -> DataFrame:
     return pricing.bargains(_market(spark, data_dir))
 
 
+def price_and_area_typos(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Listings over four times off their place's rate, with the column to blame and its likely value."""
+    return pricing.likely_typos(_market(spark, data_dir))
+
+
+def carpet_efficiency(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of the advertised area is usable floor in each locality, and what that floor costs."""
+    return pricing.carpet_rates(_market(spark, data_dir))
+
+
 def amenity_price_premium(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each city's price per square foot with and without each amenity."""
     return pricing.amenity_premiums(_market(spark, data_dir))

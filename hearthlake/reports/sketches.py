@@ -23,8 +23,11 @@ def reach_sketches(sightings: DataFrame) -> DataFrame:
 
 def roll_up_reach(sketches: DataFrame) -> DataFrame:
     """Estimated distinct listings and sellers per city and month, per city, and overall."""
-    estimates = (F.hll_sketch_estimate(F.hll_union_agg(name)).alias(f"approx_{name}") for name in ("listings", "sellers"))
-    return sketches.rollup("source_city", "seen_month").agg(F.sum("sighting_count").alias("sighting_count"), *estimates)
+    return sketches.rollup("source_city", "seen_month").agg(
+        F.sum("sighting_count").alias("sighting_count"),
+        F.hll_sketch_estimate(F.hll_union_agg("listings")).alias("approx_listings"),
+        F.hll_sketch_estimate(F.hll_union_agg("sellers")).alias("approx_sellers"),
+    )
 
 
 def rate_sketches(listings: DataFrame) -> DataFrame:
@@ -44,6 +47,7 @@ def roll_up_rates(sketches: DataFrame, percents: tuple[int, ...] = (10, 50, 90))
         F.kll_merge_agg_double("rates", QUANTILE_SKETCH_SIZE).alias("rates"),
     )
     estimates = (
-        F.kll_sketch_get_quantile_double("rates", F.lit(percent / 100)).alias(f"p{percent}_rate") for percent in percents
+        F.kll_sketch_get_quantile_double("rates", F.lit(percent / 100)).alias(f"p{percent}_rate")
+        for percent in percents
     )
     return merged.select("group_level", *LOCALITY, "rate_count", *estimates)

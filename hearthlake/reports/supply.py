@@ -5,6 +5,7 @@ from datetime import date
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from hearthlake.functions.dates import parse_month_label
 from hearthlake.functions.text import trimmed_or_null
 from hearthlake.operators.joins import join_on_keys
 from hearthlake.plans import derive
@@ -130,10 +131,33 @@ def supply_calendar(listings: DataFrame, start: date) -> DataFrame:
             "so_far": F.sum("listings").over(in_order),
         }
     )
-    return spans.withColumn("supply_month", F.explode(F.expr("sequence(gap_start, month, INTERVAL 1 MONTH)"))).selectExpr(
+    calendar = spans.withColumn("supply_month", F.explode(F.expr("sequence(gap_start, month, INTERVAL 1 MONTH)")))
+    return calendar.selectExpr(
         "city_name",
         "supply_month",
         "if(supply_month = month, listings, 0) AS listing_count",
         "if(supply_month = month, prices, 0) AS total_price",
         "if(supply_month = month, so_far, so_far - listings) AS cumulative_count",
     )
+
+
+def permit_risks(listings: DataFrame, snapshot_date: date) -> DataFrame:
+    """Per project with unfinished homes: how many name no permit, an expired one, or one that ends before handover.
+
+    A permit runs to the end of its month. `exposed_price` sums the asking prices of the last two kinds.
+    """
+    unfinished = F.isnotnull("psm_id") & (derive.possession_category() == derive.UNDER_CONSTRUCTION)
+    homes = listings.where(unfinished).withColumns(
+        {"permit_end": F.last_day(parse_month_label(F.col("rera_validity"))), "handover": derive.available_from_date()}
+    )
+    expired = F.col("permit_end") < snapshot_date
+    expires_early = ~expired & F.expr("permit_end < handover")
+    return homes.groupBy("city_name", "psm_id").agg(
+        F.count("*").alias("unfinished_count"),
+        F.count_if(F.isnull("permit_end")).alias("no_permit_count"),
+        F.count_if(expired).alias("expired_count"),
+        F.count_if(expires_early).alias("expires_early_count"),
+        F.sum(F.when(expired | expires_early, F.col("price")).otherwise(0)).alias("exposed_price"),
+        F.min("permit_end").alias("first_permit_end"),
+        F.max("handover").alias("last_handover"),
+    )

@@ -28,6 +28,7 @@ RAW_COLUMNS = (
     "source_mod_time timestamp, city string, source_name string, source_type string, ingestion_time timestamp"
 )
 
+_BINARY_FILE_COLUMNS = "path string, modificationTime timestamp, length bigint, content binary"
 _RESTORED_TIMES = "restored_times.parquet"
 
 
@@ -39,19 +40,19 @@ def create_landing_folders(spark: SparkSession, landing_root: str, sources: Sequ
 
 
 def stream_pages(spark: SparkSession, landing_root: str, source: Source, run_time: datetime | None = None) -> DataFrame:
-    """One raw row per non-empty JSON file anywhere in a source's folder, with file metadata and source tags."""
+    """One raw row per non-empty JSON file anywhere in a source's folder, with file metadata and source tags.
+
+    Files are read as bytes, since the text source spends several times longer on opening a small file.
+    """
     root = files.qualified(spark, source.root or landing_root).rstrip("/")
-    reader = spark.readStream.options(**FILE_STREAM_OPTIONS)
-    texts = reader.text(
-        f"{root}/{source.name}", wholetext=True, pathGlobFilter=f"*{PAGE_SUFFIX}", recursiveFileLookup=True
-    )
-    path = _relative_path(F.col("_metadata.file_path"), root)
-    pages = texts.where("_metadata.file_size > 0").select(
-        F.col("value").alias("raw_json"),
-        F.substring_index(path, "/", -1).alias("source_file_name"),
-        path.alias("source_file_path"),
-        F.col("_metadata.file_size").alias("source_file_size"),
-        F.col("_metadata.file_modification_time").alias("source_mod_time"),
+    reader = spark.readStream.format("binaryFile").schema(_BINARY_FILE_COLUMNS).options(**FILE_STREAM_OPTIONS)
+    landed = reader.load(f"{root}/{source.name}", pathGlobFilter=f"*{PAGE_SUFFIX}", recursiveFileLookup=True)
+    pages = landed.where("length > 0").select(
+        F.col("content").cast("string").alias("raw_json"),
+        F.substring_index("path", "/", -1).alias("source_file_name"),
+        _relative_path(F.col("path"), root).alias("source_file_path"),
+        F.col("length").alias("source_file_size"),
+        F.col("modificationTime").alias("source_mod_time"),
         F.lit(source.city).alias("city"),
         F.lit(source.name).alias("source_name"),
         F.lit(source.type).alias("source_type"),
@@ -132,11 +133,10 @@ def _files_under(folder: str, batch: pa.RecordBatch) -> Iterator[tuple[str, byte
         yield f"{folder}/{path}", content, micros
 
 
-def _relative_path(uri: Column, root: str) -> Column:
-    """Strip scheme, host and as many folders as the root has, then undo the URI's escapes."""
+def _relative_path(path: Column, root: str) -> Column:
+    """Strip scheme, host and as many folders as the root has."""
     depth = len([segment for segment in urlparse(root).path.split("/") if segment])
-    escaped = F.regexp_replace(uri, rf"^[^/]*(//[^/]*)?(/[^/]+){{{depth}}}/", "")
-    return F.url_decode(F.replace(escaped, F.lit("+"), F.lit("%2B")))
+    return F.regexp_replace(path, rf"^[^/]*(//[^/]*)?(/[^/]+){{{depth}}}/", "")
 
 
 def _with_restored_times(pages: DataFrame, root: str) -> DataFrame:

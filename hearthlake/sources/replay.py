@@ -7,7 +7,7 @@ from itertools import pairwise
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from hearthlake.sources.tables import FILE_STREAM_OPTIONS
+from hearthlake.sources.tables import ANY_FILE_AGE
 from hearthlake.storage.scratch import new_folder
 
 
@@ -15,7 +15,7 @@ def replay(job: Callable[..., DataFrame], *tables: DataFrame, deliveries: int =
     """Deliver the tables to `job(*streams, folder)` in order of `ingestion_time`, and return its last result.
 
     The job starts from its checkpoint for each delivery and stops after it, as it would on a schedule.
-    Rows with equal ingestion times always arrive together.
+    A delivery is one batch whatever its size, so rows with equal ingestion times always arrive together.
     """
     spark = tables[0].sparkSession
     folder = new_folder(spark, "replay")
@@ -24,7 +24,7 @@ def replay(job: Callable[..., DataFrame], *tables: DataFrame, deliveries: int =
         for number, table in enumerate(tables):
             feed = f"{folder}/feed_{number}"
             table.where(period).write.mode("append").parquet(feed)
-            streams.append(spark.readStream.schema(table.schema).options(**FILE_STREAM_OPTIONS).parquet(feed))
+            streams.append(spark.readStream.schema(table.schema).options(**ANY_FILE_AGE).parquet(feed))
         result = job(*streams, f"{folder}/job")
     return result
 

@@ -5,8 +5,9 @@ from pyspark.sql import DataFrame, SparkSession
 from hearthlake.storage import files
 
 # Files land weeks after they were written, and by default a stream skips those a week behind its newest.
+ANY_FILE_AGE = {"maxFileAge": "36500d"}
 # The byte limit splits a large backlog into batches, so that a failure repeats only one of them.
-FILE_STREAM_OPTIONS = {"maxFileAge": "36500d", "maxBytesPerTrigger": str(512 << 30)}
+FILE_STREAM_OPTIONS = {**ANY_FILE_AGE, "maxBytesPerTrigger": str(512 << 30)}
 
 _SMALL_TABLE_BYTES = 32 << 20
 

@@ -34,7 +34,8 @@ def micro_markets(listings: DataFrame, cells_per_degree: int = 128, min_listings
         .where(F.col("listings") >= min_listings)
     )
     ahead = F.array(*(F.col("cell") + step for step in (1, width - 1, width, width + 1)))
-    touching = dense.select(F.col("cell").alias("origin"), F.explode(ahead).alias("cell")).join(dense, "cell", "left_semi")
+    adjacent = dense.select(F.col("cell").alias("origin"), F.explode(ahead).alias("cell"))
+    touching = adjacent.join(dense, "cell", "left_semi")
     markets = (
         with_component(dense, "cell", touching, "anchor")
         .groupBy("anchor")

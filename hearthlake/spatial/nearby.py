@@ -1,8 +1,9 @@
-"""What lies nearest to a listing."""
+"""What lies nearest to a listing, and whether it lies where it says."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from hearthlake.functions.geo import distance_m, is_usable_position
 from hearthlake.operators.joins import join_on_keys
 from hearthlake.operators.neighbours import POSITION, nearest_neighbours
 from hearthlake.operators.ranks import exact_median
@@ -14,7 +15,8 @@ from hearthlake.storage.scratch import checkpointed
 def comparable_homes(listings: DataFrame, count: int = 5, radius_m: int = 2000) -> DataFrame:
     """Each listing's nearest other listings of equal type and bedrooms, one row each; ties go to the least id."""
     site = [*HOME_TYPE, *POSITION]
-    homes = checkpointed(listings.where(has_coordinates() & F.isnotnull("property_type")).select("listing_id", "price", *site))
+    placed = listings.where(has_coordinates() & F.isnotnull("property_type"))
+    homes = checkpointed(placed.select("listing_id", "price", *site))
     # All homes on one spot share a search, which finds one more as it may find the home itself.
     nearest = nearest_neighbours(homes, homes, HOME_TYPE, "listing_id", count + 1, radius_m)
     others = F.slice(F.filter("neighbours", lambda other: other.listing_id != F.col("listing_id")), 1, count)
@@ -52,3 +54,31 @@ def nearest_localities(listings: DataFrame, radius_m: int = 5000, min_listings:
     return join_on_keys(unknown, nearest, POSITION, "left").selectExpr(
         "listing_id", "neighbours[0].locality_id AS filled_locality_id", "neighbours[0].distance_m AS distance_m"
     )
+
+
+def repaired_positions(listings: DataFrame, radius_m: int = 10_000, min_listings: int = 5) -> DataFrame:
+    """Each listing's best position on the map, with the `position_status` of the one that it gave.
+
+    That is `confirmed` within reach of its locality's centre, and `swapped` if it is so with the axes exchanged.
+    A `misplaced` or `missing` one gives way to the centre. Without a centre, it stays `unchecked`.
+    """
+    listings = checkpointed(listings.select("listing_id", "locality_id", *POSITION))
+    centres = locality_centres(listings, min_listings).select("locality_id", F.struct(*POSITION).alias("centre"))
+    latitude, longitude, centre = F.col("latitude"), F.col("longitude"), F.col("centre")
+
+    def near_centre(north: Column, east: Column) -> Column:
+        in_reach = distance_m(north, east, centre.latitude, centre.longitude) <= radius_m
+        return is_usable_position(north, east) & in_reach
+
+    def outcome(status: str, north: Column, east: Column) -> Column:
+        return F.struct(F.lit(status).alias("position_status"), north.alias("latitude"), east.alias("longitude"))
+
+    repaired = (
+        F.when(near_centre(latitude, longitude), outcome("confirmed", latitude, longitude))
+        .when(near_centre(longitude, latitude), outcome("swapped", longitude, latitude))
+        .when(~has_coordinates(), outcome("missing", centre.latitude, centre.longitude))
+        .when(centre.isNull(), outcome("unchecked", latitude, longitude))
+        .otherwise(outcome("misplaced", centre.latitude, centre.longitude))
+    )
+    judged = join_on_keys(listings, centres, ["locality_id"], "left").withColumn("repaired", repaired)
+    return judged.select("listing_id", "locality_id", "repaired.*")

@@ -25,3 +25,8 @@ def nearest_comparables(spark: SparkSession, data_dir: str) -> DataFrame:
 def fill_unknown_locality(spark: SparkSession, data_dir: str) -> DataFrame:
     """The nearest locality, within five kilometres, of each listing that names none."""
     return nearby.nearest_localities(current_listings(read_table(spark, data_dir, "listing_history")))
+
+
+def repair_coordinates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A map position for each listing, with swapped, misplaced and missing coordinates put right."""
+    return nearby.repaired_positions(current_listings(read_table(spark, data_dir, "listing_history")))

@@ -80,7 +80,8 @@ class Lakehouse:
 
     def read_stream(self, table: Table) -> DataFrame:
         """An append-only table as a stream."""
-        return self.spark.readStream.options(**FILE_STREAM_OPTIONS).table(self.name(table)).drop(GENERATION, BATCH_LABEL)
+        reader = self.spark.readStream.options(**FILE_STREAM_OPTIONS)
+        return reader.table(self.name(table)).drop(GENERATION, BATCH_LABEL)
 
     def replace(self, table: Table, rows: DataFrame) -> None:
         """Replace a table's rows. Its catalog entry is kept unless the columns have changed."""

@@ -52,7 +52,8 @@ def track_source_volume(listings: DataFrame, folder: str, window_days: int = 7)
         changed = counts.join(touched, touched.columns, "left_semi")
         windows.upsert(changed.selectExpr("*", "window.start AS window_start", "window.end AS window_end"), label)
 
-    for_each_batch(listings.select("source_name", "source_file_path", SEEN_AT, "listing_id"), f"{folder}/checkpoint", update)
+    scraped = listings.select("source_name", "source_file_path", SEEN_AT, "listing_id")
+    for_each_batch(scraped, f"{folder}/checkpoint", update)
     return windows.read()
 
 

@@ -44,7 +44,8 @@ def track_city_inventory(sightings: DataFrame, folder: str) -> DataFrame:
         "price",
         seller_flags()["is_owner_listing"].eqNullSafe(True).cast("int").alias("by_owner"),
     )
-    current = CurrentTable(spark, f"{folder}/current_listings", contributions.schema, ["city_name", "price", "by_owner"])
+    counted = ["city_name", "price", "by_owner"]
+    current = CurrentTable(spark, f"{folder}/current_listings", contributions.schema, remember=counted)
     totals = KeyedTable(spark, f"{folder}/city_totals", _CITY_TOTALS, ["city_name"])
 
     def update(batch: DataFrame, label: str) -> None:

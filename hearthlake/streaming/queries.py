@@ -3,6 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from hearthlake.plans.current import RECENCY, market_listings
+from hearthlake.plans.quality import RULE_INPUTS
+from hearthlake.reports.benchmarks import rate_benchmarks
 from hearthlake.schema import SEEN_AT
 from hearthlake.sources.replay import replay
 from hearthlake.sources.tables import read_table, stream_table
@@ -53,13 +55,13 @@ def stream_late_files(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_quarantine_recovery(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each rejection among the staged rows, with the valid sighting that followed within two weeks, if any."""
-    staged = read_table(spark, data_dir, "staged_listings")
+    staged = read_table(spark, data_dir, "staged_listings").select("ingestion_time", SEEN_AT, *RULE_INPUTS)
     return replay(recovery.track_recoveries, staged, _history(spark, data_dir, "listing_id", SEEN_AT))
 
 
 def stream_score_against_benchmark(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store benchmarks from the history, then score the valid staged rows against them."""
-    benchmarks = scoring.rate_benchmarks(market_listings(read_table(spark, data_dir, "listing_history")))
+    benchmarks = rate_benchmarks(market_listings(read_table(spark, data_dir, "listing_history")))
     staged = stream_table(spark, data_dir, "staged_listings")
     return scoring.score_stream(staged, new_folder(spark, "scoring"), stored(benchmarks, "rate_benchmarks"))
 

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hearthlake.functions.dates import MICROS_PER_DAY
+from hearthlake.operators.joins import join_on_keys
 from hearthlake.operators.rules import Rule, passes_all
 from hearthlake.operators.timelines import with_later_min
 from hearthlake.plans.quality import LISTING_RULES
@@ -23,8 +24,8 @@ def track_recoveries(
 ) -> DataFrame:
     """Keep, for each rejection in the cleaned stream, the listing's next validated sighting if it comes in time.
 
-    Either stream may run ahead. Both feed one log of events, and a batch revisits the rejected listings
-    that it has news of. Looking ahead along a listing's events finds the first match directly, where a
+    Either stream may run ahead. Both feed one log of events, and a batch revisits only the rejections
+    close to its own. Looking ahead along a listing's events finds the first match directly, where a
     stream-to-stream join would pair every rejection with every sighting.
     """
     spark = cleaned.sparkSession
@@ -32,21 +33,29 @@ def track_recoveries(
     events = _events(rejections, rejected=True).union(_events(validated, rejected=False))
     log = BatchFolder(spark, f"{folder}/events")
     outcomes = KeyedTable(spark, f"{folder}/recoveries", _OUTCOMES, ["listing_id", "rejected_at"])
-    in_time = f"unix_micros(next_valid) - unix_micros(seen_at) <= {within_days * MICROS_PER_DAY}"
+    within = within_days * MICROS_PER_DAY
 
     def update(batch: DataFrame, label: str) -> None:
         log.write(batch.distinct(), label)
-        logged, news = log.read(batch.schema), log.read_label(label, batch.schema).select("listing_id").distinct()
-        to_revisit = logged.where("rejected").select("listing_id").distinct().join(news, "listing_id", "left_semi")
-        timeline = checkpointed(logged.join(to_revisit, "listing_id", "left_semi").distinct())
-        valid_at = F.expr("if(rejected, NULL, seen_at)")
-        matched = with_later_min(timeline, ["listing_id"], "seen_at", valid_at, "next_valid").where("rejected")
-        columns = ("listing_id", "seen_at AS rejected_at", f"if({in_time}, next_valid, NULL) AS recovered_at")
-        outcomes.upsert(matched.selectExpr(*columns), label)
+        news = log.read_label(label, batch.schema).groupBy("listing_id")
+        spans = news.agg(F.min("seen_at").alias("first_news"), F.max("seen_at").alias("last_news"))
+        logged = log.read(batch.schema)
+        to_revisit = spans.join(logged.where("rejected").select("listing_id").distinct(), "listing_id", "left_semi")
+        nearby = join_on_keys(logged, to_revisit, ["listing_id"]).where(
+            f"seen_at BETWEEN first_news - {within} AND last_news + {within}"
+        )
+        timeline = checkpointed(nearby.distinct().withColumn("instant", F.timestamp_micros("seen_at")))
+        matched = with_later_min(timeline, ["listing_id"], "instant", F.expr("if(rejected, NULL, seen_at)"), "valid_at")
+        revised = matched.where("rejected AND seen_at <= last_news").selectExpr(
+            "listing_id",
+            "instant AS rejected_at",
+            f"timestamp_micros(if(valid_at - seen_at <= {within}, valid_at, NULL)) AS recovered_at",
+        )
+        outcomes.upsert(revised, label)
 
     for_each_batch(events, f"{folder}/checkpoint", update)
     return outcomes.read()
 
 
 def _events(sightings: DataFrame, rejected: bool) -> DataFrame:
-    return sightings.select("listing_id", F.col(SEEN_AT).alias("seen_at"), F.lit(rejected).alias("rejected"))
+    return sightings.select("listing_id", F.unix_micros(SEEN_AT).alias("seen_at"), F.lit(rejected).alias("rejected"))

@@ -9,48 +9,40 @@ from hearthlake.functions.numbers import cents
 from hearthlake.operators.rules import Rule, passes_all
 from hearthlake.plans.current import LOCALITY
 from hearthlake.plans.derive import measured_rate, place_names
-from hearthlake.plans.marts import MIN_BENCHMARK_LISTINGS
 from hearthlake.plans.quality import LISTING_RULES
-from hearthlake.reports.pricing import place_medians
-from hearthlake.streaming.flows import run_to_end
+from hearthlake.reports.benchmarks import with_benchmark
+from hearthlake.storage.batches import BatchFolder
+from hearthlake.streaming.flows import for_each_batch
 
 
-def rate_benchmarks(listings: DataFrame) -> DataFrame:
-    """The median rate of each locality with enough rates, and of each such city, whose `locality_name` is null."""
-    localities, cities = place_medians(listings)
-    benchmarks = localities.unionByName(cities, allowMissingColumns=True)
-    return benchmarks.where(F.col("rate_count") >= MIN_BENCHMARK_LISTINGS)
-
-
-def score_listings(
-    cleaned: DataFrame, benchmarks: DataFrame, tolerance_percent: int = 20, rules: Sequence[Rule] = LISTING_RULES
-) -> DataFrame:
-    """Call each valid, rated row `below`, `near` or `above` the benchmark of its locality, or else of its city."""
-    rated = cleaned.where(passes_all(rules)).withColumns({**place_names(), "price_per_sqft": measured_rate()})
-    local = benchmarks.where("locality_name IS NOT NULL").selectExpr(*LOCALITY, "median_rate AS local_rate")
-    city_wide = benchmarks.where("locality_name IS NULL").selectExpr("city_name", "median_rate AS city_rate")
-    compared = rated.where("price_per_sqft IS NOT NULL").join(local, list(LOCALITY), "left").join(city_wide, "city_name", "left")
-
-    benchmark = F.coalesce("local_rate", "city_rate")
-    level = F.when(F.isnotnull("local_rate"), "locality").when(F.isnotnull("city_rate"), "city").otherwise("none")
-    asked = cents(F.col("price_per_sqft")) * 100
+def score_rates(rates: DataFrame, benchmarks: DataFrame, tolerance_percent: int) -> DataFrame:
+    """Call each row's `price_per_sqft` `below`, `near` or `above` the benchmark of its place."""
+    asked, benchmark = cents(F.col("price_per_sqft")) * 100, cents(F.col("benchmark_rate"))
     verdict = (
-        F.when(asked < cents(benchmark) * (100 - tolerance_percent), "below")
-        .when(asked > cents(benchmark) * (100 + tolerance_percent), "above")
+        F.when(asked < benchmark * (100 - tolerance_percent), "below")
+        .when(asked > benchmark * (100 + tolerance_percent), "above")
         .when(benchmark.isNotNull(), "near")
     )
-    return compared.select(
-        "source_file_path",
-        "listing_id",
-        "price_per_sqft",
-        benchmark.alias("benchmark_rate"),
-        level.alias("benchmark_level"),
-        verdict.alias("verdict"),
-    )
+    return with_benchmark(rates, benchmarks).withColumn("verdict", verdict).drop(*LOCALITY)
+
+
+def score_stream(
+    cleaned: DataFrame,
+    folder: str,
+    benchmarks: DataFrame,
+    tolerance_percent: int = 20,
+    rules: Sequence[Rule] = LISTING_RULES,
+) -> DataFrame:
+    """Append the scores of a stream's new valid, rated rows to a table in the folder, and return that table.
+
+    Each batch is joined as a batch query, in which Spark can split a hot locality; a stream's own join cannot.
+    """
+    valid = cleaned.where(passes_all(rules)).withColumns({**place_names(), "price_per_sqft": measured_rate()})
+    rates = valid.select("source_file_path", "listing_id", *LOCALITY, "price_per_sqft").dropna(subset="price_per_sqft")
+    scores = BatchFolder(cleaned.sparkSession, f"{folder}/scores")
 
+    def score(batch: DataFrame, label: str) -> None:
+        scores.write(score_rates(batch, benchmarks, tolerance_percent), label)
 
-def score_stream(cleaned: DataFrame, folder: str, benchmarks: DataFrame, **options) -> DataFrame:
-    """Append the scores of a stream's new rows to a table in the folder, and return it. Options go to `score_listings`."""
-    scores = score_listings(cleaned, benchmarks, **options)
-    run_to_end(scores.writeStream.format("parquet").option("path", f"{folder}/scores"), f"{folder}/checkpoint")
-    return cleaned.sparkSession.read.schema(scores.schema).parquet(f"{folder}/scores")
+    for_each_batch(rates, f"{folder}/checkpoint", score)
+    return scores.read(score_rates(rates, benchmarks, tolerance_percent).schema)

@@ -1,7 +1,9 @@
 """Building small inputs, and comparing results as bags of rows."""
 
+import io
 import math
-from contextlib import contextmanager
+import re
+from contextlib import contextmanager, redirect_stdout
 from datetime import datetime, timedelta, timezone
 from pathlib import Path
 
@@ -58,8 +60,9 @@ def _same(got, wanted):
 
 def _sort_key(row):
     values = [row[name] for name in sorted(row)]
-    exact = [value.timestamp() if isinstance(value, datetime) else value for value in values if not isinstance(value, float)]
-    return repr(exact), [value for value in values if isinstance(value, float)]
+    exact = [value for value in values if not isinstance(value, float)]
+    zoneless = [value.timestamp() if isinstance(value, datetime) else value for value in exact]
+    return repr(zoneless), [value for value in values if isinstance(value, float)]
 
 
 @contextmanager
@@ -82,6 +85,13 @@ def final_plan(frame):
     return frame._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
 
 
+def shuffled_columns(frame):
+    """The input columns of each shuffle in a plan, as text."""
+    with redirect_stdout(io.StringIO()) as text:
+        frame.explain("formatted")
+    return re.findall(r"\) Exchange\nInput (.*)", text.getvalue())
+
+
 @contextmanager
 def crash_on_write(monkeypatch, folder_name, finished=False):
     """Expect the block to fail on writing a batch to this folder, just before or after the batch is finished."""

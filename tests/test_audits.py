@@ -10,7 +10,9 @@ from tests.support import duck, instant, records, tuples
 
 def archive(spark, contents):
     """Files that arrive in the reverse of their order here."""
-    rows = [(path, path.split("/")[0], instant(n), instant(-n), text) for n, (path, text) in enumerate(contents.items())]
+    rows = [
+        (path, path.split("/")[0], instant(n), instant(-n), text) for n, (path, text) in enumerate(contents.items())
+    ]
     return spark.createDataFrame(rows, ["file_path", "source_name", "modified_time", "arrival_time", "content"])
 
 
@@ -36,13 +38,17 @@ def test_file_statuses_and_repeated_uploads(spark):
         "s/none_again.json": ('{"resultList":[]}', "no_listings", 0, None),
         "s/mixed.json": ('{"resultList":[1,"a",[],{"a":1,"a":2}]}', "ok", 4, None),
     }
-    audit = landing.audit_files(archive(spark, {path: case[0] for path, case in cases.items()}), [Source("s", "c", "t")])
+    audit = landing.audit_files(
+        archive(spark, {path: case[0] for path, case in cases.items()}), [Source("s", "c", "t")]
+    )
     found = tuples(audit.select("file_path", "status", "listing_count", "duplicate_of"))
     assert {row[0]: row[1:] for row in found} == {path: case[1:] for path, case in cases.items()}
 
 
 def test_page_gaps(spark):
-    contents = dict.fromkeys(["s/a/page_0002.json", "s/a/page_0009_copy.json", "s/a/page_8.json", "s/b/page_0000.json"], "")
+    contents = dict.fromkeys(
+        ["s/a/page_0002.json", "s/a/page_0009_copy.json", "s/a/page_8.json", "s/b/page_0000.json"], ""
+    )
     contents |= {"s/a/failed_pages.txt": " 4\r\n0004\n2\nsix\n12345\n-5\n", "s/c/failed_pages.txt": "1"}
     found = sorted(tuples(landing.missing_pages(archive(spark, contents))))
     assert found == [("s/a", 1, False), ("s/a", 3, False), ("s/a", 4, True), ("s/c", 1, True)]
@@ -97,6 +103,8 @@ def test_the_review_sample_is_drawn_from_the_failing_rows(spark, data_dir):
 
     drawn = Counter(tuple(row[name] for name in members[0]) for row in sample)
     assert drawn <= Counter(tuple(row.values()) for row in members)
-    expected = [(*key, no, size, size / min(size, 20)) for key, size in strata.items() for no in range(1, min(size, 20) + 1)]
+    expected = [
+        (*key, no, size, size / min(size, 20)) for key, size in strata.items() for no in range(1, min(size, 20) + 1)
+    ]
     shape = ("source_name", "rule_name", "sample_no", "stratum_rows", "weight")
     assert sorted(tuple(row[name] for name in shape) for row in sample) == sorted(expected)

@@ -1,14 +1,19 @@
 """Entity resolution. All project and company names here are made up for the tests."""
 
+from statistics import median_low
+
 from pyspark.sql import functions as F
 
 from hearthlake.entities import duplicates, names, queries
 from hearthlake.plans.current import current_listings
 from hearthlake.sources.tables import read_table
 from tests.brute_force import grouped
-from tests.support import column_values, records, tuples
+from tests.support import column_values, duck, records, tuples
 
-MENTION = "listing_id long, source_city string, locality_id long, psm_id long, project_name string, dev_id long, dev_name string"
+MENTION = (
+    "listing_id long, source_city string, locality_id long, "
+    "psm_id long, project_name string, dev_id long, dev_name string"
+)
 
 
 def resolve(spark, mentions, *columns):
@@ -18,8 +23,8 @@ def resolve(spark, mentions, *columns):
 
 def test_name_keys(spark):
     cases = {
-        "Orla RÉSIDENCE ": "orla residence",
-        "Orla Rési​dence": "orla residence",
+        "Orla RÉSIDENCE\u00a0": "orla residence",
+        "Orla Re\u0301si\u200bdence": "orla residence",
         "Brek & Sons Pvt. Ltd.": "brek and sons",
         "Limited": "limited",
         " - ": None,
@@ -37,7 +42,7 @@ def test_projects_merge_by_id_place_and_spelling(spark):
         (("A", 2, None, "quill-gardens"), ("id:20", "Quill Gardens")),
         (("A", 1, None, "Quill Gradens"), ("id:10", "Quill Gardens")),
         (("A", 3, None, "Quill Gardens"), ("name:A:quill gardens", "Quill Gardens")),
-        (("B", 9, None, "Quill Gardens "), ("name:B:quill gardens", "Quill Gardens")),
+        (("B", 9, None, "Quill Gardens\u00a0"), ("name:B:quill gardens", "Quill Gardens")),
         (("A", 1, 30, "Fern Tower A"), ("id:30", "Fern Tower A")),
         (("A", None, None, "FERN TOWER A"), ("id:30", "Fern Tower A")),
         (("A", 1, None, "Fern Tower B"), ("name:A:fern tower b", "Fern Tower B")),
@@ -78,7 +83,11 @@ def test_hidden_project_ids_are_recovered_from_names(spark, data_dir):
     visible = {project for listing, project in truth.items() if listing % 4}
     hidden = listings.withColumn("psm_id", F.expr("if(listing_id % 4 = 0, NULL, psm_id)"))
     keys = dict(tuples(names.resolve_projects(hidden).select("listing_id", "project_key")))
-    hits = [keys[listing] == f"id:{project}" for listing, project in truth.items() if listing % 4 == 0 and project in visible]
+    hits = [
+        keys[listing] == f"id:{project}"
+        for listing, project in truth.items()
+        if listing % 4 == 0 and project in visible
+    ]
     assert len(hits) > 100 and sum(hits) >= 0.97 * len(hits)
 
 
@@ -87,4 +96,30 @@ def test_a_photo_links_listings_up_to_the_stock_limit(spark):
     rows = [(listing, listing % 2 or None, 10 - listing, own) for listing, own in photos.items()]
     listings = spark.createDataFrame(rows, "listing_id long, owner_id long, price long, all_image_paths array<string>")
     found = sorted(tuples(duplicates.property_clusters(listings, max_listings_per_photo=2)))
-    assert found == [(1, 1, 3, 1, 7), (2, 1, 3, 1, 7), (3, 1, 3, 1, 7), (4, 4, 1, 0, 6), (5, 5, 1, 1, 5), (6, 6, 1, 0, 4)]
+    assert found[:3] == [(1, 1, 3, 1, 7), (2, 1, 3, 1, 7), (3, 1, 3, 1, 7)]
+    assert found[3:] == [(4, 4, 1, 0, 6), (5, 5, 1, 1, 5), (6, 6, 1, 0, 4)]
+
+
+def test_a_property_counts_once_in_the_city_of_its_least_listing(spark):
+    rows = [(1, "A", 100, ["a"]), (2, "B", 150, ["a", "b"]), (3, "A", 110, ["b"]), (4, "A", 9, []), (5, "B", 9, None)]
+    listings = spark.createDataFrame(rows, ["listing_id", "city_name", "price", "all_image_paths"])
+    assert sorted(tuples(duplicates.unique_supply(listings))) == [("A", 4, 2, 1, 0.5, 0.5), ("B", 1, 1, 0, 0.0, None)]
+
+
+def test_unique_supply_adds_up_to_the_clusters(spark, data_dir):
+    clusters = [row["cluster_id"] for row in records(queries.duplicate_property_clusters(spark, data_dir))]
+    supply = queries.unique_supply_by_city(spark, data_dir).selectExpr("sum(listing_count)", "sum(property_count)")
+    assert tuples(supply) == [(len(clusters), len(set(clusters)))]
+
+
+def test_resolved_projects_total_their_listings(spark, data_dir):
+    market = {row["listing_id"]: row for row in duck(data_dir, "{{plans/market_listings}}")}
+    resolved = records(queries.resolve_project_names(spark, data_dir).where("project_key IS NOT NULL"))
+    expected = {}
+    for key, rows in grouped(resolved, lambda row: row["project_key"]).items():
+        prices = [market[row["listing_id"]]["price"] for row in rows]
+        sellers = {market[row["listing_id"]]["owner_id"] for row in rows} - {None}
+        spellings = {(row["project_name"], row["dev_id"], row["dev_name"]) for row in rows}
+        expected[key] = (len(rows), len(spellings), len(sellers), min(prices), median_low(prices), max(prices))
+    found = tuples(queries.resolved_project_summary(spark, data_dir))
+    assert sorted((row[0], row[3:9]) for row in found) == sorted(expected.items())

@@ -20,10 +20,10 @@ CASES = {
         "\t": "",
         "\tnull": "null",
         "nan": "nan",
-        "a  b​": "a  b​",
+        "a\u00a0\u00a0b\u200b": "a\u00a0\u00a0b\u200b",
         "long  " * 20_000: " ".join(["long"] * 20_000),
     },
-    text.remove_space: {"http://a b\t/c": "http://ab/c", "a b": "a b"},
+    text.remove_space: {"http://a b\t/c": "http://ab/c", "a\u00a0b": "a\u00a0b"},
     text.tighten_commas: {"a , b ,c": "a, b,c", ", a": ", a"},
     text.replace_line_break_tags: {
         "<br/>a<BR>b<br />c<p>d": " a<BR>b c<p>d",
@@ -31,7 +31,12 @@ CASES = {
         "<br/ >": "<br/ >",
         "<br>" * 10_000: " ",
     },
-    text.title_case: {"SEMI-FURNISHED": "Semi-furnished", "north - east": "North - East", "ÉLAN a,b": "Élan A,b", "": ""},
+    text.title_case: {
+        "SEMI-FURNISHED": "Semi-furnished",
+        "north - east": "North - East",
+        "ÉLAN a,b": "Élan A,b",
+        "": "",
+    },
     numbers.to_integer: {
         **{"3": 3, "5.7": 5, "-1.5": -1, ".5": 0, "-.5": 0, "5.": 5, "+12": 12, "007": 7, "0" * 50 + "1": 1},
         **{"9007199254740993": 2**53 + 1, "9007199254740993.0": 2**53 + 1, "4.99999999999999999999": 4},
@@ -96,7 +101,20 @@ def test_utc_date_holds_around_midnight_and_before_1970(spark):
 
 def test_only_one_strict_json_value_is_valid(spark):
     valid = ['{"a":1}', " [1]\n", "null", "3", '"x"', '{"a":1,"a":2}']
-    invalid = ["", " ", '{"a":1} x', '{"a":1}]', "{},{}", "{}{}", "{'a':1}", '{"a":NaN}', "[1,]", '{"a":', "<html>", None]
+    invalid = [
+        "",
+        " ",
+        '{"a":1} x',
+        '{"a":1}]',
+        "{},{}",
+        "{}{}",
+        "{'a':1}",
+        '{"a":NaN}',
+        "[1,]",
+        '{"a":',
+        "<html>",
+        None,
+    ]
     assert column_values(spark, json_values.is_valid_json, valid + invalid) == [True] * 6 + [False] * 12
 
 
@@ -114,7 +132,8 @@ def test_bands_include_their_floor(spark):
 
 def test_percentages_round_exact_ties_away_from_zero(spark):
     amounts = [2000.1, 1999.9, 2000.0, None]
-    assert column_values(spark, lambda x: numbers.percent_above(x, F.lit(2000.0)), amounts, "double") == [0.01, -0.01, 0, None]
+    found = column_values(spark, lambda amount: numbers.percent_above(amount, F.lit(2000.0)), amounts, "double")
+    assert found == [0.01, -0.01, 0, None]
     assert column_values(spark, lambda base: numbers.percent_above(F.lit(1), base), [0, -5], "int") == [None, None]
 
 

@@ -15,9 +15,17 @@ from tests.support import assert_same_rows, crash_on_write, duck, instant, recor
 
 def sightings(spark, *rows):
     """From (listing, edited on day, loaded on day, city, locality, price)."""
-    columns = "listing_id long, modified_ts timestamp, ingestion_time timestamp, city_name string, locality_name string, price long"
+    columns = (
+        "listing_id long, modified_ts timestamp, ingestion_time timestamp, "
+        "city_name string, locality_name string, price long"
+    )
     timed = [(listing, instant(edited), instant(loaded), *rest) for listing, edited, loaded, *rest in rows]
-    constants = {"validated_timestamp": instant(), "enc_id": "", "source_file_path": "", "posted_date_raw": instant(-28)}
+    constants = {
+        "validated_timestamp": instant(),
+        "enc_id": "",
+        "source_file_path": "",
+        "posted_date_raw": instant(-28),
+    }
     return spark.createDataFrame(timed, columns).withColumns({name: F.lit(value) for name, value in constants.items()})
 
 
@@ -33,7 +41,9 @@ def test_monthly_merges_resume_after_a_crash_and_keep_whole_rows(spark, data_roo
 
     merge_by_month(table, history)
     assert table.merge(history, "everything-again").isEmpty()
-    assert_same_rows(records(table.read().select(history.columns)), duck(data_dir, "{{plans/current_rows listing_history}}"))
+    assert_same_rows(
+        records(table.read().select(history.columns)), duck(data_dir, "{{plans/current_rows listing_history}}")
+    )
 
 
 def test_a_delivery_merged_again_changes_nothing(spark, data_root, tmp_path):

@@ -14,7 +14,6 @@ from hearthlake.operators.rules import Rule
 from hearthlake.plans.quality import LISTING_RULES, relax_rules
 from hearthlake.sources import landing
 from hearthlake.sources.registry import Source, registered_sources
-from hearthlake.storage.lakehouse import Lakehouse
 from tests.support import crash_on_write, instant, records, tuples
 
 NORTH = Source("north", "Northby", "upload")
@@ -26,7 +25,13 @@ ARCHIVE_COLUMNS = "file_path string, content string, modified_time timestamp"
 def home(listing_id, **changes):
     """A valid listing, made up for the tests."""
     fields = {"id": str(listing_id), "price": 5_000_000, "bedroomD": "2", "imgCt": 3, "caSqFt": 1000}
-    return {**fields, "propertyTitle": "A flat with a view", "url": "http://homes.example", "ctName": "Northby", **changes}
+    return {
+        **fields,
+        "propertyTitle": "A flat with a view",
+        "url": "http://homes.example",
+        "ctName": "Northby",
+        **changes,
+    }
 
 
 def page(*homes):
@@ -99,10 +104,13 @@ def test_expectations_are_configuration(spark, lake):
     land(lake.landing_root, "north/page.json", page(home(1)))
     bronze.ingest_pages(lake, [NORTH, SOUTH], expectations=small)
     registry = spark.createDataFrame([("north",), ("south",)], "source_name string")
-    assert sorted(tuples(bronze.expectation_report(lake, registry, small))) == [("north", "small", 0, 1), ("south", "small", 0, 0)]
+    report = bronze.expectation_report(lake, registry, small)
+    assert sorted(tuples(report)) == [("north", "small", 0, 1), ("south", "small", 0, 0)]
 
 
-@pytest.mark.parametrize("table", [tables.RAW, tables.EXPECTATION_COUNTS, tables.QUARANTINE], ids=lambda table: table.name)
+@pytest.mark.parametrize(
+    "table", [tables.RAW, tables.EXPECTATION_COUNTS, tables.QUARANTINE], ids=lambda table: table.name
+)
 def test_a_crash_neither_loses_nor_repeats_rows(lake, monkeypatch, table):
     land(lake.landing_root, "north/one.json", page(home(1), home(2, imgCt=0)))
     with crash_on_write(monkeypatch, table.name):
@@ -129,7 +137,8 @@ def test_a_replay_moves_each_row_once_even_if_cut_short(lake, monkeypatch):
     assert (ids(lake, tables.VALIDATED), ids(lake, tables.QUARANTINE)) == ([1, 2], [3, 4])
     assert tuples(lake.read(tables.QUARANTINE).select("failed_expectations")) == [(["price_reasonable"],)] * 2
     released = lake.read(tables.VALIDATED).where("listing_id = 2")
-    assert tuples(released.select("price", "failed_expectations", "validated_timestamp")) == [(5_000_000, [], instant(200))]
+    verdict = released.select("price", "failed_expectations", "validated_timestamp")
+    assert tuples(verdict) == [(5_000_000, [], instant(200))]
 
 
 @pytest.mark.parametrize("mounted", [True, False])
@@ -149,6 +158,8 @@ def test_an_archived_path_cannot_leave_the_landing_root(spark, lake):
 
 def test_the_registry_rejects_repeated_and_unsafe_names(spark):
     with pytest.raises(ValueError, match="twice"):
-        registered_sources(spark.createDataFrame([("a", "X", "t"), ("a", "Y", "t")], ["source_name", "city", "source_type"]))
+        registered_sources(
+            spark.createDataFrame([("a", "X", "t"), ("a", "Y", "t")], ["source_name", "city", "source_type"])
+        )
     with pytest.raises(ValueError, match="plain folder name"):
         Source("../a", "X", "t")

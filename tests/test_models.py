@@ -47,7 +47,9 @@ def test_areas_beat_the_median_on_held_out_listings(spark, data_dir, market):
     assert median_error((row[3], row[2]) for row in roles["holdout"]) <= 0.5 * baseline_error
 
 
-@pytest.mark.parametrize(("fit", "target"), [(valuation.value_listings, "price"), (valuation.estimate_areas, "covered_area_sqft")])
+@pytest.mark.parametrize(
+    ("fit", "target"), [(valuation.value_listings, "price"), (valuation.estimate_areas, "covered_area_sqft")]
+)
 def test_held_out_targets_affect_no_prediction(market, fit, target):
     telltales = ("price_display", "sqft_price", "min_price", "max_price", "covered_area_raw", "rate")
     tampered = market.withColumn(target, F.col(target) * F.when(valuation.is_holdout(), 50).otherwise(1))

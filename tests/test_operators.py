@@ -39,7 +39,9 @@ def test_map_columns_keeps_order_and_skips_missing_columns(spark):
 
 
 def test_latest_row_is_whole_and_null_is_least(spark):
-    rows = spark.createDataFrame([(1, None, 9, "a"), (1, 1, 1, None), (1, 1, None, "c")], "k int, x int, y int, v string")
+    rows = spark.createDataFrame(
+        [(1, None, 9, "a"), (1, 1, 1, None), (1, 1, None, "c")], "k int, x int, y int, v string"
+    )
     latest = latest_per_key(rows, ["k"], ["x", "y"])
     assert tuples(latest) == [(1, 1, 1, None)]
     assert "row_number(), 1, Partial" in final_plan(latest)
@@ -65,7 +67,8 @@ def test_summary_keeps_null_groups_and_rounds_ties_up(spark):
         "median": measures.median("v"),
         "share": measures.share_where("v > 0"),
     }
-    assert set(tuples(measures.summarize(rows, ["k"], wanted))) == {(None, 2, 1000.02, 1000.01, 0.6667), ("b", 0, None, None, 0)}
+    summary = measures.summarize(rows, ["k"], wanted)
+    assert set(tuples(summary)) == {(None, 2, 1000.02, 1000.01, 0.6667), ("b", 0, None, None, 0)}
 
 
 def test_sketched_percentiles_stay_within_one_rank_in_ten_thousand(spark):
@@ -92,7 +95,8 @@ def test_percentiles_are_exact_however_coarse_the_sketch(spark, keyed_values, ac
     expected = set()
     for key, rows in grouped([row for row in keyed_values if row[1] is not None], lambda row: row[0]).items():
         values = sorted(value for _, value in rows)
-        expected.add((key, len(values), *(values[max(math.ceil(p * len(values) / 100), 1) - 1] for p in percents.values())))
+        ranks = (max(math.ceil(percent * len(values) / 100), 1) for percent in percents.values())
+        expected.add((key, len(values), *(values[rank - 1] for rank in ranks)))
     assert set(tuples(found)) == expected
 
 
@@ -201,7 +205,9 @@ def test_nearest_neighbours_in_crowds_at_the_poles_and_across_the_date_line(spar
     for spread in (1e-8, 3e-6, 1e-5, 1e-4, 1e-3, 0.05):
         spots += scatter(18.5, 73.8, spread, spread, 120)
     spots += [*scatter(0, 180, 0.02, 0.02, 100), *scatter(89.99, 0, 0.02, 180, 100), *scatter(-90, 0, 1e-4, 180, 60)]
-    points = [(rng.choice(["a", "a", None]), *spot, id_) for spot, id_ in zip(spots, rng.sample(range(10**6), len(spots)))]
+    points = [
+        (rng.choice(["a", "a", None]), *spot, id_) for spot, id_ in zip(spots, rng.sample(range(10**6), len(spots)))
+    ]
     frame = spark.createDataFrame(points, "kind string, latitude double, longitude double, id long")
     queries = frame.union(frame.withColumn("latitude", F.col("latitude") * 0.99999))
 
@@ -221,7 +227,9 @@ def test_additive_fit_matches_least_squares(spark, rng, max_direct_kinds):
         "chain and island": [(n, f"k{n + side}", rng.gauss(9, 1)) for n in (0, 1, 2, 9) for side in (0, 1, 1)],
         None: [(1, "a", 5.0)],
     }
-    rows = spark.createDataFrame([(m, *row) for m, own in models.items() for row in own], "m string, p int, k string, v double")
+    rows = spark.createDataFrame(
+        [(m, *row) for m, own in models.items() for row in own], "m string, p int, k string, v double"
+    )
     cells = rows.groupBy("m", "p", "k").agg(F.avg("v").alias("mean"), F.count("*").alias("n"))
     fitted = with_additive_fit(cells, ["m"], ["p"], ["k"], "mean", "n", "fit", max_direct_kinds)
     expected = {(m, *cell): fit for m, own in models.items() for cell, fit in brute_force.additive_fit(own).items()}

@@ -12,7 +12,7 @@ from hearthlake.plans.quality import LISTING_RULES, evaluate_rules, relax_rules
 from hearthlake.sources.landing import RAW_COLUMNS
 from hearthlake.sources.tables import read_table
 from tests import brute_force
-from tests.support import instant, records, tuples
+from tests.support import final_plan, instant, records, settings, shuffled_columns, tuples
 
 PAGES = [
     '{"resultList":[{"id":7,"price":"77","loc":1.5,"pmtLat":12,"pmtLong":"NaN","imgCt":3000000000,"Price":1}]}',
@@ -34,7 +34,7 @@ PAGES = [
 
 
 def test_flattening_odd_pages(spark):
-    raw = [(content, "name", "path", number, instant(), "city", "source", "type", instant()) for number, content in enumerate(PAGES)]
+    raw = [(text, "name", "path", n, instant(), "city", "source", "type", instant()) for n, text in enumerate(PAGES)]
     rows = records(flatten_pages(spark.createDataFrame(raw, RAW_COLUMNS)))
     for number, content in enumerate(PAGES):
         found = [dict(list(row.items())[8:]) for row in rows if row["source_file_size"] == number]
@@ -108,3 +108,27 @@ def test_an_unconfirmed_rate_is_neither_outlier_nor_benchmark(spark):
     rates = derive.price_rates()
     shown = (rates[name].alias(name) for name in ("price_per_sqft", "is_ppsf_outlier", "benchmark_price_per_sqft"))
     assert tuples(rows.select(*shown)) == list(cases.values())
+
+
+def test_the_master_scans_twice_and_shuffles_whole_rows_once(spark, data_dir):
+    master = listing_master(read_table(spark, data_dir, "listing_history"), date(2024, 7, 1))
+    with settings(spark, adaptive_enabled=False, autoBroadcastJoinThreshold=-1):
+        shuffles = shuffled_columns(master)
+        assert final_plan(master).count("FileScan") == 2
+    assert sum("detail_desc" in columns for columns in shuffles) == 1
+
+
+def test_a_listing_shown_in_two_states_is_compared_as_the_state_that_is_kept(spark, data_dir):
+    sighting = read_table(spark, data_dir, "listing_history").orderBy("listing_id", "source_file_path").limit(1)
+    states = sighting.drop("price", "locality_name").selectExpr(
+        "*", "stack(2, 7L, 'x', 9L, 'y') AS (price, locality_name)"
+    )
+    master = listing_master(states.repartition(2), date(2024, 7, 1))
+    assert tuples(master.select("locality_name", "price", "locality_median_price")) == [("y", 9, 9)]
+
+
+def test_flattening_cleaning_and_checking_need_no_shuffle(spark):
+    raw = spark.createDataFrame(
+        [("{}", "name", "path", 2, instant(), "city", "source", "type", instant())], RAW_COLUMNS
+    )
+    assert "Exchange" not in final_plan(evaluate_rules(clean_listings(flatten_pages(raw))))

@@ -57,11 +57,10 @@ def test_property_clusters(spark, data_dir, market):
     uses = [(photo, row["listing_id"]) for row in market for photo in set(row["all_image_paths"] or ()) if photo]
     shared = [users for users in grouped(uses, lambda use: use[0]).values() if len(users) <= 20]
     least = brute_force.components([(users[0][1], listing) for users in shared for _, listing in users])
-    expected = [
-        (row["listing_id"], cluster, len(rows), len({r["owner_id"] for r in rows} - {None}), min(r["price"] for r in rows))
-        for cluster, rows in grouped(market, lambda row: least.get(row["listing_id"], row["listing_id"])).items()
-        for row in rows
-    ]
+    expected = []
+    for cluster, rows in grouped(market, lambda row: least.get(row["listing_id"], row["listing_id"])).items():
+        sellers, lowest = {row["owner_id"] for row in rows} - {None}, min(row["price"] for row in rows)
+        expected += [(row["listing_id"], cluster, len(rows), len(sellers), lowest) for row in rows]
     assert max(row[2] for row in expected) > 2
     assert sorted(tuples(duplicate_property_clusters(spark, data_dir))) == sorted(expected)
 

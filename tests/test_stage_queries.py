@@ -84,7 +84,9 @@ def test_every_listing_of_every_file_is_accounted_for(spark, data_dir, staged_di
 
 
 def test_the_whole_job_ends_in_the_right_city_summary(spark, data_dir, staged_dir):
-    assert_same_rows(records(queries.end_to_end_refresh(spark, data_dir)), duck(staged_dir, "{{jobs/gold_city_summary}}"))
+    assert_same_rows(
+        records(queries.end_to_end_refresh(spark, data_dir)), duck(staged_dir, "{{jobs/gold_city_summary}}")
+    )
 
 
 def test_restarts_take_each_file_once(spark, data_dir, flattened, staged_dir):
@@ -92,7 +94,8 @@ def test_restarts_take_each_file_once(spark, data_dir, flattened, staged_dir):
     for row in records(queries.end_to_end_restart(spark, data_dir)):
         runs[row["run_no"]][row["table_name"]] = row["row_count"]
     assert runs[2] == runs[3]
-    for sizes, rows in ((runs[1], [row for row in flattened if row["ingestion_time"] < INTERIM_RUN_TIME]), (runs[2], flattened)):
+    early = [row for row in flattened if row["ingestion_time"] < INTERIM_RUN_TIME]
+    for sizes, rows in ((runs[1], early), (runs[2], flattened)):
         assert len(sizes) == 13
         assert sizes["bronze_raw"] == len({row["source_file_path"] for row in rows})
         routed = sizes["silver_validated"] + sizes["silver_quarantine"]

@@ -71,7 +71,9 @@ def test_versions_are_not_repeated_when_a_stop_comes_after_the_write(spark, deli
 def test_either_stream_may_run_ahead_in_recovery(spark, data_dir, deliver, folder, ahead):
     inputs = [read_table(spark, data_dir, name) for name in ("staged_listings", "listing_history")]
     for turn in (ahead, 1 - ahead):
-        streams = [deliver(table if side == turn else table.limit(0), f"feed_{side}") for side, table in enumerate(inputs)]
+        streams = [
+            deliver(table if side == turn else table.limit(0), f"feed_{side}") for side, table in enumerate(inputs)
+        ]
         outcomes = recovery.track_recoveries(*streams, folder)
     assert_same_rows(records(outcomes), duck(data_dir, "{{streaming/stream_quarantine_recovery}}"))
 
@@ -94,7 +96,8 @@ def test_scores_fall_back_to_the_city_and_are_appended_once(spark, deliver, fold
         ("A", None, 2_400_010): ("city", "above"),
         (None, "x", 1_000_000): ("none", None),
     }
-    rows = spark.createDataFrame([(n, *case) for n, case in enumerate(cases)], "listing_id long, city_name string, locality_name string, price long")
+    columns = "listing_id long, city_name string, locality_name string, price long"
+    rows = spark.createDataFrame([(number, *case) for number, case in enumerate(cases)], columns)
     rows = rows.withColumns({"covered_area_sqft": F.lit(1000.0), "source_file_path": F.lit("page")})
     scoring.score_stream(deliver(rows.where("listing_id < 2")), folder, benchmarks, rules=())
     scores = scoring.score_stream(deliver(rows.where("listing_id >= 2")), folder, benchmarks, rules=())
@@ -112,11 +115,15 @@ def assert_heavy_sellers(reported, true_counts):
 
 def test_heavy_sellers_of_the_history(spark, data_dir):
     counts = duck(data_dir, "SELECT owner_id, count(*) AS n FROM listing_history WHERE owner_id IS NOT NULL GROUP BY 1")
-    assert_heavy_sellers(tuples(queries.approx_heavy_sellers(spark, data_dir)), {row["owner_id"]: row["n"] for row in counts})
+    assert_heavy_sellers(
+        tuples(queries.approx_heavy_sellers(spark, data_dir)), {row["owner_id"]: row["n"] for row in counts}
+    )
 
 
 def test_heavy_sellers_among_far_more_sellers_than_counters(spark, deliver, folder):
-    seller = "CASE WHEN id % 200 = 0 THEN -1 WHEN id % 260 = 1 THEN -2 WHEN id % 3 = 0 THEN -3 WHEN id % 999 > 1 THEN id END"
+    seller = (
+        "CASE WHEN id % 200 = 0 THEN -1 WHEN id % 260 = 1 THEN -2 WHEN id % 3 = 0 THEN -3 WHEN id % 999 > 1 THEN id END"
+    )
     rows = spark.range(400_000).selectExpr("id", f"{seller} AS owner_id")
     sellers.track_heavy_sellers(deliver(rows.where("id < 150000")), folder)
     reported = sellers.track_heavy_sellers(deliver(rows.where("id >= 150000")), folder)
