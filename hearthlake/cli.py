@@ -1,15 +1,20 @@
 """The command line: refresh a lakehouse, or list and run the named queries."""
 
 import argparse
+import json
 import logging
 from collections.abc import Sequence
+from dataclasses import asdict
 from datetime import datetime
+from pathlib import Path
 
 from pyspark.sql import SparkSession
 
 from hearthlake.catalogue import named_queries
 from hearthlake.jobs.reconcile import row_counts
 from hearthlake.jobs.refresh import refresh_lakehouse
+from hearthlake.operators.rules import Rule
+from hearthlake.plans.quality import LISTING_RULES
 from hearthlake.session import build_session
 from hearthlake.sources.registry import registered_sources
 
@@ -22,6 +27,8 @@ def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = No
     if options.command == "list":
         for name, query in named_queries().items():
             print(f"{name:34}{query.__doc__}")
+    elif options.command == "rules":
+        print(json.dumps([asdict(rule) for rule in LISTING_RULES], indent=2))
     else:
         options.run(spark or build_session(options.master, dict(options.conf)), options)
 
@@ -29,8 +36,16 @@ def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = No
 def _refresh(spark: SparkSession, options: argparse.Namespace) -> None:
     is_csv = options.sources.endswith(".csv")
     registry = spark.read.csv(options.sources, header=True) if is_csv else spark.read.parquet(options.sources)
-    sources = registered_sources(registry)
-    lake = refresh_lakehouse(spark, options.root, sources, options.run_time, options.catalog, options.prefix)
+    lake = refresh_lakehouse(
+        spark,
+        options.root,
+        registered_sources(registry),
+        run_time=options.run_time,
+        catalog=options.catalog,
+        prefix=options.prefix,
+        rules=options.rules,
+        recheck_quarantine=options.recheck_quarantine,
+    )
     row_counts(lake).show(truncate=False)
 
 
@@ -49,6 +64,13 @@ def _setting(text: str) -> tuple[str, str]:
     return key, value
 
 
+def _rules(path: str) -> list[Rule]:
+    try:
+        return [Rule(**fields) for fields in json.loads(Path(path).read_text(encoding="utf-8"))]
+    except (OSError, TypeError, ValueError) as error:
+        raise argparse.ArgumentTypeError(f"cannot read rules from {path}: {error}") from error
+
+
 def _query_name(name: str) -> str:
     if name not in named_queries():
         raise argparse.ArgumentTypeError(f"no query is called {name!r}; the command 'list' shows all names")
@@ -63,6 +85,7 @@ def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="hearthlake", description=__doc__)
     commands = parser.add_subparsers(dest="command", required=True)
     commands.add_parser("list", help="show the named queries")
+    commands.add_parser("rules", help="print the standard business rules as JSON, to start a rules file from")
 
     refresh = commands.add_parser("refresh", parents=[session], help="load newly landed files and rebuild the marts")
     refresh.add_argument("--root", required=True, help="the folder of landing folders, tables and checkpoints")
@@ -70,6 +93,8 @@ def _parser() -> argparse.ArgumentParser:
     refresh.add_argument("--run-time", type=datetime.fromisoformat, help="ISO time of the run (default: now)")
     refresh.add_argument("--catalog", help="the catalog of the tables (default: the session's)")
     refresh.add_argument("--prefix", default="", help="put before each namespace name, such as dev_")
+    refresh.add_argument("--rules", type=_rules, default=LISTING_RULES, help="a JSON file like the output of 'rules'")
+    refresh.add_argument("--recheck-quarantine", action="store_true", help="release held rows that now pass")
     refresh.set_defaults(run=_refresh)
 
     query = commands.add_parser("query", parents=[session], help="run a named query on a data folder")

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from hearthlake.entities import duplicates, names
-from hearthlake.plans.current import market_listings
+from hearthlake.plans.current import current_listings, market_listings
 from hearthlake.sources.tables import read_table
 
 
@@ -13,7 +13,7 @@ def _market(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def locality_name_variants(spark: SparkSession, data_dir: str) -> DataFrame:
     """The spellings that split one locality in the marts, each mapped to the commonest."""
-    return names.locality_spellings(_market(spark, data_dir))
+    return names.locality_spellings(current_listings(read_table(spark, data_dir, "listing_history")))
 
 
 def resolve_project_names(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -44,15 +44,15 @@ class BatchFolder:
         self.spark = spark
         self.path = path
 
-    def finished(self) -> list[Batch]:
-        """All batches that were written to the end, of any generation."""
-        markers = files.glob(self.spark, f"{self.path}/{GENERATION}=*/{BATCH_LABEL}=*/_SUCCESS")
+    def finished(self, label: str = "*", generation: int | str = "*") -> list[Batch]:
+        """The batches that were written to the end, by default of any label and generation."""
+        markers = files.glob(self.spark, self.path, f"{GENERATION}={generation}/{BATCH_LABEL}={label}/_SUCCESS")
         found = (_FINISHED_BATCH.search(marker) for marker in markers)
         return sorted(Batch(int(match[1]), match[2]) for match in found)
 
     def has(self, label: str) -> bool:
         """Whether a batch of this label was ever finished."""
-        return any(batch.label == label for batch in self.finished())
+        return bool(self.finished(label))
 
     def live(self, before: str | None = None) -> list[Batch]:
         """The batches that make up the table, or that did so ahead of the label `before`."""
@@ -63,11 +63,9 @@ class BatchFolder:
         """Add a batch, or replace the table by it. Returns False, doing nothing, if the label was taken."""
         if not _LABEL.fullmatch(label):
             raise ValueError(f"A batch label holds only letters, digits, '_', '.' and '-': {label!r}")
-        batches = self.finished()
-        if any(batch.label == label for batch in batches):
+        if self.has(label):
             return False
-        generation = batches[-1].generation + int(replace) if batches else 0
-        self._store(rows, Batch(generation, label))
+        self._store(rows, Batch(self._live_generation() + int(replace), label))
         return True
 
     def consume(self, rows: DataFrame, label: str, replace: bool = False) -> None:
@@ -94,9 +92,14 @@ class BatchFolder:
 
     def read_label(self, label: str, schema: StructType | None = None) -> DataFrame:
         """The rows that were written under one label, even if they have been replaced since."""
-        batch = next(batch for batch in self.finished() if batch.label == label)
+        batch = self.finished(label)[0]
         return self.spark.read.load(f"{self.path}/{batch.partition}", "parquet", schema)
 
+    def _live_generation(self) -> int:
+        """Found without listing the batches of a table that was never replaced, which may be very many."""
+        begun = (int(path.rsplit("=", 1)[1]) for path in files.glob(self.spark, self.path, f"{GENERATION}=*"))
+        return next((number for number in sorted(begun, reverse=True) if number and self.finished("*", number)), 0)
+
     def _store(self, rows: DataFrame, batch: Batch) -> None:
         writer = rows.write.mode("overwrite").option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
         writer.parquet(f"{self.path}/{batch.partition}")

@@ -26,9 +26,9 @@ def make_folder(spark: SparkSession, path: str) -> None:
     system.mkdirs(hadoop_path)
 
 
-def glob(spark: SparkSession, pattern: str) -> list[str]:
-    """The paths that match a wildcard pattern."""
-    system, hadoop_path = _resolve(spark, pattern)
+def glob(spark: SparkSession, folder: str, pattern: str) -> list[str]:
+    """The paths in a folder that match a wildcard pattern."""
+    system, hadoop_path = _resolve(spark, f"{folder}/{pattern}")
     return [status.getPath().toString() for status in system.globStatus(hadoop_path) or ()]
 
 

@@ -86,7 +86,7 @@ class Lakehouse:
     def replace(self, table: Table, rows: DataFrame) -> None:
         """Replace a table's rows. Its catalog entry is kept unless the columns have changed."""
         name = self.name(table)
-        if self.spark.catalog.tableExists(name) and self.spark.table(name).dtypes != rows.dtypes:
+        if self._is_declared(table) and self.spark.table(name).dtypes != rows.dtypes:
             self.spark.sql(f"DROP TABLE {name}")
         self._declare(table, rows.schema)
         rows.write.insertInto(name, overwrite=True)
@@ -117,13 +117,26 @@ class Lakehouse:
         if unlisted:
             self.spark.sql(f"ALTER TABLE {name} ADD {' '.join(map(_partition, unlisted))}")
 
+    def _is_declared(self, table: Table) -> bool:
+        """Whether the catalog has the table. A namesake that is stored elsewhere is refused, never overwritten."""
+        name = self.name(table)
+        if not self.spark.catalog.tableExists(name):
+            return False
+        details = {row.col_name: row.data_type for row in self.spark.sql(f"DESCRIBE EXTENDED {name}").collect()}
+        location = details.get("Location")
+        if location is None or files.qualified(self.spark, location) != self.location(table):
+            raise ValueError(f"{name} exists outside {self.root}. Choose another catalog or prefix.")
+        return True
+
     def _declare(self, table: Table, schema: StructType, partitioning: str = "") -> None:
+        if self._is_declared(table):
+            return
         columns = ", ".join(f"{_identifier(column.name)} {column.dataType.simpleString()}" for column in schema)
         properties = {"quality": table.layer, **table.properties}
         assignments = ", ".join(f"{_literal(key)} = {_literal(value)}" for key, value in properties.items())
         files.make_folder(self.spark, self.location(table))
         self.spark.sql(
-            f"CREATE TABLE IF NOT EXISTS {self.name(table)} ({columns}) USING parquet {partitioning} "
+            f"CREATE TABLE {self.name(table)} ({columns}) USING parquet {partitioning} "
             f"LOCATION {_literal(self.location(table))} COMMENT {_literal(table.comment)} "
             f"TBLPROPERTIES ({assignments})"
         )

@@ -1,5 +1,7 @@
 """Streams that watch how much each source delivers, and how late."""
 
+from datetime import timedelta
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -17,7 +19,7 @@ _WINDOWS = (
     "source_name string, window_start timestamp, window_end timestamp, "
     "row_count bigint, missing_id_rows bigint, file_count bigint"
 )
-_MARKS = "source_name string, newest timestamp"
+_MARKS = "source_name string, ingestion_time timestamp, newest timestamp"
 _LATE_FILES = (
     "source_name string, ingestion_time timestamp, source_file_path string, "
     "high_water_mark timestamp, late_rows bigint, seconds_behind bigint"
@@ -28,28 +30,29 @@ def track_source_volume(listings: DataFrame, folder: str, window_days: int = 7)
     """Keep each source's rows and files in sliding windows of scrape time, which start at every UTC midnight.
 
     A streaming aggregate cannot count distinct files exactly. So each batch adds one row per file and day
-    to a ledger, and the windows that it touches are recounted from the ledger's nearby days.
+    to a ledger, and the windows that overlap its days are recounted from that part of the ledger.
     """
     spark = listings.sparkSession
     ledger = BatchFolder(spark, f"{folder}/file_days")
     windows = KeyedTable(spark, f"{folder}/windows", _WINDOWS, ["source_name", "window_start"])
     window = F.window(utc_midnight(F.col("day")), f"{window_days} days", "1 day")
+    reach = timedelta(days=window_days - 1)
 
     def update(batch: DataFrame, label: str) -> None:
         file_days = batch.groupBy("source_name", "source_file_path", utc_date(SEEN_AT).alias("day")).agg(
             F.count("*").alias("row_count"), F.count_if(F.isnull("listing_id")).alias("missing_id_rows")
         )
         ledger.write(file_days, label)
-        new_days = ledger.read_label(label, file_days.schema).select("source_name", "day").distinct()
-        touched = new_days.select("source_name", window).distinct()
-        nearby = new_days.withColumn("day", F.explode(F.expr(f"sequence(day - {window_days}, day + {window_days})")))
-        entries = join_on_keys(ledger.read(file_days.schema), nearby.distinct(), ["source_name", "day"], "left_semi")
+        first, last = ledger.read_label(label, file_days.schema).agg(F.min("day"), F.max("day")).first()
+        if first is None:
+            return
+        entries = ledger.read(file_days.schema).where(F.col("day").between(first - reach, last + reach))
         counts = entries.groupBy("source_name", window).agg(
             F.sum("row_count").alias("row_count"),
             F.sum("missing_id_rows").alias("missing_id_rows"),
             F.count_distinct("source_file_path").alias("file_count"),
         )
-        changed = counts.join(touched, touched.columns, "left_semi")
+        changed = counts.where(utc_date("window.start").between(first - reach, last))
         windows.upsert(changed.selectExpr("*", "window.start AS window_start", "window.end AS window_end"), label)
 
     scraped = listings.select("source_name", "source_file_path", SEEN_AT, "listing_id")
@@ -60,7 +63,7 @@ def track_source_volume(listings: DataFrame, folder: str, window_days: int = 7)
 def flag_late_files(listings: DataFrame, folder: str, grace_hours: int = 24) -> DataFrame:
     """Append the files scraped over `grace_hours` before the newest data of their source's earlier loads.
 
-    Loads must arrive whole and in order of `ingestion_time`. The state is one instant per source.
+    Loads must arrive whole and in order of `ingestion_time`. The state is one row per source.
     """
     spark = listings.sparkSession
     marks = KeyedTable(spark, f"{folder}/high_water_marks", _MARKS, ["source_name"])
@@ -70,12 +73,10 @@ def flag_late_files(listings: DataFrame, folder: str, grace_hours: int = 24) ->
 
     def update(batch: DataFrame, label: str) -> None:
         files = checkpointed(batch.groupBy(*batch.columns).agg(F.count("*").alias("rows")))
-        known = marks.read(before=label)
-        loads = files.groupBy(*load).agg(F.max(SEEN_AT).alias("load_newest"))
-        in_batch = with_earlier_max(loads, ["source_name"], "ingestion_time", F.col("load_newest"), "earlier")
-        load_marks = join_on_keys(in_batch, known, ["source_name"], "left").select(
-            *load, F.greatest("earlier", "newest").alias("high_water_mark")
-        )
+        # All earlier batches enter as one load per source.
+        seen = marks.read(before=label).union(files.select(*load, SEEN_AT))
+        loads = checkpointed(seen.groupBy(*load).agg(F.max("newest").alias("newest")))
+        load_marks = with_earlier_max(loads, ["source_name"], "ingestion_time", F.col("newest"), "high_water_mark")
         late = (
             join_on_keys(files, load_marks, load)
             .where(f"{lag} > {grace_hours * 3_600_000_000}")
@@ -83,8 +84,8 @@ def flag_late_files(listings: DataFrame, folder: str, grace_hours: int = 24) ->
             .agg(F.sum("rows").alias("late_rows"), F.expr(f"max({lag}) DIV 1000000").alias("seconds_behind"))
         )
         late_files.write(late, label)
-        seen = known.union(files.select("source_name", SEEN_AT))
-        marks.upsert(seen.groupBy("source_name").agg(F.max("newest").alias("newest")), label)
+        latest = (F.max(name).alias(name) for name in ("ingestion_time", "newest"))
+        marks.upsert(loads.groupBy("source_name").agg(*latest), label)
 
     for_each_batch(listings.select(*load, "source_file_path", SEEN_AT), f"{folder}/checkpoint", update)
     return late_files.read(StructType.fromDDL(_LATE_FILES))

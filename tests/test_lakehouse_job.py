@@ -80,6 +80,19 @@ def test_a_refresh_starts_empty_and_resumes_after_the_catalog_is_lost(spark, tmp
         assert tuples(spark.sql(f"SHOW TBLPROPERTIES {lake.name(table)} ('quality')")) == [("quality", table.layer)]
 
 
+def test_an_edited_rules_file_releases_held_rows_into_the_marts(spark, lake, tmp_path, capsys):
+    land(lake.landing_root, "north/one.json", page(home(1), home(2, imgCt=0), home(3, price=1)))
+    load_new_files(lake, [NORTH])
+    main(["rules"])
+    rules = [rule for rule in json.loads(capsys.readouterr().out) if rule["name"] != "has_images"]
+    (tmp_path / "rules.json").write_text(json.dumps(rules))
+    (tmp_path / "sources.csv").write_text("source_name,city,source_type\nnorth,Northby,upload\n")
+
+    places = [f"--root={lake.root}", f"--prefix={lake.prefix}", f"--sources={tmp_path}/sources.csv"]
+    main(["refresh", *places, f"--rules={tmp_path}/rules.json", "--recheck-quarantine"], spark)
+    assert (ids(lake, tables.MASTER), ids(lake, tables.QUARANTINE)) == ([1, 2], [3])
+
+
 def test_ingestion_takes_whole_json_files_of_registered_sources_only(lake, tmp_path):
     # Blank and broken contents made up for the test.
     accepted = {"north/listings/x=1/a+b 100%.json": "é\r\n{", "north/deep/er/space.json": " ", "north/line.json": "\n"}

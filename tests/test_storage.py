@@ -6,7 +6,7 @@ from hearthlake.session import session_settings
 from hearthlake.storage import scratch
 from hearthlake.storage.batches import BatchFolder
 from hearthlake.storage.keyed import KeyedTable
-from hearthlake.storage.lakehouse import Table
+from hearthlake.storage.lakehouse import Lakehouse, Table
 from tests.support import crash_on_write, settings, tuples
 
 
@@ -67,6 +67,14 @@ def test_replacing_a_table_keeps_its_description(spark, lake, pairs):
     assert tuples(lake.read(table)) == [("d",)]
 
 
+def test_another_root_cannot_take_over_a_table(spark, lake, pairs, tmp_path):
+    table = Table("gold", "sample", "A sample.")
+    lake.replace(table, pairs((1, "a")))
+    with pytest.raises(ValueError, match="exists outside"):
+        Lakehouse(spark, str(tmp_path), prefix=lake.prefix).replace(table, pairs((2, "b")))
+    assert tuples(lake.read(table)) == [(1, "a")]
+
+
 def test_scratch_data_goes_to_the_configured_folder(spark, pairs):
     shared = spark.conf.get("spark.checkpoint.dir")
     assert all(shared in path for path in scratch.stored(pairs((1, "a")), "sample").inputFiles())
