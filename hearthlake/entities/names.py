@@ -85,14 +85,15 @@ def _matched_ids(mentions: DataFrame, mention: Sequence[str], kind: EntityKind)
     Mentions meet through signatures, which are reduced to their range of ids first, so none are paired up.
     """
     signed = mentions.where("name_key IS NOT NULL").select(*mention, F.inline(_signatures(kind)))
-    signature = ["closeness", "scope", "text"]
+    signature = ["text", "scope", "closeness"]
     known = (
         signed.where(F.isnotnull(kind.id_column))
         .groupBy(*signature)
         .agg(F.min(kind.id_column).alias("least"), F.max(kind.id_column).alias("greatest"))
     )
+    # Spark's size estimates leave out that each mention has many signatures, so neither side may be broadcast.
     closest = (
-        join_on_keys(signed.where(F.isnull(kind.id_column)), known, signature)
+        join_on_keys(signed.where(F.isnull(kind.id_column)), known.hint("merge"), signature)
         .groupBy(*mention)
         .agg(
             F.expr("min_by(least, (-closeness, least))").alias("matched_id"),

@@ -12,9 +12,15 @@ def is_usable_position(latitude: Column, longitude: Column) -> Column:
     return F.coalesce(on_globe & ((latitude != 0) | (longitude != 0)), F.lit(False))
 
 
-def distance_m(lat_a: Column, lon_a: Column, lat_b: Column, lon_b: Column) -> Column:
-    """The great-circle distance by the haversine formula, rounded half up to whole metres."""
+def exact_distance_m(lat_a: Column, lon_a: Column, lat_b: Column, lon_b: Column) -> Column:
+    """The great-circle distance in metres, by the haversine formula."""
     north = F.sin(F.radians(lat_b - lat_a) / 2)
     east = F.sin(F.radians(lon_b - lon_a) / 2)
-    haversine = F.pow(north, 2) + F.cos(F.radians(lat_a)) * F.cos(F.radians(lat_b)) * F.pow(east, 2)
-    return F.floor(F.asin(F.sqrt(F.least(haversine, F.lit(1.0)))) * (2 * EARTH_RADIUS_M) + 0.5)
+    # Squared by multiplying, as `pow` would cost more than all the rest.
+    haversine = north * north + F.cos(F.radians(lat_a)) * F.cos(F.radians(lat_b)) * east * east
+    return F.asin(F.sqrt(F.least(haversine, F.lit(1.0)))) * (2 * EARTH_RADIUS_M)
+
+
+def distance_m(lat_a: Column, lon_a: Column, lat_b: Column, lon_b: Column) -> Column:
+    """The great-circle distance, rounded half up to whole metres."""
+    return F.floor(exact_distance_m(lat_a, lon_a, lat_b, lon_b) + 0.5)

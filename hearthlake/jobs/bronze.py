@@ -4,8 +4,10 @@ from collections.abc import Mapping, Sequence
 from datetime import datetime
 from functools import partial
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 from pyspark.sql.types import StructType
 
 from hearthlake.jobs.tables import EXPECTATION_COUNTS, FLATTENED, RAW
@@ -18,7 +20,9 @@ from hearthlake.sources.registry import Source
 from hearthlake.storage.lakehouse import Lakehouse
 from hearthlake.streaming.flows import for_each_batch
 
-_COUNT_COLUMNS = "source_name string, expectation string, passed_rows bigint, failed_rows bigint"
+_COUNT_SCHEMA = pa.schema(
+    {"source_name": pa.string(), "expectation": pa.string(), "passed_rows": pa.int64(), "failed_rows": pa.int64()}
+)
 
 
 def ingest_pages(
@@ -34,7 +38,7 @@ def ingest_pages(
     spark = lake.spark
     create_landing_folders(spark, lake.landing_root, sources)
     raw = lake.declare_batched(RAW, StructType.fromDDL(RAW_COLUMNS))
-    counts = lake.declare_batched(EXPECTATION_COUNTS, StructType.fromDDL(_COUNT_COLUMNS))
+    counts = lake.declare_batched(EXPECTATION_COUNTS, from_arrow_schema(_COUNT_SCHEMA))
 
     def store(source: Source, pages: DataFrame, batch_label: str) -> None:
         label = f"{source.name}-{batch_label}"
@@ -82,13 +86,11 @@ def expectation_report(
 def _count_rows(spark: SparkSession, source: Source, observed: Mapping[str, int]) -> DataFrame:
     failures = dict(observed)
     checked = failures.pop("checked_rows")
-    by_name = F.map_from_arrays(
-        F.lit(list(failures)).cast("array<string>"), F.lit(list(failures.values())).cast("array<bigint>")
-    )
-    rows = spark.range(1, numPartitions=1).select(F.lit(source.name).alias("source_name"), F.explode(by_name))
-    return rows.selectExpr(
-        "source_name", "key AS expectation", f"{checked} - value AS passed_rows", "value AS failed_rows"
-    )
+    rows = [
+        {"source_name": source.name, "expectation": name, "passed_rows": checked - failed, "failed_rows": failed}
+        for name, failed in failures.items()
+    ]
+    return spark.createDataFrame(pa.Table.from_pylist(rows, _COUNT_SCHEMA)).coalesce(1)
 
 
 def _small_file_settings(spark: SparkSession, streams: int) -> dict[str, str]:

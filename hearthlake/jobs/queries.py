@@ -21,9 +21,25 @@ from hearthlake.storage.scratch import checkpointed
 
 # The master stores all its input columns; these are shown beside the derived ones.
 _MASTER_INPUTS_SHOWN = {
-    *("source_file_path", "listing_id", "city_name", "locality_name", "price", "covered_area_sqft"),
-    *("property_type", "bedrooms", "bathrooms", "floor_no", "total_floors", "furnished_status"),
-    *("user_type", "owner_id", "owner_name", "company_name", "dev_id", "dev_name", "project_name"),
+    "source_file_path",
+    "listing_id",
+    "city_name",
+    "locality_name",
+    "price",
+    "covered_area_sqft",
+    "property_type",
+    "bedrooms",
+    "bathrooms",
+    "floor_no",
+    "total_floors",
+    "furnished_status",
+    "user_type",
+    "owner_id",
+    "owner_name",
+    "company_name",
+    "dev_id",
+    "dev_name",
+    "project_name",
 }
 
 

@@ -1,7 +1,5 @@
 """Grouping localities into market segments by price level, home size and readiness."""
 
-from itertools import count
-
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
@@ -14,6 +12,8 @@ from hearthlake.storage.scratch import checkpointed
 
 FEATURES = ("avg_rate", "avg_area", "ready_share")
 
+_MAX_STARTS = 10
+
 
 def locality_profiles(listings: DataFrame) -> DataFrame:
     """The mean rate, mean area and share of finished homes of each named locality with enough benchmark rates."""
@@ -39,7 +39,7 @@ def market_segments(profiles: DataFrame, segments: int = 5, seed: int = 0) -> Da
     if clusters < 2:
         return points.drop("point").withColumn("segment", F.lit(1))
     # The random start can miss a cluster when there are few distinct points; a longer start then finds it.
-    for attempt in count():
+    for attempt in range(_MAX_STARTS):
         kmeans = KMeans(
             k=clusters, featuresCol="point", seed=seed + attempt, initSteps=2 + attempt, maxIter=100, tol=1e-3
         )
@@ -49,6 +49,7 @@ def market_segments(profiles: DataFrame, segments: int = 5, seed: int = 0) -> Da
         if len(levels) == clusters:
             segment = F.array_position(F.lit([level.prediction for level in levels]), F.col("prediction"))
             return assigned.select(*profiles.columns, segment.cast("int").alias("segment"))
+    raise RuntimeError(f"{_MAX_STARTS} starts of k-means left one of {clusters} segments empty.")
 
 
 def _standardised(profiles: DataFrame) -> DataFrame:

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from hearthlake.operators.joins import join_on_keys
 
 # All percentiles of a column are read from one sketch. It is exact below ten thousand values,
-# and off by at most one rank in this many above that.
+# and off by about one rank in this many above that.
 SKETCH_ACCURACY = 20_000
 SKETCH_PERCENTS = (10, 25, 50, 75, 90)
 

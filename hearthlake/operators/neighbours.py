@@ -1,27 +1,32 @@
-"""Exact nearest neighbours on the globe, at a cost that does not grow with the density of points.
+"""Exact nearest neighbours on the globe, without pairing all points of a dense district.
 
-Joining on one grid as wide as the search radius would pair all points of a dense district. Instead,
-points are counted on grids of shrinking cells. The smallest cell that holds a site and enough targets
+Points are counted on grids of shrinking cells. The smallest cell that holds a site and enough targets
 proves how near its neighbours must be, and only that circle is searched, on a grid of matching size.
+
+Circles cannot shrink below the metre to which distances are rounded. Where targets crowd closer than
+that, they tie at distance 0 and their ids decide, so the search is narrowed by id instead.
 """
 
-import math
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hearthlake.functions.geo import EARTH_RADIUS_M, distance_m
+from hearthlake.functions.geo import distance_m, exact_distance_m
+from hearthlake.operators.cells import CELL, METRES_PER_DEGREE, with_cells_in_reach, with_own_cell
 from hearthlake.operators.joins import join_on_keys
 from hearthlake.operators.latest import top_per_key
 from hearthlake.storage.scratch import checkpointed
 
 POSITION = ("latitude", "longitude")
 
-_CELL = ("_size", "_row", "_column")
-_METRES_PER_DEGREE = f"{math.radians(EARTH_RADIUS_M)}D"
-_SMALLEST_CELL_M = 2
-_CELL_SIZE_RATIO = 3
+_TARGET_POSITION = ("_latitude", "_longitude")
+_SMALLEST_CELL_M = 1
+_CELL_SIZE_RATIO = 2.5
+# All points of a cell this small are less than half a metre apart, even at the poles.
+_CROWD_CELL_M = 0.24
+# How much longer than its rounded value a distance can be, with a margin for floating-point error.
+_ROUNDING_M = 0.501
 
 
 def nearest_neighbours(
@@ -31,86 +36,84 @@ def nearest_neighbours(
 
     Both inputs have the keys and a valid `latitude` and `longitude`. The result has those and `neighbours`,
     a list of `distance_m` in whole metres and the targets' other columns, ordered by distance and then by
-    `target_id`. Sites without a neighbour have no row.
+    the unique `target_id`. Sites without a neighbour have no row.
     """
-    site = [*keys, *POSITION]
+    site = [*POSITION, *keys]
     details = [target_id, *(name for name in targets.columns if name not in (*site, target_id))]
-    sizes = _cell_sizes(radius_m)
-    sites = checkpointed(queries.select(*site).distinct())
+    sites = queries.select(*site).distinct()
     # Of the targets on one spot, only those with the least ids can be anybody's neighbours.
     targets = checkpointed(top_per_key(targets, site, [target_id], count, "_position").drop("_position"))
-    gridded = _in_own_cells(targets, sizes)
-
-    circles = _with_reach(sites, gridded, keys, count, radius_m, sizes)
-    fitting_size = F.array_min(F.filter(F.lit(sizes), lambda size: size * 2 >= F.col("_reach")))
-    probes = _in_covered_cells(circles.withColumn("_size", fitting_size))
-    candidates = gridded.withColumnsRenamed({name: f"_{name}" for name in POSITION})
-    pairs = (
-        join_on_keys(probes, candidates, [*keys, *_CELL])
-        .withColumn("distance_m", distance_m(*map(F.col, (*POSITION, "_latitude", "_longitude"))))
-        .where(f"distance_m <= least(_reach, {radius_m})")
-    )
+
+    crowds = _crowds(targets, keys, target_id, count)
+    if crowds.isEmpty():
+        pairs = _pairs_by_distance(sites, targets, keys, count, radius_m)
+    else:
+        crowds = checkpointed(crowds)
+        placed = with_own_cell(sites, F.lit(_CROWD_CELL_M))
+        sites = checkpointed(join_on_keys(placed, crowds.drop(*POSITION), [*CELL, *keys], "left").drop(*CELL))
+        apart = _pairs_by_distance(sites.where("_crowd IS NULL").drop("_crowd"), targets, keys, count, radius_m)
+        crowded = _pairs_by_id(sites.where("_crowd IS NOT NULL"), crowds, targets, keys, target_id)
+        pairs = apart.unionByName(crowded, allowMissingColumns=True)
+
     nearest = top_per_key(pairs, site, ["distance_m", target_id], count, "_position")
     in_order = F.sort_array(F.collect_list(F.struct("distance_m", *details)))
-    return nearest.groupBy(*site).agg(in_order.alias("neighbours"))
+    return nearest.groupBy(*site).agg(in_order.alias("neighbours")).select(*keys, *POSITION, "neighbours")
 
 
-def _cell_sizes(radius_m: int) -> list[int]:
+def _pairs_by_distance(
+    sites: DataFrame, targets: DataFrame, keys: Sequence[str], count: int, radius_m: int
+) -> DataFrame:
+    """Each site with the targets in the smallest circle that is known to hold enough of them."""
     sizes = [radius_m + _SMALLEST_CELL_M]
-    while sizes[-1] // _CELL_SIZE_RATIO >= _SMALLEST_CELL_M:
-        sizes.append(sizes[-1] // _CELL_SIZE_RATIO)
-    return sizes
+    while sizes[-1] / _CELL_SIZE_RATIO >= _SMALLEST_CELL_M:
+        sizes.append(int(sizes[-1] / _CELL_SIZE_RATIO))
+    gridded = with_own_cell(targets, F.explode(F.lit(sizes)))
 
+    circles = _with_reach(with_own_cell(sites, F.explode(F.lit(sizes))), gridded, keys, count, radius_m)
+    fitting_size = F.coalesce(*(F.when(F.col("_reach") < size, size) for size in sorted(sizes)))
+    probes = with_cells_in_reach(circles, fitting_size, F.col("_reach") + _ROUNDING_M)
+    return _with_distance(_meet_in_cells(probes, gridded, keys)).where("distance_m <= _reach")
 
-def _with_reach(
-    sites: DataFrame, gridded: DataFrame, keys: Sequence[str], count: int, radius_m: int, sizes: list[int]
-) -> DataFrame:
-    """Add `_reach`: a distance within which all of a site's neighbours lie, including those that tie when rounded."""
+
+def _with_reach(sites: DataFrame, targets: DataFrame, keys: Sequence[str], count: int, radius_m: int) -> DataFrame:
+    """From sites and targets on all grids: each site with the `_reach` that none of its neighbours exceeds."""
     extents = (f"{end}({axis}) AS _{end}_{axis}" for axis in POSITION for end in ("min", "max"))
-    full_cells = (
-        gridded.groupBy(*keys, *_CELL)
-        .agg(F.count("*").alias("_targets"), *map(F.expr, extents))
-        .where(f"_targets >= {count}")
-    )
+    cells = targets.groupBy(*CELL, *keys).agg(F.count("*").alias("_targets"), *map(F.expr, extents))
     north, east = (f"greatest({axis} - _min_{axis}, _max_{axis} - {axis})" for axis in POSITION)
     # Degrees of longitude are longest on the side of the equator, so this never underestimates.
-    farthest = f"hypot({north}, {east} * cos(radians(greatest(abs(latitude) - {north}, 0)))) * {_METRES_PER_DEGREE}"
-    return (
-        join_on_keys(_in_own_cells(sites, sizes), full_cells, [*keys, *_CELL], "left")
-        .groupBy(*sites.columns)
-        .agg(F.expr(f"least(min({farthest}), {radius_m}) + 1.01").alias("_reach"))
-    )
-
+    farthest = F.expr(f"hypot({north}, {east} * cos(radians(greatest(abs(latitude) - {north}, 0))))")
+    reach = F.least(F.floor(F.min(farthest) * METRES_PER_DEGREE + _ROUNDING_M), F.lit(radius_m))
+    in_full_cells = join_on_keys(sites, cells.where(f"_targets >= {count}"), [*CELL, *keys], "left")
+    return in_full_cells.groupBy(*POSITION, *keys).agg(reach.alias("_reach"))
 
-def _row(latitude: str) -> str:
-    return f"floor(({latitude} + 90) * {_METRES_PER_DEGREE} / _size)"
 
+def _crowds(targets: DataFrame, keys: Sequence[str], target_id: str, count: int) -> DataFrame:
+    """One row per tiny cell with more than `count` targets: the first surplus one, whose id names the `_crowd`."""
+    placed = with_own_cell(targets, F.lit(_CROWD_CELL_M))
+    ranked = top_per_key(placed, [*CELL, *keys], [target_id], count + 1, "_position")
+    return ranked.where(f"_position > {count}").select(*CELL, *keys, *POSITION, F.col(target_id).alias("_crowd"))
 
-def _column(longitude: str) -> str:
-    return f"floor(({longitude} + 180) / 360 * _columns)"
 
+def _pairs_by_id(
+    sites: DataFrame, crowds: DataFrame, targets: DataFrame, keys: Sequence[str], target_id: str
+) -> DataFrame:
+    """Each site in a crowd with the targets at distance 0 whose id is less than the crowd's.
 
-def _with_column_count(rows: DataFrame) -> DataFrame:
-    """Grid rows nearer the poles have fewer columns, which keeps all cells about square."""
-    equator_cells = f"360 * {_METRES_PER_DEGREE} / _size"
-    return rows.withColumn(
-        "_columns", F.expr(f"greatest(floor({equator_cells} * sin((_row + 0.5D) * _size / {EARTH_RADIUS_M})), 1)")
-    )
+    Its own cell holds enough of those. They are looked up once per crowd, and its sites share that short list.
+    """
+    size, reach = F.lit(1), F.lit(1.0)
+    probes = with_cells_in_reach(crowds.drop(*CELL), size, reach)
+    nearby = _meet_in_cells(probes, with_own_cell(targets, size), keys)
+    in_reach = exact_distance_m(*map(F.col, (*POSITION, *_TARGET_POSITION))) <= reach
+    shortlists = nearby.where((F.col(target_id) < F.col("_crowd")) & in_reach).drop(*POSITION)
+    return _with_distance(join_on_keys(sites, shortlists, ["_crowd", *keys])).where("distance_m = 0")
 
 
-def _in_own_cells(points: DataFrame, sizes: list[int]) -> DataFrame:
-    rows = points.withColumn("_size", F.explode(F.lit(sizes))).withColumn("_row", F.expr(_row("latitude")))
-    column = F.expr(f"least({_column('longitude')}, _columns - 1)")
-    return _with_column_count(rows).withColumn("_column", column).drop("_columns")
+def _meet_in_cells(probes: DataFrame, targets: DataFrame, keys: Sequence[str]) -> DataFrame:
+    renamed = targets.withColumnsRenamed(dict(zip(POSITION, _TARGET_POSITION)))
+    # Spark's size estimates leave out that both sides were multiplied, so neither may be broadcast.
+    return join_on_keys(probes, renamed.hint("merge"), [*CELL, *keys]).drop(*CELL)
 
 
-def _in_covered_cells(circles: DataFrame) -> DataFrame:
-    """One row per cell that the box around a circle touches, across the date line and around the poles too."""
-    height = f"_reach / {_METRES_PER_DEGREE}"
-    south, north = _row(f"greatest(latitude - {height}, -90)"), _row(f"least(latitude + {height}, 90)")
-    spread = f"degrees(asin(least(sin(radians({height})) / cos(radians(latitude)), 1)))"
-    width = f"if(abs(latitude) + {height} < 90, {spread}, 180)"
-    west, east = _column(f"longitude - {width}"), _column(f"longitude + {width}")
-    rows = _with_column_count(circles.withColumn("_row", F.explode(F.expr(f"sequence({south}, {north})"))))
-    columns = rows.withColumn("_column", F.explode(F.expr(f"sequence({west}, least({east}, {west} + _columns - 1))")))
-    return columns.withColumn("_column", F.pmod("_column", "_columns")).drop("_columns")
+def _with_distance(pairs: DataFrame) -> DataFrame:
+    return pairs.withColumn("distance_m", distance_m(*map(F.col, (*POSITION, *_TARGET_POSITION))))

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from hearthlake.operators.joins import join_on_keys
 
-# A percentile sketch of this accuracy is off by at most one rank in this many.
+# A percentile sketch of this accuracy is off by at most one rank in this many, rounded to the nearest rank.
 BRACKET_ACCURACY = 20_000
 
 # Values are ranked in ranges that grow with the value: each spans about 0.4% of it.
@@ -27,6 +27,7 @@ def exact_percentiles(
     A first pass sketches each group, which brackets every percentile between two nearby values. A second
     moves all values outside a bracket to its nearer end. That leaves the percentile as it is, and so few
     distinct values, at most 6 in `accuracy` whatever their distribution, that one task can sort them.
+    The sketch works in doubles, so integer values must not exceed 2^53.
     """
     values = rows.select(*keys, F.col(value).alias("_value")).where("_value IS NOT NULL")
     bracketed = join_on_keys(values, _brackets(values, keys, sorted(set(percents.values())), accuracy), keys)

@@ -36,8 +36,18 @@ LISTING_RULES = (
 
 # The columns that those rules read.
 RULE_INPUTS = (
-    *("listing_id", "price", "covered_area_sqft", "bedrooms", "bathrooms", "floor_no", "total_floors"),
-    *("property_title", "url", "latitude", "longitude", "image_count"),
+    "listing_id",
+    "price",
+    "covered_area_sqft",
+    "bedrooms",
+    "bathrooms",
+    "floor_no",
+    "total_floors",
+    "property_title",
+    "url",
+    "latitude",
+    "longitude",
+    "image_count",
 )
 
 

@@ -14,7 +14,7 @@ from hearthlake.storage.scratch import checkpointed
 
 def comparable_homes(listings: DataFrame, count: int = 5, radius_m: int = 2000) -> DataFrame:
     """Each listing's nearest other listings of equal type and bedrooms, one row each; ties go to the least id."""
-    site = [*HOME_TYPE, *POSITION]
+    site = [*POSITION, *HOME_TYPE]
     placed = listings.where(has_coordinates() & F.isnotnull("property_type"))
     homes = checkpointed(placed.select("listing_id", "price", *site))
     # All homes on one spot share a search, which finds one more as it may find the home itself.

@@ -86,6 +86,7 @@ class BatchFolder:
         """The rows of the given batches, each with its `batch_label`."""
         stored_schema = with_batch_columns(schema)
         if not batches:
+            # The limit tells Spark that there are no rows, so it plans no join or task for them.
             return self.spark.createDataFrame([], stored_schema).limit(0).drop(GENERATION)
         reader = self.spark.read.schema(stored_schema).option("basePath", self.path)
         return reader.parquet(*(f"{self.path}/{batch.partition}" for batch in batches)).drop(GENERATION)

@@ -30,7 +30,7 @@ class Lakehouse:
     """The landing folders, tables and stream checkpoints under one storage root.
 
     Tables are external Parquet tables named `<catalog>.<prefix><layer>.<name>`. All state lies under the
-    root, so a session whose catalog is not persistent picks it up again when it declares the tables.
+    root, so a session whose catalog is not persistent picks it up again on its next refresh, or by `attach`.
     """
 
     def __init__(self, spark: SparkSession, root: str, catalog: str | None = None, prefix: str = ""):
@@ -74,6 +74,17 @@ class Lakehouse:
             location = _literal(f"{self.root}/{layer}")
             self.spark.sql(f"CREATE SCHEMA IF NOT EXISTS {self.namespace(layer)} LOCATION {location}")
 
+    def attach(self, *tables: Table) -> None:
+        """Make stored tables known to a catalog that lacks them, so that they can be read without a refresh."""
+        self.create_namespaces()
+        for table in tables:
+            rows = self.spark.read.parquet(self.location(table))
+            if BATCH_LABEL in rows.columns:
+                self.declare_batched(table, rows.drop(GENERATION, BATCH_LABEL).schema)
+                self.publish(table)
+            else:
+                self._declare(table, rows.schema)
+
     def read(self, table: Table) -> DataFrame:
         """A stored table as a batch."""
         return self.spark.read.table(self.name(table)).drop(GENERATION, BATCH_LABEL)

@@ -14,6 +14,7 @@ from hearthlake.operators.rules import Rule
 from hearthlake.plans.quality import LISTING_RULES, relax_rules
 from hearthlake.sources import landing
 from hearthlake.sources.registry import Source, registered_sources
+from hearthlake.storage.lakehouse import Lakehouse
 from tests.support import crash_on_write, instant, records, tuples
 
 NORTH = Source("north", "Northby", "upload")
@@ -92,6 +93,10 @@ def test_an_edited_rules_file_releases_held_rows_into_the_marts(spark, lake, tmp
     main(["refresh", *places, f"--rules={tmp_path}/rules.json", "--recheck-quarantine"], spark)
     assert (ids(lake, tables.MASTER), ids(lake, tables.QUARANTINE)) == ([1, 2], [3])
 
+    reader = Lakehouse(spark, lake.root, prefix="attached_")
+    reader.attach(*tables.LISTING_TABLES)
+    assert sizes(reader, tables.LISTING_TABLES) == sizes(lake, tables.LISTING_TABLES)
+
 
 def test_ingestion_takes_whole_json_files_of_registered_sources_only(lake, tmp_path):
     # Blank and broken contents made up for the test.

@@ -205,6 +205,7 @@ def test_nearest_neighbours_in_crowds_at_the_poles_and_across_the_date_line(spar
     for spread in (1e-8, 3e-6, 1e-5, 1e-4, 1e-3, 0.05):
         spots += scatter(18.5, 73.8, spread, spread, 120)
     spots += [*scatter(0, 180, 0.02, 0.02, 100), *scatter(89.99, 0, 0.02, 180, 100), *scatter(-90, 0, 1e-4, 180, 60)]
+    spots += [*scatter(0, 180, 2e-6, 2e-6, 100), *scatter(90, 0, 4e-6, 180, 150), *scatter(-90, 0, 4e-6, 180, 150)]
     points = [
         (rng.choice(["a", "a", None]), *spot, id_) for spot, id_ in zip(spots, rng.sample(range(10**6), len(spots)))
     ]
@@ -220,6 +221,12 @@ def test_nearest_neighbours_in_crowds_at_the_poles_and_across_the_date_line(spar
     assert {row[:3]: row[3] for row in found} == expected
 
 
+def test_a_crowd_of_distinct_positions_is_not_paired_up(spark):
+    crowd = spark.range(100_000).selectExpr("id", "18.5 + id * 1e-13 AS latitude", "73.8D AS longitude")
+    found = nearest_neighbours(crowd, crowd, [], "id", 3, 2000)
+    assert tuples(found.groupBy("neighbours.id").count()) == [([0, 1, 2], 100_000)]
+
+
 @pytest.mark.parametrize("max_direct_kinds", [500, 1])
 def test_additive_fit_matches_least_squares(spark, rng, max_direct_kinds):
     models = {
