@@ -64,7 +64,8 @@ class CurrentTable(KeyedTable):
 def merge_by_month(table: CurrentTable, sightings: DataFrame) -> None:
     """Merge the sightings one UTC month of ingestion at a time, labelled by its first day. Finished months are skipped.
 
-    A month is selected as a range of `ingestion_time`, so the scan skips the files of other months.
+    The loop is over calendar months, not rows. Each is selected as a range of `ingestion_time`, so its
+    scan skips the files of other months.
     """
     months = sightings.select(utc_month("ingestion_time").alias("start")).distinct().orderBy("start")
     for month in months.collect():

@@ -1,4 +1,4 @@
-"""The going rate of each place, against which single listings are judged."""
+"""The going rate of each place, with which single listings are compared."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F

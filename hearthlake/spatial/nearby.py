@@ -80,5 +80,5 @@ def repaired_positions(listings: DataFrame, radius_m: int = 10_000, min_listings
         .when(centre.isNull(), outcome("unchecked", latitude, longitude))
         .otherwise(outcome("misplaced", centre.latitude, centre.longitude))
     )
-    judged = join_on_keys(listings, centres, ["locality_id"], "left").withColumn("repaired", repaired)
-    return judged.select("listing_id", "locality_id", "repaired.*")
+    checked = join_on_keys(listings, centres, ["locality_id"], "left").withColumn("repaired", repaired)
+    return checked.select("listing_id", "locality_id", "repaired.*")

@@ -11,6 +11,7 @@ from pyspark.sql.types import StructType
 
 from hearthlake.functions.dates import MICROS_PER_DAY
 from hearthlake.history.current_table import CurrentTable
+from hearthlake.operators.joins import join_on_keys
 from hearthlake.operators.latest import latest_per_key
 from hearthlake.operators.timelines import with_earlier_max
 from hearthlake.plans.current import RECENCY, recency
@@ -89,7 +90,7 @@ def alert_on_price_drops(sightings: DataFrame, folder: str, min_drop_percent: in
     def update(batch: DataFrame, label: str) -> None:
         # Only a listing whose current row changed in this batch can raise an alert.
         changed = current.merge(batch, label).select("listing_id", "previous")
-        loads = latest_per_key(batch, ["listing_id", "ingestion_time"], RECENCY).join(changed, "listing_id")
+        loads = join_on_keys(latest_per_key(batch, ["listing_id", "ingestion_time"], RECENCY), changed, ["listing_id"])
         offer = F.struct(recency().alias("recency"), "price")
         steps = with_earlier_max(loads, ["listing_id"], "ingestion_time", offer, "earlier")
         takeovers = steps.withColumn("old", F.greatest("earlier", "previous")).where(recency() > F.col("old.recency"))

@@ -58,4 +58,5 @@ def track_recoveries(
 
 
 def _events(sightings: DataFrame, rejected: bool) -> DataFrame:
+    """Times are kept in microseconds, so that a day is 24 hours in any session time zone."""
     return sightings.select("listing_id", F.unix_micros(SEEN_AT).alias("seen_at"), F.lit(rejected).alias("rejected"))

@@ -1,4 +1,4 @@
-"""Judging incoming listings against stored price benchmarks."""
+"""Scoring incoming listings against stored price benchmarks."""
 
 from collections.abc import Sequence
 
