@@ -105,6 +105,15 @@ def end_to_end_restart(spark: SparkSession, data_dir: str) -> DataFrame:
     return reduce(DataFrame.union, counts)
 
 
+def end_to_end_incremental(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The city summary after two runs of the job, each of which merges only its new rows into the current listings."""
+    lake, sources = Lakehouse.scratch(spark), _sources(spark, data_dir)
+    for drop, run_time in zip(_two_drops(spark, data_dir), (INTERIM_RUN_TIME, RUN_TIME)):
+        restore_files(drop, lake.landing_root)
+        refresh_lakehouse(spark, lake.root, sources, run_time, lake.catalog, lake.prefix, incremental=True)
+    return lake.read(tables.CITY_SUMMARY)
+
+
 def landing_to_silver_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream all files through to silver, and account for the listings of each."""
     lake = _landed(spark, data_dir)

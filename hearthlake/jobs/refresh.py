@@ -7,7 +7,7 @@ from pyspark.sql import SparkSession
 
 from hearthlake.jobs.bronze import flatten_raw, ingest_pages
 from hearthlake.jobs.gold import refresh_gold
-from hearthlake.jobs.silver import clean_stream, replay_quarantine, route_stream
+from hearthlake.jobs.silver import clean_stream, replay_quarantine, route_stream, update_current_listings
 from hearthlake.jobs.tables import CLEANED, FLATTENED, VALIDATED
 from hearthlake.operators.rules import Rule
 from hearthlake.plans.quality import LISTING_RULES
@@ -24,12 +24,16 @@ def refresh_lakehouse(
     prefix: str = "",
     rules: Sequence[Rule] = LISTING_RULES,
     recheck_quarantine: bool = False,
+    incremental: bool = False,
 ) -> Lakehouse:
     """Set up what is missing and run all stages in order. Safe to repeat, also after a failure.
 
     `run_time`, by default now, stamps the rows that this run loads and gives the marts their snapshot date.
     Without a zone it is taken as UTC. After a change of `rules`, `recheck_quarantine` releases the rows
     that now pass in time for the marts. Run one refresh of a root at a time.
+
+    An `incremental` run builds gold from a kept table of current listings. That costs one more write of the
+    new rows, and pays once most sightings are superseded. Runs of both kinds may be mixed.
     """
     run_time = run_time or datetime.now(timezone.utc)
     run_time = run_time.astimezone(timezone.utc) if run_time.tzinfo else run_time.replace(tzinfo=timezone.utc)
@@ -38,7 +42,8 @@ def refresh_lakehouse(
     load_new_files(lake, sources, run_time, rules)
     if recheck_quarantine:
         replay_quarantine(lake, rules, run_time)
-    refresh_gold(lake, lake.read(VALIDATED), run_time.date())
+    sightings = update_current_listings(lake) if incremental else lake.read(VALIDATED)
+    refresh_gold(lake, sightings, run_time.date())
     return lake
 
 

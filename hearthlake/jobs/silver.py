@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hearthlake.functions.dates import processing_time
+from hearthlake.history.current_table import CurrentTable
 from hearthlake.jobs.tables import CLEANED, QUARANTINE, RECHECKS, VALIDATED
 from hearthlake.operators.rules import Rule
 from hearthlake.plans.cleaning import clean_listings
@@ -47,6 +48,17 @@ def route_stream(
     lake.publish(QUARANTINE)
 
 
+def update_current_listings(lake: Lakehouse) -> DataFrame:
+    """Merge the rows validated since the last call into a table of current listings, and return that table.
+
+    Gold comes out the same from it as from all validated rows, without reading the superseded sightings again.
+    """
+    validated = lake.read_stream(VALIDATED)
+    current = CurrentTable(lake.spark, f"{lake.root}/silver/current_listings", validated.schema)
+    for_each_batch(validated, lake.checkpoint("current_listings"), current.merge)
+    return current.read().selectExpr(*validated.columns)
+
+
 def replay_quarantine(lake: Lakehouse, rules: Sequence[Rule], run_time: datetime | None = None) -> DataFrame:
     """Check the quarantine under changed rules, and move the rows that now pass to the validated table.
 

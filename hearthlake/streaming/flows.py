@@ -24,7 +24,7 @@ def run_to_end(writer: DataStreamWriter, checkpoint: str) -> None:
 
 
 def for_each_batch(
-    stream: DataFrame, checkpoint: str, handle: Callable[[DataFrame, str], None], output_mode: str = "append"
+    stream: DataFrame, checkpoint: str, handle: Callable[[DataFrame, str], object], output_mode: str = "append"
 ) -> None:
     """Call `handle(rows, label)` for each new micro-batch, then stop.
 

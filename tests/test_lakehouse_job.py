@@ -159,6 +159,23 @@ def test_a_replay_moves_each_row_once_even_if_cut_short(lake, monkeypatch):
     assert tuples(verdict) == [(5_000_000, [], instant(200))]
 
 
+def test_current_listings_take_only_news_and_resume_after_a_crash(lake, monkeypatch):
+    load_new_files(lake, [NORTH])
+    assert silver.update_current_listings(lake).isEmpty()
+
+    land(lake.landing_root, "north/one.json", page(home(1), home(2), home(3, imgCt=0)))
+    load_new_files(lake, [NORTH], instant(101))
+    with crash_on_write(monkeypatch, "current_listings"):
+        silver.update_current_listings(lake)
+    land(lake.landing_root, "north/two.json", page(home(1, price=600_000)))
+    load_new_files(lake, [NORTH], instant(102))
+    silver.replay_quarantine(lake, relax_rules(LISTING_RULES, drop=["has_images"]))
+
+    current = silver.update_current_listings(lake)
+    assert current.dtypes == lake.read(tables.VALIDATED).dtypes
+    assert sorted(tuples(current.select("listing_id", "price"))) == [(1, 600_000), (2, 5_000_000), (3, 5_000_000)]
+
+
 @pytest.mark.parametrize("mounted", [True, False])
 def test_restored_files_keep_their_modification_times_on_any_store(spark, lake, monkeypatch, mounted):
     monkeypatch.setattr(landing, "is_mounted", lambda root: mounted)

@@ -29,22 +29,25 @@ def flattened(data_dir):
     ]
 
 
-@pytest.fixture(scope="module")
-def staged_dir(data_dir, flattened, tmp_path_factory):
-    """A data folder whose three listing tables are what the stages should make of the landed files."""
-    folder = tmp_path_factory.mktemp("stages")
+def store_stages(folder, data_dir, flattened, run_time_of):
+    """Fill a data folder with the three listing tables that the stages should make of the landed files."""
 
     def store(name, rows):
         schema = pq.read_schema(f"{data_dir}/{name}.parquet")
         pq.write_table(pa.Table.from_pylist(rows, schema), folder / f"{name}.parquet")
 
-    store("scraped_listings", [row | {"ingestion_time": RUN_TIME} for row in flattened])
+    store("scraped_listings", [row | {"ingestion_time": run_time_of(row["ingestion_time"])} for row in flattened])
     store("staged_listings", duck(folder, "{{plans/cleaned_rows}}"))
     valid = duck(folder, "SELECT * FROM ({{plans/evaluated_rows}}) WHERE is_valid")
-    store("listing_history", [row | {"validated_timestamp": RUN_TIME} for row in valid])
+    store("listing_history", [row | {"validated_timestamp": row["ingestion_time"]} for row in valid])
     return folder
 
 
+@pytest.fixture(scope="module")
+def staged_dir(data_dir, flattened, tmp_path_factory):
+    return store_stages(tmp_path_factory.mktemp("stages"), data_dir, flattened, lambda arrival: RUN_TIME)
+
+
 def without_clock(frame, column):
     assert frame.where(frame[column].isNull()).isEmpty()
     return records(frame.drop(column))
@@ -89,6 +92,14 @@ def test_the_whole_job_ends_in_the_right_city_summary(spark, data_dir, staged_di
     )
 
 
+def test_incremental_runs_end_in_the_city_summary_of_a_full_rebuild(spark, data_dir, flattened, tmp_path):
+    def run_time_of(arrival):
+        return INTERIM_RUN_TIME if arrival < INTERIM_RUN_TIME else RUN_TIME
+
+    expected = duck(store_stages(tmp_path, data_dir, flattened, run_time_of), "{{jobs/gold_city_summary}}")
+    assert_same_rows(records(queries.end_to_end_incremental(spark, data_dir)), expected)
+
+
 def test_restarts_take_each_file_once(spark, data_dir, flattened, staged_dir):
     runs = {run_no: Counter() for run_no in (1, 2, 3)}
     for row in records(queries.end_to_end_restart(spark, data_dir)):
