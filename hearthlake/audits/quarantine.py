@@ -13,30 +13,19 @@ from hearthlake.plans.quality import LISTING_RULES
 
 def rule_failures(listings: DataFrame, rules: Sequence[Rule] = LISTING_RULES) -> DataFrame:
     """Per source and rule: the rows and listings that fail it, and the rows that it alone holds back."""
-    # A passing row stays, without a rule name, so that the same scan counts all checked rows.
-    failures = listings.select("source_name", "listing_id", failed_rules(rules).alias("failed")).selectExpr(
-        "source_name",
-        "if(size(failed) > 0, listing_id, NULL) AS listing_id",
-        "size(failed) = 1 AS is_sole",
-        "posexplode_outer(failed) AS (position, rule_name)",
+    # Passing rows lose their id, so that they shrink to one count per source before the shuffle.
+    cases = (
+        listings.withColumn("failed", failed_rules(rules))
+        .groupBy("source_name", "failed", F.expr("if(size(failed) > 0, listing_id, NULL)").alias("listing_id"))
+        .agg(F.count("*").alias("rows"))
     )
-    counts = failures.groupBy("source_name", "rule_name").agg(
-        F.expr("count_if(coalesce(position, 0) = 0)").alias("rows"),
-        F.struct(
-            F.count("*").alias("failed_rows"),
-            F.count_if("is_sole").alias("sole_failure_rows"),
-            F.count_distinct("listing_id").alias("failed_listings"),
-        ).alias("counts"),
-    )
-    sources = counts.groupBy("source_name").agg(
-        F.sum("rows").alias("checked_rows"),
-        F.map_from_entries(F.collect_list(F.expr("if(rule_name IS NULL, NULL, (rule_name, counts))"))).alias("by_rule"),
-    )
-    report = sources.withColumn("rule_name", F.explode(F.lit([rule.name for rule in rules]))).selectExpr(
-        "source_name",
-        "rule_name",
-        "checked_rows",
-        *(f"coalesce(by_rule[rule_name].{name}, 0) AS {name}" for name in counts.schema["counts"].dataType.names),
+    checks = cases.withColumn("rule_name", F.explode(F.lit([rule.name for rule in rules])))
+    fails, rows = F.expr("array_contains(failed, rule_name)"), F.col("rows")
+    report = checks.groupBy("source_name", "rule_name").agg(
+        F.sum(rows).alias("checked_rows"),
+        F.sum(F.when(fails, rows).otherwise(0)).alias("failed_rows"),
+        F.sum(F.when(fails & (F.size("failed") == 1), rows).otherwise(0)).alias("sole_failure_rows"),
+        F.count_distinct(F.when(fails, F.col("listing_id"))).alias("failed_listings"),
     )
     return report.withColumn("failed_share", F.expr("failed_rows / checked_rows"))
 

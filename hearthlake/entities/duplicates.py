@@ -9,6 +9,7 @@ from hearthlake.functions.arrays import text_set
 from hearthlake.operators.components import with_component
 from hearthlake.operators.joins import join_on_keys
 from hearthlake.operators.latest import top_per_key
+from hearthlake.operators.measures import Measure, count_where, median, summarize
 from hearthlake.storage.scratch import stored
 
 # A photo that more listings show is a stock picture.
@@ -39,24 +40,25 @@ def property_clusters(listings: DataFrame, max_listings_per_photo: int = MAX_LIS
 
 
 def unique_supply(listings: DataFrame, max_listings_per_photo: int = MAX_LISTINGS_PER_PHOTO) -> DataFrame:
-    """Per city: its properties beside its listings, and the mean price gap of those advertised more than once.
+    """Per city: its properties beside its listings, and the typical price gap of those advertised more than once.
 
-    A property is a cluster, and lies in the city of its least listing. Its gap is how far its highest
-    asking price exceeds its lowest, as a fraction of that.
+    A property is a cluster, and lies in the city of its least listing. Its gap is the percentage by which
+    its highest asking price exceeds its lowest. The median is reported, as mistyped prices would swamp a mean.
     """
     members = _cluster_members(listings, ["city_name", "price"], max_listings_per_photo)
     properties = members.groupBy("cluster_id").agg(
         F.min_by("city_name", "listing_id").alias("city_name"),
         F.count("*").alias("listings"),
-        F.expr("try_divide(max(price) - min(price), min(price))").alias("price_gap"),
-    )
-    return properties.groupBy("city_name").agg(
-        F.sum("listings").alias("listing_count"),
-        F.count("*").alias("property_count"),
-        F.expr("count_if(listings > 1)").alias("repeated_property_count"),
-        F.expr("1 - count(*) / sum(listings)").alias("duplicate_share"),
-        F.expr("avg(price_gap) FILTER (WHERE listings > 1)").alias("avg_price_gap"),
+        F.expr("try_divide(100 * (max(price) - min(price)), min(price))").alias("price_gap"),
     )
+    measures = {
+        "listing_count": Measure("sum(listings)"),
+        "property_count": Measure("count(*)"),
+        "repeated_property_count": count_where("listings > 1"),
+        "duplicate_share": Measure("1 - count(*) / sum(listings)"),
+        "median_price_gap_pct": median("if(listings > 1, price_gap, NULL)"),
+    }
+    return summarize(properties, ["city_name"], measures)
 
 
 def _cluster_members(listings: DataFrame, columns: Sequence[str], max_listings_per_photo: int) -> DataFrame:

@@ -103,7 +103,7 @@ def test_a_photo_links_listings_up_to_the_stock_limit(spark):
 def test_a_property_counts_once_in_the_city_of_its_least_listing(spark):
     rows = [(1, "A", 100, ["a"]), (2, "B", 150, ["a", "b"]), (3, "A", 110, ["b"]), (4, "A", 9, []), (5, "B", 9, None)]
     listings = spark.createDataFrame(rows, ["listing_id", "city_name", "price", "all_image_paths"])
-    assert sorted(tuples(duplicates.unique_supply(listings))) == [("A", 4, 2, 1, 0.5, 0.5), ("B", 1, 1, 0, 0.0, None)]
+    assert sorted(tuples(duplicates.unique_supply(listings))) == [("A", 4, 2, 1, 0.5, 50.0), ("B", 1, 1, 0, 0.0, None)]
 
 
 def test_unique_supply_adds_up_to_the_clusters(spark, data_dir):
