@@ -1,29 +1,24 @@
 """Least-squares fits of a value as the sum of two categorical effects.
 
-One factor, the places, may have any number of levels. Its effects follow from those of the other
-factor, the kinds, as group means, so they are eliminated, leaving one equation per kind.
+One factor, the places, may have any number of levels. Its effects follow from those of the other factor, the
+kinds, as group means, so they are eliminated. The kinds' effects are found by conjugate gradients. They are the
+model's coefficients and all that is collected; a step is one scan of the stored places, without a join.
 """
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
+from functools import partial
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hearthlake.operators.joins import join_on_keys
+from hearthlake.operators.tallies import tally
 from hearthlake.storage.scratch import checkpointed, stored
 
-# Up to this many kinds per model, the equations are solved directly, and beyond it by conjugate gradients.
-MAX_DIRECT_KINDS = 500
-
 _RELATIVE_RESIDUAL = 1e-12
-_KIND = ["_model", "_kind"]
-_PLACE = ["_model", "_place"]
-_EQUATION_COLUMNS = "_model string, _kind string, other string, amount double"
-_EFFECT_COLUMNS = "_model string, _kind string, _effect double"
 
 
 def with_additive_fit(
@@ -34,100 +29,61 @@ def with_additive_fit(
     mean: str,
     weight: str,
     fitted: str,
-    max_direct_kinds: int = MAX_DIRECT_KINDS,
+    max_steps: int = 1000,
 ) -> DataFrame:
     """Add the `fitted` sum of a place effect and a kind effect, with a separate fit for each model key.
 
     `cells` has one row per model, place and kind, with the `mean` and number (`weight`) of its observations.
+    A fit that has not converged after `max_steps` is an error.
     """
-    labels = {"_model": model, "_place": place, "_kind": kind}
-    inputs = {name: F.to_json(F.struct(*columns)) for name, columns in labels.items()}
+    levels = {"_model": model, "_place": [*model, *place], "_kind": [*model, *kind]}
+    inputs = {name: F.xxhash64(F.to_json(F.struct(*columns))) for name, columns in levels.items()}
     cells = checkpointed(cells.withColumns({**inputs, "_value": F.col(mean), "_weight": F.col(weight).cast("double")}))
-    terms = cells.select(*labels, "_value", "_weight")
-
-    kind_counts = terms.groupBy("_model").agg(F.count_distinct("_kind").alias("kinds"))
-    few_kinds = kind_counts.where(F.col("kinds") > max_direct_kinds).isEmpty()
-    effects = _solve_directly(terms) if few_kinds else _solve_iteratively(terms)
-
-    unexplained = join_on_keys(cells, effects, _KIND).withColumn("_value", F.expr("_value - _effect"))
-    result = _with_place_mean(unexplained).withColumn(fitted, F.expr("_place_mean + _effect"))
-    return result.drop(*terms.columns, "_effect", "_place_mean")
-
-
-def _with_place_mean(terms: DataFrame) -> DataFrame:
-    means = terms.groupBy(*_PLACE).agg(F.expr("sum(_weight * _value) / sum(_weight)").alias("_place_mean"))
-    return join_on_keys(terms, means, _PLACE)
-
-
-def _solve_directly(terms: DataFrame) -> DataFrame:
-    """Tasks add up their places' shares of the small normal equations, which are then solved per model."""
-    places = terms.groupBy(*_PLACE).agg(F.collect_list(F.struct("_model", "_kind", "_value", "_weight")).alias("cells"))
-    shares = places.select("cells").mapInArrow(_equation_shares, _EQUATION_COLUMNS)
-    equations = shares.groupBy(*_KIND, "other").agg(F.sum("amount").alias("amount"))
-    return checkpointed(equations.groupBy("_model").applyInPandas(_solve, _EFFECT_COLUMNS))
-
-
-def _equation_shares(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Matrix entries by `_kind` and `other` kind; the right-hand side stands under an empty `other`."""
-    for batch in batches:
-        all_cells = pa.RecordBatch.from_struct_array(batch["cells"].flatten()).to_pandas()
-        all_cells["place"] = pc.list_parent_indices(batch["cells"]).to_numpy()
-        for model, cells in all_cells.groupby("_model"):
-            (rows, places), (columns, kinds) = pd.factorize(cells["place"]), pd.factorize(cells["_kind"])
-            weights, sums = np.zeros((2, len(places), len(kinds)))
-            weights[rows, columns] = cells["_weight"]
-            sums[rows, columns] = cells["_weight"] * cells["_value"]
-            mix = weights / weights.sum(axis=1, keepdims=True)
-            matrix = np.diag(weights.sum(axis=0)) - mix.T @ weights
-            right_side = sums.sum(axis=0) - mix.T @ sums.sum(axis=1)
-            first, second = np.nonzero(matrix)
-            yield pa.record_batch(
-                {
-                    "_model": [model] * (len(first) + len(kinds)),
-                    "_kind": [*kinds[first], *kinds],
-                    "other": [*kinds[second], *[""] * len(kinds)],
-                    "amount": np.concatenate([matrix[first, second], right_side]),
-                }
-            )
-
-
-def _solve(entries: pd.DataFrame) -> pd.DataFrame:
-    table = entries.pivot(index="_kind", columns="other", values="amount")
-    matrix = table.reindex(columns=table.index).fillna(0.0).to_numpy()
-    # Effects are fixed only up to a constant per connected set of kinds; those directions are left at zero.
-    strengths, directions = np.linalg.eigh(matrix)
-    determined = strengths > max(strengths[-1], 1.0) * _RELATIVE_RESIDUAL
-    basis = directions[:, determined]
-    effects = basis @ (basis.T @ table[""].to_numpy() / strengths[determined])
-    return pd.DataFrame({"_model": entries["_model"].iloc[0], "_kind": table.index, "_effect": effects})
-
-
-def _solve_iteratively(terms: DataFrame) -> DataFrame:
-    """Conjugate gradients, scaled by each kind's weight, with all vectors kept as tables."""
-    start = ("scale", "0D AS _effect", "pull AS residual", "pull / scale AS direction")
-    state = checkpointed(_pull_per_kind(terms).selectExpr(*_KIND, *start))
-    size = F.expr("coalesce(sum(residual * residual / scale), 0)")
-    remaining = state.agg(size).first()[0]
-    tolerance = terms.agg(F.expr("sum(_weight * _value * _value)")).first()[0] * _RELATIVE_RESIDUAL**2
-    while remaining > tolerance:
-        along = join_on_keys(terms.drop("_value"), state.selectExpr(*_KIND, "direction AS _value"), _KIND)
-        state = stored(join_on_keys(state, _pull_per_kind(along).drop("scale"), _KIND), "effects")
-        step = remaining / state.agg(F.expr("sum(direction * pull)")).first()[0]
-        state = state.withColumns(
-            {
-                "_effect": F.col("_effect") + F.col("direction") * step,
-                "residual": F.col("residual") - F.col("pull") * step,
-            }
-        ).drop("pull")
-        before, remaining = remaining, state.agg(size).first()[0]
-        state = state.withColumn("direction", F.expr("residual / scale") + F.col("direction") * (remaining / before))
-    return state.select(*_KIND, "_effect")
-
-
-def _pull_per_kind(terms: DataFrame) -> DataFrame:
-    """Per kind: its weight, and how far its values lie above their places' means in weighted sum."""
-    return (
-        _with_place_mean(terms)
-        .groupBy(*_KIND)
-        .agg(F.sum("_weight").alias("scale"), F.expr("sum(_weight * (_value - _place_mean))").alias("pull"))
+
+    unexplained = join_on_keys(cells, _kind_effects(cells, max_steps), ["_kind"])
+    place_effects = unexplained.groupBy("_place").agg(
+        F.expr("sum(_weight * (_value - _effect)) / sum(_weight)").alias("_place_effect")
     )
+    result = join_on_keys(unexplained, place_effects, ["_place"]).withColumn(fitted, F.expr("_place_effect + _effect"))
+    return result.drop(*levels, "_value", "_weight", "_effect", "_place_effect")
+
+
+def _kind_effects(cells: DataFrame, max_steps: int) -> DataFrame:
+    """Conjugate gradients, scaled by each kind's weight. All models advance together, each by its own step."""
+    sums = F.sum("_weight").alias("weight"), F.expr("sum(_weight * _value * _value)").alias("squares")
+    listed = cells.groupBy("_kind", "_model").agg(*sums).toArrow().sort_by("_kind")
+    kinds, weights = listed["_kind"].to_numpy(), listed["weight"].to_numpy()
+    models = np.unique(listed["_model"].to_numpy(), return_inverse=True)[1]
+    by_place = cells.groupBy("_place").agg(F.collect_list(F.struct("_kind", "_value", "_weight")).alias("cells"))
+    places = stored(by_place.select("cells"), "places")
+
+    def pull_of(values: np.ndarray | None) -> np.ndarray:
+        return tally(places, kinds.shape, partial(_add_pulls, kinds, values))
+
+    def model_sum(values: np.ndarray) -> np.ndarray:
+        return np.bincount(models, values)[models]
+
+    effects, residual = np.zeros(len(kinds)), pull_of(None)
+    direction, remaining = residual / weights, model_sum(residual**2 / weights)
+    tolerance = model_sum(listed["squares"].to_numpy()) * _RELATIVE_RESIDUAL**2
+    for _ in range(max_steps + 1):
+        unsolved = ~(remaining <= tolerance)
+        if not unsolved.any():
+            return cells.sparkSession.createDataFrame(pa.table({"_kind": kinds, "_effect": effects}))
+        pull = pull_of(direction)
+        step = np.divide(remaining, model_sum(direction * pull), out=np.zeros(len(kinds)), where=unsolved)
+        if not np.isfinite(step).all():
+            break
+        effects, residual = effects + step * direction, residual - step * pull
+        before, remaining = remaining, model_sum(residual**2 / weights)
+        direction = residual / weights + direction * np.divide(remaining, before, out=step * 0, where=unsolved)
+    raise ArithmeticError(f"The additive fit did not converge within {max_steps} steps.")
+
+
+def _add_pulls(kinds: np.ndarray, by_kind: np.ndarray | None, pulls: np.ndarray, places: pa.RecordBatch) -> None:
+    """Add how far each kind's values lie above their places' means, in weighted sum. None stands for those observed."""
+    keys, observed, weights = (field.to_numpy() for field in places["cells"].flatten().flatten())
+    place, kind = pc.list_parent_indices(places["cells"]).to_numpy(), np.searchsorted(kinds, keys)
+    values = observed if by_kind is None else by_kind[kind]
+    means = np.bincount(place, weights * values) / np.bincount(place, weights)
+    np.add.at(pulls, kind, weights * (values - means[place]))

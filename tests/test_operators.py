@@ -227,17 +227,20 @@ def test_a_crowd_of_distinct_positions_is_not_paired_up(spark):
     assert tuples(found.groupBy("neighbours.id").count()) == [([0, 1, 2], 100_000)]
 
 
-@pytest.mark.parametrize("max_direct_kinds", [500, 1])
-def test_additive_fit_matches_least_squares(spark, rng, max_direct_kinds):
+def test_additive_fit_matches_least_squares(spark, rng):
     models = {
         "mixed": [(rng.randrange(15), rng.choice(["a", "b", "c", None]), rng.gauss(9, 1)) for _ in range(200)],
         "chain and island": [(n, f"k{n + side}", rng.gauss(9, 1)) for n in (0, 1, 2, 9) for side in (0, 1, 1)],
+        "many kinds": [(rng.randrange(4), f"k{n % 600}", rng.gauss(9, 1)) for n in range(1500)],
         None: [(1, "a", 5.0)],
     }
     rows = spark.createDataFrame(
         [(m, *row) for m, own in models.items() for row in own], "m string, p int, k string, v double"
     )
     cells = rows.groupBy("m", "p", "k").agg(F.avg("v").alias("mean"), F.count("*").alias("n"))
-    fitted = with_additive_fit(cells, ["m"], ["p"], ["k"], "mean", "n", "fit", max_direct_kinds)
+    fitted = with_additive_fit(cells, ["m"], ["p"], ["k"], "mean", "n", "fit")
     expected = {(m, *cell): fit for m, own in models.items() for cell, fit in brute_force.additive_fit(own).items()}
     assert {row[:3]: row[3] for row in tuples(fitted.select("m", "p", "k", "fit"))} == pytest.approx(expected, abs=1e-8)
+    with pytest.raises(ArithmeticError, match="did not converge"):
+        with_additive_fit(cells, ["m"], ["p"], ["k"], "mean", "n", "fit", max_steps=1)
+    assert with_additive_fit(cells.limit(0), ["m"], ["p"], ["k"], "mean", "n", "fit").isEmpty()
