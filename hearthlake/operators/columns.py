@@ -17,18 +17,12 @@ class Conversion(NamedTuple):
 def map_columns(rows: DataFrame, conversions: Iterable[Conversion]) -> DataFrame:
     """Convert columns in place, each by one conversion at most. Those that the input lacks are skipped.
 
-    A conversion's columns pass through one array, so the plan holds its function once however many there are.
-    Sixty separate copies of the text cleaner would overflow the JVM's limit on the size of a method.
+    Each column gets an expression of its own, so Spark reads and converts only those that a query uses.
     """
-    columns = rows.columns
-    arrays, converted = {}, {}
-    for number, conversion in enumerate(conversions):
-        present = [name for name in dict.fromkeys(conversion.columns) if name in columns]
+    columns, converted = set(rows.columns), {}
+    for conversion in conversions:
+        present = [name for name in conversion.columns if name in columns]
         if repeated := converted.keys() & present:
             raise ValueError(f"Columns with two conversions: {sorted(repeated)}")
-        if present:
-            arrays[f"_converted_{number}"] = F.transform(F.array(*present), conversion.convert)
-            converted |= {name: f"_converted_{number}[{index}] AS `{name}`" for index, name in enumerate(present)}
-    if not arrays:
-        return rows
-    return rows.withColumns(arrays).selectExpr(*(converted.get(name, f"`{name}`") for name in columns))
+        converted |= {name: conversion.convert(F.col(f"`{name}`")) for name in present}
+    return rows.withColumns(converted) if converted else rows

@@ -132,3 +132,8 @@ def test_flattening_cleaning_and_checking_need_no_shuffle(spark):
         [("{}", "name", "path", 2, instant(), "city", "source", "type", instant())], RAW_COLUMNS
     )
     assert "Exchange" not in final_plan(evaluate_rules(clean_listings(flatten_pages(raw))))
+
+
+def test_cleaning_reads_only_the_columns_that_are_used(spark, data_dir):
+    cities = clean_listings(read_table(spark, data_dir, "scraped_listings")).select("city_name")
+    assert "ReadSchema: struct<city_name:string>" in final_plan(cities)
