@@ -16,6 +16,7 @@ LEGAL_FORMS = ("co", "company", "corp", "inc", "limited", "llp", "ltd", "private
 
 _ACCENTED = "àáâãäåçèéêëìíîïñòóôõöùúûüýÿ"
 _UNACCENTED = "aaaaaaceeeeiiiinooooouuuuyy"
+# Shorter names that differ in one letter, such as Marina and Karina, are more often two names than a typo.
 _MIN_LENGTH_FOR_TYPOS = 8
 
 
@@ -59,6 +60,9 @@ def resolve_mentions(listings: DataFrame, kind: EntityKind) -> DataFrame:
     The site's id decides where there is one, since unrelated entities share names. A mention without id takes
     the id that its name points to unambiguously, and failing that forms an entity with its namesakes in the
     widest scope. The canonical name is the commonest spelling. All matching runs on distinct mentions.
+
+    Names match if their keys are equal. Within the narrowest scope, names of eight letters or more also
+    match across one typo, provided that their numbers and their words of up to three letters agree.
     """
     scope_columns = dict.fromkeys(name for scope in kind.scopes for name in scope)
     mention = [kind.id_column, kind.name_column, *scope_columns]

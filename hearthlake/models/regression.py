@@ -13,7 +13,6 @@ from hearthlake.operators.joins import join_on_keys
 from hearthlake.operators.measures import SKETCH_ACCURACY
 from hearthlake.storage.scratch import checkpointed
 
-_HASHED_FEATURES = 512
 _RIDGE = 1e-4
 # A logarithm this far from its prediction, about a factor of two, is taken for a typo.
 _TYPO_RESIDUAL = 0.7
@@ -27,12 +26,16 @@ class LogLinearSpec:
 
     `numbers` and `categories` enter a linear regression on the target's logarithm. `groups` are keys with
     too many values for that, such as localities; each in turn gets the shrunk mean of what is still unexplained.
+
+    The values of all categories are hashed into `category_slots`, and those in one slot share a coefficient.
+    Keep it well above their number. The solver's memory grows with its square, and it takes about 4,000 at most.
     """
 
     target: str
     numbers: Sequence[str]
     categories: Sequence[str]
     groups: Sequence[str]
+    category_slots: int = 512
 
 
 def fit_and_predict(
@@ -48,7 +51,7 @@ def fit_and_predict(
     if low == high:
         return examples.select(*keep, F.exp(F.lit(low or 0.0)).alias(name))
 
-    encoded = _encoder(examples).transform(examples)
+    encoded = _encoder(examples, spec.category_slots).transform(examples)
     training = encoded.where("_label IS NOT NULL")
     # The normal equations take one pass over the rows, whatever their number.
     regression = LinearRegression(
@@ -88,11 +91,11 @@ def _inputs(spec: LogLinearSpec) -> list[Column]:
     return [F.expr(sql) for sql in inputs]
 
 
-def _encoder(examples: DataFrame) -> PipelineModel:
+def _encoder(examples: DataFrame, slots: int) -> PipelineModel:
     """Hashing needs no dictionary, so unseen categories are harmless and the number of features is fixed."""
     numbers = [name for name in examples.columns if name.startswith("_number")]
     categories = [name for name in examples.columns if name.startswith("_category")]
-    hasher = FeatureHasher(inputCols=categories, outputCol="_hashed", numFeatures=_HASHED_FEATURES)
+    hasher = FeatureHasher(inputCols=categories, outputCol="_hashed", numFeatures=slots)
     return PipelineModel([hasher, VectorAssembler(inputCols=[*numbers, "_hashed"], outputCol="_features")])
 
 

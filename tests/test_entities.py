@@ -52,6 +52,13 @@ def test_projects_merge_by_id_place_and_spelling(spark):
     assert resolve(spark, mentions, "project_key", "canonical_project_name") == [entity for _, entity in cases]
 
 
+def test_typos_match_only_in_names_of_eight_letters(spark):
+    known = [("A", 1, 10, "Marina"), ("A", 1, 20, "Belmont"), ("A", 1, 30, "Larkspur")]
+    unknown = [("A", 1, None, name) for name in ("Karina", "Delmont", "Larkspir", "MARINA")]
+    keys = resolve(spark, [(*mention, None, None) for mention in known + unknown], "project_key")
+    assert keys[3:] == [("name:A:karina",), ("name:A:delmont",), ("id:30",), ("id:10",)]
+
+
 def test_a_missing_developer_comes_from_a_project_that_has_just_one(spark):
     cases = [
         ((10, 7, "Brek Homes"), ("id:7", "Brek Homes")),
