@@ -1,77 +1,107 @@
-"""Comparing the fields that archived listings really carry with the declared schema."""
+"""Comparing the fields that archived listings really carry with the declared schema.
 
-from pyspark.sql import Column, DataFrame
+Pages are parsed in Python here, because Spark's untyped parsers round long numbers and reject repeated keys.
+Where an object repeats a key, its last value counts.
+"""
+
+import json
+from collections import Counter
+from collections.abc import Callable, Iterator
+
+import pyarrow as pa
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_type
+from pyspark.sql.types import ArrayType, StructType
 
-from hearthlake.functions.json_values import is_json_integer, is_valid_json, json_type
 from hearthlake.schema import LISTINGS_KEY, PAYLOAD_FIELDS
 from hearthlake.sources.landing import PAGE_SUFFIX
 
-_FIELDS = "map<string, variant>"
-
-
-def _declared(key: Column, sql_type: str | None = None) -> Column:
-    return key.isin([field.key for field in PAYLOAD_FIELDS if sql_type in (None, field.type)])
-
-
-def _untyped_pages(archive: DataFrame) -> DataFrame:
-    """The JSON files with `listings`: each one's fields, whatever their keys and types; null if it is no object."""
-    content = F.col("content")
-
-    def listings_as(element_type: str) -> Column:
-        return F.from_json(content, f"`{LISTINGS_KEY}` array<{element_type}>")[LISTINGS_KEY]
-
-    # The direct reading fails on a list that holds anything besides objects, and only then is the second tried.
-    objects_only = F.transform(listings_as("variant"), lambda element: element.try_cast(_FIELDS))
-    listings = F.when(is_valid_json(content), F.coalesce(listings_as(_FIELDS), objects_only))
-    pages = archive.where(F.col("file_path").endswith(PAGE_SUFFIX))
-    return pages.select("file_path", "modified_time", listings.alias("listings"))
+_DECLARED_TYPES = {field.key: field.type for field in PAYLOAD_FIELDS}
+_INTEGER_LIMITS = {"int": 2**31, "bigint": 2**63}
+# Numbers are kept as the bytes that spell them, so that none is ever rounded.
+_JSON_TYPES = {str: "string", bytes: "number", bool: "boolean", list: "array", dict: "object", type(None): "null"}
 
 
 def schema_drift(archive: DataFrame) -> DataFrame:
-    """Per payload key and JSON type: how often, in how many files and when it was seen.
+    """Per payload key and JSON type: in how many listings and files it was seen, and when.
 
     Each file reduces its own fields to the distinct kinds, so counting files needs no shuffle of their names.
     """
-
-    def kinds_in(listing: Column) -> Column:
-        kinds = F.transform(F.map_entries(listing), lambda field: F.concat_ws(":", json_type(field.value), field.key))
-        return F.coalesce(kinds, F.array())
-
-    pages = _untyped_pages(archive).select("modified_time", F.flatten(F.transform("listings", kinds_in)).alias("kinds"))
-    # The outer generators keep Spark from parsing each page a second time just to filter out empty ones.
-    counted = pages.selectExpr("modified_time", "explode_outer(map('field', kinds, 'file', array_distinct(kinds)))")
-    seen = counted.selectExpr("modified_time", "key AS unit", "explode_outer(value) AS kind").where("kind IS NOT NULL")
-    totals = seen.groupBy("kind").agg(
-        F.expr("count_if(unit = 'field')").alias("occurrences"),
-        F.expr("count_if(unit = 'file')").alias("file_count"),
+    kinds = _rows_per_page(archive, _kinds_of_fields, "payload_key string, json_type string, listings bigint")
+    return kinds.groupBy("payload_key", "json_type").agg(
+        F.col("payload_key").isin(list(_DECLARED_TYPES)).alias("is_declared"),
+        F.sum("listings").alias("occurrences"),
+        F.count("*").alias("file_count"),
         F.min("modified_time").alias("first_seen"),
         F.max("modified_time").alias("last_seen"),
     )
-    parts = F.split("kind", ":", 2)
-    return totals.select(
-        parts[1].alias("payload_key"), parts[0].alias("json_type"), _declared(parts[1]).alias("is_declared"), "*"
-    ).drop("kind")
 
 
 def rescued_fields(archive: DataFrame) -> DataFrame:
     """Every non-null listing field that flattening loses, as JSON text, with the reason."""
-    pages = _untyped_pages(archive)
-    listings = pages.select("file_path", F.posexplode_outer("listings").alias("listing_index", "fields"))
-    fields = listings.select("file_path", "listing_index", F.explode("fields").alias("payload_key", "value"))
-    key, value = F.col("payload_key"), F.col("value")
-    fits = (
-        F.when(_declared(key, "string"), True)
-        .when(_declared(key, "bigint"), is_json_integer(value, "bigint"))
-        .when(_declared(key, "int"), is_json_integer(value, "int"))
-        .when(_declared(key, "double"), json_type(value) == "number")
-        .when(_declared(key, "array<string>"), json_type(value) == "array")
-        .otherwise(False)
-    )
-    return fields.where(~fits & (json_type(value) != "null")).select(
-        "file_path",
-        "listing_index",
-        "payload_key",
-        F.when(_declared(key), "wrong_type").otherwise("unknown_key").alias("reason"),
-        F.to_json(value).alias("value_json"),
-    )
+    columns = "listing_index int, payload_key string, reason string, value_json string"
+    return _rows_per_page(archive, _lost_fields, columns).drop("modified_time")
+
+
+def _rows_per_page(archive: DataFrame, rows_of: Callable[[dict], Iterator[tuple]], columns: str) -> DataFrame:
+    """Each JSON file's path and time, with every row that `rows_of` makes from its listings."""
+    rows_type = ArrayType(StructType.fromDDL(columns))
+
+    def describe(contents: pa.Array) -> pa.Array:
+        return pa.array([list(rows_of(_listings(content.as_py()))) for content in contents], to_arrow_type(rows_type))
+
+    pages = archive.where(F.col("file_path").endswith(PAGE_SUFFIX) & F.isnotnull("content"))
+    described = F.arrow_udf(describe, rows_type)(F.make_valid_utf8("content"))
+    return pages.select("file_path", "modified_time", F.inline(described))
+
+
+def _listings(content: str) -> dict[int, dict]:
+    """The objects in a page's list, by their place in it. Only a page that is not valid JSON is passed over."""
+    try:
+        page = json.loads(content, parse_int=str.encode, parse_float=str.encode, parse_constant=_reject_constant)
+    except ValueError:
+        return {}
+    elements = page.get(LISTINGS_KEY) if isinstance(page, dict) else None
+    if not isinstance(elements, list):
+        return {}
+    return {index: element for index, element in enumerate(elements) if isinstance(element, dict)}
+
+
+def _reject_constant(name: str) -> None:
+    raise ValueError(f"{name} is not JSON.")
+
+
+def _kinds_of_fields(listings: dict[int, dict]) -> Iterator[tuple]:
+    kinds = Counter()
+    for listing in listings.values():
+        kinds.update(zip(listing, map(type, listing.values())))
+    return ((_storable(key), _JSON_TYPES[kind], count) for (key, kind), count in kinds.items())
+
+
+def _lost_fields(listings: dict[int, dict]) -> Iterator[tuple]:
+    for index, listing in listings.items():
+        for key, value in listing.items():
+            declared = _DECLARED_TYPES.get(key)
+            if declared != "string" and value is not None and not _fits(value, declared):
+                yield index, _storable(key), "wrong_type" if declared else "unknown_key", _storable(_json_text(value))
+
+
+def _fits(value: object, declared: str | None) -> bool:
+    if limit := _INTEGER_LIMITS.get(declared):
+        is_short_integer = isinstance(value, bytes) and len(value) <= 20 and value.lstrip(b"-").isdigit()
+        return is_short_integer and -limit <= int(value) < limit
+    return (declared, type(value)) in (("double", bytes), ("array<string>", list))
+
+
+def _json_text(value: object) -> str:
+    if isinstance(value, list):
+        return "[" + ",".join(map(_json_text, value)) + "]"
+    if isinstance(value, dict):
+        return "{" + ",".join(f"{_json_text(key)}:{_json_text(inner)}" for key, inner in value.items()) + "}"
+    return value.decode() if isinstance(value, bytes) else json.dumps(value, ensure_ascii=False)
+
+
+def _storable(text: str) -> str:
+    """JSON can escape half a surrogate pair, which UTF-8 cannot hold. Such an escape stays an escape."""
+    return text.encode(errors="backslashreplace").decode()

@@ -1,6 +1,6 @@
 SELECT file_path, listing_index::INT AS listing_index, payload_key,
     if(declared_type IS NULL, 'unknown_key', 'wrong_type') AS reason,
-    regexp_replace(value, '^(-?\d+)\.0$', '\1') AS value_json
+    value::VARCHAR AS value_json
 FROM ({{audits/payload_fields}})
 WHERE json_type <> 'null' AND NOT CASE declared_type
     WHEN 'string' THEN true

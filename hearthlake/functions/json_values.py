@@ -1,4 +1,4 @@
-"""Strict questions about JSON text and variant values."""
+"""Telling valid JSON from what Spark's lenient parsers also accept."""
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -8,17 +8,6 @@ STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 _END_MARK = "end of the JSON text"
 
-# The JSON type behind each type name that `schema_of_variant` gives for parsed JSON.
-_JSON_TYPES = {
-    "STRING": "string",
-    "BIGINT": "number",
-    "DECIMAL": "number",
-    "DOUBLE": "number",
-    "BOOLEAN": "boolean",
-    "ARRAY": "array",
-    "OBJECT": "object",
-}
-
 
 def is_valid_json(text: Column) -> Column:
     """Whether the text is exactly one JSON value. Never null.
@@ -28,15 +17,3 @@ def is_valid_json(text: Column) -> Column:
     """
     values = F.from_json(F.concat(F.lit("["), text, F.lit(f',"{_END_MARK}"]')), "array<string>", STRICT_JSON)
     return F.get(values, 1).eqNullSafe(_END_MARK)
-
-
-def json_type(value: Column) -> Column:
-    """`string`, `number`, `boolean`, `array`, `object` or `null`, for a variant."""
-    type_name = F.substring_index(F.substring_index(F.schema_of_variant(value), "<", 1), "(", 1)
-    names = F.map_from_arrays(F.lit(list(_JSON_TYPES)), F.lit(list(_JSON_TYPES.values())))
-    return F.coalesce(F.try_element_at(names, type_name), F.lit("null"))
-
-
-def is_json_integer(value: Column, sql_type: str) -> Column:
-    """Whether a variant is a number written without point or exponent that fits the integer type."""
-    return (F.schema_of_variant(value) == "BIGINT") & F.try_variant_get(value, "$", sql_type).isNotNull()
