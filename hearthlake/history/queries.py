@@ -73,5 +73,5 @@ def repeat_listing_price_index(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def time_on_market_curve(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The share of each city's listings that is still on offer, day by day from the first sighting."""
+    """The share of each city's listings that is still on offer, day by day from coming onto the market."""
     return survival_curves(_history(spark, data_dir))

@@ -3,33 +3,29 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from hearthlake.functions.dates import utc_date
+from hearthlake.functions.dates import MICROS_PER_DAY, utc_date
+from hearthlake.history.spells import MAX_GAP_DAYS, market_spells
+from hearthlake.operators.joins import join_on_keys
 from hearthlake.schema import SEEN_AT
 
 
-def survival_curves(sightings: DataFrame, gone_after_days: int = 14) -> DataFrame:
-    """Per source city and number of days since first sighting: the share of listings that stay on offer longer.
+def survival_curves(sightings: DataFrame, max_gap_days: int = MAX_GAP_DAYS) -> DataFrame:
+    """Per source city and number of days: the share of spells on the market that last longer.
 
-    A listing has left once its city was crawled for more than `gone_after_days` without it. The others have
-    only been watched so far, and a plain mean of their days would understate them. The Kaplan-Meier
-    estimate counts them as at risk for as long as they were watched, and never as leaving.
+    A listing has left whenever it goes unseen for more than `max_gap_days` while its city is still crawled. If it
+    comes back, a new spell begins. Spells that have not ended have only been watched so far, and a plain mean would
+    understate them. The Kaplan-Meier estimate counts them as at risk for that long, and never as leaving.
     """
-    day = utc_date(SEEN_AT)
-    listings = sightings.groupBy("source_city", "listing_id").agg(
-        F.datediff(F.max(day), F.min(day)).alias("days_on_market"), F.max(day).alias("last_seen")
+    crawls = sightings.groupBy("source_city").agg(F.max(SEEN_AT).alias("last_crawled"))
+    spells = market_spells(sightings, ["source_city", "listing_id"], max_gap_days)
+    spells = join_on_keys(spells, crawls, ["source_city"])
+    has_left = F.unix_micros("last_crawled") - F.unix_micros("last_seen") > max_gap_days * MICROS_PER_DAY
+    days = F.datediff(utc_date("last_seen"), utc_date("first_seen"))
+    exits = spells.groupBy("source_city", days.alias("days_on_market")).agg(
+        F.count_if(has_left).alias("left_count"), F.count_if(~has_left).alias("still_listed_count")
     )
     # From here on the calendar bounds a city's rows, however many listings it has.
-    cohorts = listings.groupBy("source_city", "days_on_market", "last_seen").agg(F.count("*").alias("listings"))
     city = Window.partitionBy("source_city")
-    has_left = F.datediff(F.max("last_seen").over(city), "last_seen") > gone_after_days
-    exits = (
-        cohorts.withColumn("has_left", has_left)
-        .groupBy("source_city", "days_on_market")
-        .agg(
-            F.expr("sum(if(has_left, listings, 0))").alias("left_count"),
-            F.expr("sum(if(has_left, 0, listings))").alias("still_listed_count"),
-        )
-    )
     at_risk = F.sum(F.expr("left_count + still_listed_count")).over(city.orderBy(F.desc("days_on_market")))
     surviving = F.product(F.expr("1 - left_count / at_risk_count")).over(city.orderBy("days_on_market"))
     return exits.withColumn("at_risk_count", at_risk).withColumn("surviving_share", surviving)

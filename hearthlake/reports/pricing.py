@@ -1,6 +1,6 @@
 """What a square foot costs: by place, by amenity, and against a listing's peers."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hearthlake.functions.arrays import text_set
@@ -8,7 +8,7 @@ from hearthlake.functions.numbers import cents
 from hearthlake.operators.joins import join_on_keys
 from hearthlake.operators.ranks import exact_median, exact_percentiles, with_descending_rank
 from hearthlake.operators.trimming import trim_outliers
-from hearthlake.plans.current import CITY, LOCALITY, SEGMENT
+from hearthlake.plans.current import CITY, HOME_TYPE, LOCALITY, SEGMENT
 from hearthlake.plans.derive import UNKNOWN_LOCALITY, carpet_sqft
 from hearthlake.plans.marts import MIN_BENCHMARK_LISTINGS
 from hearthlake.reports.benchmarks import rate_benchmarks, with_benchmark
@@ -87,23 +87,30 @@ def trimmed_benchmarks(listings: DataFrame, deviations: int = 3) -> DataFrame:
 def likely_typos(listings: DataFrame, factor: float = 4.0) -> DataFrame:
     """The listings whose price per square foot is more than `factor` times above or below their benchmark.
 
-    If the rate that the site states is within a factor of two of it, the area is the suspect, and its likely
-    value follows from that rate. Otherwise the price is, and its likely value follows from the benchmark.
+    If the rate that the site states is near the benchmark, the area is the suspect, and its likely value follows
+    from that rate. Otherwise the median area of homes of that type and bedroom count decides. An area near it
+    clears the area and blames the price. If the area that the price would buy is near it, the area is blamed.
+    Near means within a factor of two. Where nothing decides, the suspect is `unknown` and has no likely value.
     """
-    homes = checkpointed(listings.select("listing_id", *LOCALITY, "price", "covered_area_sqft", "sqft_price", "rate"))
+    facts = ("listing_id", *LOCALITY, "price", "covered_area_sqft")
+    homes = checkpointed(listings.select(*facts, *HOME_TYPE, "sqft_price", "rate"))
     compared = with_benchmark(homes.where("covered_area_sqft > 0"), checkpointed(rate_benchmarks(homes)))
-    area_is_suspect = F.expr("sqft_price / benchmark_rate").between(0.5, 2.0)
-    likely_area, likely_price = F.expr("price / sqft_price"), F.expr("benchmark_rate * covered_area_sqft")
-    return compared.select(
-        "listing_id",
-        *LOCALITY,
-        "price",
-        "covered_area_sqft",
-        "benchmark_rate",
-        F.expr("try_divide(price, covered_area_sqft) / benchmark_rate").alias("times_benchmark"),
-        F.when(area_is_suspect, "covered_area_sqft").otherwise("price").alias("suspect_column"),
-        F.floor(F.when(area_is_suspect, likely_area).otherwise(likely_price) + 0.5).alias("likely_value"),
-    ).where(~F.col("times_benchmark").between(1 / factor, factor))
+    compared = compared.withColumn("times_benchmark", F.expr("try_divide(price, covered_area_sqft) / benchmark_rate"))
+    areas = exact_median(homes.where("rate IS NOT NULL"), HOME_TYPE, "covered_area_sqft", "usual_area", "area_count")
+    outliers = compared.where(~F.col("times_benchmark").between(1 / factor, factor))
+    outliers = join_on_keys(outliers, areas.where(F.col("area_count") >= MIN_BENCHMARK_LISTINGS), HOME_TYPE, "left")
+
+    def blame(evidence: str, column: str, likely: str) -> Column:
+        verdict = F.struct(F.lit(column).alias("column"), F.floor(F.expr(likely) + 0.5).alias("value"))
+        return F.when(F.expr(evidence).between(0.5, 2.0), verdict)
+
+    verdict = F.coalesce(
+        blame("sqft_price / benchmark_rate", "covered_area_sqft", "price / sqft_price"),
+        blame("covered_area_sqft / usual_area", "price", "benchmark_rate * covered_area_sqft"),
+        blame("price / benchmark_rate / usual_area", "covered_area_sqft", "price / benchmark_rate"),
+    )
+    suspect = F.coalesce(verdict["column"], F.lit("unknown")).alias("suspect_column")
+    return outliers.select(*facts, "benchmark_rate", "times_benchmark", suspect, verdict["value"].alias("likely_value"))
 
 
 def carpet_rates(listings: DataFrame, least_share: float = 0.4) -> DataFrame:

@@ -145,6 +145,7 @@ def permit_risks(listings: DataFrame, snapshot_date: date) -> DataFrame:
     """Per project with unfinished homes: how many name no permit, an expired one, or one that ends before handover.
 
     A permit runs to the end of its month. `exposed_price` sums the asking prices of the last two kinds.
+    Listings spell a project's city in several ways, so it is shown with the commonest known spelling.
     """
     unfinished = F.isnotnull("psm_id") & (derive.possession_category() == derive.UNDER_CONSTRUCTION)
     homes = listings.where(unfinished).withColumns(
@@ -152,7 +153,7 @@ def permit_risks(listings: DataFrame, snapshot_date: date) -> DataFrame:
     )
     expired = F.col("permit_end") < snapshot_date
     expires_early = ~expired & F.expr("permit_end < handover")
-    return homes.groupBy("city_name", "psm_id").agg(
+    by_spelling = homes.groupBy("psm_id", "city_name").agg(
         F.count("*").alias("unfinished_count"),
         F.count_if(F.isnull("permit_end")).alias("no_permit_count"),
         F.count_if(expired).alias("expired_count"),
@@ -161,3 +162,11 @@ def permit_risks(listings: DataFrame, snapshot_date: date) -> DataFrame:
         F.min("permit_end").alias("first_permit_end"),
         F.max("handover").alias("last_handover"),
     )
+    preference = F.struct(F.col("city_name") == derive.UNKNOWN_CITY, -F.col("unfinished_count"), "city_name")
+    totals = ("unfinished_count", "no_permit_count", "expired_count", "expires_early_count", "exposed_price")
+    return by_spelling.groupBy("psm_id").agg(
+        F.min_by("city_name", preference).alias("city_name"),
+        *(F.sum(name).alias(name) for name in totals),
+        F.min("first_permit_end").alias("first_permit_end"),
+        F.max("last_handover").alias("last_handover"),
+    )

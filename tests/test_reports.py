@@ -18,17 +18,21 @@ def test_a_city_benchmark_covers_the_localities_that_have_none(spark):
     assert set(tuples(rate_benchmarks(listings))) == {("A", "x", 5, 10.0), ("A", None, 13, 30.0)}
 
 
-def test_the_stated_rate_tells_a_mistyped_area_from_a_mistyped_price(spark):
+def test_the_stated_rate_or_the_usual_area_tells_a_mistyped_area_from_a_mistyped_price(spark):
     homes = [(5_000_000, 9000.0, 5000.0), (50_000_000, 1000.0, 50_000.0), (500_000, 1000.0, None)]
+    homes += [(6_000_000, 10_000.0, None), (500_000, 9000.0, None)]
     homes += [(20_000_000, 1000.0, None), (5_000_000, None, 5000.0), (5_000_000, 0.0, 0.0)]
     homes += [(5_000_000, 1000.0, 5000.0)] * 5
-    columns = ["listing_id", "city_name", "locality_name", "price", "covered_area_sqft", "sqft_price"]
-    listings = spark.createDataFrame([(number, "A", "x", *home) for number, home in enumerate(homes)], columns)
+    kind = ["listing_id", "city_name", "locality_name", "property_type", "bedrooms"]
+    rows = [(number, "A", "x", "Apartment", 2, *home) for number, home in enumerate(homes)]
+    listings = spark.createDataFrame(rows, [*kind, "price", "covered_area_sqft", "sqft_price"])
     typos = pricing.likely_typos(listings.withColumn("rate", measured_rate()))
     assert sorted(tuples(typos.select("listing_id", "suspect_column", "likely_value"))) == [
         (0, "covered_area_sqft", 1000),
         (1, "price", 5_000_000),
         (2, "price", 5_000_000),
+        (3, "covered_area_sqft", 1200),
+        (4, "unknown", None),
     ]
 
 
@@ -47,14 +51,37 @@ def test_a_permit_runs_to_the_end_of_its_month(spark):
         "*", "'A' AS city_name", "7 AS psm_id", "date(NULL) AS available_from"
     )
     risks = supply.permit_risks(listings, date(2024, 7, 1))
-    assert tuples(risks) == [("A", 7, 4, 1, 1, 1, 11, date(2024, 6, 30), date(2024, 12, 1))]
+    assert tuples(risks) == [(7, "A", 4, 1, 1, 1, 11, date(2024, 6, 30), date(2024, 12, 1))]
+
+
+def test_a_project_has_one_row_however_its_city_is_spelled(spark):
+    cities = ["Unknown City"] * 3 + ["Northby"] * 2 + ["NORTHBY"]
+    listings = spark.createDataFrame([(city, 7, 10) for city in cities], ["city_name", "psm_id", "price"]).selectExpr(
+        "*", "'Under Construction' AS possession_status", '"Jan \'20" AS rera_validity', "date(NULL) AS available_from"
+    )
+    risks = supply.permit_risks(listings, date(2024, 7, 1))
+    assert tuples(risks.select("psm_id", "city_name", "expired_count", "exposed_price")) == [(7, "Northby", 6, 60)]
+
+
+def curve_of(spark, seen_on):
+    """Days on the market, spells that left and that go on, spells at risk, and the surviving share."""
+    rows = [("A", listing, instant(day), 1) for listing, days in seen_on.items() for day in days]
+    columns = ["source_city", "listing_id", "source_file_modification_time", "price"]
+    return sorted(tuples(survival_curves(spark.createDataFrame(rows, columns)).drop("source_city")))
+
+
+def test_a_relisted_home_leaves_and_begins_a_new_spell(spark):
+    assert curve_of(spark, {1: [0, 5, 40, 50], 2: [22, 36, 50], 3: [0, 15]}) == [
+        (0, 2, 0, 5, pytest.approx(3 / 5)),
+        (5, 1, 0, 3, pytest.approx(2 / 5)),
+        (10, 0, 1, 2, pytest.approx(2 / 5)),
+        (28, 0, 1, 1, pytest.approx(2 / 5)),
+    ]
 
 
 def test_listings_still_on_offer_are_at_risk_but_never_leave(spark):
-    seen_on = {1: [0, 0], 2: [0, 10], 3: [76, 86], 4: [65, 85], 5: [70, 100]}
-    rows = [("A", listing, instant(day)) for listing, days in seen_on.items() for day in days]
-    curve = survival_curves(spark.createDataFrame(rows, ["source_city", "listing_id", "source_file_modification_time"]))
-    assert sorted(tuples(curve.drop("source_city"))) == [
+    seen_on = {1: [0, 0], 2: [0, 10], 3: [76, 86], 4: [65, 75, 85], 5: [70, 80, 90, 100]}
+    assert curve_of(spark, seen_on) == [
         (0, 1, 0, 5, pytest.approx(0.8)),
         (10, 1, 1, 4, pytest.approx(0.6)),
         (20, 1, 0, 2, pytest.approx(0.3)),
