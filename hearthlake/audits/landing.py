@@ -1,7 +1,5 @@
 """Checks on an archive of landed files: which yield listings, and which are repeats, missing or late."""
 
-from collections.abc import Sequence
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -11,7 +9,6 @@ from hearthlake.operators.joins import join_on_keys
 from hearthlake.operators.ranks import exact_percentiles
 from hearthlake.schema import LISTINGS_KEY
 from hearthlake.sources.landing import PAGE_SUFFIX
-from hearthlake.sources.registry import Source
 from hearthlake.storage.scratch import checkpointed
 
 # How the scraper names a result page, and its list of the pages that it could not fetch.
@@ -19,12 +16,12 @@ PAGE_FILE = r"/page_(\d{4})\.json\z"
 FAILURE_LOG = "/failed_pages.txt"
 
 
-def audit_files(archive: DataFrame, sources: Sequence[Source]) -> DataFrame:
+def audit_files(archive: DataFrame, registry: DataFrame) -> DataFrame:
     """Per file: its `status`, how many listings it holds, and the earlier file that it repeats, if any.
 
     Contents are read once and compared by their SHA-256 digests, so they are never shuffled.
     """
-    files = checkpointed(_classified(archive, sources))
+    files = checkpointed(_classified(archive, registry))
     originals = (
         files.where("digest IS NOT NULL")
         .groupBy("digest")
@@ -41,7 +38,7 @@ def audit_files(archive: DataFrame, sources: Sequence[Source]) -> DataFrame:
     )
 
 
-def _classified(archive: DataFrame, sources: Sequence[Source]) -> DataFrame:
+def _classified(archive: DataFrame, registry: DataFrame) -> DataFrame:
     content = F.col("content")
 
     def listings_as(sql_type: str) -> Column:
@@ -49,7 +46,7 @@ def _classified(archive: DataFrame, sources: Sequence[Source]) -> DataFrame:
 
     length = F.col("_length")
     status = (
-        F.when(~F.col("source_name").isin([source.name for source in sources]), "unregistered")
+        F.when(F.isnull("_registered"), "unregistered")
         .when(~F.col("file_path").endswith(PAGE_SUFFIX), "not_json")
         .when(content == "", "empty")
         .when(F.ltrim(content, F.lit(" \t\r\n")) == "", "blank")
@@ -60,8 +57,10 @@ def _classified(archive: DataFrame, sources: Sequence[Source]) -> DataFrame:
         .otherwise("no_listings")
     )
     ok = F.col("status") == "ok"
+    registered = registry.select("source_name", F.lit(True).alias("_registered")).distinct()
     return (
-        archive.withColumn("_length", F.array_size(listings_as("array<string>")))
+        archive.join(registered, "source_name", "left")
+        .withColumn("_length", F.array_size(listings_as("array<string>")))
         .withColumn("status", status)
         .select(
             "file_path",

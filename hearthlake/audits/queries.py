@@ -5,15 +5,14 @@ from pyspark.sql import DataFrame, SparkSession
 from hearthlake.audits import columns, landing, payload, quarantine
 from hearthlake.jobs.tables import RESCUED_FIELDS
 from hearthlake.schema import FILE_COLUMNS
-from hearthlake.sources.registry import registered_sources
 from hearthlake.sources.tables import read_table
 from hearthlake.storage.lakehouse import Lakehouse
 
 
 def landing_file_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each landed file yields listings, why not, and whether it is a repeated upload."""
-    sources = registered_sources(read_table(spark, data_dir, "source_registry"))
-    return landing.audit_files(read_table(spark, data_dir, "landed_files", spread=True), sources)
+    registry = read_table(spark, data_dir, "source_registry")
+    return landing.audit_files(read_table(spark, data_dir, "landed_files"), registry)
 
 
 def crawl_page_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -28,24 +27,24 @@ def source_delivery_lag(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def payload_schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """The keys and JSON types that landed listings carry, declared or not."""
-    return payload.schema_drift(read_table(spark, data_dir, "landed_files", spread=True))
+    return payload.schema_drift(read_table(spark, data_dir, "landed_files"))
 
 
 def rescue_payload_fields(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the listing fields that flattening would lose in a side table, and show that."""
     lake = Lakehouse.scratch(spark)
-    lake.replace(RESCUED_FIELDS, payload.rescued_fields(read_table(spark, data_dir, "landed_files", spread=True)))
+    lake.replace(RESCUED_FIELDS, payload.rescued_fields(read_table(spark, data_dir, "landed_files")))
     return lake.read(RESCUED_FIELDS)
 
 
 def cleaning_loss_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many scraped values of each converted column cleaning turns into null."""
-    return columns.cleaning_losses(read_table(spark, data_dir, "scraped_listings", spread=True))
+    return columns.cleaning_losses(read_table(spark, data_dir, "scraped_listings"))
 
 
 def column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Nulls, blanks, distinct values and range of every staged listing column, per source."""
-    staged = read_table(spark, data_dir, "staged_listings", spread=True)
+    staged = read_table(spark, data_dir, "staged_listings")
     return columns.profile_columns(staged, "source_name", [name for name in staged.columns if name not in FILE_COLUMNS])
 
 

@@ -46,6 +46,7 @@ def _refresh(spark: SparkSession, options: argparse.Namespace) -> None:
         rules=options.rules,
         recheck_quarantine=options.recheck_quarantine,
         incremental=options.incremental,
+        put_away=options.put_away,
     )
     row_counts(lake).show(truncate=False)
 
@@ -97,6 +98,7 @@ def _parser() -> argparse.ArgumentParser:
     refresh.add_argument("--rules", type=_rules, default=LISTING_RULES, help="a JSON file like the output of 'rules'")
     refresh.add_argument("--recheck-quarantine", action="store_true", help="release held rows that now pass")
     refresh.add_argument("--incremental", action="store_true", help="do not read superseded sightings again")
+    refresh.add_argument("--put-away", action="store_true", help="move loaded files out of the landing folders")
     refresh.set_defaults(run=_refresh)
 
     query = commands.add_parser("query", parents=[session], help="run a named query on a data folder")

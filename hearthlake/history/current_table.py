@@ -7,13 +7,18 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from hearthlake.functions.dates import utc_midnight, utc_month
+from hearthlake.functions.dates import utc_month
 from hearthlake.operators.rules import Rule
 from hearthlake.plans.current import RECENCY, current_listings, recency
 from hearthlake.plans.quality import LISTING_RULES, evaluate_rules, quarantined_rows, validated_rows
 from hearthlake.session import WIDE_ROW_SETTINGS, session_settings
+from hearthlake.storage import files
 from hearthlake.storage.batches import BatchFolder
 from hearthlake.storage.keyed import KeyedTable
+from hearthlake.storage.scratch import new_folder
+
+# The buckets of a table with rows for every listing. A table keeps the number that it was created with.
+LISTING_BUCKETS = 16
 
 
 class CurrentTable(KeyedTable):
@@ -25,19 +30,25 @@ class CurrentTable(KeyedTable):
     """
 
     def __init__(
-        self, spark: SparkSession, path: str, sighting_schema: StructType, remember: Sequence[str] = ("price",)
+        self,
+        spark: SparkSession,
+        path: str,
+        sighting_schema: StructType,
+        remember: Sequence[str] = ("price",),
+        buckets: int = LISTING_BUCKETS,
     ):
         self._remember = list(remember)
         previous = StructType().add("recency", StructType([sighting_schema[name] for name in RECENCY]))
         for name in remember:
             previous.add(sighting_schema[name])
         schema = StructType(list(sighting_schema)).add("inserted_in", "string").add("merged_in", "string")
-        super().__init__(spark, path, schema.add("update_count", "long").add("previous", previous), ["listing_id"])
+        schema.add("update_count", "long").add("previous", previous)
+        super().__init__(spark, path, schema, ["listing_id"], buckets=buckets)
 
     def merge(self, load: DataFrame, label: str) -> DataFrame:
         """Store the load's sightings that are more recent than the stored ones, and return those rows.
 
-        Of the stored table only the few compared columns are read, and nothing in it is rewritten.
+        Of the stored table only the few compared columns are read, and only in the buckets of the load's listings.
         """
         if not self.has(label):
             stored = self.read(only=load.select("listing_id")).select(
@@ -64,14 +75,13 @@ class CurrentTable(KeyedTable):
 def merge_by_month(table: CurrentTable, sightings: DataFrame) -> None:
     """Merge the sightings one UTC month of ingestion at a time, labelled by its first day. Finished months are skipped.
 
-    The loop is over calendar months, not rows. Each is selected as a range of `ingestion_time`, so its
-    scan skips the files of other months.
+    The sightings are split by month in one pass, so each merge reads its own month and no other.
     """
-    months = sightings.select(utc_month("ingestion_time").alias("start")).distinct().orderBy("start")
-    for month in months.collect():
-        start, loaded = F.lit(month.start), F.col("ingestion_time")
-        load = sightings.where((loaded >= utc_midnight(start)) & (loaded < utc_midnight(F.add_months(start, 1))))
-        table.merge(load, month.start.isoformat())
+    spark = sightings.sparkSession
+    folder = new_folder(spark, "months")
+    sightings.withColumn("_month", utc_month("ingestion_time")).write.partitionBy("_month").parquet(folder)
+    for month in sorted(files.glob(spark, folder, "_month=*")):
+        table.merge(spark.read.schema(sightings.schema).parquet(month), month.rsplit("=", 1)[1])
 
 
 def merge_delivery(

@@ -9,6 +9,7 @@ from hearthlake.operators.joins import join_on_keys
 from hearthlake.plans.current import LOCALITY
 from hearthlake.plans.derive import place_names
 from hearthlake.storage.keyed import KeyedTable
+from hearthlake.storage.scratch import stored
 
 _MART_COLUMNS = (
     "city_name string, locality_name string, listing_count bigint, "
@@ -27,10 +28,10 @@ class LocalityMart:
         """Merge a load, recompute the localities that a changed listing was or is in, and delete emptied ones."""
         changes = self.listings.merge(load, label)
         left = changes.where("previous IS NOT NULL").select("previous.*")
-        affected = changes.select(*LOCALITY).union(left.select(*LOCALITY)).withColumns(place_names()).distinct()
-        members = join_on_keys(self.listings.read().withColumns(place_names()), affected, LOCALITY, "left_semi")
+        places = changes.select(*LOCALITY).union(left.select(*LOCALITY)).withColumns(place_names())
+        affected = stored(places.distinct(), "affected_localities")
         # Each affected locality also enters as a row without a listing, so an emptied one comes out with count 0.
-        rows = members.select(*LOCALITY, "listing_id", "price").unionByName(affected, allowMissingColumns=True)
+        rows = self.listings_in(affected).unionByName(affected, allowMissingColumns=True)
         totals = rows.groupBy(*LOCALITY).agg(
             F.count("listing_id").alias("listing_count"),
             F.avg("price").alias("avg_price"),
@@ -40,6 +41,18 @@ class LocalityMart:
         )
         self.totals.upsert(totals, label, delete_where="listing_count = 0")
 
+    def listings_in(self, localities: DataFrame) -> DataFrame:
+        """The locality, id and price of the current listings of some localities.
+
+        A scan of three columns finds the listings that were ever there. Only their versions are then compared.
+        """
+
+        def inside(rows: DataFrame) -> DataFrame:
+            return join_on_keys(rows.withColumns(place_names()), localities, LOCALITY, "left_semi")
+
+        candidates = stored(inside(self.listings.versions()).select("listing_id"), "candidates")
+        return inside(self.listings.read(only=candidates)).select(*LOCALITY, "listing_id", "price")
+
     def report(self, label: str) -> DataFrame:
         """Every locality of the mart before or after its latest load, with the `action` that the load took."""
         before = self.totals.read(before=label).select(*LOCALITY, F.lit(True).alias("existed"))

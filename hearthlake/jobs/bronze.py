@@ -1,5 +1,6 @@
 """Bronze: landed files become raw rows, and raw rows become flattened listings."""
 
+import re
 from collections.abc import Mapping, Sequence
 from datetime import datetime
 from functools import partial
@@ -15,10 +16,15 @@ from hearthlake.operators.rules import Rule, failure_counts
 from hearthlake.plans.flatten import flatten_pages
 from hearthlake.plans.quality import RAW_EXPECTATIONS
 from hearthlake.session import run_concurrently, session_settings
-from hearthlake.sources.landing import RAW_COLUMNS, archived_pages, create_landing_folders, stream_pages
+from hearthlake.sources import landing
 from hearthlake.sources.registry import Source
+from hearthlake.storage import files
+from hearthlake.storage.batches import Batch
 from hearthlake.storage.lakehouse import Lakehouse
-from hearthlake.streaming.flows import for_each_batch
+from hearthlake.streaming.flows import checkpoint_id, for_each_batch
+
+# A streamed batch is labelled with its source, its checkpoint's id and its number.
+_STREAMED_LABEL = re.compile(r"(?P<source>.+)\.(?P<checkpoint>[0-9a-f-]{36})\.\d+")
 
 _COUNT_SCHEMA = pa.schema(
     {"source_name": pa.string(), "expectation": pa.string(), "passed_rows": pa.int64(), "failed_rows": pa.int64()}
@@ -34,34 +40,53 @@ def ingest_pages(
     """Append every file not yet loaded to the raw table, and record how each batch met the expectations.
 
     Each source is a stream with its own checkpoint, so one can be added or retired without touching the rest.
+    A checkpoint may be lost or replaced: a path that was stored under another one, or imported, is not stored again.
     """
-    spark = lake.spark
-    create_landing_folders(spark, lake.landing_root, sources)
-    raw = lake.declare_batched(RAW, StructType.fromDDL(RAW_COLUMNS))
-    counts = lake.declare_batched(EXPECTATION_COUNTS, from_arrow_schema(_COUNT_SCHEMA))
-
-    def store(source: Source, pages: DataFrame, batch_label: str) -> None:
-        label = f"{source.name}-{batch_label}"
+    spark, schema = lake.spark, StructType.fromDDL(landing.RAW_COLUMNS)
+    landing.create_landing_folders(spark, lake.landing_root, sources)
+    raw = lake.declare_batched(RAW, schema)
+    lake.declare_batched(EXPECTATION_COUNTS, from_arrow_schema(_COUNT_SCHEMA))
+    earlier = raw.finished()
+
+    def store(source: Source, checkpoint: str, pages: DataFrame, number: str) -> None:
+        identity = checkpoint_id(spark, checkpoint)
+        if unknown := [batch for batch in earlier if _is_unknown_to(batch, source, identity)]:
+            loaded = raw.read_batches(schema, unknown).select("source_file_path")
+            pages = pages.join(landing.about_batch(loaded, pages), "source_file_path", "left_anti").select(schema.names)
+        pages = landing.with_restored_times(pages, landing.source_root(spark, lake.landing_root, source))
+
+        label = f"{source.name}.{identity}.{number}"
         observation, counters = Observation(), failure_counts(expectations)
         # The rows are counted as they are written. Only a batch repeated after a crash needs a pass of its own.
-        written = raw.write(pages.observe(observation, *counters), label)
-        failures = observation.get if written else pages.agg(*counters).first().asDict()
-        counts.write(_count_rows(spark, source, failures), label)
+        written = lake.append_batch(RAW, pages.observe(observation, *counters), label)
+        failures = observation.get if written else raw.read_label(label, schema).agg(*counters).first().asDict()
+        lake.append_batch(EXPECTATION_COUNTS, _count_rows(spark, source, failures), label)
 
     def ingest(source: Source) -> None:
-        pages = stream_pages(spark, lake.landing_root, source, run_time)
-        for_each_batch(pages, lake.checkpoint(f"{RAW.name}/{source.name}"), partial(store, source))
+        checkpoint = _checkpoint(lake, source, _rotations(lake, source))
+        pages = landing.stream_pages(spark, lake.landing_root, source, run_time)
+        for_each_batch(pages, checkpoint, None, partial(store, source, checkpoint))
 
     with session_settings(spark, _small_file_settings(spark, len(sources))):
         run_concurrently(spark, [partial(ingest, source) for source in sources])
-    lake.publish(RAW)
-    lake.publish(EXPECTATION_COUNTS)
 
 
-def import_archive(lake: Lakehouse, archive: DataFrame, sources: Sequence[Source], label: str = "archive") -> None:
-    """Backfill the raw table straight from archived files, stamped with their arrival time. Once per label."""
-    lake.declare_batched(RAW, StructType.fromDDL(RAW_COLUMNS)).write(archived_pages(archive, sources), label)
-    lake.publish(RAW)
+def put_away_loaded_files(lake: Lakehouse, source: Source) -> None:
+    """Move a source's loaded files out of its landing folder, and give its stream a new checkpoint.
+
+    Spark lists a landing folder on every run and remembers each file for as long as the checkpoint lives.
+    Calling this now and then bounds both by the files that land in between. Files that are not loaded yet stay,
+    however old they are. The step deletes nothing and is safe to repeat after a failure.
+    """
+    files.make_folder(lake.spark, _checkpoint(lake, source, _rotations(lake, source) + 1))
+    loaded = lake.read(RAW).where(F.col("source_name") == source.name)
+    landing.put_away(loaded, landing.source_root(lake.spark, lake.landing_root, source), source)
+
+
+def import_archive(lake: Lakehouse, archive: DataFrame, registry: DataFrame, label: str = "archive") -> None:
+    """Backfill the raw table from the archived files of registered sources, stamped on arrival. Once per label."""
+    lake.declare_batched(RAW, StructType.fromDDL(landing.RAW_COLUMNS))
+    lake.append_batch(RAW, landing.archived_pages(archive, registry), label)
 
 
 def flatten_raw(lake: Lakehouse) -> None:
@@ -83,6 +108,21 @@ def expectation_report(
     )
 
 
+def _checkpoint(lake: Lakehouse, source: Source, rotations: int) -> str:
+    return lake.checkpoint(f"{RAW.name}/{source.name}" + (f"+{rotations}" if rotations else ""))
+
+
+def _rotations(lake: Lakehouse, source: Source) -> int:
+    later = files.glob(lake.spark, lake.checkpoint(RAW.name), f"{source.name}+*")
+    return max((int(path.rsplit("+", 1)[1]) for path in later), default=0)
+
+
+def _is_unknown_to(batch: Batch, source: Source, checkpoint: str) -> bool:
+    """Whether a raw batch may hold files of the source that this checkpoint has not seen."""
+    streamed = _STREAMED_LABEL.fullmatch(batch.label)
+    return not streamed or (streamed["source"] == source.name and streamed["checkpoint"] != checkpoint)
+
+
 def _count_rows(spark: SparkSession, source: Source, observed: Mapping[str, int]) -> DataFrame:
     failures = dict(observed)
     checked = failures.pop("checked_rows")

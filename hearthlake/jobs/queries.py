@@ -147,7 +147,7 @@ def bronze_expectation_report(spark: SparkSession, data_dir: str) -> DataFrame:
 def bronze_flatten_listings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Backfill the raw table from the archived files, and stream it into flattened listings."""
     lake = Lakehouse.scratch(spark)
-    bronze.import_archive(lake, read_table(spark, data_dir, "landed_files", spread=True), _sources(spark, data_dir))
+    bronze.import_archive(lake, _archive(spark, data_dir), read_table(spark, data_dir, "source_registry"))
     bronze.flatten_raw(lake)
     also = ("min_price", "max_price", "water_status", "psm_amenity_desc", *INSTANTS.columns)
     return _main_columns(lake.read(tables.FLATTENED), *also).drop("seo_desc")
@@ -156,7 +156,7 @@ def bronze_flatten_listings(spark: SparkSession, data_dir: str) -> DataFrame:
 def silver_clean_listings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the scraped listings into the cleaned table, and show mainly the columns that cleaning converts."""
     lake = Lakehouse.scratch(spark)
-    silver.clean_stream(lake, stream_table(spark, data_dir, "scraped_listings", spread=True))
+    silver.clean_stream(lake, stream_table(spark, data_dir, "scraped_listings"))
     converted = (name for conversion in CONVERSIONS for name in conversion.columns)
     shown = _main_columns(lake.read(tables.CLEANED), *converted, "price_display")
     return shown.drop("sqft_price", "owner_name", "company_name")

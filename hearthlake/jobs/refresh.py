@@ -5,7 +5,7 @@ from datetime import datetime, timezone
 
 from pyspark.sql import SparkSession
 
-from hearthlake.jobs.bronze import flatten_raw, ingest_pages
+from hearthlake.jobs.bronze import flatten_raw, ingest_pages, put_away_loaded_files
 from hearthlake.jobs.gold import refresh_gold
 from hearthlake.jobs.silver import clean_stream, replay_quarantine, route_stream, update_current_listings
 from hearthlake.jobs.tables import CLEANED, FLATTENED, VALIDATED
@@ -25,6 +25,7 @@ def refresh_lakehouse(
     rules: Sequence[Rule] = LISTING_RULES,
     recheck_quarantine: bool = False,
     incremental: bool = False,
+    put_away: bool = False,
 ) -> Lakehouse:
     """Set up what is missing and run all stages in order. Safe to repeat, also after a failure.
 
@@ -34,6 +35,9 @@ def refresh_lakehouse(
 
     An `incremental` run builds gold from a kept table of current listings. That costs one more write of the
     new rows, and pays once most sightings are superseded. Runs of both kinds may be mixed.
+
+    With `put_away`, the run ends by moving loaded files out of the lakehouse's own landing folders, which keeps
+    later runs from listing and remembering them. Sources that are read in place are left as they are.
     """
     run_time = run_time or datetime.now(timezone.utc)
     run_time = run_time.astimezone(timezone.utc) if run_time.tzinfo else run_time.replace(tzinfo=timezone.utc)
@@ -44,6 +48,10 @@ def refresh_lakehouse(
         replay_quarantine(lake, rules, run_time)
     sightings = update_current_listings(lake) if incremental else lake.read(VALIDATED)
     refresh_gold(lake, sightings, run_time.date())
+    if put_away:
+        for source in sources:
+            if source.root is None:
+                put_away_loaded_files(lake, source)
     return lake
 
 

@@ -32,20 +32,17 @@ def route_stream(
     One stream feeds both tables, so neither can run ahead of the other.
     """
     evaluated = evaluate_rules(cleaned, rules)
-    routes = [
-        (lake.declare_batched(table, select(evaluated).schema), select)
-        for table, select in ((VALIDATED, validated_rows), (QUARANTINE, quarantined_rows))
-    ]
+    routes = {VALIDATED: validated_rows, QUARANTINE: quarantined_rows}
+    for table, select in routes.items():
+        lake.declare_batched(table, select(evaluated).schema)
     _apply_last_recheck(lake)
 
     def store(batch: DataFrame, label: str) -> None:
-        writes = [partial(folder.write, select(batch, run_time), label) for folder, select in routes]
+        writes = [partial(lake.append_batch, table, select(batch, run_time), label) for table, select in routes.items()]
         run_concurrently(lake.spark, writes)
 
     with session_settings(lake.spark, WIDE_ROW_SETTINGS):
-        for_each_batch(evaluated, lake.checkpoint("silver_routing"), store)
-    lake.publish(VALIDATED)
-    lake.publish(QUARANTINE)
+        for_each_batch(evaluated, lake.checkpoint("silver_routing"), lake.location(VALIDATED), store)
 
 
 def update_current_listings(lake: Lakehouse) -> DataFrame:
@@ -53,9 +50,9 @@ def update_current_listings(lake: Lakehouse) -> DataFrame:
 
     Gold comes out the same from it as from all validated rows, without reading the superseded sightings again.
     """
-    validated = lake.read_stream(VALIDATED)
-    current = CurrentTable(lake.spark, f"{lake.root}/silver/current_listings", validated.schema)
-    for_each_batch(validated, lake.checkpoint("current_listings"), current.merge)
+    validated, folder = lake.read_stream(VALIDATED), f"{lake.root}/silver/current_listings"
+    current = CurrentTable(lake.spark, folder, validated.schema)
+    for_each_batch(validated, lake.checkpoint("current_listings"), folder, current.merge)
     return current.read().selectExpr(*validated.columns)
 
 

@@ -5,30 +5,38 @@ An archive is a table with one row per file: `file_path` (relative to the landin
 """
 
 import os
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from datetime import datetime
 from functools import partial
 from urllib.parse import urlparse
 from uuid import uuid4
 
 import pyarrow as pa
-from pyarrow.fs import FileSystem
+from pyarrow.fs import FileSystem, FileType, LocalFileSystem
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hearthlake.functions.dates import processing_time
 from hearthlake.sources.registry import Source
-from hearthlake.sources.tables import FILE_STREAM_OPTIONS
+from hearthlake.sources.tables import ANY_FILE_AGE
 from hearthlake.storage import files
+from hearthlake.storage.scratch import checkpointed
 
 PAGE_SUFFIX = ".json"
 
+# The most files in one micro-batch. The paths of a batch may therefore be broadcast.
+FILES_PER_BATCH = 200_000
+
+# Where loaded files are put, beside the sources' folders. No source can have this name.
+LOADED_FOLDER = "_loaded"
+
 RAW_COLUMNS = (
     "raw_json string, source_file_name string, source_file_path string, source_file_size bigint, "
     "source_mod_time timestamp, city string, source_name string, source_type string, ingestion_time timestamp"
 )
 
 _BINARY_FILE_COLUMNS = "path string, modificationTime timestamp, length bigint, content binary"
+_PAGE_FILES = {"pathGlobFilter": f"*{PAGE_SUFFIX}", "recursiveFileLookup": "true"}
 _RESTORED_TIMES = "restored_times.parquet"
 
 
@@ -39,15 +47,20 @@ def create_landing_folders(spark: SparkSession, landing_root: str, sources: Sequ
             files.make_folder(spark, f"{landing_root}/{source.name}/listings")
 
 
+def source_root(spark: SparkSession, landing_root: str, source: Source) -> str:
+    """The folder that holds the source's folder, and to which the paths of its files are relative."""
+    return files.qualified(spark, source.root or landing_root).rstrip("/")
+
+
 def stream_pages(spark: SparkSession, landing_root: str, source: Source, run_time: datetime | None = None) -> DataFrame:
     """One raw row per non-empty JSON file anywhere in a source's folder, with file metadata and source tags.
 
     Files are read as bytes, since the text source spends several times longer on opening a small file.
     """
-    root = files.qualified(spark, source.root or landing_root).rstrip("/")
-    reader = spark.readStream.format("binaryFile").schema(_BINARY_FILE_COLUMNS).options(**FILE_STREAM_OPTIONS)
-    landed = reader.load(f"{root}/{source.name}", pathGlobFilter=f"*{PAGE_SUFFIX}", recursiveFileLookup=True)
-    pages = landed.where("length > 0").select(
+    root = source_root(spark, landing_root, source)
+    reader = spark.readStream.format("binaryFile").schema(_BINARY_FILE_COLUMNS).options(**_PAGE_FILES, **ANY_FILE_AGE)
+    landed = reader.load(f"{root}/{source.name}", maxFilesPerTrigger=FILES_PER_BATCH)
+    return landed.where("length > 0").select(
         F.col("content").cast("string").alias("raw_json"),
         F.substring_index("path", "/", -1).alias("source_file_name"),
         _relative_path(F.col("path"), root).alias("source_file_path"),
@@ -58,26 +71,49 @@ def stream_pages(spark: SparkSession, landing_root: str, source: Source, run_tim
         F.lit(source.type).alias("source_type"),
         processing_time(run_time).alias("ingestion_time"),
     )
-    return _with_restored_times(pages, root)
 
 
-def archived_pages(archive: DataFrame, sources: Sequence[Source]) -> DataFrame:
-    """The raw rows that ingestion would have stored, had it loaded each archived file on arrival."""
-    names = F.lit([source.name for source in sources]).cast("array<string>")
+def about_batch(facts: DataFrame, pages: DataFrame) -> DataFrame:
+    """Of rows by `source_file_path`, one for each file of a micro-batch that has any, ready to be broadcast.
+
+    The range of the batch's paths lets the scan skip other crawls, and the pages themselves are never shuffled.
+    """
+    paths = pages.select("source_file_path")
+    first, last = paths.agg(F.min("source_file_path"), F.max("source_file_path")).first()
+    near = facts.where(F.col("source_file_path").between(first, last))
+    return F.broadcast(near.join(F.broadcast(paths), "source_file_path", "left_semi").dropDuplicates(paths.columns))
+
+
+def with_restored_times(pages: DataFrame, root: str) -> DataFrame:
+    """A micro-batch in which files restored to a store that stamps its own times have their original ones."""
+    spark = pages.sparkSession
+    if not files.exists(spark, f"{root}/{_RESTORED_TIMES}"):
+        return pages
+    restored = spark.read.parquet(f"{root}/{_RESTORED_TIMES}")
+    times = restored.groupBy(F.col("file_path").alias("source_file_path")).agg(F.max("modified_time").alias("_time"))
+    joined = pages.join(about_batch(times, pages), "source_file_path", "left")
+    return joined.withColumn("source_mod_time", F.coalesce("_time", "source_mod_time")).select(*pages.columns)
 
-    def tag(values: list[str]) -> Column:
-        return F.try_element_at(F.map_from_arrays(names, F.lit(values).cast("array<string>")), "source_name")
 
+def put_away(loaded: DataFrame, root: str, source: Source) -> None:
+    """Move the source's files whose `source_file_path` is in `loaded` to the same path under `LOADED_FOLDER`."""
+    listed = loaded.sparkSession.read.format("binaryFile").options(**_PAGE_FILES).load(f"{root}/{source.name}")
+    landed = listed.select(_relative_path(F.col("path"), root).alias("source_file_path"))
+    _run_on_executors(checkpointed(landed.join(loaded, "source_file_path", "left_semi")), _move_files, root)
+
+
+def archived_pages(archive: DataFrame, registry: DataFrame) -> DataFrame:
+    """The raw rows that ingestion would have stored, had it loaded each archived file on arrival."""
     pages = archive.where(F.col("file_path").endswith(PAGE_SUFFIX) & (F.col("content") != ""))
-    return pages.where(F.col("source_name").isin([source.name for source in sources])).select(
+    return pages.join(registry.select("source_name", "city", "source_type"), "source_name").select(
         F.col("content").alias("raw_json"),
         F.substring_index("file_path", "/", -1).alias("source_file_name"),
         F.col("file_path").alias("source_file_path"),
         F.octet_length("content").cast("bigint").alias("source_file_size"),
         F.col("modified_time").alias("source_mod_time"),
-        tag([source.city for source in sources]).alias("city"),
+        "city",
         "source_name",
-        tag([source.type for source in sources]).alias("source_type"),
+        "source_type",
         F.col("arrival_time").alias("ingestion_time"),
     )
 
@@ -86,15 +122,14 @@ def restore_files(archive: DataFrame, landing_root: str) -> None:
     """Write each archived file into the landing folders, from the executors, with its modification time.
 
     Only a mounted file system lets tasks set that time. Elsewhere the times go into a table beside
-    the folders, which `stream_pages` prefers to the times that the store has stamped.
+    the folders, which ingestion prefers to the times that the store has stamped.
     """
     root = files.qualified(archive.sparkSession, landing_root)
     mounted = is_mounted(root)
     if not mounted:
         archive.select("file_path", "modified_time").write.mode("append").parquet(f"{root}/{_RESTORED_TIMES}")
     contents = archive.selectExpr("file_path", "CAST(content AS BINARY)", "unix_micros(modified_time) AS micros")
-    write = partial(_write_to_mount if mounted else _write_to_store, root)
-    contents.mapInArrow(write, "files bigint").write.format("noop").mode("append").save()
+    _run_on_executors(contents, partial(_write_files, mounted), root)
 
 
 def is_mounted(root: str) -> bool:
@@ -102,48 +137,54 @@ def is_mounted(root: str) -> bool:
     return urlparse(root).scheme == "file"
 
 
-def _write_to_mount(root: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        for path, content, micros in _files_under(root.removeprefix("file:"), batch):
-            os.makedirs(os.path.dirname(path), exist_ok=True)
-            # Streams ignore the hidden name, so they never see half a file, even if a task runs twice.
-            draft = os.path.join(os.path.dirname(path), f".{uuid4().hex}")
-            with open(draft, "wb") as file:
-                file.write(content)
-            os.utime(draft, ns=(micros * 1000, micros * 1000))
-            os.replace(draft, path)
-        yield pa.record_batch({"files": [batch.num_rows]})
+def _run_on_executors(rows: DataFrame, handle: Callable[[FileSystem, str, pa.RecordBatch], None], root: str) -> None:
+    """Call `handle(store, folder, batch)` in tasks, which on a mount first make sure that it is the same mount."""
+    mount = root.removeprefix("file:") if is_mounted(root) else None
+    probe = f"{mount}/_probe_{uuid4().hex}"
 
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        if mount and not os.path.isdir(probe):
+            raise OSError(f"{root} is not shared by all executors.")
+        store, folder = (LocalFileSystem(), mount) if mount else FileSystem.from_uri(root)
+        for batch in batches:
+            handle(store, folder, batch)
+        yield from ()
 
-def _write_to_store(root: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    store, folder = FileSystem.from_uri(root)
-    for batch in batches:
-        for path, content, _ in _files_under(folder, batch):
-            store.create_dir(path.rsplit("/", 1)[0])
-            with store.open_output_stream(path, compression=None) as file:
-                file.write(content)
-        yield pa.record_batch({"files": [batch.num_rows]})
+    if mount:
+        os.makedirs(probe)
+    try:
+        rows.mapInArrow(run, rows.schema).write.format("noop").mode("append").save()
+    finally:
+        if mount:
+            os.rmdir(probe)
 
 
-def _files_under(folder: str, batch: pa.RecordBatch) -> Iterator[tuple[str, bytes, int]]:
+def _write_files(set_times: bool, store: FileSystem, folder: str, batch: pa.RecordBatch) -> None:
     for cells in zip(*batch.columns):
         path, content, micros = (cell.as_py() for cell in cells)
         if {"", ".", ".."} & set(path.split("/")):
             raise ValueError(f"An archived path must stay inside the landing root: {path!r}")
-        yield f"{folder}/{path}", content, micros
+        parent = f"{folder}/{path}".rsplit("/", 1)[0]
+        store.create_dir(parent)
+        # Streams ignore the hidden name, so they never see half a file, even if a task runs twice.
+        draft = f"{parent}/.{uuid4().hex}"
+        with store.open_output_stream(draft, compression=None) as file:
+            file.write(content)
+        if set_times:
+            os.utime(draft, ns=(micros * 1000, micros * 1000))
+        store.move(draft, f"{folder}/{path}")
+
+
+def _move_files(store: FileSystem, folder: str, batch: pa.RecordBatch) -> None:
+    for path in batch["source_file_path"].to_pylist():
+        # An earlier attempt of this task may have moved the file already.
+        if store.get_file_info(f"{folder}/{path}").type == FileType.File:
+            target = f"{folder}/{LOADED_FOLDER}/{path}"
+            store.create_dir(target.rsplit("/", 1)[0])
+            store.move(f"{folder}/{path}", target)
 
 
 def _relative_path(path: Column, root: str) -> Column:
     """Strip scheme, host and as many folders as the root has."""
     depth = len([segment for segment in urlparse(root).path.split("/") if segment])
     return F.regexp_replace(path, rf"^[^/]*(//[^/]*)?(/[^/]+){{{depth}}}/", "")
-
-
-def _with_restored_times(pages: DataFrame, root: str) -> DataFrame:
-    spark = pages.sparkSession
-    if not files.exists(spark, f"{root}/{_RESTORED_TIMES}"):
-        return pages
-    restored = spark.read.parquet(f"{root}/{_RESTORED_TIMES}")
-    times = restored.groupBy(F.col("file_path").alias("source_file_path")).agg(F.max("modified_time").alias("_time"))
-    joined = pages.join(times, "source_file_path", "left")
-    return joined.withColumn("source_mod_time", F.coalesce("_time", "source_mod_time")).select(*pages.columns)

@@ -5,9 +5,6 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
-# Each source gets a stream of its own, so the registry is configuration and has to stay small.
-MAX_SOURCES = 1000
-
 
 @dataclass(frozen=True)
 class Source:
@@ -28,10 +25,8 @@ class Source:
 
 
 def registered_sources(registry: DataFrame) -> list[Source]:
-    """The sources in a table of `source_name`, `city`, `source_type` and, optionally, `root`."""
-    rows = registry.orderBy("source_name").take(MAX_SOURCES + 1)
-    if len(rows) > MAX_SOURCES:
-        raise ValueError(f"The registry holds more than {MAX_SOURCES} sources.")
+    """The sources in a table of `source_name`, `city`, `source_type` and, optionally, `root`, to start streams for."""
+    rows = registry.orderBy("source_name").collect()
     if len({row.source_name for row in rows}) < len(rows):
         raise ValueError("The registry names a source twice.")
     return [Source(row.source_name, row.city, row.source_type, row.asDict().get("root")) for row in rows]

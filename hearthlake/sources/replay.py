@@ -2,12 +2,12 @@
 
 from collections.abc import Callable, Sequence
 from functools import reduce
-from itertools import pairwise
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hearthlake.sources.tables import ANY_FILE_AGE
+from hearthlake.storage import files
 from hearthlake.storage.scratch import new_folder
 
 
@@ -19,25 +19,25 @@ def replay(job: Callable[..., DataFrame], *tables: DataFrame, deliveries: int =
     """
     spark = tables[0].sparkSession
     folder = new_folder(spark, "replay")
-    for period in load_periods(tables, deliveries):
+    delivery = _delivery_number(tables, deliveries)
+    feeds = [f"{folder}/feed_{number}" for number in range(len(tables))]
+    for table, feed in zip(tables, feeds):
+        # A stream ignores the folder `_waiting`, so a delivery is made by moving it out of there.
+        table.withColumn("delivery", delivery).write.partitionBy("delivery").parquet(f"{feed}/_waiting")
+
+    for number in range(deliveries):
         streams = []
-        for number, table in enumerate(tables):
-            feed = f"{folder}/feed_{number}"
-            table.where(period).write.mode("append").parquet(feed)
-            streams.append(spark.readStream.schema(table.schema).options(**ANY_FILE_AGE).parquet(feed))
+        for table, feed in zip(tables, feeds):
+            for waiting in files.glob(spark, feed, f"_waiting/delivery={number}"):
+                files.move(spark, waiting, f"{feed}/{number}")
+            reader = spark.readStream.schema(table.schema).options(**ANY_FILE_AGE, recursiveFileLookup=True)
+            streams.append(reader.parquet(feed))
         result = job(*streams, f"{folder}/job")
     return result
 
 
-def load_periods(tables: Sequence[DataFrame], count: int) -> list[Column]:
-    """Conditions that cut the span of `ingestion_time` into up to `count` consecutive periods of equal length."""
+def _delivery_number(tables: Sequence[DataFrame], count: int) -> Column:
+    """In which of `count` equally long periods of the tables' span a row's `ingestion_time` lies."""
     times = reduce(DataFrame.union, (table.selectExpr("unix_micros(ingestion_time) AS micros") for table in tables))
-    first, last = times.agg(F.min("micros"), F.max("micros")).first()
-    if first is None:
-        return [F.lit(True)]
-    limits = sorted({first + (last + 1 - first) * step // count for step in range(count + 1)})
-    loaded = F.col("ingestion_time")
-    return [
-        (loaded >= F.timestamp_micros(F.lit(start))) & (loaded < F.timestamp_micros(F.lit(end)))
-        for start, end in pairwise(limits)
-    ]
+    first, last = times.agg(F.min("micros"), F.max("micros")).fillna(0).first()
+    return F.expr(f"(unix_micros(ingestion_time) - {first}) * {count} DIV {last + 1 - first}")

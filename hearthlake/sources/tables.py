@@ -2,14 +2,8 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from hearthlake.storage import files
-
 # Files land weeks after they were written, and by default a stream skips those a week behind its newest.
 ANY_FILE_AGE = {"maxFileAge": "36500d"}
-# The byte limit splits a large backlog into batches, so that a failure repeats only one of them.
-FILE_STREAM_OPTIONS = {**ANY_FILE_AGE, "maxBytesPerTrigger": str(512 << 30)}
-
-_SMALL_TABLE_BYTES = 32 << 20
 
 
 def table_path(data_dir: str, name: str) -> str:
@@ -17,25 +11,13 @@ def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir.rstrip('/')}/{name}.parquet"
 
 
-def read_table(spark: SparkSession, data_dir: str, name: str, spread: bool = False) -> DataFrame:
-    """A table as a batch. Ask for `spread` ahead of heavy per-row work, such as parsing."""
-    path = table_path(data_dir, name)
-    rows = spark.read.parquet(path)
-    return _spread_if_small(rows, path) if spread else rows
+def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """A table as a batch."""
+    return spark.read.parquet(table_path(data_dir, name))
 
 
-def stream_table(spark: SparkSession, data_dir: str, name: str, spread: bool = False) -> DataFrame:
-    """A table as a stream of its files."""
-    path = table_path(data_dir, name)
-    reader = spark.readStream.schema(spark.read.parquet(path).schema).options(**FILE_STREAM_OPTIONS)
+def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """A table as a stream, in which each micro-batch takes all new files."""
+    reader = spark.readStream.schema(read_table(spark, data_dir, name).schema).options(**ANY_FILE_AGE)
     # A stream takes a single file only by way of a pattern.
-    rows = reader.parquet(table_path(data_dir, "{" + name + "}"))
-    return _spread_if_small(rows, path) if spread else rows
-
-
-def _spread_if_small(rows: DataFrame, path: str) -> DataFrame:
-    """A small table has too few row groups to occupy the cores. A large one is never shuffled for that."""
-    spark = rows.sparkSession
-    if files.size(spark, path) > _SMALL_TABLE_BYTES:
-        return rows
-    return rows.repartition(spark.sparkContext.defaultParallelism)
+    return reader.parquet(table_path(data_dir, "{" + name + "}"))

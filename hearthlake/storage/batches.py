@@ -1,7 +1,9 @@
 """Parquet folders that take each labelled batch exactly once."""
 
 import re
+from collections.abc import Sequence
 from typing import NamedTuple
+from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
@@ -12,7 +14,7 @@ GENERATION = "generation"
 BATCH_LABEL = "batch_label"
 
 _LABEL = re.compile(r"[\w.-]+", re.ASCII)
-_FINISHED_BATCH = re.compile(rf"/{GENERATION}=(\d+)/{BATCH_LABEL}=([^/]+)/_SUCCESS$")
+_BATCH_PATH = re.compile(rf"/{GENERATION}=(\d+)/{BATCH_LABEL}=([^/]+)(/_SUCCESS)?$")
 
 
 class Batch(NamedTuple):
@@ -38,17 +40,26 @@ class BatchFolder:
     A batch counts once its `_SUCCESS` file exists and is never written again, so a job may repeat a
     write after a crash. A replacing batch opens a new generation, which hides all earlier batches at
     once. Old generations stay on storage for running readers, until a retention policy expires them.
+
+    Within each batch, rows may be partitioned further by the columns `partition_by`.
     """
 
-    def __init__(self, spark: SparkSession, path: str):
+    def __init__(self, spark: SparkSession, path: str, partition_by: Sequence[str] = ()):
         self.spark = spark
         self.path = path
+        self.partition_by = list(partition_by)
 
     def finished(self, label: str = "*", generation: int | str = "*") -> list[Batch]:
         """The batches that were written to the end, by default of any label and generation."""
-        markers = files.glob(self.spark, self.path, f"{GENERATION}={generation}/{BATCH_LABEL}={label}/_SUCCESS")
-        found = (_FINISHED_BATCH.search(marker) for marker in markers)
-        return sorted(Batch(int(match[1]), match[2]) for match in found)
+        return self._matching(f"{GENERATION}={generation}/{BATCH_LABEL}={label}/_SUCCESS")
+
+    def hide_unfinished(self) -> None:
+        """Move what interrupted writes left to a folder that Spark ignores.
+
+        A stream takes every file that it finds, and would take the same rows again once the write is repeated.
+        """
+        for batch in set(self._matching(f"{GENERATION}=*/{BATCH_LABEL}=*")) - set(self.finished()):
+            self._hide(batch)
 
     def has(self, label: str) -> bool:
         """Whether a batch of this label was ever finished."""
@@ -65,7 +76,7 @@ class BatchFolder:
             raise ValueError(f"A batch label holds only letters, digits, '_', '.' and '-': {label!r}")
         if self.has(label):
             return False
-        self._store(rows, Batch(self._live_generation() + int(replace), label))
+        self._store(rows, Batch(self.live_generation() + int(replace), label))
         return True
 
     def consume(self, rows: DataFrame, label: str, replace: bool = False) -> None:
@@ -73,11 +84,6 @@ class BatchFolder:
         if not self.write(rows, label, replace):
             rows.write.format("noop").mode("append").save()
 
-    def compact(self, rows: DataFrame) -> None:
-        """Replace the live batches by one that holds `rows` and carries the last one's label."""
-        last = self.live()[-1]
-        self._store(rows, Batch(last.generation + 1, last.label))
-
     def read(self, schema: StructType) -> DataFrame:
         """The rows of the table."""
         return self.read_batches(schema, self.live()).drop(BATCH_LABEL)
@@ -96,11 +102,20 @@ class BatchFolder:
         batch = self.finished(label)[0]
         return self.spark.read.load(f"{self.path}/{batch.partition}", "parquet", schema)
 
-    def _live_generation(self) -> int:
-        """Found without listing the batches of a table that was never replaced, which may be very many."""
+    def live_generation(self) -> int:
+        """The generation that readers see, found without listing the many batches of a table never replaced."""
         begun = (int(path.rsplit("=", 1)[1]) for path in files.glob(self.spark, self.path, f"{GENERATION}=*"))
         return next((number for number in sorted(begun, reverse=True) if number and self.finished("*", number)), 0)
 
+    def _matching(self, pattern: str) -> list[Batch]:
+        found = (_BATCH_PATH.search(path) for path in files.glob(self.spark, self.path, pattern))
+        return sorted(Batch(int(match[1]), match[2]) for match in found)
+
+    def _hide(self, batch: Batch) -> None:
+        files.move(self.spark, f"{self.path}/{batch.partition}", f"{self.path}/_unfinished/{uuid4().hex}")
+
     def _store(self, rows: DataFrame, batch: Batch) -> None:
-        writer = rows.write.mode("overwrite").option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
-        writer.parquet(f"{self.path}/{batch.partition}")
+        if files.exists(self.spark, f"{self.path}/{batch.partition}"):
+            self._hide(batch)
+        writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
+        writer.partitionBy(self.partition_by).parquet(f"{self.path}/{batch.partition}")

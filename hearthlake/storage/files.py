@@ -1,5 +1,7 @@
 """Folder operations on any file system that Spark can reach."""
 
+from contextlib import closing
+
 from pyspark.sql import SparkSession
 
 
@@ -32,7 +34,16 @@ def glob(spark: SparkSession, folder: str, pattern: str) -> list[str]:
     return [status.getPath().toString() for status in system.globStatus(hadoop_path) or ()]
 
 
-def size(spark: SparkSession, path: str) -> int:
-    """The bytes in a file, or in all files under a folder."""
+def move(spark: SparkSession, path: str, target: str) -> None:
+    """Give a file or folder a new path, whose parents are created if they are missing."""
+    system, hadoop_target = _resolve(spark, target)
+    system.mkdirs(hadoop_target.getParent())
+    if not system.rename(_resolve(spark, path)[1], hadoop_target):
+        raise OSError(f"Could not move {path} to {target}.")
+
+
+def read_text(spark: SparkSession, path: str) -> str:
+    """The content of a small UTF-8 file."""
     system, hadoop_path = _resolve(spark, path)
-    return system.getContentSummary(hadoop_path).getLength()
+    with closing(system.open(hadoop_path)) as stream:
+        return bytes(stream.readAllBytes()).decode()

@@ -1,32 +1,49 @@
 """Upserts on plain Parquet."""
 
-from collections.abc import Sequence
+import re
+from collections.abc import Iterable, Sequence
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from hearthlake.storage.batches import BATCH_LABEL, BatchFolder
+from hearthlake.storage import files
+from hearthlake.storage.batches import BATCH_LABEL, Batch, BatchFolder
 
 _DELETED = "is_deleted"
+# A batch holds either the changes to a bucket or the `_WHOLE` of it, in which case it also has `_CARRIED` rows.
+_WHOLE = "is_whole"
+_CARRIED = "is_carried"
+_BUCKET_PATH = re.compile(rf"/bucket_of_(\d+)=(\d+)/{_WHOLE}=(true|false)$")
 
 
 class KeyedTable:
     """A table that changes by key, where a change writes only the keys that it touches.
 
     Each upsert is one batch of a `BatchFolder`, and a key's rows are those of the last batch that names
-    it. An upsert therefore shows entirely or not at all, and repeating its label does nothing. Labels must
-    ascend. Once `max_batches` have piled up, the next upsert first merges them into one, to keep reads short.
+    it. An upsert therefore shows entirely or not at all, and repeating its label does nothing. Labels must ascend.
+
+    Rows are stored in `buckets` by a hash of the first key, and a lookup reads only the buckets of its keys.
+    A bucket that `max_batches` upserts have touched is written whole by the next; the others are left alone.
     """
 
     def __init__(
-        self, spark: SparkSession, path: str, schema: StructType | str, keys: Sequence[str], max_batches: int = 24
+        self,
+        spark: SparkSession,
+        path: str,
+        schema: StructType | str,
+        keys: Sequence[str],
+        max_batches: int = 24,
+        buckets: int = 1,
     ):
         self.schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
         self.keys = list(keys)
         self.max_batches = max_batches
-        self._folder = BatchFolder(spark, path)
-        self._stored_schema = StructType(list(self.schema)).add(_DELETED, "boolean")
+        self.buckets = buckets
+        self._bucket = f"bucket_of_{buckets}"
+        self._folder = BatchFolder(spark, path, [self._bucket, _WHOLE])
+        marks = StructType.fromDDL(f"{_DELETED} boolean, {_CARRIED} boolean, {self._bucket} int, {_WHOLE} boolean")
+        self._stored_schema = StructType([*self.schema, *marks])
 
     def has(self, label: str) -> bool:
         """Whether the upsert of this label has finished."""
@@ -35,20 +52,20 @@ class KeyedTable:
     def read(self, before: str | None = None, only: DataFrame | None = None) -> DataFrame:
         """The table as it is, or as it was ahead of the upsert labelled `before`.
 
-        `only` holds some or all key columns, and narrows the table to those non-null values early on.
+        `only` holds the first key column and perhaps others, and narrows the table to those non-null values.
         """
-        batches = self._folder.live(before)
-        rows = self._folder.read_batches(self._stored_schema, batches)
-        if only is not None:
-            rows = rows.join(only.distinct(), only.columns, "left_semi")
-        if len(batches) > 1:
-            age = F.rank().over(Window.partitionBy(*self.keys).orderBy(F.desc(BATCH_LABEL)))
-            rows = rows.withColumn("_age", age).where("_age = 1")
-        return self._without_deletions(rows)
+        batches, buckets = self._folder.live(before), range(self.buckets)
+        if only is not None and batches and self.buckets > 1:
+            buckets = [bucket for (bucket,) in only.select(self._bucket_number()).distinct().collect()]
+        return self._current(self._chains(batches, buckets), only)
+
+    def versions(self) -> DataFrame:
+        """The current rows among some superseded ones. Unlike `read`, this needs no shuffle."""
+        return self._without_deletions(self._scan(self._chains(self._folder.live(), range(self.buckets))))
 
     def written_by(self, label: str) -> DataFrame:
         """The rows that one upsert set."""
-        return self._without_deletions(self._folder.read_label(label, self._stored_schema))
+        return self._without_deletions(self._folder.read_label(label, self._stored_schema).where(f"NOT {_CARRIED}"))
 
     def upsert(self, rows: DataFrame, label: str, delete_where: str = "false") -> None:
         """Replace all stored rows of each key in `rows`. A row that meets `delete_where` removes its key."""
@@ -57,13 +74,55 @@ class KeyedTable:
         live = self._folder.live()
         if live and label < live[-1].label:
             raise ValueError(f"Upsert {label!r} is out of order: the table already holds {live[-1].label!r}.")
-        if len(live) >= self.max_batches:
-            self._folder.compact(self._as_batch(self.read(), "false"))
-        self._folder.write(self._as_batch(rows, delete_where), label)
+        chains = self._chains(live, range(self.buckets)) if len(live) >= self.max_batches else {}
+        due = {bucket: chain for bucket, chain in chains.items() if len(chain) >= self.max_batches}
+        batch = self._as_batch(rows, delete_where, carried=False)
+        if due:
+            batch = self._first_by(batch.union(self._as_batch(self._current(due), "false", carried=True)), _CARRIED)
+        batch = batch.withColumn(self._bucket, self._bucket_number())
+        batch = batch.withColumn(_WHOLE, F.col(self._bucket).isin([*due]))
+        self._folder.write(batch.hint("rebalance", self._bucket) if self.buckets > 1 else batch, label)
+
+    def _bucket_number(self) -> Column:
+        key = self.schema[self.keys[0]]
+        return F.pmod(F.xxhash64(F.col(key.name).cast(key.dataType)), F.lit(self.buckets)).cast("int")
+
+    def _chains(self, batches: list[Batch], buckets: Iterable[int]) -> dict[int, list[Batch]]:
+        """For each of the buckets that has rows, the batches that make it up, from the newest to its last whole one."""
+        chains, open_buckets = {}, set(buckets)
+        for batch in reversed(batches):
+            if not open_buckets:
+                break
+            for path in files.glob(self._folder.spark, f"{self._folder.path}/{batch.partition}", "bucket_of_*/*"):
+                count, bucket, whole = _BUCKET_PATH.search(path).groups()
+                if int(count) != self.buckets:
+                    raise ValueError(f"{self._folder.path} has {count} buckets, not {self.buckets}.")
+                if int(bucket) in open_buckets:
+                    chains.setdefault(int(bucket), []).append(batch)
+                    if whole == "true":
+                        open_buckets.remove(int(bucket))
+        return chains
+
+    def _scan(self, chains: dict[int, list[Batch]]) -> DataFrame:
+        rows = self._folder.read_batches(self._stored_schema, sorted(set().union(*chains.values())))
+        parts = (f"{self._bucket} = {n} AND {BATCH_LABEL} >= '{chain[-1].label}'" for n, chain in chains.items())
+        return rows.where(" OR ".join(parts) or "false")
+
+    def _current(self, chains: dict[int, list[Batch]], only: DataFrame | None = None) -> DataFrame:
+        rows = self._scan(chains)
+        if only is not None:
+            rows = rows.join(only.distinct(), only.columns, "left_semi")
+        if any(len(chain) > 1 for chain in chains.values()):
+            rows = self._first_by(rows, F.desc(BATCH_LABEL))
+        return self._without_deletions(rows)
+
+    def _first_by(self, rows: DataFrame, order: Column | str) -> DataFrame:
+        rank = F.rank().over(Window.partitionBy(*self.keys).orderBy(order))
+        return rows.withColumn("_rank", rank).where("_rank = 1").drop("_rank")
 
-    def _as_batch(self, rows: DataFrame, delete_where: str) -> DataFrame:
+    def _as_batch(self, rows: DataFrame, delete_where: str, carried: bool) -> DataFrame:
         columns = (f"CAST(`{f.name}` AS {f.dataType.simpleString()}) AS `{f.name}`" for f in self.schema)
-        return rows.selectExpr(*columns, f"({delete_where}) IS TRUE AS {_DELETED}")
+        return rows.selectExpr(*columns, f"({delete_where}) IS TRUE AS {_DELETED}", f"{carried} AS {_CARRIED}")
 
     def _without_deletions(self, rows: DataFrame) -> DataFrame:
         return rows.where(f"NOT {_DELETED}").selectExpr(*(f"`{name}`" for name in self.schema.names))

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from hearthlake.session import WIDE_ROW_SETTINGS, session_settings
-from hearthlake.sources.tables import FILE_STREAM_OPTIONS
+from hearthlake.sources.tables import ANY_FILE_AGE
 from hearthlake.storage import files
 from hearthlake.storage.batches import BATCH_LABEL, GENERATION, Batch, BatchFolder, with_batch_columns
 from hearthlake.storage.scratch import new_folder
@@ -15,6 +15,8 @@ from hearthlake.streaming.flows import run_to_end
 
 LAYERS = ("raw", "bronze", "silver", "gold")
 
+_VERSION = "version_"
+
 
 @dataclass(frozen=True, eq=False)
 class Table:
@@ -78,45 +80,69 @@ class Lakehouse:
         """Make stored tables known to a catalog that lacks them, so that they can be read without a refresh."""
         self.create_namespaces()
         for table in tables:
-            rows = self.spark.read.parquet(self.location(table))
+            versions = files.glob(self.spark, self.location(table), f"{_VERSION}*/_SUCCESS")
+            folder = max(versions).removesuffix("/_SUCCESS") if versions else self.location(table)
+            rows = self.spark.read.parquet(folder)
             if BATCH_LABEL in rows.columns:
                 self.declare_batched(table, rows.drop(GENERATION, BATCH_LABEL).schema)
                 self.publish(table)
             else:
-                self._declare(table, rows.schema)
+                self._point_at(table, rows, folder)
 
     def read(self, table: Table) -> DataFrame:
         """A stored table as a batch."""
         return self.spark.read.table(self.name(table)).drop(GENERATION, BATCH_LABEL)
 
-    def read_stream(self, table: Table) -> DataFrame:
-        """An append-only table as a stream."""
-        reader = self.spark.readStream.options(**FILE_STREAM_OPTIONS)
+    def read_stream(self, table: Table, batch_bytes: int = 512 << 30) -> DataFrame:
+        """The finished batches of an append-only table as a stream. No writer may be at work on the table.
+
+        A backlog comes in micro-batches of `batch_bytes`, so that a failure repeats only one of them.
+        """
+        BatchFolder(self.spark, self.location(table)).hide_unfinished()
+        reader = self.spark.readStream.options(**ANY_FILE_AGE, maxBytesPerTrigger=batch_bytes)
         return reader.table(self.name(table)).drop(GENERATION, BATCH_LABEL)
 
     def replace(self, table: Table, rows: DataFrame) -> None:
-        """Replace a table's rows. Its catalog entry is kept unless the columns have changed."""
-        name = self.name(table)
-        if self._is_declared(table) and self.spark.table(name).dtypes != rows.dtypes:
-            self.spark.sql(f"DROP TABLE {name}")
-        self._declare(table, rows.schema)
-        rows.write.insertInto(name, overwrite=True)
+        """Replace a table's rows all at once. Its catalog entry is kept unless the columns have changed.
+
+        The rows go to a new folder, and the table turns to it only when it is complete. Earlier versions
+        stay on storage for running readers, until a retention policy expires them.
+        """
+        begun = files.glob(self.spark, self.location(table), f"{_VERSION}*")
+        number = int(max(begun).rsplit("_", 1)[1]) + 1 if begun else 1
+        folder = f"{self.location(table)}/{_VERSION}{number:08d}"
+        rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true").parquet(folder)
+        self._point_at(table, rows, folder)
 
     def append_stream(self, table: Table, stream: DataFrame) -> None:
         """Append what is new in a stream, exactly once, to a table that has no other writer."""
-        self._declare(table, stream.schema)
+        if not self._is_declared(table):
+            self._create(table, stream.schema, self.location(table))
         writer = stream.writeStream.format("parquet").option("path", self.location(table))
         with session_settings(self.spark, WIDE_ROW_SETTINGS):
-            run_to_end(writer, self.checkpoint(table.name))
+            run_to_end(self.spark, writer, self.checkpoint(table.name), self.location(table))
         self.spark.catalog.refreshTable(self.name(table))
 
     def declare_batched(self, table: Table, schema: StructType) -> BatchFolder:
-        """Declare a table that several writers fill in batches, which `publish` then shows to readers."""
-        self._declare(table, with_batch_columns(schema), f"PARTITIONED BY ({GENERATION}, {BATCH_LABEL})")
+        """Declare a table that several writers fill in batches, with the batches that it has already."""
+        if not self._is_declared(table):
+            partitioning = f"PARTITIONED BY ({GENERATION}, {BATCH_LABEL})"
+            has_batches = files.exists(self.spark, self.location(table))
+            self._create(table, with_batch_columns(schema), self.location(table), partitioning)
+            if has_batches:
+                self.publish(table)
         return BatchFolder(self.spark, self.location(table))
 
+    def append_batch(self, table: Table, rows: DataFrame, label: str) -> bool:
+        """Add a batch to a declared table and show it to readers. Returns False if the label had been written."""
+        folder = BatchFolder(self.spark, self.location(table))
+        written = folder.write(rows, label)
+        for batch in folder.finished(label, folder.live_generation()):
+            self.spark.sql(f"ALTER TABLE {self.name(table)} ADD IF NOT EXISTS {_partition(batch)}")
+        return written
+
     def publish(self, table: Table) -> None:
-        """Make the catalog list exactly the live batches of a batched table."""
+        """Make the catalog list exactly the live batches of a batched table. This lists all of its batches."""
         name = self.name(table)
         folder = BatchFolder(self.spark, self.location(table))
         listed = {row.partition for row in self.spark.sql(f"SHOW PARTITIONS {name}").collect()}
@@ -135,20 +161,28 @@ class Lakehouse:
             return False
         details = {row.col_name: row.data_type for row in self.spark.sql(f"DESCRIBE EXTENDED {name}").collect()}
         location = details.get("Location")
-        if location is None or files.qualified(self.spark, location) != self.location(table):
+        if location is None or not f"{files.qualified(self.spark, location)}/".startswith(f"{self.location(table)}/"):
             raise ValueError(f"{name} exists outside {self.root}. Choose another catalog or prefix.")
         return True
 
-    def _declare(self, table: Table, schema: StructType, partitioning: str = "") -> None:
-        if self._is_declared(table):
-            return
+    def _point_at(self, table: Table, rows: DataFrame, folder: str) -> None:
+        name = self.name(table)
+        if not self._is_declared(table):
+            self._create(table, rows.schema, folder)
+        elif self.spark.table(name).dtypes != rows.dtypes:
+            self.spark.sql(f"DROP TABLE {name}")
+            self._create(table, rows.schema, folder)
+        else:
+            self.spark.sql(f"ALTER TABLE {name} SET LOCATION {_literal(folder)}")
+
+    def _create(self, table: Table, schema: StructType, folder: str, partitioning: str = "") -> None:
         columns = ", ".join(f"{_identifier(column.name)} {column.dataType.simpleString()}" for column in schema)
         properties = {"quality": table.layer, **table.properties}
         assignments = ", ".join(f"{_literal(key)} = {_literal(value)}" for key, value in properties.items())
-        files.make_folder(self.spark, self.location(table))
+        files.make_folder(self.spark, folder)
         self.spark.sql(
             f"CREATE TABLE {self.name(table)} ({columns}) USING parquet {partitioning} "
-            f"LOCATION {_literal(self.location(table))} COMMENT {_literal(table.comment)} "
+            f"LOCATION {_literal(folder)} COMMENT {_literal(table.comment)} "
             f"TBLPROPERTIES ({assignments})"
         )
 

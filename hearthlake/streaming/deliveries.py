@@ -8,6 +8,7 @@ from pyspark.sql.types import StructType
 
 from hearthlake.functions.dates import utc_date, utc_midnight
 from hearthlake.operators.joins import join_on_keys
+from hearthlake.operators.latest import top_per_key
 from hearthlake.operators.timelines import with_earlier_max
 from hearthlake.schema import SEEN_AT
 from hearthlake.storage.batches import BatchFolder
@@ -56,14 +57,15 @@ def track_source_volume(listings: DataFrame, folder: str, window_days: int = 7)
         windows.upsert(changed.selectExpr("*", "window.start AS window_start", "window.end AS window_end"), label)
 
     scraped = listings.select("source_name", "source_file_path", SEEN_AT, "listing_id")
-    for_each_batch(scraped, f"{folder}/checkpoint", update)
+    for_each_batch(scraped, f"{folder}/checkpoint", folder, update)
     return windows.read()
 
 
 def flag_late_files(listings: DataFrame, folder: str, grace_hours: int = 24) -> DataFrame:
     """Append the files scraped over `grace_hours` before the newest data of their source's earlier loads.
 
-    Loads must arrive whole and in order of `ingestion_time`. The state is one row per source.
+    Loads must arrive in order of `ingestion_time`, but a load or even a file may span batches. The state is each
+    source's newest data as of its last two loads, so the rest of a load meets the same mark as its beginning.
     """
     spark = listings.sparkSession
     marks = KeyedTable(spark, f"{folder}/high_water_marks", _MARKS, ["source_name"])
@@ -73,10 +75,11 @@ def flag_late_files(listings: DataFrame, folder: str, grace_hours: int = 24) ->
 
     def update(batch: DataFrame, label: str) -> None:
         files = checkpointed(batch.groupBy(*batch.columns).agg(F.count("*").alias("rows")))
-        # All earlier batches enter as one load per source.
+        # All earlier batches enter as two loads per source.
         seen = marks.read(before=label).union(files.select(*load, SEEN_AT))
-        loads = checkpointed(seen.groupBy(*load).agg(F.max("newest").alias("newest")))
+        loads = seen.groupBy(*load).agg(F.max("newest").alias("newest"))
         load_marks = with_earlier_max(loads, ["source_name"], "ingestion_time", F.col("newest"), "high_water_mark")
+        load_marks = checkpointed(load_marks)
         late = (
             join_on_keys(files, load_marks, load)
             .where(f"{lag} > {grace_hours * 3_600_000_000}")
@@ -84,8 +87,9 @@ def flag_late_files(listings: DataFrame, folder: str, grace_hours: int = 24) ->
             .agg(F.sum("rows").alias("late_rows"), F.expr(f"max({lag}) DIV 1000000").alias("seconds_behind"))
         )
         late_files.write(late, label)
-        latest = (F.max(name).alias(name) for name in ("ingestion_time", "newest"))
-        marks.upsert(loads.groupBy("source_name").agg(*latest), label)
+        last_two = top_per_key(load_marks, ["source_name"], [F.desc("ingestion_time")], 2, "place")
+        marks.upsert(last_two.withColumn("newest", F.greatest("newest", "high_water_mark")), label)
 
-    for_each_batch(listings.select(*load, "source_file_path", SEEN_AT), f"{folder}/checkpoint", update)
-    return late_files.read(StructType.fromDDL(_LATE_FILES))
+    for_each_batch(listings.select(*load, "source_file_path", SEEN_AT), f"{folder}/checkpoint", folder, update)
+    parts = late_files.read(StructType.fromDDL(_LATE_FILES)).groupBy(*load, "source_file_path", "high_water_mark")
+    return parts.agg(F.sum("late_rows").alias("late_rows"), F.max("seconds_behind").alias("seconds_behind"))

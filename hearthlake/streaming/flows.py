@@ -1,10 +1,13 @@
 """Running a stream until it has caught up with its input."""
 
+import json
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
+from hearthlake.storage import files
+
 # State with a row per listing outgrows the heap, so it lives in RocksDB and only its changes are uploaded.
 LARGE_STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.providerClass": (
@@ -13,23 +16,49 @@ LARGE_STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
+_OWNER_MARK = "_written_by_"
+
+
+def checkpoint_id(spark: SparkSession, checkpoint: str) -> str | None:
+    """What tells a checkpoint from any that was or will be in its place; None before its stream first starts."""
+    metadata = f"{checkpoint}/metadata"
+    return json.loads(files.read_text(spark, metadata))["id"] if files.exists(spark, metadata) else None
 
-def run_to_end(writer: DataStreamWriter, checkpoint: str) -> None:
-    """Process everything that has arrived since the checkpoint, then stop."""
+
+def run_to_end(spark: SparkSession, writer: DataStreamWriter, checkpoint: str, output: str | None) -> None:
+    """Process everything that has arrived since the checkpoint, then stop.
+
+    The folder `output` is tied to the checkpoint, and any other is refused. A new checkpoint numbers its
+    batches from zero again, so they would pass for written already and their rows would be lost.
+    """
+    if output is not None:
+        owners = {path.rsplit(_OWNER_MARK, 1)[1] for path in files.glob(spark, output, f"{_OWNER_MARK}*")}
+        if owners and owners != {checkpoint_id(spark, checkpoint)}:
+            raise RuntimeError(
+                f"{output} was written under another checkpoint than {checkpoint}. "
+                "Restore that checkpoint, or rebuild the output from an empty folder."
+            )
     query = writer.option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
     try:
+        if output is not None:
+            files.make_folder(spark, f"{output}/{_OWNER_MARK}{query.id}")
         query.awaitTermination()
     finally:
         query.stop()
 
 
 def for_each_batch(
-    stream: DataFrame, checkpoint: str, handle: Callable[[DataFrame, str], object], output_mode: str = "append"
+    stream: DataFrame,
+    checkpoint: str,
+    output: str | None,
+    handle: Callable[[DataFrame, str], object],
+    output_mode: str = "append",
 ) -> None:
-    """Call `handle(rows, label)` for each new micro-batch, then stop.
+    """Call `handle(rows, label)` for each new micro-batch, then stop. `output` is as for `run_to_end`.
 
     Labels sort in batch order. After a crash the last batch comes again with the same rows and label,
     which batch folders and keyed tables use to skip the writes that had finished.
     """
     writer = stream.writeStream.outputMode(output_mode)
-    run_to_end(writer.foreachBatch(lambda rows, batch_id: handle(rows, f"{batch_id:010d}")), checkpoint)
+    writer = writer.foreachBatch(lambda rows, batch_id: handle(rows, f"{batch_id:010d}"))
+    run_to_end(stream.sparkSession, writer, checkpoint, output)

@@ -5,14 +5,12 @@ new, stops, and returns its whole stored output. No job sets a watermark, since
 for being late, and each reduces a batch before it shuffles, since promoted listings are seen very often.
 """
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
-from hearthlake.functions.dates import MICROS_PER_DAY
-from hearthlake.history.current_table import CurrentTable
-from hearthlake.operators.joins import join_on_keys
-from hearthlake.operators.latest import latest_per_key
+from hearthlake.history.current_table import LISTING_BUCKETS, CurrentTable
+from hearthlake.history.spells import MAX_GAP_DAYS, SPELL_COLUMNS, market_spells
+from hearthlake.operators.latest import latest_per_key, top_per_key
 from hearthlake.operators.timelines import with_earlier_max
 from hearthlake.plans.current import RECENCY, recency
 from hearthlake.plans.derive import place_names, seller_flags
@@ -20,16 +18,13 @@ from hearthlake.schema import SEEN_AT
 from hearthlake.session import session_settings
 from hearthlake.storage.batches import BatchFolder
 from hearthlake.storage.keyed import KeyedTable
+from hearthlake.storage.scratch import stored
 from hearthlake.streaming.flows import LARGE_STATE_SETTINGS, for_each_batch
 
 VERSION = ("listing_id", "modified_ts", "price")
 
 _CITY_TOTALS = "city_name string, listing_count bigint, total_price bigint, owner_listing_count bigint"
 _ALERTS = "listing_id bigint, ingestion_time timestamp, old_price bigint, new_price bigint, source_file_path string"
-_SPELLS = (
-    "listing_id bigint, first_seen timestamp, last_seen timestamp, "
-    "sighting_count bigint, min_price bigint, max_price bigint"
-)
 
 
 def track_city_inventory(sightings: DataFrame, folder: str) -> DataFrame:
@@ -58,7 +53,7 @@ def track_city_inventory(sightings: DataFrame, folder: str) -> DataFrame:
         sums = terms.groupBy("city_name").agg(*(F.sum(name).alias(name) for name in terms.columns[1:]))
         totals.upsert(sums, label, delete_where="listing_count = 0")
 
-    for_each_batch(contributions, f"{folder}/checkpoint", update)
+    for_each_batch(contributions, f"{folder}/checkpoint", folder, update)
     return totals.read()
 
 
@@ -73,67 +68,58 @@ def pass_new_versions(sightings: DataFrame, folder: str) -> DataFrame:
     versions = stamped.groupBy(*VERSION).agg(F.expr("min(batch_time) = max(batch_time)").alias("is_new"))
     new_versions = versions.where("is_new").drop("is_new")
     with session_settings(sightings.sparkSession, LARGE_STATE_SETTINGS):
-        for_each_batch(new_versions, f"{folder}/checkpoint", output.consume, output_mode="update")
+        for_each_batch(new_versions, f"{folder}/checkpoint", folder, output.consume, output_mode="update")
     return output.read(new_versions.schema)
 
 
 def alert_on_price_drops(sightings: DataFrame, folder: str, min_drop_percent: int = 5) -> DataFrame:
     """Append an alert for each load that cuts a listing's current price by the given percentage or more.
 
-    Loads must arrive in order of `ingestion_time`; a batch may hold any number of them.
+    Loads must arrive in order of `ingestion_time`. A batch may hold any number of them, and a load may span
+    batches: the state is each listing's last two current rows, so the rest of a load is still compared with
+    the price before that load. If the rest overturns an alert, a correction supersedes it.
     """
     spark = sightings.sparkSession
-    prices = sightings.select("listing_id", *RECENCY, "price")
-    current = CurrentTable(spark, f"{folder}/current_listings", prices.schema)
-    alerts = BatchFolder(spark, f"{folder}/alerts")
+    prices, load = sightings.select("listing_id", *RECENCY, "price"), ["listing_id", "ingestion_time"]
+    state = KeyedTable(spark, f"{folder}/last_prices", prices.schema, ["listing_id"], buckets=LISTING_BUCKETS)
+    alerts = KeyedTable(spark, f"{folder}/alerts", _ALERTS, load)
 
     def update(batch: DataFrame, label: str) -> None:
-        # Only a listing whose current row changed in this batch can raise an alert.
-        changed = current.merge(batch, label).select("listing_id", "previous")
-        loads = join_on_keys(latest_per_key(batch, ["listing_id", "ingestion_time"], RECENCY), changed, ["listing_id"])
+        known = state.read(before=label, only=batch.select("listing_id")).withColumn("is_known", F.lit(True))
+        news = latest_per_key(batch, load, RECENCY).withColumn("is_known", F.lit(False))
         offer = F.struct(recency().alias("recency"), "price")
-        steps = with_earlier_max(loads, ["listing_id"], "ingestion_time", offer, "earlier")
-        takeovers = steps.withColumn("old", F.greatest("earlier", "previous")).where(recency() > F.col("old.recency"))
-        drops = takeovers.where(f"price < old.price AND 100 * price <= {100 - min_drop_percent} * old.price")
-        columns = ("listing_id", "ingestion_time", "old.price AS old_price", "price AS new_price", "source_file_path")
-        alerts.write(drops.selectExpr(*columns), label)
-
-    for_each_batch(prices, f"{folder}/checkpoint", update)
-    return alerts.read(StructType.fromDDL(_ALERTS))
-
-
-def track_spells(sightings: DataFrame, folder: str, max_gap_days: int = 14) -> DataFrame:
+        origins = F.expr("bool_or(is_known) AS was_begun"), F.expr("bool_or(NOT is_known) AS has_news")
+        loads = known.union(news).groupBy(*load).agg(F.max(offer).alias("new"), *origins)
+        steps = with_earlier_max(loads, ["listing_id"], "ingestion_time", F.col("new"), "old")
+        takeovers = stored(steps.where("old IS NULL OR new.recency > old.recency"), "takeovers")
+
+        verdicts = takeovers.where("has_news AND old IS NOT NULL").selectExpr(
+            *load,
+            "old.price AS old_price",
+            "new.price AS new_price",
+            "new.recency.source_file_path",
+            f"(new.price < old.price AND 100 * new.price <= {100 - min_drop_percent} * old.price) IS TRUE AS is_drop",
+            "was_begun",
+        )
+        alerts.upsert(verdicts.where("is_drop OR was_begun"), label, delete_where="NOT is_drop")
+        last_two = top_per_key(takeovers, ["listing_id"], [F.desc("ingestion_time")], 2, "place")
+        state.upsert(last_two.select("listing_id", "new.recency.*", "new.price"), label)
+
+    for_each_batch(prices, f"{folder}/checkpoint", folder, update)
+    return alerts.read()
+
+
+def track_spells(sightings: DataFrame, folder: str, max_gap_days: int = MAX_GAP_DAYS) -> DataFrame:
     """Keep each listing's spells on the market: runs of sightings with no gap longer than `max_gap_days`.
 
     A batch is merged with the stored spells of its own listings only, and a late row may join two of them.
     """
-    gap = max_gap_days * MICROS_PER_DAY
-    spells = KeyedTable(sightings.sparkSession, f"{folder}/spells", _SPELLS, ["listing_id"])
+    columns = f"listing_id bigint, {SPELL_COLUMNS}"
+    spells = KeyedTable(sightings.sparkSession, f"{folder}/spells", columns, ["listing_id"], buckets=LISTING_BUCKETS)
 
     def update(batch: DataFrame, label: str) -> None:
-        moments = batch.selectExpr("listing_id", SEEN_AT, SEEN_AT, "1L", "price", "price").toDF(*spells.schema.names)
-        # Sightings in one gap-long stretch of the calendar share a spell, so few pieces per listing remain.
-        pieces = _combine(moments.withColumn("part", F.floor(F.unix_micros("first_seen") / gap)))
         known = spells.read(before=label, only=batch.select("listing_id"))
-        spells.upsert(_join_close_pieces(pieces.union(known), gap), label)
+        spells.upsert(market_spells(batch, ["listing_id"], max_gap_days, known), label)
 
-    for_each_batch(sightings.select("listing_id", SEEN_AT, "price"), f"{folder}/checkpoint", update)
+    for_each_batch(sightings.select("listing_id", SEEN_AT, "price"), f"{folder}/checkpoint", folder, update)
     return spells.read()
-
-
-def _join_close_pieces(pieces: DataFrame, gap: int) -> DataFrame:
-    in_order = Window.partitionBy("listing_id").orderBy("first_seen")
-    reached = F.max("last_seen").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
-    marked = pieces.withColumn("after_gap", F.unix_micros("first_seen") - F.unix_micros(reached) > gap)
-    return _combine(marked.withColumn("part", F.count_if("after_gap").over(in_order)))
-
-
-def _combine(pieces: DataFrame) -> DataFrame:
-    combined = pieces.groupBy("listing_id", "part").agg(
-        F.min("first_seen").alias("first_seen"),
-        F.max("last_seen").alias("last_seen"),
-        F.sum("sighting_count").alias("sighting_count"),
-        F.min("min_price").alias("min_price"),
-        F.max("max_price").alias("max_price"),
-    )
-    return combined.drop("part")

@@ -27,33 +27,42 @@ def track_recoveries(
     Either stream may run ahead. Both feed one log of events, and a batch revisits only the rejections
     close to its own. Looking ahead along a listing's events finds the first match directly, where a
     stream-to-stream join would pair every rejection with every sighting.
+
+    The log is partitioned by kind and by periods of `within_days`, and a batch reads only the periods next to its own.
     """
     spark = cleaned.sparkSession
     rejections = cleaned.where((F.col("listing_id") > 0) & ~passes_all(rules))
     events = _events(rejections, rejected=True).union(_events(validated, rejected=False))
-    log = BatchFolder(spark, f"{folder}/events")
+    log = BatchFolder(spark, f"{folder}/events", partition_by=["rejected", "period"])
     outcomes = KeyedTable(spark, f"{folder}/recoveries", _OUTCOMES, ["listing_id", "rejected_at"])
     within = within_days * MICROS_PER_DAY
 
     def update(batch: DataFrame, label: str) -> None:
-        log.write(batch.distinct(), label)
-        news = log.read_label(label, batch.schema).groupBy("listing_id")
-        spans = news.agg(F.min("seen_at").alias("first_news"), F.max("seen_at").alias("last_news"))
-        logged = log.read(batch.schema)
+        entries = batch.distinct().withColumn("period", F.floor(F.col("seen_at") / within))
+        log.write(entries, label)
+        news = log.read_label(label, entries.schema)
+        spans = news.groupBy("listing_id").agg(
+            F.min("seen_at").alias("first_news"), F.max("seen_at").alias("last_news")
+        )
+        # News can change the rejections of its own and the previous period, and those look one period ahead.
+        open_periods = {period - back for (period,) in news.select("period").distinct().collect() for back in (0, 1)}
+        needed_periods = open_periods | {period + 1 for period in open_periods}
+        logged = log.read(entries.schema).where(F.col("period").isin(needed_periods))
         to_revisit = spans.join(logged.where("rejected").select("listing_id").distinct(), "listing_id", "left_semi")
         nearby = join_on_keys(logged, to_revisit, ["listing_id"]).where(
             f"seen_at BETWEEN first_news - {within} AND last_news + {within}"
         )
         timeline = checkpointed(nearby.distinct().withColumn("instant", F.timestamp_micros("seen_at")))
         matched = with_later_min(timeline, ["listing_id"], "instant", F.expr("if(rejected, NULL, seen_at)"), "valid_at")
-        revised = matched.where("rejected AND seen_at <= last_news").selectExpr(
+        revised = matched.where("rejected AND seen_at <= last_news").where(F.col("period").isin(open_periods))
+        revised = revised.selectExpr(
             "listing_id",
             "instant AS rejected_at",
             f"timestamp_micros(if(valid_at - seen_at <= {within}, valid_at, NULL)) AS recovered_at",
         )
         outcomes.upsert(revised, label)
 
-    for_each_batch(events, f"{folder}/checkpoint", update)
+    for_each_batch(events, f"{folder}/checkpoint", folder, update)
     return outcomes.read()
 
 

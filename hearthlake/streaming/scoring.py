@@ -44,5 +44,5 @@ def score_stream(
     def score(batch: DataFrame, label: str) -> None:
         scores.write(score_rates(batch, benchmarks, tolerance_percent), label)
 
-    for_each_batch(rates, f"{folder}/checkpoint", score)
+    for_each_batch(rates, f"{folder}/checkpoint", folder, score)
     return scores.read(score_rates(rates, benchmarks, tolerance_percent).schema)

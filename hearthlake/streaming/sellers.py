@@ -28,5 +28,5 @@ def track_heavy_sellers(sightings: DataFrame, folder: str, share: float = 0.005,
     heavy = counts.where(F.col("approx_sightings") >= F.col("total_sightings") * (share - error / 2))
 
     output = BatchFolder(sightings.sparkSession, f"{folder}/heavy_sellers")
-    for_each_batch(heavy, f"{folder}/checkpoint", partial(output.consume, replace=True), output_mode="complete")
+    for_each_batch(heavy, f"{folder}/checkpoint", folder, partial(output.consume, replace=True), output_mode="complete")
     return output.read(heavy.schema)

@@ -92,6 +92,13 @@ def shuffled_columns(frame):
     return re.findall(r"\) Exchange\nInput (.*)", text.getvalue())
 
 
+def files_read(frame):
+    """How many files the scans of a plan open once their partitions are pruned."""
+    leaves = frame._jdf.queryExecution().sparkPlan().collectLeaves()
+    scans = (leaves.apply(number) for number in range(leaves.size()))
+    return sum(scan.selectedPartitions().totalNumberOfFiles() for scan in scans if "parquet" in scan.nodeName())
+
+
 @contextmanager
 def crash_on_write(monkeypatch, folder_name, finished=False):
     """Expect the block to fail on writing a batch to this folder, just before or after the batch is finished."""
@@ -101,7 +108,7 @@ def crash_on_write(monkeypatch, folder_name, finished=False):
         if not self.path.endswith(folder_name):
             return store(self, rows, batch)
         writer = rows.write.mode("overwrite").option("mapreduce.fileoutputcommitter.marksuccessfuljobs", finished)
-        writer.parquet(f"{self.path}/{batch.partition}")
+        writer.partitionBy(self.partition_by).parquet(f"{self.path}/{batch.partition}")
         raise RuntimeError("crash made up for the test")
 
     with monkeypatch.context() as patch, pytest.raises(Exception, match="crash made up for the test"):

@@ -4,7 +4,6 @@ import json
 from collections import Counter
 
 from hearthlake.audits import columns, landing, payload, queries
-from hearthlake.sources.registry import Source
 from tests.support import duck, instant, records, tuples
 
 
@@ -38,9 +37,8 @@ def test_file_statuses_and_repeated_uploads(spark):
         "s/none_again.json": ('{"resultList":[]}', "no_listings", 0, None),
         "s/mixed.json": ('{"resultList":[1,"a",[],{"a":1,"a":2}]}', "ok", 4, None),
     }
-    audit = landing.audit_files(
-        archive(spark, {path: case[0] for path, case in cases.items()}), [Source("s", "c", "t")]
-    )
+    registry = spark.range(1001).selectExpr("if(id = 1000, 's', concat('s', id)) AS source_name")
+    audit = landing.audit_files(archive(spark, {path: case[0] for path, case in cases.items()}), registry)
     found = tuples(audit.select("file_path", "status", "listing_count", "duplicate_of"))
     assert {row[0]: row[1:] for row in found} == {path: case[1:] for path, case in cases.items()}
 
@@ -81,6 +79,39 @@ def test_rescue_keeps_what_the_schema_cannot_hold(spark):
     }
 
 
+LONG_NUMBER = "123456789" * 5
+HARD_PAGES = {
+    "s/nested.json": '{"resultList":[{"extra":1},{"other":{"a":1,"a":2}}]}',
+    "s/repeated.json": '{"resultList":[{"k":"first","k":2}]}',
+    "s/numbers.json": f'{{"resultList":[{{"price":{LONG_NUMBER},"loc":1e400,"k":[0.10000000000000000001]}}]}}',
+    "s/limits.json": '{"resultList":[{"price":-9223372036854775808,"imgCt":2147483648,"caSqFt":1e400}]}',
+    "s/escape.json": '{"resultList":[{"note":"é\\ud800"}]}',
+    "s/invalid.json": '{"resultList":[{"lost":NaN}]}',
+    "s/none.json": None,
+}
+
+
+def test_rescue_keeps_numbers_exact_and_one_value_per_key(spark):
+    rescued = payload.rescued_fields(archive(spark, HARD_PAGES))
+    assert sorted(tuples(rescued.select("file_path", "payload_key", "value_json"))) == [
+        ("s/escape.json", "note", '"é\\ud800"'),
+        ("s/limits.json", "imgCt", "2147483648"),
+        ("s/nested.json", "extra", "1"),
+        ("s/nested.json", "other", '{"a":2}'),
+        ("s/numbers.json", "k", "[0.10000000000000000001]"),
+        ("s/numbers.json", "loc", "1e400"),
+        ("s/numbers.json", "price", LONG_NUMBER),
+        ("s/repeated.json", "k", "2"),
+    ]
+
+
+def test_drift_skips_no_valid_page_and_counts_a_repeated_key_once(spark):
+    drift = payload.schema_drift(archive(spark, HARD_PAGES))
+    found = {row[:2]: row[2] for row in tuples(drift.select("payload_key", "json_type", "occurrences"))}
+    numbers = dict.fromkeys([(key, "number") for key in ("extra", "k", "loc", "imgCt", "caSqFt")], 1)
+    assert found == numbers | {("price", "number"): 2, ("other", "object"): 1, ("k", "array"): 1, ("note", "string"): 1}
+
+
 def test_profile_tells_lookalike_values_apart(spark):
     rows = [("s", " " * 99, ["a, b"], 0.0), ("s", "x" * 99, ["a", "b"], -0.0), ("s", "x" * 98 + "y", [None], 1e-300)]
     rows += [("s", "", ["null"], None), ("s", None, [], None)]
@@ -108,3 +139,14 @@ def test_the_review_sample_is_drawn_from_the_failing_rows(spark, data_dir):
     ]
     shape = ("source_name", "rule_name", "sample_no", "stratum_rows", "weight")
     assert sorted(tuple(row[name] for name in shape) for row in sample) == sorted(expected)
+
+
+def test_delivery_lags_go_by_the_week_of_arrival(spark):
+    rows = [(f"s/{lag}.json", "s", instant(6.9, seconds=-lag), instant(6.9)) for lag in range(1, 21)]
+    rows += [("s/monday.json", "s", instant(6), instant(7)), ("s/stray.tmp", "s", instant(0), instant(7))]
+    files = spark.createDataFrame(rows, ["file_path", "source_name", "modified_time", "arrival_time"])
+    lags = landing.delivery_lags(files).orderBy("week_start")
+    assert tuples(lags.select("file_count", "median_lag_seconds", "p95_lag_seconds", "max_lag_seconds")) == [
+        (20, 10, 19, 20),
+        (1, 86_400, 86_400, 86_400),
+    ]

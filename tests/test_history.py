@@ -10,7 +10,8 @@ from hearthlake.history.snapshots import backfill_snapshots
 from hearthlake.periods import RUN_TIME
 from hearthlake.sources.tables import read_table
 from hearthlake.storage.batches import BatchFolder
-from tests.support import assert_same_rows, crash_on_write, duck, instant, records, tuples
+from hearthlake.storage.scratch import stored
+from tests.support import assert_same_rows, crash_on_write, duck, final_plan, instant, records, tuples
 
 
 def sightings(spark, *rows):
@@ -80,6 +81,19 @@ def test_a_load_rewrites_only_the_localities_it_affects(spark, tmp_path):
     assert (mart.totals.read().count(), mart.totals.written_by("2").count()) == (3, 2)
 
 
+def test_a_locality_is_looked_up_without_shuffling_the_others(spark, tmp_path):
+    first = sightings(spark, *((listing, 5, 5, "A", f"place {listing % 50}", 10) for listing in range(100)))
+    mart = LocalityMart(spark, str(tmp_path), first.schema)
+    mart.listings.merge(first, "1")
+    mart.listings.merge(sightings(spark, (3, 6, 9, "A", "place 4", 11), (4, 6, 9, "A", "place 3", 12)), "2")
+
+    place = stored(spark.createDataFrame([("A", "place 3")], ["city_name", "locality_name"]), "place")
+    members = mart.listings_in(place)
+    assert sorted(tuples(members.select("listing_id", "price"))) == [(4, 12), (53, 10)]
+    above_the_scan = final_plan(members).split("FileScan")[0]
+    assert "Exchange" not in above_the_scan[above_the_scan.rindex("BroadcastHashJoin") :]
+
+
 def test_rerunning_some_snapshot_dates_replaces_only_those(spark, tmp_path):
     path = f"{tmp_path}/snapshots"
     backfill_snapshots(sightings(spark, (1, 0, 1, "A", "x", 10)), path, date(2024, 1, 2), date(2024, 1, 5))

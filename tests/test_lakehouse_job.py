@@ -55,6 +55,10 @@ def ids(lake, table):
     return sorted(listing_id for (listing_id,) in tuples(lake.read(table).select("listing_id")))
 
 
+def raw_paths(lake):
+    return sorted(path for (path,) in tuples(lake.read(tables.RAW).select("source_file_path")))
+
+
 def test_a_refresh_starts_empty_and_resumes_after_the_catalog_is_lost(spark, tmp_path, capsys):
     root = tmp_path / "lake with spaces"
     lake = refresh_lakehouse(spark, str(root), [NORTH], instant(101), prefix="resumed_")
@@ -90,7 +94,8 @@ def test_an_edited_rules_file_releases_held_rows_into_the_marts(spark, lake, tmp
     (tmp_path / "sources.csv").write_text("source_name,city,source_type\nnorth,Northby,upload\n")
 
     places = [f"--root={lake.root}", f"--prefix={lake.prefix}", f"--sources={tmp_path}/sources.csv"]
-    main(["refresh", *places, f"--rules={tmp_path}/rules.json", "--recheck-quarantine"], spark)
+    main(["refresh", *places, f"--rules={tmp_path}/rules.json", "--recheck-quarantine", "--put-away"], spark)
+    assert not list(Path(lake.landing_root.removeprefix("file:"), "north").rglob("*.json"))
     assert (ids(lake, tables.MASTER), ids(lake, tables.QUARANTINE)) == ([1, 2], [3])
 
     reader = Lakehouse(spark, lake.root, prefix="attached_")
@@ -140,6 +145,52 @@ def test_a_crash_neither_loses_nor_repeats_rows(lake, monkeypatch, table):
     assert tuples(lake.read(tables.EXPECTATION_COUNTS).selectExpr("sum(passed_rows)")) == [(2 * 5,)]
 
 
+def test_a_source_that_crashed_may_sit_out_a_run(lake, monkeypatch):
+    land(lake.landing_root, "north/one.json", page(home(1)))
+    land(lake.landing_root, "south/one.json", page(home(2)))
+    with crash_on_write(monkeypatch, tables.RAW.name):
+        bronze.ingest_pages(lake, [NORTH])
+    for sources, listings in (([SOUTH], ["2"]), ([NORTH, SOUTH], ["1", "2"])):
+        bronze.ingest_pages(lake, sources)
+        bronze.flatten_raw(lake)
+        assert ids(lake, tables.FLATTENED) == listings
+
+
+def test_after_checkpoints_are_lost_ingestion_goes_on_and_later_stages_refuse(lake, monkeypatch):
+    land(lake.landing_root, "north/a.json", page(home(1)))
+    load_new_files(lake, [NORTH])
+    land(lake.landing_root, "north/b.json", page(home(2)))
+    monkeypatch.setattr(lake, "checkpoint", lambda flow: f"{lake.root}/other_checkpoints/{flow}")
+    for _ in range(2):
+        bronze.ingest_pages(lake, [NORTH])
+        assert raw_paths(lake) == ["north/a.json", "north/b.json"]
+    assert tuples(lake.read(tables.EXPECTATION_COUNTS).selectExpr("sum(passed_rows)")) == [(2 * 5,)]
+
+    with pytest.raises(RuntimeError, match="another checkpoint"):
+        bronze.flatten_raw(lake)
+    with pytest.raises(RuntimeError, match="another checkpoint"):
+        silver.route_stream(lake, lake.read_stream(tables.CLEANED))
+
+
+def test_loaded_files_are_put_away_and_late_ones_still_load(lake, monkeypatch):
+    monkeypatch.setattr(landing, "FILES_PER_BATCH", 1)
+    root, loaded = Path(lake.landing_root.removeprefix("file:")), ["north/a/1 %.json", "north/a/2.json"]
+    for path in loaded:
+        land(root, path, page(home(1)))
+    bronze.ingest_pages(lake, [NORTH])
+    land(root, "north/a/3.json", page(home(3)))
+    bronze.put_away_loaded_files(lake, NORTH)
+    found = sorted(str(path.relative_to(root)) for path in root.rglob("*.json"))
+    assert found == [*(f"{landing.LOADED_FOLDER}/{path}" for path in loaded), "north/a/3.json"]
+
+    land(root, "north/a/4.json", page(home(4)), modified=instant(-365))
+    land(root, loaded[1], page(home(1)))
+    bronze.ingest_pages(lake, [NORTH])
+    assert raw_paths(lake) == [*loaded, "north/a/3.json", "north/a/4.json"]
+    remembered = Path(lake.checkpoint("bronze_raw/north+1/sources/0").removeprefix("file:")).glob("[0-9]*")
+    assert len(list(remembered)) == 3
+
+
 def test_a_replay_moves_each_row_once_even_if_cut_short(lake, monkeypatch):
     relaxed = relax_rules(LISTING_RULES, drop=["has_images"])
     land(lake.landing_root, "north/one.json", page(home(1), home(2, imgCt=0), home(3, imgCt=0, price=1)))
@@ -198,3 +249,8 @@ def test_the_registry_rejects_repeated_and_unsafe_names(spark):
         )
     with pytest.raises(ValueError, match="plain folder name"):
         Source("../a", "X", "t")
+
+
+def test_the_registry_may_be_of_any_size(spark):
+    registry = spark.range(1001).selectExpr("concat('s', id) AS source_name", "'X' AS city", "'t' AS source_type")
+    assert len(registered_sources(registry)) == 1001

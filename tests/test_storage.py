@@ -7,7 +7,7 @@ from hearthlake.storage import scratch
 from hearthlake.storage.batches import BatchFolder
 from hearthlake.storage.keyed import KeyedTable
 from hearthlake.storage.lakehouse import Lakehouse, Table
-from tests.support import crash_on_write, settings, tuples
+from tests.support import crash_on_write, files_read, settings, tuples
 
 
 @pytest.fixture
@@ -35,9 +35,9 @@ def test_a_label_cannot_point_outside_its_folder(spark, pairs, tmp_path):
         BatchFolder(spark, str(tmp_path)).write(pairs(), "../elsewhere")
 
 
-@pytest.mark.parametrize("max_batches", [2, 24])
-def test_upserts_replace_and_delete_keys(spark, pairs, tmp_path, max_batches):
-    table = KeyedTable(spark, str(tmp_path), "k int, v string", ["k"], max_batches)
+@pytest.mark.parametrize("max_batches, buckets", [(2, 1), (2, 3), (24, 3)])
+def test_upserts_replace_and_delete_keys(spark, pairs, tmp_path, max_batches, buckets):
+    table = KeyedTable(spark, str(tmp_path), "k int, v string", ["k"], max_batches, buckets)
     table.upsert(pairs((1, "a"), (1, "b"), (2, "c"), (3, "d")), "1")
     table.upsert(pairs((1, "e"), (2, "gone")), "2", delete_where="v = 'gone'")
     table.upsert(pairs((1, "repeated label")), "2")
@@ -47,11 +47,46 @@ def test_upserts_replace_and_delete_keys(spark, pairs, tmp_path, max_batches):
     assert sorted(tuples(table.read(before="3"))) == [(1, "e"), (3, "d")]
     assert sorted(tuples(table.read(before="2", only=pairs((1, "")).select("k")))) == [(1, "a"), (1, "b")]
     assert tuples(table.written_by("2")) == [(1, "e")]
-    assert len(BatchFolder(spark, str(tmp_path)).live()) <= max_batches
+    assert sorted(tuples(table.written_by("3"))) == [(2, "back"), (4, None)]
+    looked_up = table.read(only=pairs((2, "")).select("k")).inputFiles()
+    assert len({path.split("batch_label=")[1][0] for path in looked_up}) <= max_batches
     with pytest.raises(ValueError, match="out of order"):
         table.upsert(pairs(), "0")
 
 
+def test_a_small_change_reads_and_rewrites_only_its_bucket(spark, pairs, tmp_path):
+    table = KeyedTable(spark, str(tmp_path), "k int, v string", ["k"], max_batches=2, buckets=8)
+    table.upsert(pairs(*((key, "old") for key in range(200))), "1")
+    one_key = pairs((7, "")).select("k")
+    assert (files_read(table.read()), files_read(table.read(only=one_key))) == (8, 1)
+
+    for label in "23":
+        table.upsert(pairs((7, label)), label)
+    assert len(list(tmp_path.glob("*/batch_label=3/bucket_of_8=*"))) == 1
+    assert files_read(table.read(only=one_key)) == 1
+    assert dict(tuples(table.read())) == dict.fromkeys(range(200), "old") | {7: "3"}
+    with pytest.raises(ValueError, match="8 buckets"):
+        KeyedTable(spark, str(tmp_path), "k int, v string", ["k"], buckets=4).read()
+
+
+def test_a_failed_replacement_leaves_the_table_as_it_was(spark, lake, pairs):
+    table = Table("gold", "sample", "A sample.", {"mart": "sample"})
+    lake.replace(table, pairs((0, "first")))
+    lake.replace(table, pairs((1, "a"), (2, "b")))
+    failing = pairs((3, "c"), (4, "d")).selectExpr("k", "if(k = 4, raise_error('made up for the test'), v) AS v")
+    with pytest.raises(Exception, match="made up for the test"):
+        lake.replace(table, failing)
+
+    later_session = Lakehouse(spark, lake.root, prefix=f"later_{lake.prefix}")
+    later_session.attach(table)
+    for reader in (lake, later_session):
+        assert sorted(tuples(reader.read(table))) == [(1, "a"), (2, "b")]
+        assert spark.catalog.getTable(reader.name(table)).description == table.comment
+        assert dict(tuples(spark.sql(f"SHOW TBLPROPERTIES {reader.name(table)}")))["mart"] == "sample"
+    lake.replace(table, pairs((5, "e")))
+    assert tuples(lake.read(table)) == [(5, "e")]
+
+
 def test_replacing_a_table_keeps_its_description(spark, lake, pairs):
     table = Table("gold", "sample", "It's a sample.", {"mart": "sample"})
     lake.replace(table, pairs((1, "a"), (2, "b")))

@@ -3,6 +3,8 @@
 import pytest
 from pyspark.sql import functions as F
 
+from hearthlake.operators.rules import Rule
+from hearthlake.schema import SEEN_AT
 from hearthlake.sources.tables import read_table
 from hearthlake.streaming import deliveries, listings, queries, recovery, scoring, sellers
 from tests.support import assert_same_rows, crash_on_write, duck, instant, records, tuples
@@ -85,6 +87,63 @@ def test_a_late_sighting_joins_spells_that_are_exactly_one_gap_away(spark, deliv
     assert sorted(tuples(spells)) == [(1, instant(0), instant(28), 4, 3, 7), (1, apart[2][1], apart[2][1], 1, 9, 9)]
 
 
+def priced(spark, rows):
+    """From (listing, loaded on day, edited on day, price)."""
+    timed = [(listing, instant(loaded), instant(edited), price) for listing, loaded, edited, price in rows]
+    frame = spark.createDataFrame(timed, "listing_id long, ingestion_time timestamp, modified_ts timestamp, price long")
+    return frame.selectExpr("*", "ingestion_time AS validated_timestamp", "'' AS enc_id", "'' AS source_file_path")
+
+
+@pytest.mark.parametrize("split", [False, True])
+def test_alerts_compare_whole_loads_even_across_batches(spark, deliver, folder, split):
+    # By listing: cuts of exactly and of nearly 5%, an older edit, a first load, and cuts undone or deepened.
+    first = [(1, 1, 1, 1000), (2, 1, 1, 1000), (3, 1, 1, 1000), (4, 2, 1, 1000)]
+    first += [(5, 1, 1, 1000), (5, 2, 2, 500), (6, 1, 1, 1000), (6, 2, 2, 970)]
+    rest = [(1, 2, 2, 950), (2, 2, 2, 951), (3, 2, 0, 500), (4, 2, 2, 500), (5, 2, 3, 990), (6, 2, 3, 940)]
+    for batch in [first, rest] if split else [first + rest]:
+        alerts = listings.alert_on_price_drops(deliver(priced(spark, batch)), folder)
+    assert sorted(tuples(alerts)) == [(1, instant(2), 1000, 950, ""), (6, instant(2), 1000, 940, "")]
+
+
+SCRAPED = f"source_name string, ingestion_time timestamp, source_file_path string, {SEEN_AT} timestamp"
+
+
+@pytest.mark.parametrize("split", [False, True])
+def test_files_are_late_only_beyond_a_day_behind_earlier_loads(spark, deliver, folder, split):
+    late = ("a", instant(21), "late", instant(9, seconds=-1))
+    first = [("a", instant(20), "mark", instant(10)), ("a", instant(21), "new", instant(19)), late]
+    first += [("b", instant(21), "new", instant(19))]
+    rest = [late, ("a", instant(21), "just in time", instant(9)), ("b", instant(21), "first load", instant(0))]
+    for batch in [first, rest] if split else [first + rest]:
+        flagged = deliveries.flag_late_files(deliver(spark.createDataFrame(batch, SCRAPED)), folder)
+    assert tuples(flagged) == [("a", instant(21), "late", instant(10), 2, 86_401)]
+
+
+def test_a_window_holds_its_start_and_counts_a_split_file_once(spark, deliver, folder):
+    for rows in ([("one", instant(10), "7")], [("one", instant(10), None), ("two", instant(17), "8")]):
+        batch = spark.createDataFrame([("a", instant(), *row) for row in rows], f"{SCRAPED}, listing_id string")
+        windows = deliveries.track_source_volume(deliver(batch), folder)
+    counts = {day: (2, 1, 1) if day <= 10 else (1, 0, 1) for day in range(4, 18)}
+    assert sorted(tuples(windows)) == [("a", instant(day), instant(day + 7), *counts[day]) for day in counts]
+
+
+def test_recovery_comes_within_two_weeks_and_reads_no_distant_events(spark, deliver, folder, tmp_path):
+    def run(rejected, valid):
+        sides = ([(listing, time, 0) for listing, time in side] for side in (rejected, valid))
+        streams = [deliver(spark.createDataFrame(rows, SIGHTING), f"feed_{n}") for n, rows in enumerate(sides)]
+        return sorted(tuples(recovery.track_recoveries(*streams, folder, rules=[Rule("priced", "price > 0")])))
+
+    valid = [(1, instant(0)), (1, instant(14)), (2, instant(14, microseconds=1))]
+    early = [(1, instant(0), instant(14)), (2, instant(0), None)]
+    assert run([(1, instant(0)), (2, instant(0)), (-3, instant(0))], valid) == early
+
+    # The early events are overwritten with junk made up for the test, so reading them again would fail.
+    for file in tmp_path.glob("job/events/**/*.parquet"):
+        file.write_bytes(b"junk")
+    later = run([(1, instant(90))], [(1, instant(93)), (1, instant(91))])
+    assert later == sorted([*early, (1, instant(90), instant(91))])
+
+
 def test_scores_fall_back_to_the_city_and_are_appended_once(spark, deliver, folder):
     benchmarks = spark.createDataFrame(
         [("A", "x", 1000.1), ("A", None, 2000.0)], "city_name string, locality_name string, median_rate double"

@@ -8,6 +8,7 @@ from hearthlake.history.current_table import CurrentTable
 from hearthlake.jobs import bronze, silver, tables
 from hearthlake.jobs.gold import refresh_gold
 from hearthlake.periods import SNAPSHOT_DATE
+from hearthlake.sources import landing
 from hearthlake.sources.landing import restore_files, stream_pages
 from hearthlake.sources.registry import registered_sources
 from hearthlake.sources.tables import read_table, stream_table
@@ -32,7 +33,7 @@ def unreliable(tmp_path):
 def test_each_file_is_landed_stored_and_counted_once(spark, data_dir, lake, unreliable, monkeypatch):
     registry = read_table(spark, data_dir, "source_registry")
     restore_files(unreliable(read_table(spark, data_dir, "landed_files")), lake.landing_root)
-    monkeypatch.setattr(bronze, "stream_pages", lambda *arguments: unreliable(stream_pages(*arguments)))
+    monkeypatch.setattr(landing, "stream_pages", lambda *arguments: unreliable(stream_pages(*arguments)))
     bronze.ingest_pages(lake, registered_sources(registry))
 
     stored = lake.read(tables.RAW).selectExpr("source_file_path AS file_path", "raw_json AS content")
