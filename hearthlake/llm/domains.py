@@ -9,13 +9,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hearthlake.llm.indicators import Ngrams, count_by_label
-from hearthlake.llm.tallies import posteriors
+from hearthlake.llm.probabilities import posteriors
 from hearthlake.llm.texts import Words, map_texts
 from hearthlake.storage.scratch import stored
 
 _NGRAMS = Ngrams(word_sizes=(1,), shape_sizes=(3,))
-# A feature counts only if its chi-squared statistic exceeds this per domain. In a long text, the chance
-# leanings of thousands of rare words would otherwise drown the few that tell domains apart.
+# A feature counts only if its chi-squared statistic exceeds this per degree of freedom. In a long text, the
+# chance leanings of thousands of rare words would otherwise drown the few that tell domains apart.
 _SIGNIFICANCE = 10.0
 
 
@@ -52,7 +52,8 @@ def fit_domain_classifier(labelled: DataFrame, domains: Sequence[str]) -> Domain
     shares = (counts.sum(axis=0) + 1) / (counts.sum() + len(domains))
     expected = (counts.sum(axis=1, keepdims=True) + 1) * shares
     counts += shares
-    telling = ((counts - expected) ** 2 / (expected + 1)).sum(axis=1) > _SIGNIFICANCE * len(domains)
+    chi_squared = ((counts - expected) ** 2 / (expected + 1)).sum(axis=1)
+    telling = chi_squared > _SIGNIFICANCE * max(1, np.count_nonzero(sizes) - 1)
     weights = np.zeros(counts.shape, np.float32)
     weights[telling] = np.log(counts[telling] / expected[telling])
     with np.errstate(divide="ignore"):

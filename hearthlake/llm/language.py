@@ -2,7 +2,7 @@
 
 A language gives a word the summed probability of all its segmentations, and a text the product over its words.
 Training counts every word of every labelled text once. It then runs expectation-maximisation over the distinct
-words, which are far fewer. Only the model, of pieces by languages, reaches the driver.
+words, which are far fewer. Only the model, of pieces by languages, is collected.
 """
 
 import string
@@ -17,9 +17,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hearthlake.llm.lattice import Lattice, PieceTrie
+from hearthlake.llm.probabilities import posteriors
 from hearthlake.llm.ragged import changes, flat_bytes, offsets_of, owners_of, row_sums, slices_by_weight
-from hearthlake.llm.tallies import posteriors, tally
 from hearthlake.llm.texts import Words, map_texts, text_slices, whole_text
+from hearthlake.operators.tallies import tally
 from hearthlake.storage.scratch import stored
 
 UNDETERMINED = "und"

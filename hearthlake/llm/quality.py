@@ -15,10 +15,12 @@ from pyspark.sql import functions as F
 
 from hearthlake.llm.expressions import hashed_into
 from hearthlake.llm.indicators import Indicators, Ngrams, count_by_label
+from hearthlake.llm.probabilities import sigmoid
 from hearthlake.llm.texts import Words, map_texts, whole_text
 from hearthlake.storage.scratch import stored
 
 _NGRAMS = Ngrams(word_sizes=(1, 2), shape_sizes=(1, 3))
+_FULL_PASS_EVERY = 4
 _CALIBRATION_FOLDS = 10
 # What calibration assumes until rows say otherwise: even odds on the boundary, and 95% on the margin.
 _PRIOR_CALIBRATION = (3.0, 0.0)
@@ -43,7 +45,7 @@ class QualityModel:
 
     def _score(self, texts: pa.Array) -> pa.Array:
         slope, offset = self.calibration
-        return pa.array(_sigmoid(slope * self.margins(_NGRAMS.of(Words.of(texts))) + offset))
+        return pa.array(sigmoid(slope * self.margins(_NGRAMS.of(Words.of(texts))) + offset))
 
 
 def fit_quality_model(
@@ -51,7 +53,7 @@ def fit_quality_model(
 ) -> QualityModel:
     """Learn from `text` and `label` of the rows whose label is 0 or 1. Without any, every score is 0.5.
 
-    The machine and its calibration are fitted on the driver, on a pseudo-random sample of at most
+    The machine and its calibration are fitted in one process, on a pseudo-random sample of at most
     `max_sample_rows` distinct examples and `max_sample_bytes` of text. `cost` weighs the loss against the margin.
     """
     usable = labelled.where("label IN (0, 1)").select(F.col("label").cast("int"), whole_text().alias("text"))
@@ -93,7 +95,8 @@ def dual_coordinate_descent(
     weights, bias, multipliers = np.zeros(len(ratios)), 0.0, np.zeros(len(signs))
     shuffler = np.random.default_rng(0)
     active = np.ones(len(signs), bool)
-    for _ in range(max_passes):
+    for number in range(max_passes):
+        active |= number % _FULL_PASS_EVERY == 0
         worst, complete = 0.0, active.all()
         for row in shuffler.permutation(np.flatnonzero(active)):
             features = texts.features[bounds[row] : bounds[row + 1]]
@@ -106,7 +109,7 @@ def dual_coordinate_descent(
                 bias += step * signs[row]
                 worst = max(worst, abs(gradient))
             else:
-                # A row that rests firmly at a bound sits out until the others have settled.
+                # A row that rests firmly at a bound sits out until the next full pass.
                 active[row] = abs(gradient) < tolerance
         if worst < tolerance:
             if complete:
@@ -144,9 +147,5 @@ def _calibration(margins: np.ndarray, signs: np.ndarray) -> tuple[float, float]:
     step_size = np.linalg.inv(inputs.T @ inputs / 4 + np.eye(2))
     fitted = prior = np.array(_PRIOR_CALIBRATION)
     for _ in range(500):
-        fitted = fitted + step_size @ (inputs.T @ ((signs > 0) - _sigmoid(inputs @ fitted)) + prior - fitted)
+        fitted = fitted + step_size @ (inputs.T @ ((signs > 0) - sigmoid(inputs @ fitted)) + prior - fitted)
     return float(fitted[0]), float(fitted[1])
-
-
-def _sigmoid(log_odds: np.ndarray) -> np.ndarray:
-    return (1 + np.tanh(log_odds / 2)) / 2
