@@ -8,10 +8,9 @@ furniture, link lists, fixed notices and lists of records, such as reader commen
 import re
 from collections.abc import Iterator
 
-from hearthlake.llm.html_pages import FURNITURE, HEADINGS, TEXT_TAGS, tag_of, text_key
+from hearthlake.llm.html_pages import FURNITURE, HEADINGS, PARAGRAPH_TAGS, TEXT_TAGS, tag_of, text_key
 from hearthlake.llm.wrappers import GROUP, MIN_ARTICLES, SLOT, Part, alike
 
-_PARAGRAPH_TAGS = HEADINGS | {GROUP, "p", "pre", "blockquote", "ul", "ol", "li", "dl", "dt", "dd"}
 _CONTENT_LABEL = re.compile("article|main|content|post|entry|story|body|text|para|lead|intro|summary|title|quote|code")
 
 # How an element's prose is weighed if the markup calls it content, and if it is one of a list of records.
@@ -26,24 +25,23 @@ Path = tuple[Part, ...]
 def article_blocks(wrapper: Part, blocks: list[str]) -> list[str]:
     """The blocks of the article, in page order. `wrapper` must have been generalised with the page."""
     _, path = max(_containers((wrapper,), 1.0, False), key=lambda found: found[0])
-    roots = _roots(path)
-    slots = [found for root in roots for found in _content_slots(root, path, "")]
-    tags = {number: tag for slot, tag in slots for number in slot.blocks}
-    fixed = {number for slot, _ in slots for number in slot.blocks if _is_fixed(slot, blocks[number])}
+    tags = {n: tag for root in _roots(path) for slot, tag in _content_slots(root, path, "") for n in slot.blocks}
+    template = _template_texts(wrapper)
+    fixed = {number for number, text in enumerate(blocks) if template and text_key(text) in template}
     # If most of the text is fixed, the pages share an article rather than a template.
-    if 2 * sum(len(blocks[number]) for number in fixed) < sum(len(blocks[number]) for number in tags):
+    if 2 * sum(len(blocks[number]) for number in fixed & tags.keys()) < sum(len(blocks[number]) for number in tags):
         varying = tags.keys() - fixed
         tags = {n: tag for n, tag in tags.items() if n in varying or (tag in HEADINGS and n + 1 in varying)}
     chosen = sorted(tags)
     if chosen and "h1" not in tags.values():
-        chosen[:0] = sorted(number for number in _headlines(wrapper, blocks, False) if number < chosen[0])[-1:]
+        chosen[:0] = sorted(number for number in set(_headlines(wrapper, False)) - fixed if number < chosen[0])[-1:]
     return [blocks[number] for number in chosen]
 
 
 def _containers(path: Path, factor: float, in_content: bool) -> Iterator[tuple[float, Path]]:
     """Each element of the page that might be the body, with its weighed prose."""
     element = path[-1]
-    if tag_of(element) not in _PARAGRAPH_TAGS:
+    if tag_of(element) not in PARAGRAPH_TAGS:
         yield factor * (_CONTENT_FACTOR if in_content else 1) * _own_prose(element), path
     for child in element.children:
         if child.blocks and child.label != SLOT and (not _is_furniture(child) or _encloses_article(child, path[0])):
@@ -55,18 +53,17 @@ def _containers(path: Path, factor: float, in_content: bool) -> Iterator[tuple[f
 def _own_prose(element: Part) -> float:
     """The mean prose in the element's paragraphs, and a trace of the rest so that any text beats none."""
     slots = list(_paragraph_slots(element))
-    fixed = sum(length for slot in slots for length, seen in slot.constants.values() if len(seen) >= MIN_ARTICLES)
+    if not any(slot.blocks for slot in slots):
+        return 0.0
     unlinked = sum(slot.chars - slot.link_chars for slot in slots) / element.count
-    return max(unlinked - fixed, unlinked / 100)
+    return max(unlinked - sum(_fixed_texts(element).values()), unlinked / 100)
 
 
 def _paragraph_slots(element: Part) -> Iterator[Part]:
     for child in element.children:
-        if not child.blocks or _is_furniture(child):
-            continue
         if child.label == SLOT:
             yield child
-        elif not _is_record(child) and (tag_of(child) in _PARAGRAPH_TAGS or _wraps_paragraphs(child)):
+        elif _holds_paragraphs(child) and not _is_furniture(child):
             yield from _paragraph_slots(child)
 
 
@@ -113,21 +110,26 @@ def _is_clutter(part: Part, body: Part) -> bool:
     return bare and "." in part.label and part.count >= MIN_ARTICLES and 2 * in_paragraphs > body.chars
 
 
-def _headlines(part: Part, blocks: list[str], in_furniture: bool) -> Iterator[int]:
-    """Main headings that are not the site's name. Within furniture, only those that are known to change."""
-    for child in part.children:
-        if child.label != SLOT:
-            yield from _headlines(child, blocks, in_furniture or _is_furniture(child))
-        elif tag_of(part) == "h1" and not ((in_furniture or child.link_chars) and child.constants):
-            yield from (number for number in child.blocks if not _is_fixed(child, blocks[number]))
+def _headlines(part: Part, in_furniture: bool) -> Iterator[int]:
+    """The page's main headings. One that is a link or lies in furniture may be the site's name, unless it changes."""
+    if tag_of(part) == "h1":
+        yield from () if (in_furniture or part.link_chars) and part.constants else part.blocks
+    else:
+        for child in part.children:
+            yield from _headlines(child, in_furniture or _is_furniture(child)) if child.blocks else ()
 
 
 def _is_furniture(part: Part) -> bool:
     return part.label.endswith(FURNITURE)
 
 
-def _is_fixed(slot: Part, text: str) -> bool:
-    return bool(slot.constants) and len(slot.constants.get(text_key(text), (0, ()))[1]) >= MIN_ARTICLES
+def _fixed_texts(element: Part) -> dict[int, int]:
+    """The lengths of the texts that the element always holds, by their hashes."""
+    return {key: length for key, (length, articles) in element.constants.items() if len(articles) >= MIN_ARTICLES}
+
+
+def _template_texts(part: Part) -> set[int]:
+    return set(_fixed_texts(part)).union(*(_template_texts(child) for child in part.children if child.blocks))
 
 
 def _is_record(part: Part) -> bool:
@@ -137,7 +139,10 @@ def _is_record(part: Part) -> bool:
     return is_box and fields.isdisjoint({"h1", "h2", "ul", "ol"})
 
 
-def _wraps_paragraphs(part: Part) -> bool:
+def _holds_paragraphs(part: Part) -> bool:
+    """Whether a part is running text, or a box that repeats around each paragraph."""
+    if tag_of(part) in PARAGRAPH_TAGS:
+        return not _is_record(part)
     return part.repeated and tag_of(part) == "div" and len(part.children) == 1 and not part.children[0].repeated
 
 

@@ -6,15 +6,14 @@ import zlib
 from collections import Counter
 from typing import NamedTuple
 
-from hearthlake.llm.wrappers import SLOT, Part, alike, repetition
+from hearthlake.llm.wrappers import GROUP, SLOT, Part, alike, repetition
 
 # Labels end with this mark if the markup itself says that the element is not part of an article.
 FURNITURE = "!"
 
 HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
-TEXT_TAGS = HEADINGS | frozenset(
-    "p pre blockquote address figure figcaption ul ol li dl dt dd table caption thead tbody tfoot tr td th".split()
-)
+PARAGRAPH_TAGS = HEADINGS | {SLOT, GROUP, *"p pre blockquote ul ol li dl dt dd".split()}
+TEXT_TAGS = PARAGRAPH_TAGS | frozenset("address figure figcaption table caption thead tbody tfoot tr td th".split())
 _FURNITURE_BLOCKS = frozenset("nav menu header footer aside form dialog template".split())
 _BLOCKS = TEXT_TAGS | _FURNITURE_BLOCKS | frozenset(
     "main article section div center hgroup details summary fieldset legend".split()
@@ -61,7 +60,7 @@ _OVERLONG_NUMBER = re.compile(r"&#(?=[0-9]{9})0*+([0-9]{0,8})[0-9]*")
 _MAX_DEPTH = 64
 _MAX_KNOWN_TAGS = 20_000
 _LONG_SERIES = 6
-# Fixed notices stand at the start or end of a series of paragraphs. A slot remembers this many texts at each.
+# Fixed notices stand at the start or end of an element's paragraphs. It remembers this many texts at each.
 _EDGE_BLOCKS = 2
 
 
@@ -194,10 +193,11 @@ class _PageBuilder:
         expression = Part.around("page", _fold_lists(self._open[0][2]))
         # Copies of one article must not pass for a template, so pages are told apart by what their article holds.
         article = (text_key(self._headline + max(self._blocks, key=len, default="")),)
-        for slot in expression.walk():
-            if slot.label == SLOT:
-                texts = [self._blocks[number] for number in {*slot.blocks[:_EDGE_BLOCKS], *slot.blocks[-_EDGE_BLOCKS:]}]
-                slot.constants = {text_key(text): (len(text), article) for text in texts}
+        for element in expression.walk():
+            if element.children:
+                own = [n for child in element.children if tag_of(child) in PARAGRAPH_TAGS for n in child.blocks]
+                texts = [self._blocks[number] for number in (*own[:_EDGE_BLOCKS], *own[-_EDGE_BLOCKS:])]
+                element.constants = {text_key(text): (len(text), article) for text in dict.fromkeys(texts)}
         return Page(expression, self._blocks)
 
     def _end_block(self) -> None:
@@ -240,6 +240,6 @@ def _fold_lists(parts: list[Part]) -> list[Part]:
     return folded
 
 
-def _shortened_number(reference: re.Match) -> str:
+def _shortened_number(entity: re.Match) -> str:
     """Python refuses to convert numbers of thousands of digits. Eight are as far out of range."""
-    return "&#" + (reference[1] or "0")
+    return "&#" + (entity[1] or "0")

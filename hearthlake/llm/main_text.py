@@ -28,12 +28,13 @@ _LEVELS = (1024, 32, 1)
 _HELD_CHARS = 2 << 20
 _ROWS_PER_BATCH = 256
 
+_HOST = r"^\s*(?:[A-Za-z][\w+.-]*:)?//(?:[^/?#@]*@)?([^/?#:]*)"
 _SHAPES = "host string, shape long, wrapper string"
 
 
 def host_of(url: Column) -> Column:
     """The host of a URL in lower case. It is empty for a null URL or one without a host."""
-    return F.lower(F.regexp_extract(F.coalesce(url, F.lit("")), r"^\s*(?:[A-Za-z][\w+.-]*:)?//(?:[^/?#@]*@)?([^/?#:]*)", 1))
+    return F.lower(F.regexp_extract(F.coalesce(url, F.lit("")), _HOST, 1))
 
 
 def infer_wrappers(pages: DataFrame) -> DataFrame:
@@ -50,7 +51,7 @@ def infer_wrappers(pages: DataFrame) -> DataFrame:
 def extract_main_text(pages: DataFrame, wrappers: DataFrame | None = None) -> DataFrame:
     """One row per page: `page_id`, `url`, and the `text` of its article, which is empty if it has none or no `html`.
 
-    References are decoded, white space within a block becomes one space, and blocks are joined by an empty line.
+    Entities are decoded, white space within a block becomes one space, and blocks are joined by an empty line.
     Every page is aligned in full with its host's wrapper, so parts that the wrapper lacks are not lost, and a page
     without a host or a wrapper is its own. Stored `wrappers` of an earlier crawl may be passed to save a pass.
     """

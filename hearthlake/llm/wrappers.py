@@ -10,14 +10,14 @@ from collections.abc import Iterator, Sequence
 SLOT = "#text"
 GROUP = "#group"
 
-# Text is part of the template once it stood in its slot on all pages, among them this many different articles.
+# Text is part of the template once an element held it on all pages, among them this many different articles.
 MIN_ARTICLES = 3
 # A wrapper with more parts forgets the rarest. A page that has them brings them along when it is aligned.
 MAX_PARTS = 2000
 
 _MAX_PERIOD = 3
 
-# For each text that a slot has always held, by hash: its length, and a few of the articles it was seen with.
+# For each text that a part has always held, by hash: its length, and a few of the articles it was seen with.
 Constants = dict[int, tuple[int, tuple[int, ...]]]
 
 
@@ -94,7 +94,8 @@ def pruned(wrapper: Part) -> Part:
     counts = sorted((part.count for part in wrapper.walk()), reverse=True)
 
     def without_rare(part: Part) -> Part:
-        return part.changed(children=[without_rare(child) for child in part.children if child.count > counts[MAX_PARTS]])
+        common = [without_rare(child) for child in part.children if child.count > counts[MAX_PARTS]]
+        return part.changed(children=common)
 
     return without_rare(wrapper) if len(counts) > MAX_PARTS else wrapper
 
@@ -138,7 +139,9 @@ def _merge(left: Part, right: Part, across_pages: bool) -> Part:
 
 
 def _align(left: Sequence[Part], right: Sequence[Part], across_pages: bool) -> list[Part]:
-    if [part.label for part in left] == [part.label for part in right]:
+    labels = [part.label for part in left]
+    # Equal labels settle the pairs, unless one label recurs and the parts under it differ.
+    if labels == [part.label for part in right] and (len(set(labels)) == len(labels) or all(map(alike, left, right))):
         return [_merge(ours, theirs, across_pages) for ours, theirs in zip(left, right)]
     aligned = [
         _merge(ours, theirs, across_pages) if ours and theirs else (ours or theirs).changed(optional=True)
