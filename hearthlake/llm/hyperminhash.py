@@ -72,7 +72,9 @@ def band_keys(registers: np.ndarray, width: int) -> np.ndarray:
     return keys.view(np.int64)
 
 
-def estimate_jaccard(own: np.ndarray, size: int, others: np.ndarray, sizes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def estimate_jaccard(
+    own: np.ndarray, size: int, others: np.ndarray, sizes: np.ndarray
+) -> tuple[np.ndarray, np.ndarray]:
     """One sketch's estimated similarity to others, and the number of buckets on which each estimate rests."""
     used = np.count_nonzero(own | others, axis=1)
     matching = used - np.count_nonzero(own != others, axis=1)

@@ -31,7 +31,9 @@ CHUNK_TEXTS = 256
 CHUNK_BYTES = 2 << 20
 
 
-def near_groups(documents: DataFrame, similarity: Similarity = Similarity(), chunk_texts: int = CHUNK_TEXTS) -> DataFrame:
+def near_groups(
+    documents: DataFrame, similarity: Similarity = Similarity(), chunk_texts: int = CHUNK_TEXTS
+) -> DataFrame:
     """One row per input row: `doc_id`, `n_shingles`, `component_id` (the least id reachable) and `kept`.
 
     A null or blank text has no shingles and no links. Rows that share an id are one node with the links of all

@@ -57,7 +57,9 @@ def route_passages(passages: DataFrame, scheme: AnchorScheme, blocks: int) -> Da
     return by_block.cogroup(answers.groupBy("block")).applyInArrow(partial(_cut, scheme, buckets), _ROUTED)
 
 
-def _anchored(scheme: AnchorScheme, buckets: int, block: pa.Table) -> tuple[np.ndarray, AnchorRuns, np.ndarray, np.ndarray]:
+def _anchored(
+    scheme: AnchorScheme, buckets: int, block: pa.Table
+) -> tuple[np.ndarray, AnchorRuns, np.ndarray, np.ndarray]:
     """A block's bytes, its runs, their keys (the bucket and 32 more bits), and their offsets in their documents."""
     data, offsets = flat_bytes(block["bytes"])
     runs = scheme.runs(data, offsets)

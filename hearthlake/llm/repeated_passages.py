@@ -3,7 +3,7 @@
 Windows are routed to the first document that has their anchor. A shard builds a run-length index of those first
 documents' passages, streams the later ones through it, and marks the windows whose matching statistic is full.
 
-A window that is not found may still be shared by two later documents. Those few go round again with the whole
+A window that is not found may still be shared by two later documents. Those few are routed again with the whole
 window as anchor, until none is left. Each pass settles at least the first document of every anchor, and only a
 byte-for-byte match in an index removes anything, so the result is exact whatever the hashes do.
 """
@@ -45,7 +45,8 @@ def remove_repeated_passages(documents: DataFrame, window: int = 50, block_bytes
     A row without an id neither loses nor takes anything.
     """
     content = F.coalesce(F.col("text").cast("string"), F.lit("")).cast("binary")
-    texts = documents.select(F.col("doc_id").cast("long"), content.alias("bytes"), F.xxhash64(content).alias("text_key"))
+    texts = documents.select(F.col("doc_id").cast("long"), content.alias("bytes"))
+    texts = texts.withColumn("text_key", F.xxhash64("bytes"))
     pending = texts.where(F.col("doc_id").isNotNull() & (F.length("bytes") >= window))
     pending = pending.withColumn("start", F.lit(0).cast("long"))
 
@@ -72,7 +73,8 @@ def _block_count(passages: DataFrame, scheme: AnchorScheme, block_bytes: int) ->
 def _match(routed: DataFrame, window: int, shards: int) -> DataFrame:
     """The later documents' passages, cut into runs of windows that are all `repeated` or all not found."""
     shares = F.ceil(F.col("holders") / HOLDERS_PER_SHARD)
-    visited = F.when(F.col("is_source"), F.sequence(F.lit(0), shares - 1)).otherwise(F.array(hashed_into(shares, "doc_id")))
+    own_share = F.array(hashed_into(shares, "doc_id"))
+    visited = F.when(F.col("is_source"), F.sequence(F.lit(0), shares - 1)).otherwise(own_share)
     targets = F.array_distinct(F.transform(visited, lambda share: hashed_into(shards, "home", share)))
     sharded = routed.select(*PASSAGE_KEY, "bytes", "is_source", F.explode(targets).alias("shard"))
     return sharded.groupBy("shard").applyInArrow(lambda shard: _match_shard(shard, window), _OUTCOME)

@@ -92,7 +92,8 @@ class RunLengthIndex:
             runs, wanted = self._run_of(rows), symbols[at]
             lost = np.flatnonzero(self._heads[runs] != wanted)
             if len(lost):
-                runs[lost], rows[lost], pointers[lost], kept = self._jump(runs[lost], pointers[lost], wanted[lost], windows)
+                landed = self._jump(runs[lost], pointers[lost], wanted[lost], windows)
+                runs[lost], rows[lost], pointers[lost], kept = landed
                 lengths[lost] = np.minimum(lengths[lost], kept)
             rows, pointers, lengths = rows + self._shifts[runs], pointers - 1, np.minimum(lengths + 1, limit)
             found[at] = np.maximum(found[at], lengths)
