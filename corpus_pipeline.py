@@ -50,8 +50,8 @@ def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Each row's `token_ids`, none for a null text, with their number and whether they decode to the text."""
     tokenizer = ByteBpe(read_ranks())
     encoded = docs.select("doc_id", "lang", "source", whole_text().alias("text"), tokenizer.encode().alias("token_ids"))
-    checks = {"n_tokens": F.size("token_ids").cast("long"), "round_trip": tokenizer.decode() == F.col("text").cast("binary")}
-    return encoded.withColumns(checks).drop("text")
+    round_trip = tokenizer.decode() == F.col("text").cast("binary")
+    return encoded.withColumns({"n_tokens": F.size("token_ids").cast("long"), "round_trip": round_trip}).drop("text")
 
 
 STAGES = [
