@@ -1,12 +1,8 @@
 """Near-duplicate classes: the connected components of the links that HyperMinHash finds and full sets confirm.
 
-1. Every text is sketched once. Documents with equal sets are linked outright, and one goes on for all.
-2. Band buckets are gathered into *circles*, so that a text travels once or twice and not once per band.
-3. A circle is dealt into chunks, and a task compares two chunks. At first each chunk meets only its parent in a
-   binary tree, which is linear work, settles small circles, and connects the bulk of a large group of copies.
-4. In larger circles, the texts outside the largest component then meet every chunk, so no candidate is lost.
-
-Pairs are never rows: a task emits one link per text at most.
+Every text is sketched once. Documents with equal sets are linked outright, and one of them goes on for all.
+Those that share a band with another are compared in tiles. Pairs are never rows: a task emits one link per text
+at most, and Spark connects them.
 """
 
 from collections.abc import Iterator
@@ -14,22 +10,18 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hearthlake.llm.expressions import first_rows, hashed_into, whole_rows
+from hearthlake.llm.expressions import first_rows, whole_rows
 from hearthlake.llm.near_links import Similarity
+from hearthlake.llm.near_tiles import CHUNK_BYTES, CHUNK_TEXTS, chunk_tiles, circle_members, stray_tiles
 from hearthlake.llm.ragged import changes
-from hearthlake.llm.sieve import with_texts
 from hearthlake.llm.texts import text_slices, whole_text
 from hearthlake.operators.components import connected_components
 from hearthlake.operators.joins import join_on_keys
 from hearthlake.storage.scratch import stored
 
-# A chunk holds about this many texts and bytes at most.
-CHUNK_TEXTS = 256
-CHUNK_BYTES = 2 << 20
-
 
 def near_groups(
     documents: DataFrame, similarity: Similarity = Similarity(), chunk_texts: int = CHUNK_TEXTS
@@ -46,11 +38,10 @@ def near_groups(
     linkable = sketches.where("n_shingles > 0 AND doc_id IS NOT NULL")
     originals = linkable.groupBy("fingerprint").agg(F.min("doc_id").alias("original"))
     copies = join_on_keys(linkable, originals, ["fingerprint"])
-    circles = stored(_circles(copies.where("doc_id = original")), "circles")
-    members = stored(with_texts(circles, texts).distinct().withColumn("size", F.octet_length("text")), "members")
+    members = circle_members(copies.where("doc_id = original"), texts, chunk_texts)
 
-    early = connected_components(_links(_tree_tiles(members, chunk_texts), similarity))
-    late = _links(_stray_tiles(members, early, chunk_texts), similarity)
+    early = connected_components(_links(chunk_tiles(members), similarity))
+    late = _links(stray_tiles(members, early, similarity), similarity)
     components = connected_components(early.union(late).union(copies.select("doc_id", "original")))
     return sketches.join(components.withColumnRenamed("node", "doc_id"), "doc_id", "left").selectExpr(
         "doc_id", "n_shingles", "coalesce(component, doc_id) AS component_id", "component IS NULL AS kept"
@@ -73,58 +64,8 @@ def _sketch(similarity: Similarity, batches: Iterator[pa.RecordBatch]) -> Iterat
             yield pa.record_batch(columns, names=["doc_id", "n_shingles", "fingerprint", "bands"])
 
 
-def _circles(sketches: DataFrame) -> DataFrame:
-    """Pairs of `circle` and `doc_id` such that each bucket with several documents lies wholly in one circle.
-
-    A bucket's leader is its least id, and its circle is the least leader of any bucket of that leader.
-    """
-    entries = sketches.select("doc_id", F.explode("bands").alias("bucket"))
-    buckets = entries.groupBy("bucket").agg(F.min("doc_id").alias("leader"), F.max("doc_id").alias("last"))
-    followers = join_on_keys(entries, buckets.where("leader < last"), ["bucket"]).select("leader", "doc_id")
-    followers = stored(followers.distinct(), "followers")
-    circles = followers.groupBy("doc_id").agg(F.min("leader").alias("circle")).withColumnRenamed("doc_id", "leader")
-    return join_on_keys(followers, circles, ["leader"]).select("circle", "doc_id").distinct()
-
-
-def _chunk_count(chunk_texts: int, condition: Column) -> Column:
-    """An aggregate: the chunks that the members who meet the condition need."""
-    load = F.greatest(F.lit(1 / chunk_texts), F.least(F.col("size") / CHUNK_BYTES, F.lit(1.0)))
-    return F.ceil(F.sum(F.when(condition, F.ceil(load * 2**20)).otherwise(0)) / 2**20)
-
-
-def _tree_tiles(members: DataFrame, chunk_texts: int) -> DataFrame:
-    """Tile n of a circle holds chunk n and its parent, chunk n div 2."""
-    counts = members.groupBy("circle").agg(_chunk_count(chunk_texts, F.lit(True)).alias("chunks"))
-    dealt = join_on_keys(members, counts, ["circle"]).withColumn("chunk", hashed_into(F.col("chunks"), "text"))
-    numbers = F.expr("array_distinct(array(chunk, 2 * chunk, 2 * chunk + 1))")
-    numbers = F.filter(numbers, lambda n: (n < F.col("chunks")) & ((n > 0) | (F.col("chunks") == 1)))
-    return dealt.withColumn("tile", F.explode(numbers))
-
-
-def _stray_tiles(members: DataFrame, components: DataFrame, chunk_texts: int) -> DataFrame:
-    """In circles of over two chunks, the strays fill the first chunks, and each of those meets all chunks."""
-    placed = members.join(components.withColumnRenamed("node", "doc_id"), "doc_id", "left")
-    placed = placed.withColumn("component", F.coalesce("component", "doc_id"))
-    sizes = placed.groupBy("circle", "component").count()
-    largest = sizes.groupBy("circle").agg(F.max(F.struct("count", "component")).component.alias("largest"))
-    large = members.groupBy("circle").agg(_chunk_count(chunk_texts, F.lit(True)).alias("chunks")).where("chunks > 2")
-    unsettled = join_on_keys(placed, largest.join(large, "circle", "left_semi"), ["circle"])
-    unsettled = stored(unsettled.withColumn("stray", F.expr("component <> largest")), "unsettled")
-
-    stray = F.col("stray")
-    counts = unsettled.groupBy("circle").agg(
-        _chunk_count(chunk_texts, stray).alias("strays"), _chunk_count(chunk_texts, ~stray).alias("others")
-    )
-    strays, others = F.col("strays"), F.col("others")
-    chunk = F.when(stray, hashed_into(strays, "text")).otherwise(strays + hashed_into(others, "text"))
-    dealt = join_on_keys(unsettled, counts.where("strays > 0"), ["circle"]).withColumn("chunk", chunk)
-    met = dealt.withColumn("met", F.explode(F.expr("sequence(0, strays + if(stray, others, 0) - 1)")))
-    return met.withColumn("tile", F.expr("least(chunk, met) * (strays + others) + greatest(chunk, met)"))
-
-
 def _links(tiles: DataFrame, similarity: Similarity) -> DataFrame:
-    keyed = tiles.select(F.xxhash64("circle", "tile").alias("tile"), "doc_id", "text")
-    arranged = keyed.repartition("tile").sortWithinPartitions("tile")
+    arranged = tiles.select("tile", "doc_id", "text").repartition("tile").sortWithinPartitions("tile")
     return arranged.mapInArrow(partial(_link_tiles, similarity), "node long, component long")
 
 

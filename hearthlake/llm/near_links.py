@@ -39,6 +39,11 @@ class Similarity:
         registers = sets.registers()
         return words, sets, registers, band_keys(registers, registers_per_band(self.threshold, self.miss_rate))
 
+    def shingle_lists(self, texts: pa.Array) -> pa.Array:
+        """Each text's distinct shingles, as a list of hashes."""
+        sets = ShingleSets.of(Words.of(pc.ascii_lower(texts)), self.shingle_words)
+        return pa.ListArray.from_arrays(sets.offsets, sets.hashes.view(np.int64))
+
     def local_components(self, texts: pa.Array) -> np.ndarray:
         """For each of some non-empty texts, the position of the first that a chain of links joins it to.
 

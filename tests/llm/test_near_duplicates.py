@@ -5,7 +5,6 @@ from collections import Counter
 import numpy as np
 import pyarrow as pa
 import pytest
-from pyspark.sql import functions as F
 
 from hearthlake.llm import near_duplicates, queries
 from hearthlake.llm.hyperminhash import ShingleSets, band_keys, estimate_jaccard, expected_collisions
@@ -91,11 +90,27 @@ def test_no_link_is_lost_in_a_group_that_spans_many_chunks(frame, rng):
     assert sorted(tuples(found)) == expected_groups(dict(enumerate(texts)), 5, 0.8)
 
 
-def test_a_large_group_is_first_met_in_linear_work_and_small_tiles(spark):
-    members = spark.range(20_000).selectExpr("0L AS circle", "id AS doc_id", "string(id) AS text", "10 AS size")
-    sizes = near_duplicates._tree_tiles(members, 100).groupBy("tile").count()
-    ((rows, largest),) = tuples(sizes.agg(F.sum("count"), F.max("count")))
-    assert rows <= 2.1 * 20_000 and largest < 300
+def test_strays_meet_partners_of_every_size(frame, rng):
+    base = prose(rng, 100).split()
+    excerpts = [" ".join(base[rng.randint(0, 12) : rng.randint(88, 100)]) for _ in range(300)]
+    texts = [edited(rng, excerpt, rng.randint(0, 4)) for excerpt in excerpts]
+    found = near_groups(frame(enumerate(texts)), Similarity(3, 0.85), chunk_texts=4)
+    assert sorted(tuples(found)) == expected_groups(dict(enumerate(texts)), 3, 0.85)
+
+
+def test_a_large_group_takes_linear_work_in_small_tiles(frame, rng, monkeypatch):
+    # Half of the copies match the base text but not each other. The rest match nothing, though they share bands.
+    base, tile_sizes, links = numbered(0, 150), [], near_duplicates._links
+    texts = [edited(rng, base, edits) for edits in (3, 9) * 3000] + [base]
+
+    def measured_links(tiles, similarity):
+        tile_sizes.extend(size for _, size in tuples(tiles.groupBy("tile").count()))
+        return links(tiles, similarity)
+
+    monkeypatch.setattr(near_duplicates, "_links", measured_links)
+    found = near_groups(frame(enumerate(texts)), Similarity(3, 0.85), chunk_texts=50)
+    assert dict(tuples(found.select("doc_id", "component_id"))) == {n: n if n % 2 else 0 for n in range(len(texts))}
+    assert sum(tile_sizes) < 1.1 * len(texts) and max(tile_sizes) < 100
 
 
 def test_an_empty_table(frame):
