@@ -11,7 +11,9 @@ from collections.abc import Iterator
 from hearthlake.llm.html_pages import FURNITURE, HEADINGS, PARAGRAPH_TAGS, TEXT_TAGS, tag_of, text_key
 from hearthlake.llm.wrappers import GROUP, MIN_ARTICLES, SLOT, Part, alike
 
-_CONTENT_LABEL = re.compile("article|main|content|post|entry|story|body|text|para|lead|intro|summary|title|quote|code")
+# Words in the labels of elements that hold the opening of an article, and of those that hold the rest.
+_LEAD_LABEL = re.compile("lead|intro|summary|standfirst")
+_CONTENT_LABEL = re.compile("article|main|content|post|entry|story|body|text|para|quote|code")
 
 # How an element's prose is weighed if the markup calls it content, and if it is one of a list of records.
 _CONTENT_FACTOR = 3.0
@@ -68,14 +70,19 @@ def _paragraph_slots(element: Part) -> Iterator[Part]:
 
 
 def _roots(path: Path) -> list[Part]:
-    """The elements that make up the article: the nearest `article`, or else the body and its continuations."""
+    """The elements that make up the article: the nearest `article`, or else the body, its lead and its sequels."""
     for element in reversed(path):
         if tag_of(element) == "article":
             return [element]
     body = path[-1]
     siblings = path[-2].children if len(path) > 1 else path
     least = 0 if tag_of(body) == "section" else _CONTINUATION_SHARE * _own_prose(body)
-    return [part for part in siblings if part is body or (alike(part, body) and _own_prose(part) >= least)]
+
+    def belongs(part: Part) -> bool:
+        is_lead = _LEAD_LABEL.search(part.label) and not _is_furniture(part)
+        return part is body or bool(is_lead) or (alike(part, body) and _own_prose(part) >= least)
+
+    return list(filter(belongs, siblings))
 
 
 def _content_slots(part: Part, path: Path, parent_tag: str) -> Iterator[tuple[Part, str]]:
@@ -100,10 +107,12 @@ def _is_clutter(part: Part, body: Part) -> bool:
         return False
     if 2 * part.link_chars > part.chars and (tag != "p" or part.count >= MIN_ARTICLES):
         return True
-    if tag in TEXT_TAGS or _CONTENT_LABEL.search(part.label):
+    if tag in TEXT_TAGS:
         return False
     if 2 * sum(inner.chars for inner in part.walk() if _is_record(inner)) > part.chars:
         return True
+    if _CONTENT_LABEL.search(part.label) or _LEAD_LABEL.search(part.label):
+        return False
     # A named box of bare text that recurs among real paragraphs is an advert or a notice.
     bare = all(child.label == SLOT for child in part.children)
     in_paragraphs = sum(inner.chars for inner in body.walk() if tag_of(inner) == "p")

@@ -31,14 +31,14 @@ _IMPLIED_ENDS = {
     "tr": ("td", "th", "tr"),
 }
 
-# Words of class names, ids and roles that mark menus, notices, adverts, comments and the like.
-_FURNITURE_WORDS = frozenset(
+# Words of class names, ids and roles that mark adverts, and those that mark menus, notices, comments and the like.
+_ADVERT_WORDS = frozenset("ad ads adv advert adverts advertisement advertising sponsor sponsored promo".split())
+_FURNITURE_WORDS = _ADVERT_WORDS | frozenset(
     """nav navbar navigation menu menubar topbar toolbar breadcrumb breadcrumbs crumbs pagination pager search
     header masthead banner footer foot contentinfo copyright sidebar side aside rail complementary widget related
     recommended trending share sharing social tags byline meta newsletter subscribe signup login
     cookie cookies consent gdpr notice alert disclaimer popup modal dialog overlay hidden
-    ad ads adv advert adverts advertisement advertising adsbygoogle sponsor sponsored promo
-    comment comments commentlist reply replies respond disqus discussion""".split()
+    comment comments commentlist reply replies respond discussion""".split()
 )
 # A class that starts with one of these words describes a state or a topic, such as has-sidebar or tag-social.
 _DESCRIPTIVE_WORDS = frozenset("has no with without tag category".split())
@@ -120,15 +120,17 @@ def _label(tag: str, attributes: str) -> str:
     # The id of a heading is usually made from its words, and says nothing about its role.
     ids = [] if tag in HEADINGS else values.get("id", "").split()
     hidden = "hidden" in values or values.get("aria-hidden") == "true" or _INVISIBLE.search(values.get("style", ""))
-    named = (tag in _BLOCKS or "-" in tag) and any(map(_names_furniture, [tag, *classes, *ids, values.get("role", "")]))
-    names = [] if tag in ("main", "article") else classes or (ids if tag == "div" else [])
-    name = "." + re.sub(r"[\d!]", "", names[0][:40]) if names else ""
-    return tag + name + (FURNITURE if hidden or named or tag in _FURNITURE_BLOCKS | _UNREAD_INLINE else "")
+    # Within running text a class such as "comment" is more likely to colour code than to mark furniture.
+    telling = _FURNITURE_WORDS if tag in _BLOCKS or "-" in tag else _ADVERT_WORDS
+    marks = [name for name in (*classes, *ids, values.get("role", ""), tag) if _has_word(name, telling)]
+    names = marks or ([] if tag in ("main", "article") else classes or (ids if tag == "div" else []))
+    name = "." + re.sub(r"[\d!]", "", names[0][:40].lower()) if names else ""
+    return tag + name + (FURNITURE if hidden or marks or tag in _FURNITURE_BLOCKS | _UNREAD_INLINE else "")
 
 
-def _names_furniture(name: str) -> bool:
+def _has_word(name: str, telling: frozenset[str]) -> bool:
     words = [word.lower() for word in _NAME_WORD.findall(name)]
-    return _DESCRIPTIVE_WORDS.isdisjoint(words[:-1]) and not _FURNITURE_WORDS.isdisjoint(words)
+    return _DESCRIPTIVE_WORDS.isdisjoint(words[:-1]) and not telling.isdisjoint(words)
 
 
 class _PageBuilder:

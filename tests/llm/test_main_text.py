@@ -48,6 +48,9 @@ def test_mismatches_become_slots_options_and_repetitions():
         ("<article><header><h1>a</h1><p>by me</header><p>b<p hidden>c<form>d</form><footer>e</footer>", ["a", "b"]),
         ("<article><h2 id=comments>a</h2><ul><li>b<li>c</ul><table><td>d<td>e</table><pre>f\n g", [*"abcde", "f g"]),
         ("<form><div class=menu>m</div><div class=has-sidebar><h1>a</h1><p>the story</form>", ["a", "the story"]),
+        ("<h1>a</h1><div class=lead>b</div><div class=x><p>cc</div><div class=y>d</div>", ["a", "b", "cc"]),
+        ("<p>a<section id=comments><article><p>a far longer remark</article></section>", ["a"]),
+        ("<p>a <span class=ad>buy <span>now</span>!</span><span class=comment>b</span>", ["a b"]),
         ("<header>site<article><p>the story</article>", ["the story"]),
         ("<article><p>a <a href=x>rather long link</a></article>", ["a rather long link"]),
         ("<div>" * 5000 + "deep", ["deep"]),
