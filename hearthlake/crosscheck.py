@@ -13,7 +13,8 @@ _INCLUDE = re.compile(r"\{\{(\w+)/(\w+) ?([^{}]*)\}\}")
 
 def crosscheck_sql(query: Callable) -> str | None:
     """The statement for a query function, or None if SQL cannot state its result."""
-    file = _sql_file(query.__module__.split(".")[-2], query.__name__)
+    package = query.__module__.removeprefix(f"{__package__}.").partition(".")[0]
+    file = _sql_file(package, query.__name__)
     return expand_includes(file.read_text(encoding="utf-8")) if file.is_file() else None
 
 
