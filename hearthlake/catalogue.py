@@ -1,7 +1,7 @@
 """The named queries: functions of a session and a data folder that return a DataFrame."""
 
 import inspect
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from importlib import import_module
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,10 +11,10 @@ Query = Callable[[SparkSession, str], DataFrame]
 QUERY_PACKAGES = ("jobs", "plans", "audits", "reports", "history", "streaming", "spatial", "entities", "models")
 
 
-def named_queries() -> dict[str, Query]:
+def named_queries(packages: Sequence[str] = QUERY_PACKAGES) -> dict[str, Query]:
     """The public functions of each package's `queries` module, by name."""
     found = {}
-    for package in QUERY_PACKAGES:
+    for package in packages:
         module = import_module(f"{__package__}.{package}.queries")
         for name, function in vars(module).items():
             if inspect.isfunction(function) and function.__module__ == module.__name__ and not name.startswith("_"):

@@ -3,14 +3,15 @@
 import argparse
 import json
 import logging
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import asdict
 from datetime import datetime
+from functools import partial
 from pathlib import Path
 
 from pyspark.sql import SparkSession
 
-from hearthlake.catalogue import named_queries
+from hearthlake.catalogue import QUERY_PACKAGES, Query, named_queries
 from hearthlake.jobs.reconcile import row_counts
 from hearthlake.jobs.refresh import refresh_lakehouse
 from hearthlake.operators.rules import Rule
@@ -19,13 +20,16 @@ from hearthlake.session import build_session
 from hearthlake.sources.registry import registered_sources
 
 
-def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = None) -> None:
-    """Run one command, on a new session unless one is given."""
+def main(
+    arguments: Sequence[str] | None = None, spark: SparkSession | None = None, packages: Sequence[str] = QUERY_PACKAGES
+) -> None:
+    """Run one command, on a new session unless one is given. It offers the named queries of the `packages`."""
     logging.basicConfig(format="%(levelname)s %(name)s: %(message)s")
     logging.getLogger(__package__).setLevel(logging.INFO)
-    options = _parser().parse_args(arguments)
+    queries = named_queries(packages)
+    options = _parser(queries).parse_args(arguments)
     if options.command == "list":
-        for name, query in named_queries().items():
+        for name, query in queries.items():
             print(f"{name:34}{query.__doc__}")
     elif options.command == "rules":
         print(json.dumps([asdict(rule) for rule in LISTING_RULES], indent=2))
@@ -52,7 +56,7 @@ def _refresh(spark: SparkSession, options: argparse.Namespace) -> None:
 
 
 def _query(spark: SparkSession, options: argparse.Namespace) -> None:
-    result = named_queries()[options.name](spark, options.data)
+    result = options.query(spark, options.data)
     if options.output:
         result.write.parquet(options.output)
     else:
@@ -73,13 +77,13 @@ def _rules(path: str) -> list[Rule]:
         raise argparse.ArgumentTypeError(f"cannot read rules from {path}: {error}") from error
 
 
-def _query_name(name: str) -> str:
-    if name not in named_queries():
+def _query_named(queries: Mapping[str, Query], name: str) -> Query:
+    if name not in queries:
         raise argparse.ArgumentTypeError(f"no query is called {name!r}; the command 'list' shows all names")
-    return name
+    return queries[name]
 
 
-def _parser() -> argparse.ArgumentParser:
+def _parser(queries: Mapping[str, Query]) -> argparse.ArgumentParser:
     session = argparse.ArgumentParser(add_help=False)
     session.add_argument("--master", help="Spark master; leave it out under spark-submit")
     session.add_argument("--conf", type=_setting, action="append", default=[], metavar="KEY=VALUE")
@@ -102,7 +106,7 @@ def _parser() -> argparse.ArgumentParser:
     refresh.set_defaults(run=_refresh)
 
     query = commands.add_parser("query", parents=[session], help="run a named query on a data folder")
-    query.add_argument("name", type=_query_name)
+    query.add_argument("query", metavar="name", type=partial(_query_named, queries))
     query.add_argument("--data", required=True, help="the folder of input tables")
     query.add_argument("--output", help="a new folder to write the result to as Parquet, instead of showing it")
     query.add_argument("--rows", type=int, default=20, help="how many rows to show")
