@@ -10,9 +10,13 @@ from pyspark.sql import functions as F
 
 from hearthlake.llm.indicators import Ngrams, count_by_label
 from hearthlake.llm.probabilities import posteriors
+from hearthlake.llm.sieve import with_texts
 from hearthlake.llm.texts import Words, map_texts
 from hearthlake.storage.scratch import stored
 
+# The kinds of text that quality and toxicity labels tell apart, and their usual shares of a training mix.
+DOMAIN_WEIGHTS = {"clean": 0.90, "low_quality": 0.07, "toxic": 0.03}
+
 _NGRAMS = Ngrams(word_sizes=(1,), shape_sizes=(3,))
 # A feature counts only if its chi-squared statistic exceeds this per degree of freedom. In a long text, the
 # chance leanings of thousands of rare words would otherwise drown the few that tell domains apart.
@@ -58,3 +62,13 @@ def fit_domain_classifier(labelled: DataFrame, domains: Sequence[str]) -> Domain
     weights[telling] = np.log(counts[telling] / expected[telling])
     with np.errstate(divide="ignore"):
         return DomainClassifier(tuple(domains), np.log(sizes / sizes.sum()), weights)
+
+
+def fit_label_domains(documents: DataFrame, labels: DataFrame) -> DomainClassifier:
+    """A classifier for the keys of `DOMAIN_WEIGHTS`, from the `quality` and `toxic` marks of some `doc_id`s.
+
+    Labels that leave the domain open are not used.
+    """
+    domain = "CASE WHEN toxic = 1 THEN 'toxic' WHEN quality = 0 THEN 'low_quality' WHEN quality = 1 THEN 'clean' END"
+    domains = labels.select("doc_id", F.expr(domain).alias("domain")).distinct()
+    return fit_domain_classifier(with_texts(domains, documents), list(DOMAIN_WEIGHTS))

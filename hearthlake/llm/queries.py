@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hearthlake.llm.byte_bpe import ByteBpe
-from hearthlake.llm.domains import DomainClassifier, fit_domain_classifier
+from hearthlake.llm.domains import DOMAIN_WEIGHTS, fit_label_domains
 from hearthlake.llm.exact_duplicates import exact_groups, normalized
 from hearthlake.llm.expressions import in_fold
 from hearthlake.llm.language import fit_language_model, identify_languages
@@ -25,9 +25,6 @@ from hearthlake.llm.vocabulary import read_ranks
 from hearthlake.sources.tables import read_table
 from hearthlake.storage.scratch import stored
 
-# The kinds of text that the table `labels` tells apart, and their shares of a training mix.
-DOMAIN_WEIGHTS = {"clean": 0.90, "low_quality": 0.07, "toxic": 0.03}
-
 
 def top_k_search(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every twentieth vector, the 20 others with the highest inner product after quantizing to 64ths."""
@@ -113,10 +110,3 @@ def byte_bpe_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
         F.sha2(F.array_join(F.col("token_ids").cast("array<string>"), ","), 256).alias("ids_sha256"),
         F.sha2(tokenizer.decode(), 256).alias("decoded_sha256"),
     )
-
-
-def fit_label_domains(documents: DataFrame, labels: DataFrame) -> DomainClassifier:
-    """A classifier for the keys of `DOMAIN_WEIGHTS`. Labels that leave the domain open are not used."""
-    domain = "CASE WHEN toxic = 1 THEN 'toxic' WHEN quality = 0 THEN 'low_quality' WHEN quality = 1 THEN 'clean' END"
-    domains = labels.select("doc_id", F.expr(domain).alias("domain")).distinct()
-    return fit_domain_classifier(with_texts(domains, documents), list(DOMAIN_WEIGHTS))
