@@ -181,7 +181,9 @@ def _move_files(store: FileSystem, folder: str, batch: pa.RecordBatch) -> None:
         if store.get_file_info(f"{folder}/{path}").type == FileType.File:
             target = f"{folder}/{LOADED_FOLDER}/{path}"
             store.create_dir(target.rsplit("/", 1)[0])
-            store.move(f"{folder}/{path}", target)
+            # A path that was delivered again must not overwrite its first delivery.
+            is_taken = store.get_file_info(target).type != FileType.NotFound
+            store.move(f"{folder}/{path}", f"{target}.{uuid4().hex}" if is_taken else target)
 
 
 def _relative_path(path: Column, root: str) -> Column:

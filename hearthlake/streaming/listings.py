@@ -82,7 +82,7 @@ def alert_on_price_drops(sightings: DataFrame, folder: str, min_drop_percent: in
     spark = sightings.sparkSession
     prices, load = sightings.select("listing_id", *RECENCY, "price"), ["listing_id", "ingestion_time"]
     state = KeyedTable(spark, f"{folder}/last_prices", prices.schema, ["listing_id"], buckets=LISTING_BUCKETS)
-    alerts = KeyedTable(spark, f"{folder}/alerts", _ALERTS, load)
+    alerts = KeyedTable(spark, f"{folder}/alerts", _ALERTS, load, buckets=LISTING_BUCKETS)
 
     def update(batch: DataFrame, label: str) -> None:
         known = state.read(before=label, only=batch.select("listing_id")).withColumn("is_known", F.lit(True))

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hearthlake.functions.dates import MICROS_PER_DAY
+from hearthlake.history.current_table import LISTING_BUCKETS
 from hearthlake.operators.joins import join_on_keys
 from hearthlake.operators.rules import Rule, passes_all
 from hearthlake.operators.timelines import with_later_min
@@ -34,7 +35,8 @@ def track_recoveries(
     rejections = cleaned.where((F.col("listing_id") > 0) & ~passes_all(rules))
     events = _events(rejections, rejected=True).union(_events(validated, rejected=False))
     log = BatchFolder(spark, f"{folder}/events", partition_by=["rejected", "period"])
-    outcomes = KeyedTable(spark, f"{folder}/recoveries", _OUTCOMES, ["listing_id", "rejected_at"])
+    rejection = ["listing_id", "rejected_at"]
+    outcomes = KeyedTable(spark, f"{folder}/recoveries", _OUTCOMES, rejection, buckets=LISTING_BUCKETS)
     within = within_days * MICROS_PER_DAY
 
     def update(batch: DataFrame, label: str) -> None:
