@@ -21,6 +21,9 @@ _NGRAMS = Ngrams(word_sizes=(1,), shape_sizes=(3,))
 # A feature counts only if its chi-squared statistic exceeds this per degree of freedom. In a long text, the
 # chance leanings of thousands of rare words would otherwise drown the few that tell domains apart.
 _SIGNIFICANCE = 10.0
+# Features vote on how a neutral one divides among the domains. Without a limit, the features of one much-copied
+# text would decide that, and every ordinary word would seem to lean away from that text's domain.
+_MAX_VOTES = 20
 
 
 @dataclass(frozen=True)
@@ -53,8 +56,10 @@ def fit_domain_classifier(labelled: DataFrame, domains: Sequence[str]) -> Domain
     sizes = np.array([found.get(number, 0 if found else 1) for number in range(len(domains))])
     counts = count_by_label(examples, len(domains), _NGRAMS)
 
-    shares = (counts.sum(axis=0) + 1) / (counts.sum() + len(domains))
-    expected = (counts.sum(axis=1, keepdims=True) + 1) * shares
+    sightings = counts.sum(axis=1, keepdims=True)
+    votes = (counts / np.maximum(sightings / _MAX_VOTES, 1)).sum(axis=0) + 1
+    shares = votes / votes.sum()
+    expected = (sightings + 1) * shares
     counts += shares
     chi_squared = ((counts - expected) ** 2 / (expected + 1)).sum(axis=1)
     telling = chi_squared > _SIGNIFICANCE * max(1, np.count_nonzero(sizes) - 1)
