@@ -2,12 +2,12 @@
 
 SentencePiece merges characters, highest score first. So each byte is mapped to a character of its own, each
 piece is scored by its negative rank, and the model is written out directly, with normalisation switched off.
-Texts are cut into pre-tokens by a pattern, and each pre-token is encoded alone. Nothing is shuffled.
+Texts are cut into pre-tokens by a pattern, and a task encodes each distinct one of a slice once. Nothing is shuffled.
 """
 
+import codecs
 import struct
-from array import array
-from collections.abc import Iterator, Mapping
+from collections.abc import Callable, Iterator, Mapping
 
 import numpy as np
 import pyarrow as pa
@@ -18,21 +18,19 @@ import tokenizers
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from hearthlake.llm.ragged import offsets_of, slices_by_weight
+from hearthlake.llm.ragged import slices_by_weight
 from hearthlake.llm.texts import text_slices, whole_text
 
 # Contractions, letters, digits, other signs and white space: the split that the 50k vocabularies were built with.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 # Byte b stands in the model as the character U+0100 + b. None of these means anything to SentencePiece.
-_TO_MODEL = {byte: 0x100 + byte for byte in range(256)}
-_FROM_MODEL = {character: byte for byte, character in _TO_MODEL.items()}
+_TO_MODEL = "".join(chr(0x100 + byte) for byte in range(256))
+_FROM_MODEL = {ord(character): byte for byte, character in enumerate(_TO_MODEL)}
 
 # Characters that Unicode assigned lately or not at all. Regex libraries disagree on whether they are letters.
 _UNSETTLED_CHARACTER = r"[^\pL\pM\pN\pP\pS\pZ\p{Cc}\p{Cf}\p{Co}]"
 
-_CACHE_BYTES = 64 << 20
-_CACHE_ENTRY_BYTES = 160
 _IDS_PER_SLICE = 1 << 20
 
 
@@ -47,29 +45,33 @@ class ByteBpe:
 
     def encode(self, column: str = "text") -> Column:
         """The token ids of each whole text; none for a null or empty one. There are no special tokens."""
-
-        def encode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-            encoder = _Encoder(self.model, self.pattern)
-            for texts in batches:
-                for part in text_slices(texts):
-                    yield encoder.encode(texts[part])
-
-        # The mark keeps the optimiser from encoding a text once more for each use of its ids.
-        return F.arrow_udf(encode, "array<int>").asNondeterministic()(whole_text(column))
+        return self._of_texts(_Codec.encode, "array<int>", column)
 
     def decode(self, column: str = "token_ids") -> Column:
         """The bytes that each list of ids spells; null if the list is or holds null. An unknown id is an error."""
 
         def decode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-            pieces = _piece_bytes(self.model)
+            codec = _Codec(self.model, self.pattern)
             for lists in batches:
                 for part in slices_by_weight(np.diff(lists.offsets.to_numpy()), _IDS_PER_SLICE):
-                    ids = pa.concat_arrays([lists[part]])
-                    spelled = pa.ListArray.from_arrays(ids.offsets, pieces.take(ids.values), mask=ids.is_null())
-                    yield pc.binary_join(spelled, b"")
+                    yield codec.decode(pa.concat_arrays([lists[part]]))
 
         return F.arrow_udf(decode, "binary")(column)
 
+    def round_trip(self, column: str = "text") -> Column:
+        """A struct of each text's `token_ids` and the bytes `decoded` from them, both made in one Python process."""
+        return self._of_texts(_Codec.round_trip, "token_ids array<int>, decoded binary", column)
+
+    def _of_texts(self, method: Callable[["_Codec", pa.Array], pa.Array], return_type: str, column: str) -> Column:
+        def tokenize(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+            codec = _Codec(self.model, self.pattern)
+            for texts in batches:
+                for part in text_slices(texts):
+                    yield method(codec, texts[part])
+
+        # The mark keeps the optimiser from encoding a text once more for each use of its ids.
+        return F.arrow_udf(tokenize, return_type).asNondeterministic()(whole_text(column))
+
 
 def serialized_model(ranks: Mapping[bytes, int]) -> bytes:
     """A SentencePiece `ModelProto` in which each piece's id is its rank. The obligatory unknown piece comes last."""
@@ -84,49 +86,47 @@ def serialized_model(ranks: Mapping[bytes, int]) -> bytes:
     return b"".join([*pieces, unknown, trainer, normalizer])
 
 
-class _Encoder(dict):
-    """A task's encoder. As a dictionary it maps pre-tokens to packed ids, and forgets them all when it is full."""
+class _Codec:
+    """The model as a task has loaded it."""
 
     def __init__(self, model: bytes, pattern: str):
-        self.processor = sentencepiece.SentencePieceProcessor(model_proto=model)
-        self.unknown = self.processor.unk_id()
-        self.pattern = regex.compile(pattern)
+        self._processor = sentencepiece.SentencePieceProcessor(model_proto=model)
+        pieces = self._processor.id_to_piece(list(range(self._processor.unk_id())))
+        self._pieces = pa.array([piece.translate(_FROM_MODEL).encode("latin-1") for piece in pieces], pa.binary())
+        self._pattern = regex.compile(pattern)
         # Slower, but it shares its Unicode version with tiktoken.
-        self.careful_splitter = tokenizers.pre_tokenizers.Split(tokenizers.Regex(pattern), "removed", invert=True)
-        self.held_bytes = 0
+        self._careful_splitter = tokenizers.pre_tokenizers.Split(tokenizers.Regex(pattern), "removed", invert=True)
 
     def encode(self, texts: pa.Array) -> pa.Array:
         unsettled = pc.match_substring_regex(texts, _UNSETTLED_CHARACTER).to_pylist()
-        packed = [b"".join(map(self.__getitem__, parts)) for parts in map(self._split, texts.to_pylist(), unsettled)]
-        offsets = offsets_of(np.fromiter(map(len, packed), np.int64)) // 4
-        return pa.ListArray.from_arrays(offsets, np.frombuffer(b"".join(packed), np.int32))
+        parts = pa.array(map(self._split, texts.to_pylist(), unsettled), pa.list_(pa.binary()))
+        pre_tokens = parts.values.dictionary_encode()
+        ids = self._ids_of(pre_tokens.dictionary).take(pre_tokens.indices)
+        return pa.ListArray.from_arrays(ids.offsets.take(parts.offsets), ids.values)
+
+    def decode(self, lists: pa.Array) -> pa.Array:
+        spelled = pa.ListArray.from_arrays(lists.offsets, self._pieces.take(lists.values), mask=lists.is_null())
+        return pc.binary_join(spelled, b"")
+
+    def round_trip(self, texts: pa.Array) -> pa.Array:
+        ids = self.encode(texts)
+        return pa.StructArray.from_arrays([ids, self.decode(ids)], ["token_ids", "decoded"])
 
     def _split(self, text: str, unsettled: bool) -> list[str]:
         if unsettled:
-            return [part for part, _ in self.careful_splitter.pre_tokenize_str(text)]
-        return self.pattern.findall(text, concurrent=False)
-
-    def __missing__(self, pre_token: str) -> bytes:
-        if self.held_bytes > _CACHE_BYTES:
-            self.clear()
-            self.held_bytes = 0
-        mapped = _mapped(pre_token.encode())
-        # A pre-token that is a piece is taken whole, whether or not merges would arrive at it.
-        whole = self.processor.piece_to_id(mapped)
-        packed = array("i", self.processor.encode(mapped) if whole == self.unknown else [whole]).tobytes()
-        self[pre_token] = packed
-        self.held_bytes += _CACHE_ENTRY_BYTES + len(mapped) + len(packed)
-        return packed
-
+            return [part for part, _ in self._careful_splitter.pre_tokenize_str(text)]
+        return self._pattern.findall(text, concurrent=False)
 
-def _mapped(piece: bytes) -> str:
-    return piece.decode("latin-1").translate(_TO_MODEL)
+    def _ids_of(self, pre_tokens: pa.Array) -> pa.Array:
+        """A pre-token that is a piece is taken whole, whether or not merges would arrive at it."""
+        merged = self._processor.encode(list(map(_mapped, pre_tokens.to_numpy(zero_copy_only=False))), num_threads=1)
+        whole = pc.index_in(pre_tokens, self._pieces)
+        alone = pa.ListArray.from_arrays(np.arange(len(whole) + 1), whole.fill_null(0))
+        return pc.if_else(whole.is_valid(), alone, pa.array(merged, alone.type))
 
 
-def _piece_bytes(model: bytes) -> pa.Array:
-    processor = sentencepiece.SentencePieceProcessor(model_proto=model)
-    pieces = processor.id_to_piece(list(range(processor.unk_id())))
-    return pa.array([piece.translate(_FROM_MODEL).encode("latin-1") for piece in pieces], pa.binary())
+def _mapped(piece: bytes) -> str:
+    return codecs.charmap_decode(piece, "strict", _TO_MODEL)[0]
 
 
 def _varint(value: int) -> bytes:

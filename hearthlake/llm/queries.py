@@ -102,11 +102,11 @@ def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def byte_bpe_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's number of tokens, with digests of its ids and of what they decode to."""
-    tokenizer = ByteBpe(read_ranks())
-    encoded = read_table(spark, data_dir, "documents").select("doc_id", tokenizer.encode().alias("token_ids"))
+    coded = ByteBpe(read_ranks()).round_trip().alias("coded")
+    encoded = read_table(spark, data_dir, "documents").select("doc_id", coded).select("doc_id", "coded.*")
     return encoded.select(
         "doc_id",
         F.size("token_ids").cast("long").alias("n_tokens"),
         F.sha2(F.array_join(F.col("token_ids").cast("array<string>"), ","), 256).alias("ids_sha256"),
-        F.sha2(tokenizer.decode(), 256).alias("decoded_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
     )

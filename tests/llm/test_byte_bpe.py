@@ -3,7 +3,7 @@
 import pytest
 from pyspark.sql import functions as F
 
-from hearthlake.llm import byte_bpe, queries
+from hearthlake.llm import queries
 from hearthlake.llm.byte_bpe import ByteBpe
 from tests.llm import brute_force
 from tests.llm.support import prose
@@ -28,8 +28,7 @@ def round_trip(documents, ranks):
     return [row[1:] for row in sorted(tuples(encoded.select("*", tokenizer.decode())))]
 
 
-def test_odd_texts_encode_like_tiktoken_and_decode_to_themselves(frame, ranks, rng, monkeypatch):
-    monkeypatch.setattr(byte_bpe, "_CACHE_BYTES", 100_000)
+def test_odd_texts_encode_like_tiktoken_and_decode_to_themselves(frame, ranks, rng):
     noise = ["".join(chr(rng.randrange(limit)) for _ in range(300)) for limit in (0x80, 0x800, 0xD800) * 20]
     texts = [*ODD_TEXTS, *ODD_TEXTS, *noise, prose(rng, 150_000)]
     encode = brute_force.bpe_encoder(ranks)
@@ -62,4 +61,4 @@ def test_the_corpus_is_encoded_once_and_like_tiktoken(spark, data_dir, corpus_te
         for number, text in corpus_texts.items()
     ]
     assert sorted(tuples(digests)) == sorted(expected)
-    assert final_plan(digests).count("encode(") == 1
+    assert final_plan(digests).count("tokenize(") == 1
