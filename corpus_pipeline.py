@@ -48,10 +48,15 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Each row's `token_ids`, none for a null text, with their number and whether they decode to the text."""
-    tokenizer = ByteBpe(read_ranks())
-    encoded = docs.select("doc_id", "lang", "source", whole_text().alias("text"), tokenizer.encode().alias("token_ids"))
-    round_trip = tokenizer.decode() == F.col("text").cast("binary")
-    return encoded.withColumns({"n_tokens": F.size("token_ids").cast("long"), "round_trip": round_trip}).drop("text")
+    coded = ByteBpe(read_ranks()).round_trip().alias("coded")
+    return docs.select("doc_id", "lang", "source", whole_text().alias("text"), coded).select(
+        "doc_id",
+        "lang",
+        "source",
+        "coded.token_ids",
+        F.size("coded.token_ids").cast("long").alias("n_tokens"),
+        (F.col("coded.decoded") == F.col("text").cast("binary")).alias("round_trip"),
+    )
 
 
 STAGES = [
