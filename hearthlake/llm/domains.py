@@ -9,8 +9,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hearthlake.llm.indicators import Ngrams, count_by_label
+from hearthlake.llm.labels import MAX_LABELS, labelled_texts
 from hearthlake.llm.probabilities import posteriors
-from hearthlake.llm.sieve import with_texts
 from hearthlake.llm.texts import Words, map_texts
 from hearthlake.storage.scratch import stored
 
@@ -69,11 +69,11 @@ def fit_domain_classifier(labelled: DataFrame, domains: Sequence[str]) -> Domain
         return DomainClassifier(tuple(domains), np.log(sizes / sizes.sum()), weights)
 
 
-def fit_label_domains(documents: DataFrame, labels: DataFrame) -> DomainClassifier:
+def fit_label_domains(documents: DataFrame, labels: DataFrame, max_labels: int = MAX_LABELS) -> DomainClassifier:
     """A classifier for the keys of `DOMAIN_WEIGHTS`, from the `quality` and `toxic` marks of some `doc_id`s.
 
-    Labels that leave the domain open are not used.
+    Labels that leave the domain open are not used, and of the others a sample of at most `max_labels`.
     """
     domain = "CASE WHEN toxic = 1 THEN 'toxic' WHEN quality = 0 THEN 'low_quality' WHEN quality = 1 THEN 'clean' END"
-    domains = labels.select("doc_id", F.expr(domain).alias("domain")).distinct()
-    return fit_domain_classifier(with_texts(domains, documents), list(DOMAIN_WEIGHTS))
+    domains = labels.select("doc_id", F.expr(domain).alias("domain"))
+    return fit_domain_classifier(labelled_texts(documents, domains, max_labels), list(DOMAIN_WEIGHTS))

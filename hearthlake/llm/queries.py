@@ -11,6 +11,7 @@ from hearthlake.llm.byte_bpe import ByteBpe
 from hearthlake.llm.domains import DOMAIN_WEIGHTS, fit_label_domains
 from hearthlake.llm.exact_duplicates import exact_groups, normalized
 from hearthlake.llm.expressions import in_fold
+from hearthlake.llm.labels import labelled_texts
 from hearthlake.llm.language import fit_language_model, identify_languages
 from hearthlake.llm.main_text import extract_main_text
 from hearthlake.llm.mixing import MixTargets, sampling_rates
@@ -19,7 +20,6 @@ from hearthlake.llm.near_links import Similarity
 from hearthlake.llm.quality import fit_quality_model, score_quality
 from hearthlake.llm.repeated_passages import remove_repeated_passages
 from hearthlake.llm.secret_scan import GENERIC_RULES, find_secrets
-from hearthlake.llm.sieve import with_texts
 from hearthlake.llm.top_k import quantized, top_k
 from hearthlake.llm.vocabulary import read_ranks
 from hearthlake.sources.tables import read_table
@@ -96,7 +96,7 @@ def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's chance of being good, by a model from which a fifth of the labels is held out."""
     documents, held_out = read_table(spark, data_dir, "documents"), in_fold(5, 0)
     labels = read_table(spark, data_dir, "labels").where(~held_out).select("doc_id", F.col("quality").alias("label"))
-    scores = score_quality(documents, fit_quality_model(with_texts(labels.distinct(), documents)))
+    scores = score_quality(documents, fit_quality_model(labelled_texts(documents, labels)))
     return scores.select("doc_id", held_out.alias("held_out"), "score", F.expr("int(score >= 0.3d) AS predicted"))
 
 

@@ -9,9 +9,10 @@ from pytest import approx
 
 from hearthlake.llm import queries
 from hearthlake.llm.domains import fit_domain_classifier
+from hearthlake.llm.labels import labelled_texts
 from hearthlake.llm.mixing import MixTargets, fit_rate_rule, mix, sampling_rates
 from tests.llm.support import SYLLABLES, kept_ids, prose
-from tests.support import records
+from tests.support import records, shuffled_columns, tuples
 
 DOMAINS = {"tales": SYLLABLES[:3], "figures": ("1", "2", "+")}
 SOURCED = "doc_id long, text string, source string"
@@ -33,6 +34,14 @@ def totals(rows, weight="rate"):
     return sum(np.array(row["posteriors"]) * row["n_tokens"] * row[weight] for row in rows), by_source
 
 
+def test_labels_keep_to_their_bound_and_no_text_is_shuffled(spark, frame):
+    documents = frame((number, f"text {number}") for number in range(100))
+    labels = spark.createDataFrame([(n, n % 2) for n in range(90)] * 2 + [(95, None), (None, 1)], ["doc_id", "label"])
+    assert sorted(tuples(labelled_texts(documents, labels))) == [(n, f"text {n}", n % 2) for n in range(90)]
+    sample = labelled_texts(documents, labels, max_labels=40)
+    assert 10 < sample.count() <= 40 and not any("text#" in columns for columns in shuffled_columns(sample))
+
+
 def test_soft_memberships_reach_their_targets_with_rates_at_both_bounds(spark):
     generator = np.random.default_rng(5)
     rows = [("ab"[n % 3 == 0], 1 + n % 9, generator.dirichlet([1, 0.5, 0.2]).tolist(), 0.0) for n in range(900)]
