@@ -16,6 +16,7 @@ from hearthlake.jobs.reconcile import row_counts
 from hearthlake.jobs.refresh import refresh_lakehouse
 from hearthlake.operators.rules import Rule
 from hearthlake.plans.quality import LISTING_RULES
+from hearthlake.schema import PAYLOAD_FIELDS, PayloadField
 from hearthlake.session import build_session
 from hearthlake.sources.registry import registered_sources
 
@@ -51,6 +52,8 @@ def _refresh(spark: SparkSession, options: argparse.Namespace) -> None:
         recheck_quarantine=options.recheck_quarantine,
         incremental=options.incremental,
         put_away=options.put_away,
+        fields=[*PAYLOAD_FIELDS, *options.extra_fields],
+        rebuild=options.rebuild,
     )
     row_counts(lake).show(truncate=False)
 
@@ -70,11 +73,11 @@ def _setting(text: str) -> tuple[str, str]:
     return key, value
 
 
-def _rules(path: str) -> list[Rule]:
+def _listed(kind: type, path: str) -> list:
     try:
-        return [Rule(**fields) for fields in json.loads(Path(path).read_text(encoding="utf-8"))]
+        return [kind(**fields) for fields in json.loads(Path(path).read_text(encoding="utf-8"))]
     except (OSError, TypeError, ValueError) as error:
-        raise argparse.ArgumentTypeError(f"cannot read rules from {path}: {error}") from error
+        raise argparse.ArgumentTypeError(f"cannot read {path}: {error}") from error
 
 
 def _query_named(queries: Mapping[str, Query], name: str) -> Query:
@@ -99,10 +102,16 @@ def _parser(queries: Mapping[str, Query]) -> argparse.ArgumentParser:
     refresh.add_argument("--run-time", type=datetime.fromisoformat, help="ISO time of the run (default: now)")
     refresh.add_argument("--catalog", help="the catalog of the tables (default: the session's)")
     refresh.add_argument("--prefix", default="", help="put before each namespace name, such as dev_")
-    refresh.add_argument("--rules", type=_rules, default=LISTING_RULES, help="a JSON file like the output of 'rules'")
+    refresh.add_argument(
+        "--rules", type=partial(_listed, Rule), default=LISTING_RULES, help="a JSON file like the output of 'rules'"
+    )
     refresh.add_argument("--recheck-quarantine", action="store_true", help="release held rows that now pass")
     refresh.add_argument("--incremental", action="store_true", help="do not read superseded sightings again")
     refresh.add_argument("--put-away", action="store_true", help="move loaded files out of the landing folders")
+    refresh.add_argument(
+        "--extra-fields", type=partial(_listed, PayloadField), default=[], help="a JSON list of key, column and type"
+    )
+    refresh.add_argument("--rebuild", action="store_true", help="first make all tables anew from the raw pages")
     refresh.set_defaults(run=_refresh)
 
     query = commands.add_parser("query", parents=[session], help="run a named query on a data folder")

@@ -3,7 +3,7 @@
 from collections.abc import Sequence
 from datetime import datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -12,10 +12,9 @@ from hearthlake.operators.rules import Rule
 from hearthlake.plans.current import RECENCY, current_listings, recency
 from hearthlake.plans.quality import LISTING_RULES, evaluate_rules, quarantined_rows, validated_rows
 from hearthlake.session import WIDE_ROW_SETTINGS, session_settings
-from hearthlake.storage import files
+from hearthlake.storage import files, scratch
 from hearthlake.storage.batches import BatchFolder
 from hearthlake.storage.keyed import KeyedTable
-from hearthlake.storage.scratch import new_folder
 
 # The buckets of a table with rows for every listing. A table keeps the number that it was created with.
 LISTING_BUCKETS = 16
@@ -51,12 +50,7 @@ class CurrentTable(KeyedTable):
         Of the stored table only the few compared columns are read, and only in the buckets of the load's listings.
         """
         if not self.has(label):
-            stored = self.read(only=load.select("listing_id")).select(
-                "listing_id",
-                "inserted_in",
-                "update_count",
-                F.struct(recency().alias("recency"), *self._remember).alias("previous"),
-            )
+            stored = self._as_previous(self.read(only=load.select("listing_id")))
             # A load need not come from whole files, so equally recent rows can differ; the dearest is taken.
             candidates = current_listings(load, tie_breaks=["price"])
             compared = candidates.join(stored, "listing_id", "left")
@@ -71,17 +65,38 @@ class CurrentTable(KeyedTable):
                 self.upsert(changes, label)
         return self.written_by(label)
 
-
-def merge_by_month(table: CurrentTable, sightings: DataFrame) -> None:
-    """Merge the sightings one UTC month of ingestion at a time, labelled by its first day. Finished months are skipped.
-
-    The sightings are split by month in one pass, so each merge reads its own month and no other.
-    """
+    def roll_back(self, is_withdrawn: Column, remaining: DataFrame) -> None:
+        """Replace each withdrawn row by its listing's latest `remaining` sighting, or delete it if there is none."""
+        suspects = scratch.stored(self.versions().where(is_withdrawn).select("listing_id"), "suspects")
+        stale = scratch.stored(self._as_previous(self.read(only=suspects).where(is_withdrawn)), "stale_listings")
+        if stale.isEmpty():
+            return
+        # The label sorts after the last load's and before that of any later one.
+        label = f"{self.last_label()}.b"
+        fallbacks = current_listings(remaining.join(stale, "listing_id", "left_semi"), tie_breaks=["price"])
+        changes = stale.join(fallbacks.withColumn("remains", F.lit(True)), "listing_id", "left")
+        changes = changes.withColumns({"merged_in": F.lit(label), "update_count": F.expr("update_count + 1")})
+        with session_settings(remaining.sparkSession, WIDE_ROW_SETTINGS):
+            self.upsert(changes, label, delete_where="remains IS NULL")
+
+    def _as_previous(self, rows: DataFrame) -> DataFrame:
+        previous = F.struct(recency().alias("recency"), *self._remember)
+        return rows.select("listing_id", "inserted_in", "update_count", previous.alias("previous"))
+
+
+def monthly_loads(sightings: DataFrame) -> dict[str, DataFrame]:
+    """The sightings of each UTC month of ingestion in order, by its first day. They are split in one pass."""
     spark = sightings.sparkSession
-    folder = new_folder(spark, "months")
+    folder = scratch.new_folder(spark, "months")
     sightings.withColumn("_month", utc_month("ingestion_time")).write.partitionBy("_month").parquet(folder)
-    for month in sorted(files.glob(spark, folder, "_month=*")):
-        table.merge(spark.read.schema(sightings.schema).parquet(month), month.rsplit("=", 1)[1])
+    months = sorted(files.glob(spark, folder, "_month=*"))
+    return {month.rsplit("=", 1)[1]: spark.read.schema(sightings.schema).parquet(month) for month in months}
+
+
+def merge_by_month(table: CurrentTable, sightings: DataFrame) -> None:
+    """Merge the `monthly_loads` one after another. Months that were finished before are skipped."""
+    for month, load in monthly_loads(sightings).items():
+        table.merge(load, month)
 
 
 def merge_delivery(

@@ -15,11 +15,12 @@ from hearthlake.jobs.tables import EXPECTATION_COUNTS, FLATTENED, RAW
 from hearthlake.operators.rules import Rule, failure_counts
 from hearthlake.plans.flatten import flatten_pages
 from hearthlake.plans.quality import RAW_EXPECTATIONS
+from hearthlake.schema import PAYLOAD_FIELDS, PayloadField
 from hearthlake.session import run_concurrently, session_settings
 from hearthlake.sources import landing
 from hearthlake.sources.registry import Source
 from hearthlake.storage import files
-from hearthlake.storage.batches import Batch
+from hearthlake.storage.batches import Batch, BatchFolder
 from hearthlake.storage.lakehouse import Lakehouse
 from hearthlake.streaming.flows import checkpoint_id, for_each_batch
 
@@ -44,7 +45,7 @@ def ingest_pages(
     """
     spark, schema = lake.spark, StructType.fromDDL(landing.RAW_COLUMNS)
     landing.create_landing_folders(spark, lake.landing_root, sources)
-    raw = lake.declare_batched(RAW, schema)
+    raw = declare_raw(lake)
     lake.declare_batched(EXPECTATION_COUNTS, from_arrow_schema(_COUNT_SCHEMA))
     earlier = raw.finished()
 
@@ -71,27 +72,39 @@ def ingest_pages(
         run_concurrently(spark, [partial(ingest, source) for source in sources])
 
 
-def put_away_loaded_files(lake: Lakehouse, source: Source) -> None:
-    """Move a source's loaded files out of its landing folder, and give its stream a new checkpoint.
+def reset_source(lake: Lakehouse, source: Source) -> None:
+    """Give a source's stream a new checkpoint. Its stored rows and the other sources stay as they are."""
+    files.make_folder(lake.spark, _checkpoint(lake, source, _rotations(lake, source) + 1))
+
+
+def put_away_loaded_files(lake: Lakehouse, source: Source, modified_before: datetime | None = None) -> None:
+    """Move a source's loaded files, or the older of them, out of its landing folder, and reset the source.
 
     Spark lists a landing folder on every run and remembers each file for as long as the checkpoint lives.
     Calling this now and then bounds both by the files that land in between. Files that are not loaded yet stay,
     however old they are. The step deletes nothing and is safe to repeat after a failure.
     """
-    files.make_folder(lake.spark, _checkpoint(lake, source, _rotations(lake, source) + 1))
+    reset_source(lake, source)
     loaded = lake.read(RAW).where(F.col("source_name") == source.name)
+    if modified_before is not None:
+        loaded = loaded.where(F.col("source_mod_time") < modified_before)
     landing.put_away(loaded, landing.source_root(lake.spark, lake.landing_root, source), source)
 
 
+def declare_raw(lake: Lakehouse) -> BatchFolder:
+    """Make sure that the catalog has the raw table."""
+    return lake.declare_batched(RAW, StructType.fromDDL(landing.RAW_COLUMNS))
+
+
 def import_archive(lake: Lakehouse, archive: DataFrame, registry: DataFrame, label: str = "archive") -> None:
     """Backfill the raw table from the archived files of registered sources, stamped on arrival. Once per label."""
-    lake.declare_batched(RAW, StructType.fromDDL(landing.RAW_COLUMNS))
+    declare_raw(lake)
     lake.append_batch(RAW, landing.archived_pages(archive, registry), label)
 
 
-def flatten_raw(lake: Lakehouse) -> None:
+def flatten_raw(lake: Lakehouse, fields: Sequence[PayloadField] = PAYLOAD_FIELDS) -> None:
     """Append the listings of all raw rows not yet flattened."""
-    lake.append_stream(FLATTENED, flatten_pages(lake.read_stream(RAW)))
+    lake.append_stream(FLATTENED, flatten_pages(lake.read_stream(RAW), fields))
 
 
 def expectation_report(

@@ -1,6 +1,6 @@
 """Gold: the listing master and the marts are rebuilt from all validated listings."""
 
-from collections.abc import Iterable
+from collections.abc import Callable, Collection
 from datetime import date
 from functools import partial
 
@@ -12,13 +12,37 @@ from hearthlake.session import WIDE_ROW_SETTINGS, run_concurrently, session_sett
 from hearthlake.storage.lakehouse import Lakehouse, Table
 
 
-def refresh_gold(lake: Lakehouse, validated: DataFrame, snapshot_date: date, marts: Iterable[Table] = MARTS) -> None:
-    """Replace the master, then the marts, which read the stored master side by side."""
-    with session_settings(lake.spark, WIDE_ROW_SETTINGS):
-        lake.replace(MASTER, listing_master(validated, snapshot_date))
-    master = lake.read(MASTER)
+class GoldRefreshError(RuntimeError):
+    """Some gold tables keep their last good contents. `statuses` and `errors` are by table name."""
+
+    def __init__(self, statuses: dict[str, str], errors: dict[str, Exception]):
+        super().__init__(", ".join(f"{name} {status}" for name, status in statuses.items() if status != "refreshed"))
+        self.statuses = statuses
+        self.errors = errors
+
 
-    def refresh_mart(table: Table) -> None:
-        lake.replace(table, MARTS[table](master))
+def refresh_gold(
+    lake: Lakehouse, validated: DataFrame, snapshot_date: date, marts: Collection[Table] = MARTS
+) -> dict[str, str]:
+    """Replace the master, then the marts, which read the stored master side by side.
 
-    run_concurrently(lake.spark, [partial(refresh_mart, table) for table in marts])
+    Each table ends `refreshed`, `failed`, or `skipped` because the master failed. One mart's failure does not
+    stop the others. The statuses are returned if all is well, and raised as a `GoldRefreshError` otherwise.
+    """
+    statuses, errors = {table.name: "skipped" for table in (MASTER, *marts)}, {}
+
+    def refresh(table: Table, rows: Callable[[], DataFrame]) -> None:
+        try:
+            lake.replace(table, rows())
+            statuses[table.name] = "refreshed"
+        except Exception as error:
+            statuses[table.name], errors[table.name] = "failed", error
+
+    with session_settings(lake.spark, WIDE_ROW_SETTINGS):
+        refresh(MASTER, partial(listing_master, validated, snapshot_date))
+    if not errors:
+        master = lake.read(MASTER)
+        run_concurrently(lake.spark, [partial(refresh, table, partial(MARTS[table], master)) for table in marts])
+    if errors:
+        raise GoldRefreshError(statuses, errors) from next(iter(errors.values()))
+    return statuses

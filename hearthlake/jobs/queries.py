@@ -1,19 +1,23 @@
 """The stages, alone and together, run on a data folder. Each query fills a new lakehouse and reads from that."""
 
-from functools import reduce
+from datetime import datetime
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from hearthlake.history.current_table import monthly_loads
 from hearthlake.jobs import bronze, silver, tables
 from hearthlake.jobs.gold import refresh_gold
 from hearthlake.jobs.reconcile import file_accounts, gold_totals, row_counts
-from hearthlake.jobs.refresh import load_new_files, refresh_lakehouse
-from hearthlake.periods import INTERIM_RUN_TIME, RUN_TIME, SNAPSHOT_DATE
+from hearthlake.jobs.refresh import load_new_files, rebuild_from_raw, refresh_lakehouse
+from hearthlake.jobs.withdrawal import BadLoads, withdraw_loads, withdrawal_report
+from hearthlake.periods import ARCHIVE_CUTOFF, INTERIM_RUN_TIME, RUN_TIME, SNAPSHOT_DATE, START_OF_JUNE, START_OF_MAY
 from hearthlake.plans.cleaning import CONVERSIONS, INSTANTS
 from hearthlake.plans.quality import LISTING_RULES, relax_rules
-from hearthlake.schema import SECONDARY_COLUMNS
-from hearthlake.sources.landing import restore_files
+from hearthlake.schema import PAYLOAD_FIELDS, SECONDARY_COLUMNS, PayloadField
+from hearthlake.session import run_concurrently
+from hearthlake.sources.landing import find_files, restore_files
 from hearthlake.sources.registry import Source, registered_sources
 from hearthlake.sources.tables import read_table, stream_table
 from hearthlake.storage.lakehouse import Lakehouse, Table
@@ -42,6 +46,13 @@ _MASTER_INPUTS_SHOWN = {
     "project_name",
 }
 
+# Fields that the site began to send after the schema was declared.
+_LATER_FIELDS = (
+    PayloadField("isBoosted", "is_boosted", "boolean"),
+    PayloadField("energyScore", "energy_score", "bigint"),
+    PayloadField("videoTour.seconds", "video_tour_seconds", "bigint"),
+)
+
 
 def _sources(spark: SparkSession, data_dir: str) -> list[Source]:
     return registered_sources(read_table(spark, data_dir, "source_registry"))
@@ -51,9 +62,9 @@ def _archive(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "landed_files")
 
 
-def _two_drops(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
-    """The files that had arrived by the interim run, and all others."""
-    archive, early = _archive(spark, data_dir), F.col("arrival_time") < INTERIM_RUN_TIME
+def _two_drops(spark: SparkSession, data_dir: str, first_run: datetime = INTERIM_RUN_TIME) -> tuple[DataFrame, ...]:
+    """The files that had arrived by the first run, and all others."""
+    archive, early = _archive(spark, data_dir), F.col("arrival_time") < first_run
     return archive.where(early), archive.where(~early)
 
 
@@ -114,6 +125,50 @@ def end_to_end_incremental(spark: SparkSession, data_dir: str) -> DataFrame:
     return lake.read(tables.CITY_SUMMARY)
 
 
+def end_to_end_schema_upgrade(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run the job, declare three more fields and backfill them from the raw pages, load the rest, and show them."""
+    lake, sources, fields = Lakehouse.scratch(spark), _sources(spark, data_dir), PAYLOAD_FIELDS + _LATER_FIELDS
+    early, late = _two_drops(spark, data_dir, START_OF_JUNE)
+    restore_files(early, lake.landing_root)
+    refresh_lakehouse(spark, lake.root, sources, START_OF_JUNE, lake.catalog, lake.prefix)
+    rebuild_from_raw(lake, START_OF_JUNE, fields=fields)
+    refresh_gold(lake, lake.read(tables.VALIDATED), START_OF_JUNE.date())
+    restore_files(late, lake.landing_root)
+    refresh_lakehouse(spark, lake.root, sources, RUN_TIME, lake.catalog, lake.prefix, fields=fields)
+
+    shown = ("listing_id", "source_file_path", "ingestion_time", "price", *(field.column for field in _LATER_FIELDS))
+    sightings = lake.read(tables.VALIDATED).groupBy("listing_id").agg(F.count("*").alias("sighting_count"))
+    return lake.read(tables.MASTER).select(*shown).join(sightings, "listing_id")
+
+
+def landing_archive_and_reset(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where each file lies and how often it is stored, when older ones are put away between two runs."""
+    lake, sources = Lakehouse.scratch(spark), _sources(spark, data_dir)
+    early, late = _two_drops(spark, data_dir)
+    restore_files(early, lake.landing_root)
+    bronze.ingest_pages(lake, sources, INTERIM_RUN_TIME)
+    run_concurrently(spark, [partial(bronze.put_away_loaded_files, lake, source, ARCHIVE_CUTOFF) for source in sources])
+    restore_files(late, lake.landing_root)
+    bronze.ingest_pages(lake, sources, RUN_TIME)
+
+    run_no = F.when(F.min("ingestion_time") == INTERIM_RUN_TIME, 1).otherwise(2)
+    by_file = lake.read(tables.RAW).groupBy(F.col("source_file_path").alias("file_path"))
+    loads = by_file.agg(F.count("*").alias("stored_rows"), run_no.alias("loaded_in_run"))
+    found = find_files(_archive(spark, data_dir), lake.landing_root)
+    return found.join(loads, "file_path", "left").fillna(0, "stored_rows")
+
+
+def retract_bad_loads(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store the history and its current listings, withdraw the object store's May loads, and show the effect."""
+    lake, history = Lakehouse.scratch(spark), read_table(spark, data_dir, "listing_history")
+    lake.declare_batched(tables.VALIDATED, history.schema)
+    months = monthly_loads(history).items()
+    run_concurrently(spark, [partial(lake.append_batch, tables.VALIDATED, load, month) for month, load in months])
+    silver.update_current_listings(lake)
+    withdraw_loads(lake, BadLoads("object_store", START_OF_MAY, START_OF_JUNE))
+    return withdrawal_report(lake)
+
+
 def landing_to_silver_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream all files through to silver, and account for the listings of each."""
     lake = _landed(spark, data_dir)

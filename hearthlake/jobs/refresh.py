@@ -5,12 +5,13 @@ from datetime import datetime, timezone
 
 from pyspark.sql import SparkSession
 
-from hearthlake.jobs.bronze import flatten_raw, ingest_pages, put_away_loaded_files
+from hearthlake.jobs.bronze import declare_raw, flatten_raw, ingest_pages, put_away_loaded_files
 from hearthlake.jobs.gold import refresh_gold
 from hearthlake.jobs.silver import clean_stream, replay_quarantine, route_stream, update_current_listings
-from hearthlake.jobs.tables import CLEANED, FLATTENED, VALIDATED
+from hearthlake.jobs.tables import CLEANED, FLATTENED, QUARANTINE, VALIDATED
 from hearthlake.operators.rules import Rule
 from hearthlake.plans.quality import LISTING_RULES
+from hearthlake.schema import PAYLOAD_FIELDS, PayloadField
 from hearthlake.sources.registry import Source
 from hearthlake.storage.lakehouse import Lakehouse
 
@@ -26,6 +27,8 @@ def refresh_lakehouse(
     recheck_quarantine: bool = False,
     incremental: bool = False,
     put_away: bool = False,
+    fields: Sequence[PayloadField] = PAYLOAD_FIELDS,
+    rebuild: bool = False,
 ) -> Lakehouse:
     """Set up what is missing and run all stages in order. Safe to repeat, also after a failure.
 
@@ -38,12 +41,16 @@ def refresh_lakehouse(
 
     With `put_away`, the run ends by moving loaded files out of the lakehouse's own landing folders, which keeps
     later runs from listing and remembering them. Sources that are read in place are left as they are.
+
+    `fields` declares the payload. The first run with other fields must `rebuild` the tables from the raw pages.
     """
     run_time = run_time or datetime.now(timezone.utc)
     run_time = run_time.astimezone(timezone.utc) if run_time.tzinfo else run_time.replace(tzinfo=timezone.utc)
     lake = Lakehouse(spark, root, catalog, prefix)
     lake.create_namespaces()
-    load_new_files(lake, sources, run_time, rules)
+    if rebuild:
+        rebuild_from_raw(lake, run_time, rules, fields)
+    load_new_files(lake, sources, run_time, rules, fields)
     if recheck_quarantine:
         replay_quarantine(lake, rules, run_time)
     sightings = update_current_listings(lake) if incremental else lake.read(VALIDATED)
@@ -56,10 +63,37 @@ def refresh_lakehouse(
 
 
 def load_new_files(
-    lake: Lakehouse, sources: Sequence[Source], run_time: datetime | None = None, rules: Sequence[Rule] = LISTING_RULES
+    lake: Lakehouse,
+    sources: Sequence[Source],
+    run_time: datetime | None = None,
+    rules: Sequence[Rule] = LISTING_RULES,
+    fields: Sequence[PayloadField] = PAYLOAD_FIELDS,
 ) -> None:
     """Run the four streaming stages, each on the table that the one before has stored."""
     ingest_pages(lake, sources, run_time)
-    flatten_raw(lake)
+    _refine_new_pages(lake, run_time, rules, fields)
+
+
+def rebuild_from_raw(
+    lake: Lakehouse,
+    run_time: datetime | None = None,
+    rules: Sequence[Rule] = LISTING_RULES,
+    fields: Sequence[PayloadField] = PAYLOAD_FIELDS,
+) -> None:
+    """Make the flattened and silver tables anew from the stored raw pages, after new fields or a lost checkpoint.
+
+    No landed file is read, and rows keep their ingestion time. Readers see the old tables until the new ones
+    are complete, and later runs resume from where the rebuild ended.
+    """
+    draft = lake.begin_build()
+    declare_raw(draft)
+    _refine_new_pages(draft, run_time, rules, fields)
+    lake.adopt(draft, FLATTENED, CLEANED, VALIDATED, QUARANTINE)
+
+
+def _refine_new_pages(
+    lake: Lakehouse, run_time: datetime | None, rules: Sequence[Rule], fields: Sequence[PayloadField]
+) -> None:
+    flatten_raw(lake, fields)
     clean_stream(lake, lake.read_stream(FLATTENED))
     route_stream(lake, lake.read_stream(CLEANED), run_time, rules)

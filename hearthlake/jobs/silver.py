@@ -42,7 +42,13 @@ def route_stream(
         run_concurrently(lake.spark, writes)
 
     with session_settings(lake.spark, WIDE_ROW_SETTINGS):
-        for_each_batch(evaluated, lake.checkpoint("silver_routing"), lake.location(VALIDATED), store)
+        for_each_batch(evaluated, lake.checkpoint(lake.in_build("silver_routing")), lake.location(VALIDATED), store)
+
+
+def current_table(lake: Lakehouse) -> CurrentTable:
+    """The table of current listings that `update_current_listings` keeps; empty if that never ran."""
+    folder = f"{lake.root}/silver/{lake.in_build('current_listings')}"
+    return CurrentTable(lake.spark, folder, lake.read(VALIDATED).schema)
 
 
 def update_current_listings(lake: Lakehouse) -> DataFrame:
@@ -50,9 +56,8 @@ def update_current_listings(lake: Lakehouse) -> DataFrame:
 
     Gold comes out the same from it as from all validated rows, without reading the superseded sightings again.
     """
-    validated, folder = lake.read_stream(VALIDATED), f"{lake.root}/silver/current_listings"
-    current = CurrentTable(lake.spark, folder, validated.schema)
-    for_each_batch(validated, lake.checkpoint("current_listings"), folder, current.merge)
+    validated, current = lake.read_stream(VALIDATED), current_table(lake)
+    for_each_batch(validated, lake.checkpoint(lake.in_build("current_listings")), current.path, current.merge)
     return current.read().selectExpr(*validated.columns)
 
 

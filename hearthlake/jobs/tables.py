@@ -5,15 +5,19 @@ from hearthlake.storage.lakehouse import Table
 
 RAW = Table("bronze", "bronze_raw", "The untouched text of each landed page, with file metadata and source tags.")
 EXPECTATION_COUNTS = Table("bronze", "expectation_counts", "Raw rows that met and broke each expectation, per batch.")
-FLATTENED = Table("bronze", "bronze_flattened", "The listings of all pages, as scraped.")
+FLATTENED = Table("bronze", "bronze_flattened", "The listings of all pages, as scraped.", rebuilt=True)
 RESCUED_FIELDS = Table("bronze", "rescued_fields", "Listing fields that the declared schema cannot hold.")
 
-CLEANED = Table("silver", "silver_cleaned", "Every flattened listing, cleaned and typed.")
-VALIDATED = Table("silver", "silver_validated", "Cleaned listings that pass every rule.", {"layer": "validated"})
-QUARANTINE = Table(
-    "silver", "silver_quarantine", "Cleaned listings held back, with the rules they fail.", {"layer": "quarantine"}
-)
-RECHECKS = Table("silver", "quarantine_rechecks", "Each replay's verdict on each row that was in quarantine.")
+
+def _silver(name: str, comment: str, **properties: str) -> Table:
+    return Table("silver", name, comment, properties, rebuilt=True)
+
+
+CLEANED = _silver("silver_cleaned", "Every flattened listing, cleaned and typed.")
+VALIDATED = _silver("silver_validated", "Cleaned listings that pass every rule.", layer="validated")
+QUARANTINE = _silver("silver_quarantine", "Cleaned listings held back, with the rules they fail.", layer="quarantine")
+RECHECKS = _silver("quarantine_rechecks", "Each replay's verdict on each row that was in quarantine.")
+WITHDRAWN = _silver("withdrawn_listings", "Validated listings that came with loads later found to be bad.")
 
 
 def _gold(name: str, comment: str, **properties: str) -> Table:

@@ -1,17 +1,18 @@
 """From raw pages to one row per listing. Works on streams and batches, without a shuffle."""
 
+from collections import defaultdict
+from collections.abc import Mapping, Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hearthlake.functions.json_values import STRICT_JSON, is_valid_json
-from hearthlake.schema import FILE_COLUMNS, LISTINGS_KEY, PAYLOAD_FIELDS
-
-LISTING_TYPE = "struct<" + ", ".join(f"`{field.key}`: {field.type}" for field in PAYLOAD_FIELDS) + ">"
+from hearthlake.schema import FILE_COLUMNS, LISTINGS_KEY, PAYLOAD_FIELDS, PayloadField
 
 _RAW_TO_FILE_COLUMN = {"source_mod_time": "source_file_modification_time", "city": "source_city"}
 
 
-def parse_pages(raw: DataFrame) -> DataFrame:
+def parse_pages(raw: DataFrame, fields: Sequence[PayloadField] = PAYLOAD_FIELDS) -> DataFrame:
     """Add `listings`, the page's listings under the declared schema; null if the page has no readable list.
 
     A value of the wrong type nulls only its field. The parser reports that just as it reports broken
@@ -19,7 +20,7 @@ def parse_pages(raw: DataFrame) -> DataFrame:
     """
     page = F.from_json(
         "raw_json",
-        f"`{LISTINGS_KEY}` array<{LISTING_TYPE}>, _complaint string",
+        f"`{LISTINGS_KEY}` array<{_object_type({field.key: field.type for field in fields})}>, _complaint string",
         {**STRICT_JSON, "columnNameOfCorruptRecord": "_complaint"},
     )
     readable = F.col("_page._complaint").isNull() | is_valid_json(F.col("raw_json"))
@@ -27,8 +28,19 @@ def parse_pages(raw: DataFrame) -> DataFrame:
     return raw.withColumn("_page", page).withColumn("listings", listings).drop("_page")
 
 
-def flatten_pages(raw: DataFrame) -> DataFrame:
-    """One row per listing, with 8 file and 68 listing columns. A page without listings leaves one empty row."""
-    pages = parse_pages(raw).withColumnsRenamed(_RAW_TO_FILE_COLUMN)
+def flatten_pages(raw: DataFrame, fields: Sequence[PayloadField] = PAYLOAD_FIELDS) -> DataFrame:
+    """One row per listing, with 8 file columns and one for each field. A page without listings leaves one empty row."""
+    pages = parse_pages(raw, fields).withColumnsRenamed(_RAW_TO_FILE_COLUMN)
     listings = pages.select(*FILE_COLUMNS, F.inline_outer("listings"))
-    return listings.toDF(*FILE_COLUMNS, *(field.column for field in PAYLOAD_FIELDS))
+    values = (f"`{field.key.replace('.', '`.`')}` AS `{field.column}`" for field in fields)
+    return listings.selectExpr(*FILE_COLUMNS, *values)
+
+
+def _object_type(types: Mapping[str, str]) -> str:
+    """The SQL type of a JSON object, from the types of its values by their dotted keys."""
+    members = defaultdict(dict)
+    for key, sql_type in types.items():
+        outer, _, inner = key.partition(".")
+        members[outer][inner] = sql_type
+    typed = (f"`{key}`: {inner.get('') or _object_type(inner)}" for key, inner in members.items())
+    return f"struct<{', '.join(typed)}>"

@@ -4,7 +4,7 @@ from typing import NamedTuple
 
 
 class PayloadField(NamedTuple):
-    """A key of a listing's JSON object, with the table column that it fills."""
+    """A key of a listing's JSON object, with the table column that it fills. `a.b` is the key b inside a."""
 
     key: str
     column: str

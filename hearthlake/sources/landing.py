@@ -102,6 +102,22 @@ def put_away(loaded: DataFrame, root: str, source: Source) -> None:
     _run_on_executors(checkpointed(landed.join(loaded, "source_file_path", "left_semi")), _move_files, root)
 
 
+def find_files(paths: DataFrame, root: str) -> DataFrame:
+    """For each `file_path`, whether the file lies in the `landing` or the `archive` location, and its size there."""
+    prefixes = {"landing": "", "archive": f"{LOADED_FOLDER}/"}
+
+    def look(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        store, folder = _open_store(root)
+        for batch in batches:
+            for location, prefix in prefixes.items():
+                found = store.get_file_info([f"{folder}/{prefix}{path}" for path in batch["file_path"].to_pylist()])
+                sizes = pa.array([file.size for file in found], pa.int64())
+                columns = {"file_path": batch["file_path"], "location": [location] * len(found), "size_bytes": sizes}
+                yield pa.record_batch(columns).drop_null()
+
+    return paths.select("file_path").mapInArrow(look, "file_path string, location string, size_bytes bigint")
+
+
 def archived_pages(archive: DataFrame, registry: DataFrame) -> DataFrame:
     """The raw rows that ingestion would have stored, had it loaded each archived file on arrival."""
     pages = archive.where(F.col("file_path").endswith(PAGE_SUFFIX) & (F.col("content") != ""))
@@ -137,6 +153,10 @@ def is_mounted(root: str) -> bool:
     return urlparse(root).scheme == "file"
 
 
+def _open_store(root: str) -> tuple[FileSystem, str]:
+    return (LocalFileSystem(), root.removeprefix("file:")) if root.startswith("file:") else FileSystem.from_uri(root)
+
+
 def _run_on_executors(rows: DataFrame, handle: Callable[[FileSystem, str, pa.RecordBatch], None], root: str) -> None:
     """Call `handle(store, folder, batch)` in tasks, which on a mount first make sure that it is the same mount."""
     mount = root.removeprefix("file:") if is_mounted(root) else None
@@ -145,7 +165,7 @@ def _run_on_executors(rows: DataFrame, handle: Callable[[FileSystem, str, pa.Rec
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         if mount and not os.path.isdir(probe):
             raise OSError(f"{root} is not shared by all executors.")
-        store, folder = (LocalFileSystem(), mount) if mount else FileSystem.from_uri(root)
+        store, folder = _open_store(root)
         for batch in batches:
             handle(store, folder, batch)
         yield from ()

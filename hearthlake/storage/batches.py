@@ -13,6 +13,7 @@ from hearthlake.storage import files
 GENERATION = "generation"
 BATCH_LABEL = "batch_label"
 
+_REVISED = ".r"
 _LABEL = re.compile(r"[\w.-]+", re.ASCII)
 _BATCH_PATH = re.compile(rf"/{GENERATION}=(\d+)/{BATCH_LABEL}=([^/]+)(/_SUCCESS)?$")
 
@@ -68,7 +69,8 @@ class BatchFolder:
     def live(self, before: str | None = None) -> list[Batch]:
         """The batches that make up the table, or that did so ahead of the label `before`."""
         batches = [batch for batch in self.finished() if before is None or batch.label < before]
-        return [batch for batch in batches if batch.generation == batches[-1].generation]
+        hidden = {batch.label.removesuffix(_REVISED) for batch in batches if batch.label.endswith(_REVISED)}
+        return [batch for batch in batches if batch.generation == batches[-1].generation and batch.label not in hidden]
 
     def write(self, rows: DataFrame, label: str, replace: bool = False) -> bool:
         """Add a batch, or replace the table by it. Returns False, doing nothing, if the label was taken."""
@@ -79,6 +81,10 @@ class BatchFolder:
         self._store(rows, Batch(self.live_generation() + int(replace), label))
         return True
 
+    def revise(self, rows: DataFrame, label: str) -> None:
+        """Put other rows in the place of one live batch, which is hidden the moment they are complete."""
+        self.write(rows, label + _REVISED)
+
     def consume(self, rows: DataFrame, label: str, replace: bool = False) -> None:
         """Like `write`, but computes a repeated batch too, without which a stateful stream cannot save its state."""
         if not self.write(rows, label, replace):

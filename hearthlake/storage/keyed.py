@@ -37,6 +37,7 @@ class KeyedTable:
         buckets: int = 1,
     ):
         self.schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
+        self.path = path
         self.keys = list(keys)
         self.max_batches = max_batches
         self.buckets = buckets
@@ -49,6 +50,10 @@ class KeyedTable:
         """Whether the upsert of this label has finished."""
         return self._folder.has(label)
 
+    def last_label(self) -> str:
+        """The label of the latest upsert, of which there must be one."""
+        return self._folder.live()[-1].label
+
     def read(self, before: str | None = None, only: DataFrame | None = None) -> DataFrame:
         """The table as it is, or as it was ahead of the upsert labelled `before`.
 
@@ -93,10 +98,10 @@ class KeyedTable:
         for batch in reversed(batches):
             if not open_buckets:
                 break
-            for path in files.glob(self._folder.spark, f"{self._folder.path}/{batch.partition}", "bucket_of_*/*"):
+            for path in files.glob(self._folder.spark, f"{self.path}/{batch.partition}", "bucket_of_*/*"):
                 count, bucket, whole = _BUCKET_PATH.search(path).groups()
                 if int(count) != self.buckets:
-                    raise ValueError(f"{self._folder.path} has {count} buckets, not {self.buckets}.")
+                    raise ValueError(f"{self.path} has {count} buckets, not {self.buckets}.")
                 if int(bucket) in open_buckets:
                     chains.setdefault(int(bucket), []).append(batch)
                     if whole == "true":

@@ -1,9 +1,12 @@
 """Catalog tables in the raw, bronze, silver and gold namespaces."""
 
+import re
+import zlib
 from collections.abc import Mapping
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from hearthlake.session import WIDE_ROW_SETTINGS, session_settings
@@ -20,12 +23,13 @@ _VERSION = "version_"
 
 @dataclass(frozen=True, eq=False)
 class Table:
-    """Where a table belongs and how the catalog describes it."""
+    """Where a table belongs and how the catalog describes it. One that is `rebuilt` belongs to a build."""
 
     layer: str
     name: str
     comment: str
     properties: Mapping[str, str] = field(default_factory=dict)
+    rebuilt: bool = False
 
 
 class Lakehouse:
@@ -33,6 +37,9 @@ class Lakehouse:
 
     Tables are external Parquet tables named `<catalog>.<prefix><layer>.<name>`. All state lies under the
     root, so a session whose catalog is not persistent picks it up again on its next refresh, or by `attach`.
+
+    The tables between the raw table and gold form a *build*, together with their checkpoints. A new build is made
+    beside the one in use, and takes its place only when it is complete.
     """
 
     def __init__(self, spark: SparkSession, root: str, catalog: str | None = None, prefix: str = ""):
@@ -40,6 +47,7 @@ class Lakehouse:
         self.root = files.qualified(spark, root)
         self.catalog = catalog or spark.catalog.currentCatalog()
         self.prefix = prefix
+        self.build = max(self._builds("complete"), default=0)
 
     @classmethod
     def scratch(cls, spark: SparkSession, catalog: str | None = None) -> "Lakehouse":
@@ -64,7 +72,27 @@ class Lakehouse:
 
     def location(self, table: Table) -> str:
         """The folder of a table."""
-        return f"{self.root}/{table.layer}/{table.name}"
+        return f"{self.root}/{table.layer}/{self._folder_name(table)}"
+
+    def in_build(self, name: str) -> str:
+        """What a table's folder or a flow is called in this build."""
+        return f"{name}+{self.build}" if self.build else name
+
+    def begin_build(self) -> "Lakehouse":
+        """A new, empty build, with namespaces of its own so that readers go on seeing the one in use."""
+        number = max(self._builds("begun"), default=0) + 1
+        files.make_folder(self.spark, f"{self.root}/builds/{number}.begun")
+        draft = Lakehouse(self.spark, self.root, self.catalog, f"{self.prefix}build{number}_")
+        draft.build = number
+        draft.create_namespaces()
+        return draft
+
+    def adopt(self, draft: "Lakehouse", *tables: Table) -> None:
+        """Put a complete build to use and show its tables. The earlier build stays on storage."""
+        files.make_folder(self.spark, f"{self.root}/builds/{draft.build}.complete")
+        self.build = draft.build
+        for table in tables:
+            self._show(table, self.spark.table(draft.name(table)), self.location(table))
 
     def checkpoint(self, flow: str) -> str:
         """The folder in which a stream keeps its progress."""
@@ -82,12 +110,7 @@ class Lakehouse:
         for table in tables:
             versions = files.glob(self.spark, self.location(table), f"{_VERSION}*/_SUCCESS")
             folder = max(versions).removesuffix("/_SUCCESS") if versions else self.location(table)
-            rows = self.spark.read.parquet(folder)
-            if BATCH_LABEL in rows.columns:
-                self.declare_batched(table, rows.drop(GENERATION, BATCH_LABEL).schema)
-                self.publish(table)
-            else:
-                self._point_at(table, rows, folder)
+            self._show(table, self.spark.read.parquet(folder), folder)
 
     def read(self, table: Table) -> DataFrame:
         """A stored table as a batch."""
@@ -98,9 +121,13 @@ class Lakehouse:
 
         A backlog comes in micro-batches of `batch_bytes`, so that a failure repeats only one of them.
         """
-        BatchFolder(self.spark, self.location(table)).hide_unfinished()
+        folder = BatchFolder(self.spark, self.location(table))
+        folder.hide_unfinished()
         reader = self.spark.readStream.options(**ANY_FILE_AGE, maxBytesPerTrigger=batch_bytes)
-        return reader.table(self.name(table)).drop(GENERATION, BATCH_LABEL)
+        rows = reader.table(self.name(table))
+        if superseded := set(folder.finished()) - set(folder.live()):
+            rows = rows.where(~F.col(BATCH_LABEL).isin([batch.label for batch in superseded]))
+        return rows.drop(GENERATION, BATCH_LABEL)
 
     def replace(self, table: Table, rows: DataFrame) -> None:
         """Replace a table's rows all at once. Its catalog entry is kept unless the columns have changed.
@@ -116,11 +143,15 @@ class Lakehouse:
 
     def append_stream(self, table: Table, stream: DataFrame) -> None:
         """Append what is new in a stream, exactly once, to a table that has no other writer."""
+        columns = f"{self.location(table)}/_columns_{zlib.crc32(repr(stream.dtypes).encode()):08x}"
+        if set(files.glob(self.spark, self.location(table), "_columns_*")) - {columns}:
+            raise ValueError(f"{self.name(table)} was written with other columns. Rebuild it to change them.")
+        files.make_folder(self.spark, columns)
         if not self._is_declared(table):
             self._create(table, stream.schema, self.location(table))
         writer = stream.writeStream.format("parquet").option("path", self.location(table))
         with session_settings(self.spark, WIDE_ROW_SETTINGS):
-            run_to_end(self.spark, writer, self.checkpoint(table.name), self.location(table))
+            run_to_end(self.spark, writer, self.checkpoint(self._folder_name(table)), self.location(table))
         self.spark.catalog.refreshTable(self.name(table))
 
     def declare_batched(self, table: Table, schema: StructType) -> BatchFolder:
@@ -155,15 +186,35 @@ class Lakehouse:
             self.spark.sql(f"ALTER TABLE {name} ADD {' '.join(map(_partition, unlisted))}")
 
     def _is_declared(self, table: Table) -> bool:
-        """Whether the catalog has the table. A namesake that is stored elsewhere is refused, never overwritten."""
+        """Whether the catalog has the table. The entry of an earlier build is let go, which leaves its files.
+
+        A namesake that is stored elsewhere is refused, never overwritten.
+        """
         name = self.name(table)
         if not self.spark.catalog.tableExists(name):
             return False
         details = {row.col_name: row.data_type for row in self.spark.sql(f"DESCRIBE EXTENDED {name}").collect()}
-        location = details.get("Location")
-        if location is None or not f"{files.qualified(self.spark, location)}/".startswith(f"{self.location(table)}/"):
+        location = files.qualified(self.spark, details.get("Location", "/"))
+        if f"{location}/".startswith(f"{self.location(table)}/"):
+            return True
+        if not re.fullmatch(rf"{re.escape(f'{self.root}/{table.layer}/{table.name}')}(\+\d+)?", location):
             raise ValueError(f"{name} exists outside {self.root}. Choose another catalog or prefix.")
-        return True
+        self.spark.sql(f"DROP TABLE {name}")
+        return False
+
+    def _folder_name(self, table: Table) -> str:
+        return self.in_build(table.name) if table.rebuilt else table.name
+
+    def _builds(self, state: str) -> list[int]:
+        marks = files.glob(self.spark, f"{self.root}/builds", f"*.{state}")
+        return [int(path.rsplit("/", 1)[1].split(".")[0]) for path in marks]
+
+    def _show(self, table: Table, rows: DataFrame, folder: str) -> None:
+        if BATCH_LABEL in rows.columns:
+            self.declare_batched(table, rows.drop(GENERATION, BATCH_LABEL).schema)
+            self.publish(table)
+        else:
+            self._point_at(table, rows, folder)
 
     def _point_at(self, table: Table, rows: DataFrame, folder: str) -> None:
         name = self.name(table)

@@ -30,13 +30,15 @@ def run_to_end(spark: SparkSession, writer: DataStreamWriter, checkpoint: str, o
 
     The folder `output` is tied to the checkpoint, and any other is refused. A new checkpoint numbers its
     batches from zero again, so they would pass for written already and their rows would be lost.
+    An old checkpoint would likewise leave a new folder without the rows that it has passed.
     """
     if output is not None:
         owners = {path.rsplit(_OWNER_MARK, 1)[1] for path in files.glob(spark, output, f"{_OWNER_MARK}*")}
-        if owners and owners != {checkpoint_id(spark, checkpoint)}:
+        has_begun = owners or files.glob(spark, checkpoint, "commits/[0-9]*")
+        if has_begun and owners != {checkpoint_id(spark, checkpoint)}:
             raise RuntimeError(
                 f"{output} was written under another checkpoint than {checkpoint}. "
-                "Restore that checkpoint, or rebuild the output from an empty folder."
+                "Restore that checkpoint, or rebuild the output."
             )
     query = writer.option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
     try:

@@ -9,7 +9,8 @@ import pytest
 from hearthlake.cli import main
 from hearthlake.jobs import bronze, silver, tables
 from hearthlake.jobs.reconcile import row_counts
-from hearthlake.jobs.refresh import load_new_files, refresh_lakehouse
+from hearthlake.jobs.refresh import load_new_files, rebuild_from_raw, refresh_lakehouse
+from hearthlake.jobs.withdrawal import BadLoads, withdraw_loads, withdrawal_report
 from hearthlake.operators.rules import Rule
 from hearthlake.plans.quality import LISTING_RULES, relax_rules
 from hearthlake.sources import landing
@@ -191,6 +192,54 @@ def test_loaded_files_are_put_away_and_late_ones_still_load(lake, monkeypatch):
     assert len(list(remembered)) == 3
 
 
+def test_new_fields_need_a_rebuild_which_reads_only_the_raw_table(spark, lake, tmp_path, monkeypatch):
+    homes = home(1, tour={"seconds": 30}), home(2, price=1, tour={"seconds": 5})
+    land(lake.landing_root, "north/one.json", page(*homes))
+    load_new_files(lake, [NORTH], instant(101))
+    bronze.put_away_loaded_files(lake, NORTH)
+    with crash_on_write(monkeypatch, "silver_validated+1"):
+        rebuild_from_raw(lake)
+    assert ids(Lakehouse(spark, lake.root, prefix=lake.prefix), tables.VALIDATED) == [1]
+
+    (tmp_path / "fields.json").write_text('[{"key": "tour.seconds", "column": "tour_seconds", "type": "bigint"}]')
+    (tmp_path / "sources.csv").write_text("source_name,city,source_type\nnorth,Northby,upload\n")
+    command = ["refresh", f"--root={lake.root}", f"--prefix={lake.prefix}", f"--sources={tmp_path}/sources.csv"]
+    command += [f"--extra-fields={tmp_path}/fields.json", f"--run-time={instant(102).isoformat()}"]
+    with pytest.raises(ValueError, match="other columns"):
+        main(command, spark)
+    land(lake.landing_root, "north/two.json", page(home(3, tour={"seconds": 60})))
+    main([*command, "--rebuild"], spark)
+
+    master = lake.read(tables.MASTER).select("listing_id", "tour_seconds", "ingestion_time")
+    assert sorted(tuples(master)) == [(1, 30, instant(101)), (3, 60, instant(102))]
+    assert tuples(lake.read(tables.QUARANTINE).select("tour_seconds")) == [(5,)]
+    assert sizes(lake) == [2, 3, 3, 2, 1]
+
+
+def test_a_withdrawal_is_completed_after_a_crash_and_later_loads_stay(lake, monkeypatch):
+    loads = {101: [home(1)], 102: [home(1, price=600_000), home(2), home(2), home(3)], 103: [home(3), home(4)]}
+    for day, homes in loads.items():
+        land(lake.landing_root, f"north/{day}.json", page(*homes))
+        load_new_files(lake, [NORTH], instant(day))
+    silver.update_current_listings(lake)
+    bad = BadLoads("upload", instant(102), instant(103))
+    with crash_on_write(monkeypatch, tables.VALIDATED.name):
+        withdraw_loads(lake, bad)
+
+    for _ in range(2):
+        withdraw_loads(lake, bad)
+        assert sorted(tuples(withdrawal_report(lake).drop("modified_ts"))) == [
+            (1, "restored", 1, 1, 600_000, "north/101.json", 5_000_000),
+            (2, "deleted", 2, 0, 5_000_000, None, None),
+            (3, "kept", 1, 1, 5_000_000, "north/103.json", 5_000_000),
+            (4, "untouched", 0, 1, 5_000_000, "north/103.json", 5_000_000),
+        ]
+    land(lake.landing_root, "north/104.json", page(home(2, price=700_000)))
+    load_new_files(lake, [NORTH], instant(104))
+    prices = dict(tuples(silver.update_current_listings(lake).select("listing_id", "price")))
+    assert prices == {1: 5_000_000, 2: 700_000, 3: 5_000_000, 4: 5_000_000}
+
+
 def test_a_replay_moves_each_row_once_even_if_cut_short(lake, monkeypatch):
     relaxed = relax_rules(LISTING_RULES, drop=["has_images"])
     land(lake.landing_root, "north/one.json", page(home(1), home(2, imgCt=0), home(3, imgCt=0, price=1)))

@@ -9,6 +9,7 @@ from hearthlake.plans.cleaning import clean_listings
 from hearthlake.plans.flatten import flatten_pages
 from hearthlake.plans.master import listing_master
 from hearthlake.plans.quality import LISTING_RULES, evaluate_rules, relax_rules
+from hearthlake.schema import PayloadField
 from hearthlake.sources.landing import RAW_COLUMNS
 from hearthlake.sources.tables import read_table
 from tests import brute_force
@@ -41,6 +42,22 @@ def test_flattening_odd_pages(spark):
         assert found == brute_force.flattened(content), content
 
 
+def test_a_wrong_type_in_a_nested_field_nulls_only_that_field(spark):
+    fields = [PayloadField("tour.seconds", "seconds", "bigint"), PayloadField("tour.hd", "hd", "boolean")]
+    cases = {
+        '{"seconds":5,"hd":true,"more":[1]}': (5, True),
+        '{"seconds":"5","hd":false}': (None, False),
+        '{"seconds":{"seconds":5},"hd":"true"}': (None, None),
+        '{"Seconds":5,"hd":1}': (None, None),
+        '{"seconds":9223372036854775808,"hd":true}': (None, True),
+        **dict.fromkeys(['{"seconds":1.5}', '[{"seconds":5}]', '"{\\"seconds\\":5}"', '""', "5", "null"], (None, None)),
+    }
+    listings = ",".join(f'{{"tour":{tour},"id":"{number}"}}' for number, tour in enumerate(cases))
+    raw = [(f'{{"resultList":[{listings}]}}', "name", "path", 1, instant(), "city", "source", "type", instant())]
+    rows = flatten_pages(spark.createDataFrame(raw, RAW_COLUMNS), [PayloadField("id", "id"), *fields])
+    assert [row[8:] for row in tuples(rows)] == [(str(number), *found) for number, found in enumerate(cases.values())]
+
+
 def test_each_stage_gives_the_layout_that_the_next_one_reads(spark, data_dir):
     scraped, staged, history = (
         read_table(spark, data_dir, name) for name in ("scraped_listings", "staged_listings", "listing_history")

@@ -1,5 +1,6 @@
 """The stage queries on a whole data folder, against Python's JSON parser followed by DuckDB."""
 
+import json
 from collections import Counter
 
 import pyarrow as pa
@@ -7,7 +8,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from hearthlake.jobs import queries
-from hearthlake.periods import INTERIM_RUN_TIME, RUN_TIME
+from hearthlake.periods import INTERIM_RUN_TIME, RUN_TIME, START_OF_JUNE
 from tests import brute_force
 from tests.support import assert_same_rows, duck, records
 
@@ -100,6 +101,26 @@ def test_incremental_runs_end_in_the_city_summary_of_a_full_rebuild(spark, data_
     assert_same_rows(records(queries.end_to_end_incremental(spark, data_dir)), expected)
 
 
+def test_an_upgrade_ends_as_if_the_fields_had_always_been_declared(spark, data_dir, flattened, tmp_path):
+    def run_time_of(arrival):
+        return START_OF_JUNE if arrival < START_OF_JUNE else RUN_TIME
+
+    sql = """
+        SELECT listing_id, source_file_path, ingestion_time, price, sighting_count
+        FROM ({{plans/current_rows listing_history}})
+        JOIN (SELECT listing_id, count(*) AS sighting_count FROM listing_history GROUP BY 1) USING (listing_id)
+    """
+    pages = {row["file_path"]: row["content"] for row in duck(data_dir, "FROM landed_files")}
+    expected = duck(store_stages(tmp_path, data_dir, flattened, run_time_of), sql)
+    for row in expected:
+        listings = filter(None, json.loads(pages[row["source_file_path"]])["resultList"])
+        listing = next(listing for listing in listings if str(row["listing_id"]) in str(listing.get("id")))
+        row["is_boosted"], row["energy_score"] = listing.get("isBoosted"), listing.get("energyScore")
+        row["video_tour_seconds"] = listing.get("videoTour", {}).get("seconds")
+    assert any(row["video_tour_seconds"] for row in expected)
+    assert_same_rows(records(queries.end_to_end_schema_upgrade(spark, data_dir)), expected)
+
+
 def test_restarts_take_each_file_once(spark, data_dir, flattened, staged_dir):
     runs = {run_no: Counter() for run_no in (1, 2, 3)}
     for row in records(queries.end_to_end_restart(spark, data_dir)):
