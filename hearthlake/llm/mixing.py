@@ -26,6 +26,9 @@ _log = logging.getLogger(__name__)
 
 # Damps the steps along differences between groups that the memberships hardly tell apart.
 _DAMPING = 0.01
+# The targets count as out of reach once the loss has fallen by less than this share over this many steps.
+_LEAST_PROGRESS = 0.05
+_PATIENCE = 5
 
 
 @dataclass(frozen=True)
@@ -54,12 +57,13 @@ class MixTargets:
 
 @dataclass(frozen=True)
 class RateRule:
-    """A document's rate as a function of its memberships: a starting rate and the gradient steps taken from it."""
+    """A document's rate as a function of its memberships: a starting rate, and each step's momentum and vector."""
 
     sources: tuple[str, ...]
     start: float
     max_rate: float
-    steps: tuple[np.ndarray, ...] = ()
+    steps: tuple[tuple[float, np.ndarray], ...] = ()
+    scale: float = 1.0
 
     def memberships(self, posteriors: pa.Array, sources: pa.Array) -> np.ndarray:
         """A column for each domain, for each named source, and for the other sources."""
@@ -70,9 +74,9 @@ class RateRule:
     def rates(self, memberships: np.ndarray) -> np.ndarray:
         """The rates after all steps."""
         rates = before = np.full(len(memberships), self.start, float)
-        for number, step in enumerate(self.steps):
-            rates, before = np.clip(_ahead(rates, before, number) + memberships @ step, 0, self.max_rate), rates
-        return rates
+        for momentum, step in self.steps:
+            rates, before = np.clip(rates + momentum * (rates - before) + memberships @ step, 0, self.max_rate), rates
+        return np.minimum(rates * self.scale, self.max_rate)
 
     def apply(self, profiles: DataFrame) -> DataFrame:
         """Add the `rate`, and `copies`: the rate rounded up or down by the document's draw."""
@@ -88,7 +92,8 @@ def sampling_rates(documents: DataFrame, classifier: DomainClassifier, targets:
     """One row per input row: `doc_id`, `source`, `n_tokens` (words), `posteriors` by domain, `rate` and `copies`.
 
     Null and empty texts have no tokens and sway nothing, but get a rate like any other. Rows that repeat with
-    their id share one draw. Targets that the rates cannot reach are approached, and a warning is logged.
+    their id share one draw. Weights that the rates cannot reach are approached, with a warning. The rates
+    are then scaled, so that the mix has its size as far as `max_rate` allows.
     """
     profiles = stored(_profiles(documents, classifier, seed), "profiles")
     return fit_rate_rule(profiles, classifier.domains, targets).apply(profiles)
@@ -104,7 +109,7 @@ def mix(documents: DataFrame, classifier: DomainClassifier, targets: MixTargets,
 def fit_rate_rule(
     profiles: DataFrame, domains: tuple[str, ...], targets: MixTargets, tolerance: float = 1e-3, max_steps: int = 60
 ) -> RateRule:
-    """Take steps until every expected total is within `tolerance` of its target, or the totals stop moving."""
+    """Take steps until every expected total is within `tolerance` of its target, or the loss stops falling."""
     source_weights = targets.source_weights or _tempered_weights(profiles, targets)
     sources = tuple(name for name in source_weights if name is not None)
     rule = RateRule(sources, min(targets.size, targets.max_rate), targets.max_rate)
@@ -121,13 +126,18 @@ def fit_rate_rule(
     weighing = np.linalg.inv(overlaps + np.diag(_DAMPING * np.maximum(tokens, 1)))
     allowed = tolerance * np.maximum(np.where(wanted > 0, wanted, tokens), 1)
     totals = before = rule.start * tokens
+    losses, streak = [np.inf], 0
     while (abs(totals - wanted) > allowed).any():
-        if len(rule.steps) == max_steps or (rule.steps and (abs(totals - before) < allowed / 10).all()):
+        losses.append((wanted - totals) @ weighing @ (wanted - totals))
+        if len(rule.steps) == max_steps or losses[-1] > (1 - _LEAST_PROGRESS) * losses[-_PATIENCE:][0]:
             _log.warning("The mix misses its targets by up to %.0f tokens.", abs(totals - wanted).max())
-            break
-        step = weighing @ (wanted - _ahead(totals, before, len(rule.steps)))
-        rule = replace(rule, steps=(*rule.steps, step))
-        totals, before = _expected_totals(profiles, rule), totals
+            return replace(rule, scale=wanted.sum() / max(totals.sum(), 1))
+        # Nesterov's momentum, begun anew when the loss rises. It is linear, so it carries over from rates to totals.
+        streak = streak + 1 if losses[-1] < losses[-2] else 1
+        momentum = (streak - 1) / (streak + 2)
+        step = weighing @ (wanted - totals - momentum * (totals - before))
+        rule = replace(rule, steps=(*rule.steps, (momentum, step)))
+        totals, before = _expected_totals(profiles, rule, len(tokens)), totals
     return rule
 
 
@@ -152,11 +162,6 @@ def _divided(tokens: np.ndarray, weights: list[float]) -> np.ndarray:
     return tokens.sum() * usable / usable.sum() if usable.any() else usable
 
 
-def _ahead(current: np.ndarray, before: np.ndarray, number: int) -> np.ndarray:
-    """Nesterov's extrapolation. It is linear, so it carries over from rates to their totals."""
-    return current + max(number - 1, 0) / (number + 2) * (current - before)
-
-
 def _token_overlaps(profiles: DataFrame, rule: RateRule, groups: int) -> np.ndarray:
     def add(overlaps: np.ndarray, batch: pa.RecordBatch) -> None:
         memberships = rule.memberships(batch["posteriors"], batch["source"])
@@ -165,9 +170,9 @@ def _token_overlaps(profiles: DataFrame, rule: RateRule, groups: int) -> np.ndar
     return tally(profiles.select("posteriors", "source", "n_tokens"), (groups, groups), add)
 
 
-def _expected_totals(profiles: DataFrame, rule: RateRule) -> np.ndarray:
+def _expected_totals(profiles: DataFrame, rule: RateRule, groups: int) -> np.ndarray:
     def add(totals: np.ndarray, batch: pa.RecordBatch) -> None:
         memberships = rule.memberships(batch["posteriors"], batch["source"])
         totals += (rule.rates(memberships) * batch["n_tokens"].to_numpy()) @ memberships
 
-    return tally(profiles.select("posteriors", "source", "n_tokens"), rule.steps[0].shape, add)
+    return tally(profiles.select("posteriors", "source", "n_tokens"), (groups,), add)

@@ -54,6 +54,12 @@ def test_soft_memberships_reach_their_targets_with_rates_at_both_bounds(spark):
     assert (min(row["rate"] for row in rated), max(row["rate"] for row in rated)) == (0, 1.5)
 
 
+def test_posteriors_that_tell_nothing_leave_the_size_of_the_mix_alone(spark):
+    profiles = spark.createDataFrame([("a", 10, [0.8, 0.2], 0.0)] * 4, ["source", "n_tokens", "posteriors", "draw"])
+    rated = fit_rate_rule(profiles, ("x", "y"), MixTargets({"x": 1, "y": 1}, size=0.5)).apply(profiles)
+    assert [row["rate"] for row in records(rated)] == approx([0.5] * 4, rel=0.002)
+
+
 def test_a_dominant_source_shrinks_and_small_ones_share_a_target(frame, classifier, rng):
     sources = ["hot"] * 450 + ["small", "smaller", None, None, None] * 10
     rows = [(n, prose(rng, 20, DOMAINS["tales" if n % 4 else "figures"]), source) for n, source in enumerate(sources)]
