@@ -15,9 +15,11 @@ from hearthlake.llm.wrappers import GROUP, MIN_ARTICLES, SLOT, Part, alike
 _LEAD_LABEL = re.compile("lead|intro|summary|standfirst")
 _CONTENT_LABEL = re.compile("article|main|content|post|entry|story|body|text|para|quote|code")
 
-# How an element's prose is weighed if the markup calls it content, and if it is one of a list of records.
+# How an element's prose is weighed for each sign that it is content, and if it is one of a list of records.
 _CONTENT_FACTOR = 3.0
 _RECORD_FACTOR = 0.3
+# One such sign is to hold one of this many blocks, counted from a main heading.
+_OPENING_BLOCKS = 3
 # A sibling that looks like the body continues the article if it has this share of the body's prose.
 _CONTINUATION_SHARE = 0.3
 
@@ -26,25 +28,37 @@ Path = tuple[Part, ...]
 
 def article_blocks(wrapper: Part, blocks: list[str]) -> list[str]:
     """The blocks of the article, in page order. `wrapper` must have been generalised with the page."""
-    _, path = max(_containers((wrapper,), 1.0, False), key=lambda found: found[0])
-    tags = {n: tag for root in _roots(path) for slot, tag in _content_slots(root, path, "") for n in slot.blocks}
     template = _template_texts(wrapper)
     fixed = {number for number, text in enumerate(blocks) if template and text_key(text) in template}
+    headlines = set(_headlines(wrapper, False)) - fixed
+    path = _path_to_body(wrapper, headlines)
+    tags = {n: tag for root in _roots(path) for slot, tag in _content_slots(root, path, "") for n in slot.blocks}
     # If most of the text is fixed, the pages share an article rather than a template.
     if 2 * sum(len(blocks[number]) for number in fixed & tags.keys()) < sum(len(blocks[number]) for number in tags):
         varying = tags.keys() - fixed
         tags = {n: tag for n, tag in tags.items() if n in varying or (tag in HEADINGS and n + 1 in varying)}
     chosen = sorted(tags)
     if chosen and "h1" not in tags.values():
-        chosen[:0] = sorted(number for number in set(_headlines(wrapper, False)) - fixed if number < chosen[0])[-1:]
+        chosen[:0] = sorted(number for number in headlines if number < chosen[0])[-1:]
     return [blocks[number] for number in chosen]
 
 
+def _path_to_body(wrapper: Part, headlines: set[int]) -> Path:
+    openings = {number + distance for number in headlines for distance in range(_OPENING_BLOCKS)}
+
+    def weighed_prose(candidate: tuple[float, Path]) -> float:
+        factor, (*_, element) = candidate
+        opens = any(not openings.isdisjoint(slot.blocks) for slot in _paragraph_slots(element))
+        return factor * (_CONTENT_FACTOR if opens else 1) * _own_prose(element)
+
+    return max(_containers((wrapper,), 1.0, False), key=weighed_prose)[1]
+
+
 def _containers(path: Path, factor: float, in_content: bool) -> Iterator[tuple[float, Path]]:
-    """Each element of the page that might be the body, with its weighed prose."""
+    """Each element of the page that might be the body, with the weight that the markup gives it."""
     element = path[-1]
     if tag_of(element) not in PARAGRAPH_TAGS:
-        yield factor * (_CONTENT_FACTOR if in_content else 1) * _own_prose(element), path
+        yield factor * (_CONTENT_FACTOR if in_content else 1), path
     for child in element.children:
         if child.blocks and child.label != SLOT and (not _is_furniture(child) or _encloses_article(child, path[0])):
             weight = _RECORD_FACTOR if _is_record(child) else _CONTENT_FACTOR if child.label == "article" else 1
@@ -76,11 +90,12 @@ def _roots(path: Path) -> list[Part]:
             return [element]
     body = path[-1]
     siblings = path[-2].children if len(path) > 1 else path
-    least = 0 if tag_of(body) == "section" else _CONTINUATION_SHARE * _own_prose(body)
 
     def belongs(part: Part) -> bool:
+        if part is body or (part.label == body.label and tag_of(body) == "section"):
+            return True
         is_lead = _LEAD_LABEL.search(part.label) and not _is_furniture(part)
-        return part is body or bool(is_lead) or (alike(part, body) and _own_prose(part) >= least)
+        return bool(is_lead) or (alike(part, body) and _own_prose(part) >= _CONTINUATION_SHARE * _own_prose(body))
 
     return list(filter(belongs, siblings))
 

@@ -53,6 +53,8 @@ _TOKEN = re.compile(
 )
 _ATTRIBUTE = re.compile(r"""([^\s=/]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|(\S*)))?""")
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
+_SERIAL_NUMBER = re.compile(r"(?<=[-_])\d{2,}$|\d{4,}")
+_COMMENTS_HEADING = re.compile(r"(\d+ |reader |leave a )?(comments?|repl(y|ies)|responses)\W*(\d+\W*)?", re.IGNORECASE)
 _INVISIBLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 _OVERLONG_NUMBER = re.compile(r"&#(?=[0-9]{9})0*+([0-9]{0,8})[0-9]*")
 
@@ -114,7 +116,7 @@ class PageReader:
 
 
 def _label(tag: str, attributes: str) -> str:
-    """The tag, the first class or a division's id without its digits, and the mark of furniture."""
+    """The tag, the first class or a division's id without any serial number, and the mark of furniture."""
     values = {name.lower(): "".join(value) for name, *value in _ATTRIBUTE.findall(attributes)}
     classes = values.get("class", "").split()
     # The id of a heading is usually made from its words, and says nothing about its role.
@@ -124,7 +126,7 @@ def _label(tag: str, attributes: str) -> str:
     telling = _FURNITURE_WORDS if tag in _BLOCKS or "-" in tag else _ADVERT_WORDS
     marks = [name for name in (*classes, *ids, values.get("role", ""), tag) if _has_word(name, telling)]
     names = marks or ([] if tag in ("main", "article") else classes or (ids if tag == "div" else []))
-    name = "." + re.sub(r"[\d!]", "", names[0][:40].lower()) if names else ""
+    name = "." + _SERIAL_NUMBER.sub("", names[0][:40].lower()).rstrip(FURNITURE) if names else ""
     return tag + name + (FURNITURE if hidden or marks or tag in _FURNITURE_BLOCKS | _UNREAD_INLINE else "")
 
 
@@ -220,6 +222,9 @@ class _PageBuilder:
         self._open_tags[tag] -= 1
         siblings = self._open[-1][2]
         if children and children is not siblings:
+            opening = self._blocks[children[0].blocks[0]] if tag_of(children[0]) in HEADINGS else ""
+            if tag in ("div", "section") and _COMMENTS_HEADING.fullmatch(opening):
+                label = f"{tag}.comments{FURNITURE}"
             siblings.append(Part.around(label, _fold_lists(children)))
         return tag
 

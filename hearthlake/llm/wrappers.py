@@ -112,7 +112,7 @@ def repetition(parts: Sequence[Part]) -> Part:
 
 def alike(left: Part, right: Part) -> bool:
     """Whether two parts look like instances of one: the same label, and mostly the same labels within."""
-    return left.label == right.label and _overlap(left, right) >= 0.5
+    return left.label == right.label and _overlap(left, right) > 0.5
 
 
 def _in_both(left: Constants, right: Constants) -> Constants:

@@ -51,6 +51,8 @@ def test_mismatches_become_slots_options_and_repetitions():
         ("<h1>a</h1><div class=lead>b</div><div class=x><p>cc</div><div class=y>d</div>", ["a", "b", "cc"]),
         ("<p>a<section id=comments><article><p>a far longer remark</article></section>", ["a"]),
         ("<p>a <span class=ad>buy <span>now</span>!</span><span class=comment>b</span>", ["a b"]),
+        ("<article><p>a<div><h3>2 Comments</h3><p>a far longer remark<p>another</div>", ["a"]),
+        ("<section><p>a</section><section><h2>b</h2><p>the story</section><div>c</div>", ["a", "b", "the story"]),
         ("<header>site<article><p>the story</article>", ["the story"]),
         ("<article><p>a <a href=x>rather long link</a></article>", ["a rather long link"]),
         ("<div>" * 5000 + "deep", ["deep"]),
@@ -88,6 +90,9 @@ LAYOUTS = {
         <div class="t">{comments}</div></div><div class="u"><h3>More</h3><p>{teaser}</p></div></div>""",
     "anonymous": """<div><h1>Site</h1>{menu}</div>{advert}<div><h1>{title}</h1>{body}</div><div>{comments}</div>
         <div><p>{legal} {legal} {legal} {legal} {legal} {legal}</p></div>""",
+    "numbered": """<div class="c1">{menu}</div><div class="c2"><p>{teaser}</p></div>
+        <div class="c3"><h1>{title}</h1>{body}</div><div class="c4"><p>{teaser}</p></div>
+        <div class="c5"><ul>{remarks}</ul></div>""",
     "table": """<table><tr><td>{menu}</td><td><h2>{title}</h2>{body}</td><td>{teaser}</td></tr>
         <tr><td>{legal}</td></tr></table>""",
 }
@@ -105,6 +110,7 @@ def made_up_site(rng, layout, size):
             body="".join(f"<{tag}>{text}</{tag}>" for tag, text in zip(tags, texts)),
             menu="<ul>" + "".join(f"<li><a href='/'>{prose(rng, 1)}</a>" for _ in range(rng.randint(2, 9))) + "</ul>",
             comments="".join(comment.format(prose(rng, 1), prose(rng, 60)) for _ in range(rng.randint(0, 9))),
+            remarks="".join(f"<li><b>{prose(rng, 1)}</b> {prose(rng, 60)}" for _ in range(rng.randint(2, 6))),
             advert=f"<div>{prose(rng, 15)}</div>" * rng.randint(0, 1),
             teaser=prose(rng, 25),
             legal=legal,
