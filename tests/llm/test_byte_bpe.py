@@ -1,6 +1,5 @@
 """The tokenizer against tiktoken, and its round trip."""
 
-import pytest
 from pyspark.sql import functions as F
 
 from hearthlake.llm import queries
@@ -15,9 +14,9 @@ ODD_TEXTS = [
     " ",
     "it's  they'LL \n\n\t x\r\n   ",
     "<|endoftext|> <unk> <s> ▁ĀĠ",
-    "\x00\x1c\x85  ﻿ 12³½",
-    "漢字とかな 🏠👩‍👩‍👧 é Привет",
-    "a՘'s \U00011de01 \U0010ffff",
+    "\x00\x1c\x85\u00a0\u2028\ufeff 12³½",
+    "漢字とかな 🏠👩\u200d👩\u200d👧 e\u0301 Привет",
+    "a\u0558's \U00011de01 \U0010ffff",
     "a" * 3000 + " " * 1000 + "!?" * 500,
 ]
 
@@ -45,7 +44,7 @@ def test_merges_go_by_rank_then_from_the_left_and_a_whole_piece_needs_none(frame
 def test_bytes_that_are_not_utf8_become_replacement_characters(spark, ranks):
     # A corrupt text made up for the test.
     documents = spark.range(1).select(F.col("id").alias("doc_id"), F.lit(b"a\xffb").cast("string").alias("text"))
-    assert round_trip(documents, ranks)[0][1] == "a�b".encode()
+    assert round_trip(documents, ranks)[0][1] == "a\ufffdb".encode()
 
 
 def test_decoding_null_gives_null(frame, ranks):

@@ -56,7 +56,7 @@ def test_mismatches_become_slots_options_and_repetitions():
         ("<header>site<article><p>the story</article>", ["the story"]),
         ("<article><p>a <a href=x>rather long link</a></article>", ["a rather long link"]),
         ("<div>" * 5000 + "deep", ["deep"]),
-        ("<p>&#" + "9" * 5000 + ";&#0000000065;", ["�A"]),
+        ("<p>&#" + "9" * 5000 + ";&#0000000065;", ["\ufffdA"]),
     ],
     ids=lambda value: str(value)[:30],
 )

@@ -65,7 +65,7 @@ def test_odd_rows_and_the_exact_threshold(frame):
         ((9, "Two\nWords"), (1, -8)),
         ((-8, " two words "), (1, -8)),
         ((-8, " two words "), (1, -8)),
-        ((10, "two words"), (1, 10)),
+        ((10, "two\u00a0words"), (1, 10)),
         ((11, "É"), (1, 11)),
         ((12, "é"), (1, 12)),
         ((13, "é é é é"), (1, 13)),
