@@ -6,12 +6,13 @@ at most, and Spark connects them.
 """
 
 from collections.abc import Iterator
-from functools import partial
+from functools import partial, reduce
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from hearthlake.llm.expressions import first_rows, whole_rows
 from hearthlake.llm.near_links import Similarity
@@ -22,6 +23,8 @@ from hearthlake.operators.components import connected_components
 from hearthlake.operators.joins import join_on_keys
 from hearthlake.storage.scratch import stored
 
+_TILE_COLUMNS = ("tile", "member", "centre", "doc_id", "text")
+
 
 def near_groups(
     documents: DataFrame, similarity: Similarity = Similarity(), chunk_texts: int = CHUNK_TEXTS
@@ -36,13 +39,15 @@ def near_groups(
     sketches = stored(texts.mapInArrow(partial(_sketch, similarity), schema), "sketches")
 
     linkable = sketches.where("n_shingles > 0 AND doc_id IS NOT NULL")
-    originals = linkable.groupBy("fingerprint").agg(F.min("doc_id").alias("original"))
-    copies = join_on_keys(linkable, originals, ["fingerprint"])
-    members = circle_members(copies.where("doc_id = original"), texts, chunk_texts)
-
-    early = connected_components(_links(chunk_tiles(members), similarity))
-    late = _links(stray_tiles(members, early, similarity), similarity)
-    components = connected_components(early.union(late).union(copies.select("doc_id", "original")))
+    equal_sets = linkable.groupBy("fingerprint")
+    originals = equal_sets.agg(F.min("doc_id").alias("doc_id"), F.first("bands").alias("bands"))
+    copies = join_on_keys(linkable, equal_sets.agg(F.min("doc_id").alias("root")), ["fingerprint"])
+
+    chunks = stored(_compared(chunk_tiles(circle_members(originals, texts, chunk_texts)), similarity), "chunks")
+    large_circles = chunks.where("chunks > 1 AND (member <> centre OR chunk = 0)")
+    strays = _compared(stray_tiles(large_circles, similarity).select(*_TILE_COLUMNS), similarity)
+    links = reduce(DataFrame.union, (rows.select("doc_id", "root") for rows in (copies, chunks, strays)))
+    components = connected_components(links)
     return sketches.join(components.withColumnRenamed("node", "doc_id"), "doc_id", "left").selectExpr(
         "doc_id", "n_shingles", "coalesce(component, doc_id) AS component_id", "component IS NULL AS kept"
     )
@@ -64,16 +69,20 @@ def _sketch(similarity: Similarity, batches: Iterator[pa.RecordBatch]) -> Iterat
             yield pa.record_batch(columns, names=["doc_id", "n_shingles", "fingerprint", "bands"])
 
 
-def _links(tiles: DataFrame, similarity: Similarity) -> DataFrame:
-    arranged = tiles.select("tile", "doc_id", "text").repartition("tile").sortWithinPartitions("tile")
-    return arranged.mapInArrow(partial(_link_tiles, similarity), "node long, component long")
+def _compared(tiles: DataFrame, similarity: Similarity) -> DataFrame:
+    """Add a `root` id that is the same for the rows that a task links, and `stray` where the centre is not one."""
+    schema = StructType([*tiles.schema]).add("root", "long").add("stray", "boolean")
+    return tiles.repartition("tile").sortWithinPartitions("tile").mapInArrow(partial(_compare, similarity), schema)
 
 
-def _link_tiles(similarity: Similarity, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _compare(similarity: Similarity, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for table in _whole_tiles(batches):
-        ids = table["doc_id"].to_numpy()
-        roots = ids[similarity.local_components(table["text"].combine_chunks())]
-        yield pa.record_batch({"node": ids[ids != roots], "component": roots[ids != roots]})
+        tiles, members, centres, ids = (table[name].to_numpy() for name in _TILE_COLUMNS[:-1])
+        roots = similarity.local_components(table["text"].combine_chunks())
+        parts = np.cumsum(changes(tiles)) * len(roots) + roots
+        strays = ~np.isin(parts, parts[members == centres])
+        compared = table.append_column("root", [ids[roots]]).append_column("stray", [strays])
+        yield from compared.combine_chunks().to_batches()
 
 
 def _whole_tiles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:

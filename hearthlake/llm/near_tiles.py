@@ -2,8 +2,8 @@
 
 Buckets are gathered into *circles*, so that a text travels once or twice and not once per band. Most circles are
 one tile. A larger one is dealt into chunks, which each meet the circle's most central text. That is linear work,
-and connects the bulk of a large group of near copies. The *strays*, the texts that remain outside the largest
-component, then meet every text of the circle that is small enough to match them, so no link is lost.
+and connects the bulk of a large group of near copies. The *strays*, the texts that their chunk does not connect
+to the centre, then meet every text of the circle that is small enough to match them, so no link is lost.
 
 Only this last step can grow with the square of a circle: where very many texts just miss each other.
 """
@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from hearthlake.llm.expressions import each_below, hashed_into
 from hearthlake.llm.near_links import Similarity
-from hearthlake.llm.sieve import with_texts
+from hearthlake.llm.sieve import mark_members
 from hearthlake.llm.texts import map_texts
 from hearthlake.operators.joins import join_on_keys
 from hearthlake.storage.scratch import stored
@@ -34,20 +34,21 @@ def circle_members(sketches: DataFrame, texts: DataFrame, chunk_texts: int) -> D
     """
     entries = sketches.select("doc_id", F.explode("bands").alias("bucket"))
     buckets = entries.groupBy("bucket").agg(F.min("doc_id").alias("leader"), F.count("*").alias("company"))
-    company = F.sum("company").alias("company")
-    followers = join_on_keys(entries, buckets.where("company > 1"), ["bucket"]).groupBy("leader", "doc_id").agg(company)
-    followers = stored(followers, "followers")
-    least_leaders = followers.groupBy("doc_id").agg(F.min("leader").alias("least"))
-    circles = join_on_keys(followers, least_leaders, ["doc_id"]).groupBy("leader").agg(F.min("least").alias("circle"))
-    members = stored(join_on_keys(followers, circles, ["leader"]).groupBy("circle", "doc_id").agg(company), "circles")
+    shared = join_on_keys(entries, buckets.where("company > 1"), ["bucket"]).groupBy("doc_id")
+    followers = stored(shared.agg(F.collect_set("leader").alias("leaders"), F.sum("company").alias("company")), "bands")
+
+    follows = followers.selectExpr("doc_id", "company", "array_min(leaders) AS least", "explode(leaders) AS leader")
+    circles = follows.groupBy("leader").agg(F.min("least").alias("circle"))
+    placed = join_on_keys(follows, circles, ["leader"]).select("doc_id", "circle", "company")
+    members = placed.join(mark_members(texts, followers, "doc_id", "wanted").where("wanted"), "doc_id")
 
     share = F.greatest(F.lit(1 / chunk_texts), F.least(F.octet_length("text") / CHUNK_BYTES, F.lit(1.0)))
     facts = {"member": F.xxhash64("circle", "doc_id", "text"), "load": F.ceil(share * _FULL_LOAD)}
-    return stored(with_texts(members, texts).distinct().withColumns(facts), "members")
+    return stored(members.drop("wanted").distinct().withColumns(facts), "members")
 
 
 def chunk_tiles(members: DataFrame) -> DataFrame:
-    """Members with their `tile`: each is in one chunk of its circle, and the most central is in all."""
+    """Members with their `tile`: each is in one chunk of its circle, and the `centre` is in all its `chunks`."""
     circles = members.groupBy("circle").agg(
         _chunks(F.sum("load")).alias("chunks"), F.max(F.struct("company", "member")).member.alias("centre")
     )
@@ -57,13 +58,13 @@ def chunk_tiles(members: DataFrame) -> DataFrame:
     return dealt.withColumn("tile", F.xxhash64("circle", "chunk"))
 
 
-def stray_tiles(members: DataFrame, components: DataFrame, similarity: Similarity) -> DataFrame:
-    """Members with their `tile`, such that each stray meets all that may match it, given the `components` so far.
+def stray_tiles(members: DataFrame, similarity: Similarity) -> DataFrame:
+    """The members of large circles with their `tile`, such that each `stray` meets all that may match it.
 
     Strays *ask*, and are chunked by the falling size of their largest possible partner. All members are *offered*,
     and are chunked by rising size. A tile is a chunk of each kind, and a row needs only the first few of the other.
     """
-    measured = _with_partner_sizes(_unsettled(members, components), similarity)
+    measured = _with_partner_sizes(members, similarity)
     roles = measured.selectExpr("*", "stack(2, true, largest_partner, false, n_shingles) AS (asks, level)")
     roles = roles.where("stray OR NOT asks")
     levels = roles.groupBy("circle", "level").agg(
@@ -89,19 +90,6 @@ def _chunks(load: Column) -> Column:
     return F.call_function("div", load + (_FULL_LOAD - 1), F.lit(_FULL_LOAD))
 
 
-def _unsettled(members: DataFrame, components: DataFrame) -> DataFrame:
-    """The members of circles that have several chunks and several components, with the mark `stray`."""
-    placed = members.join(components.withColumnRenamed("node", "doc_id"), "doc_id", "left")
-    placed = placed.withColumn("component", F.coalesce("component", "doc_id"))
-    parts = placed.groupBy("circle", "component").agg(F.sum("load").alias("load"))
-    circles = parts.groupBy("circle").agg(
-        F.max(F.struct("load", "component")).component.alias("largest"),
-        ((F.sum("load") > _FULL_LOAD) & (F.count("*") > 1)).alias("is_open"),
-    )
-    unsettled = join_on_keys(placed, circles.where("is_open"), ["circle"])
-    return stored(unsettled.withColumn("stray", F.expr("component <> largest")), "unsettled")
-
-
 def _with_partner_sizes(members: DataFrame, similarity: Similarity) -> DataFrame:
     """Add `n_shingles`, and the most shingles that a `largest_partner` can have.
 
@@ -118,4 +106,4 @@ def _with_partner_sizes(members: DataFrame, similarity: Similarity) -> DataFrame
         F.max("rows").alias("n_shingles"), F.count("shingle").alias("unique")
     )
     limit = F.floor((F.col("n_shingles") - F.col("unique")) / similarity.threshold + 1e-3) - F.col("unique")
-    return members.join(stored(sizes.withColumn("largest_partner", limit), "partner_sizes"), "member")
+    return stored(members.join(sizes.withColumn("largest_partner", limit), "member"), "partner_sizes")

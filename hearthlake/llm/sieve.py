@@ -38,11 +38,5 @@ def mark_members(rows: DataFrame, members: DataFrame, key: str, mark: str) -> Da
     return mark_by_bitmaps(rows, F.col(key), bitmap)
 
 
-def with_texts(facts: DataFrame, documents: DataFrame) -> DataFrame:
-    """Join facts about some documents to their `text`. The texts of most other documents stay out of the shuffle."""
-    texts = mark_members(documents.select("doc_id", "text"), facts, "doc_id", "wanted")
-    return facts.join(texts.where("wanted").drop("wanted"), "doc_id")
-
-
 def _known(key: Column) -> Column:
     return F.coalesce(key.cast("long"), F.lit(0))

@@ -100,14 +100,14 @@ def test_strays_meet_partners_of_every_size(frame, rng):
 
 def test_a_large_group_takes_linear_work_in_small_tiles(frame, rng, monkeypatch):
     # Half of the copies match the base text but not each other. The rest match nothing, though they share bands.
-    base, tile_sizes, links = numbered(0, 150), [], near_duplicates._links
+    base, tile_sizes, compared = numbered(0, 150), [], near_duplicates._compared
     texts = [edited(rng, base, edits) for edits in (3, 9) * 3000] + [base]
 
-    def measured_links(tiles, similarity):
+    def measured(tiles, similarity):
         tile_sizes.extend(size for _, size in tuples(tiles.groupBy("tile").count()))
-        return links(tiles, similarity)
+        return compared(tiles, similarity)
 
-    monkeypatch.setattr(near_duplicates, "_links", measured_links)
+    monkeypatch.setattr(near_duplicates, "_compared", measured)
     found = near_groups(frame(enumerate(texts)), Similarity(3, 0.85), chunk_texts=50)
     assert dict(tuples(found.select("doc_id", "component_id"))) == {n: n if n % 2 else 0 for n in range(len(texts))}
     assert sum(tile_sizes) < 1.1 * len(texts) and max(tile_sizes) < 100
