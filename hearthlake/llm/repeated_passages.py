@@ -57,7 +57,7 @@ def remove_repeated_passages(documents: DataFrame, window: int = 50, block_bytes
         pending = outcomes[-1].where("NOT repeated").select(*PASSAGE_KEY, "bytes")
         scheme = AnchorScheme(window, seed=len(outcomes))
 
-    matches = reduce(lambda left, right: left.union(right), outcomes).where("repeated").groupBy("doc_id", "text_key")
+    matches = reduce(DataFrame.union, outcomes).where("repeated").groupBy("doc_id", "text_key")
     spans = matches.agg(let(F.sort_array(F.collect_list(F.struct("start", "end"))), _merged).alias("spans"))
     marked = texts.join(spans, ["doc_id", "text_key"], "left").withColumn("spans", F.coalesce("spans", F.array()))
     kept = let(F.col("bytes"), lambda content: _without(content, F.col("spans")))
