@@ -36,9 +36,10 @@ class DomainClassifier:
 
     def membership(self, column: str = "text") -> Column:
         """A struct of the text's words `n_tokens` and its `posteriors`; a null or empty text gets the priors."""
-        return map_texts(self._membership, "n_tokens long, posteriors array<double>", column)
+        return map_texts(self.classify, "n_tokens long, posteriors array<double>", column)
 
-    def _membership(self, texts: pa.Array) -> pa.Array:
+    def classify(self, texts: pa.Array) -> pa.Array:
+        """The `membership` of a slice of texts, within a task."""
         words = Words.of(texts)
         chances = posteriors(_NGRAMS.of(words).dot(self.weights) + self.log_priors)
         lists = pa.ListArray.from_arrays(np.arange(len(texts) + 1) * len(self.domains), chances.ravel())

@@ -19,6 +19,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hearthlake.llm.domains import DomainClassifier
+from hearthlake.llm.expressions import whole_rows
+from hearthlake.llm.texts import text_slices, whole_text
 from hearthlake.operators.tallies import tally
 from hearthlake.storage.scratch import stored
 
@@ -85,7 +87,7 @@ class RateRule:
             return pa.array(self.rates(self.memberships(posteriors, sources)))
 
         rated = profiles.withColumn("rate", F.arrow_udf(rate, "double")("posteriors", "source"))
-        return rated.withColumn("copies", F.floor(F.col("rate") + F.col("draw")).cast("int")).drop("draw")
+        return rated.withColumn("copies", _copies(F.col("rate"), F.col("draw"))).drop("draw")
 
 
 def sampling_rates(documents: DataFrame, classifier: DomainClassifier, targets: MixTargets, seed: int = 0) -> DataFrame:
@@ -102,7 +104,13 @@ def sampling_rates(documents: DataFrame, classifier: DomainClassifier, targets:
 def mix(documents: DataFrame, classifier: DomainClassifier, targets: MixTargets, seed: int = 0) -> DataFrame:
     """Each row as many times as `sampling_rates` says. The texts are classified twice rather than shuffled."""
     rule = fit_rate_rule(stored(_profiles(documents, classifier, seed), "profiles"), classifier.domains, targets)
-    rated = rule.apply(_profiles(documents, classifier, seed, F.struct("*").alias("row")))
+
+    def rate(texts: pa.Array, sources: pa.Array) -> pa.Array:
+        found = pa.concat_arrays([classifier.classify(texts[part]) for part in text_slices(texts)])
+        return pa.array(rule.rates(rule.memberships(found.field("posteriors"), sources)))
+
+    copies = _copies(F.arrow_udf(rate, "double")(whole_text(), F.col("source").cast("string")), _draw(seed))
+    rated = whole_rows(documents, copies.alias("copies"))
     return rated.select("row", F.explode(F.array_repeat(F.lit(0), "copies"))).select("row.*")
 
 
@@ -141,10 +149,17 @@ def fit_rate_rule(
     return rule
 
 
-def _profiles(documents: DataFrame, classifier: DomainClassifier, seed: int, *carried: Column) -> DataFrame:
-    draw = F.shiftrightunsigned(F.xxhash64(F.lit(seed), "doc_id", "text"), 24) / 2**40
+def _draw(seed: int) -> Column:
+    return F.shiftrightunsigned(F.xxhash64(F.lit(seed), "doc_id", "text"), 24) / 2**40
+
+
+def _copies(rate: Column, draw: Column) -> Column:
+    return F.floor(rate + draw).cast("int")
+
+
+def _profiles(documents: DataFrame, classifier: DomainClassifier, seed: int) -> DataFrame:
     described = documents.select(
-        "doc_id", F.col("source").cast("string"), draw.alias("draw"), *carried, classifier.membership().alias("found")
+        "doc_id", F.col("source").cast("string"), _draw(seed).alias("draw"), classifier.membership().alias("found")
     )
     return described.select("*", "found.*").drop("found")
 

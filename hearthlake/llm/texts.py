@@ -1,5 +1,7 @@
 """Handing whole texts to NumPy in slices of bounded size, and cutting them into words and n-grams."""
 
+import ctypes
+import sys
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
@@ -7,24 +9,38 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 from hearthlake.llm.ragged import offsets_of, ranges, scramble, slices_by_weight
 
-# A task works on this many bytes of text at a time. Each row also counts a fixed amount, which limits their number.
+# The most bytes of text that a task works on at a time. Each row also counts a fixed amount, to limit their number.
 SLICE_BYTES = 4 << 20
 _ROW_BYTES = 512
 
+_BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+_BATCH_BYTES = 1 << 20
+
 
 def whole_text(column: str = "text") -> Column:
-    """A text that Python can take: null becomes empty, and bytes that are not UTF-8 become U+FFFD."""
+    """A text that Python can take: null becomes empty, and bytes that are not UTF-8 become U+FFFD.
+
+    Unless the session has a limit on the bytes of an Arrow batch, it gets a small one, because both the JVM and
+    each Python worker hold on to their buffers. Where memory allows, a limit of `SLICE_BYTES` is a little faster.
+    """
+    settings = SparkSession.active().conf
+    if settings.get(_BATCH_BYTES_SETTING, None) is None:
+        settings.set(_BATCH_BYTES_SETTING, _BATCH_BYTES)
     return F.make_valid_utf8(F.coalesce(F.col(column).cast("string"), F.lit("")))
 
 
 def text_slices(texts: pa.Array) -> Iterator[slice]:
-    """Cut a batch between rows into slices of about `SLICE_BYTES`."""
-    return slices_by_weight(pc.binary_length(texts).to_numpy() + _ROW_BYTES, SLICE_BYTES)
+    """Cut a batch between rows into slices of `SLICE_BYTES` at most, and hand back the memory that they used."""
+    yield from slices_by_weight(pc.binary_length(texts).to_numpy() + _ROW_BYTES, SLICE_BYTES)
+    # Workers are reused, and Arrow's allocator and the C library's would each keep the most they ever needed.
+    pa.default_memory_pool().release_unused()
+    if sys.platform == "linux" and hasattr(ctypes.pythonapi, "malloc_trim"):
+        ctypes.pythonapi.malloc_trim(0)
 
 
 def map_texts(function: Callable[[pa.Array], pa.Array], return_type: str, column: str = "text") -> Column:
