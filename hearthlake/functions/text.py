@@ -1,28 +1,23 @@
 """Text cleaning. "White space" always means ASCII white space; non-breaking spaces are content."""
 
-from functools import reduce
-from operator import or_
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # What scraped pages write, in any letter case, when they have no value.
 NULL_WORDS = ("", "null", "none", "na", "n/a")
 
-_IRREGULAR_SPACING = ("  ", "\t", "\n", "\v", "\f", "\r")
-
-
-def is_null_word(text: Column) -> Column:
-    """Whether the text is one of `NULL_WORDS`, ignoring letter case and outer spaces."""
-    word = F.trim(text)
-    short_enough = F.octet_length(word) <= max(map(len, NULL_WORDS))
-    return short_enough & F.lower(word).isin(*NULL_WORDS)
+# The cleaner is one SQL lambda, because sixty columns use it. Built from column functions it would take seconds
+# to plan, and generate a method too long for the JVM to compile. Most values need no change and skip the regex.
+_IRREGULAR_SPACING = " OR ".join(f"contains(cell, '{spacing}')" for spacing in ("  ", *"\t\n\v\f\r"))
+_CLEAN_CELL = rf"""cell -> CASE
+    WHEN octet_length(trim(cell)) <= {max(map(len, NULL_WORDS))} AND lower(trim(cell)) IN {NULL_WORDS} THEN NULL
+    WHEN {_IRREGULAR_SPACING} THEN trim(regexp_replace(cell, r'\s+', ' '))
+    ELSE trim(cell) END"""
 
 
 def squeeze_space(text: Column) -> Column:
-    """Turn each run of white space into one space. Most values need no change and skip the regex."""
-    irregular = reduce(or_, (F.contains(text, F.lit(spacing)) for spacing in _IRREGULAR_SPACING))
-    return F.when(irregular, F.regexp_replace(text, r"\s+", " ")).otherwise(text)
+    """Turn each run of white space into one space."""
+    return F.regexp_replace(text, r"\s+", " ")
 
 
 def clean_text(text: Column) -> Column:
@@ -30,7 +25,7 @@ def clean_text(text: Column) -> Column:
 
     Null words are recognised before tabs and line breaks become spaces, so a lone tab ends as empty text.
     """
-    return F.when(~is_null_word(text), F.trim(squeeze_space(text)))
+    return F.call_function("transform", F.array(text), F.expr(_CLEAN_CELL))[0]
 
 
 def remove_space(text: Column) -> Column:
