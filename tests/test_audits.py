@@ -67,6 +67,14 @@ def test_drift_counts_listings_and_files(spark):
     assert len(found) == 7
 
 
+def test_json_types(spark):
+    cases = {'"1"': "string", "1": "number", "1.5": "number", "1e3": "number", "true": "boolean", "null": "null"}
+    cases |= {"[1.5]": "array", '{"a(":1}': "object", "{}": "object"}
+    listing = ",".join(f'"{number}":{value}' for number, value in enumerate(cases))
+    drift = payload.schema_drift(archive(spark, {"s/a.json": f'{{"resultList":[{{{listing}}}]}}'}))
+    assert dict(tuples(drift.selectExpr("int(payload_key)", "json_type"))) == dict(enumerate(cases.values()))
+
+
 def test_rescue_keeps_what_the_schema_cannot_hold(spark):
     found = {row[:3]: (row[3], json.loads(row[4])) for row in tuples(payload.rescued_fields(archive(spark, ODD_PAGES)))}
     assert found == {

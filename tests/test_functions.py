@@ -118,13 +118,6 @@ def test_only_one_strict_json_value_is_valid(spark):
     assert column_values(spark, json_values.is_valid_json, valid + invalid) == [True] * 6 + [False] * 12
 
 
-def test_json_types(spark):
-    cases = {'"1"': "string", "1": "number", "1.5": "number", "1e3": "number", "true": "boolean", "null": "null"}
-    cases |= {"[1.5]": "array", '{"a(":1}': "object", "{}": "object"}
-    types = column_values(spark, lambda value: json_values.json_type(F.parse_json(value)), cases)
-    assert types == list(cases.values())
-
-
 def test_bands_include_their_floor(spark):
     labels = column_values(spark, lambda n: numbers.band(n, "low", {5: "mid", 20: "top"}), [4, 5, 19, 20, None], "int")
     assert labels == ["low", "mid", "mid", "top", None]
