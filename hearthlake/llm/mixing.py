@@ -4,8 +4,9 @@ A document belongs to each domain with its posterior probability, and wholly to
 adds rate * tokens * membership to the expected total of each group. The rates are fitted by least squares between
 these totals and the targets, with accelerated projected gradient steps that keep them from 0 to a maximum.
 
-A step moves each rate by the document's memberships times one short vector. Any task can therefore replay the
-steps for its documents. Rates are never stored, joined or collected, and a step costs one scan of a narrow table.
+A step moves each rate by the document's posteriors times one short vector, plus a term for its source. The terms
+are kept in a table with a row per source, however many there are. Joined with it, any task can replay the steps for
+its documents. Neither rates nor sources are ever collected, and a step costs one scan of a narrow table.
 """
 
 import logging
@@ -14,7 +15,6 @@ from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -31,6 +31,7 @@ _DAMPING = 0.01
 # The targets count as out of reach once the loss has fallen by less than this share over this many steps.
 _LEAST_PROGRESS = 0.05
 _PATIENCE = 5
+_SOURCES_PER_TASK = 50_000
 
 
 @dataclass(frozen=True)
@@ -38,14 +39,13 @@ class MixTargets:
     """What the mix should hold. Weights are relative, and those of groups without tokens go to the others.
 
     Without `source_weights`, a source weighs its tokens to the power `source_exponent`, which shrinks dominant
-    sources. The `named_sources` largest then get a target each, and the rest share one. In `source_weights`
-    the key None stands for that rest, which includes rows without a source.
+    sources. Every source then has a target of its own, and rows without a source count as one source. In
+    `source_weights` the key None stands for all sources that are not named, and for rows without one.
     """
 
     domain_weights: Mapping[str, float]
     source_weights: Mapping[str | None, float] | None = None
     source_exponent: float = 0.5
-    named_sources: int = 200
     size: float = 1.0
     """The tokens of the mix, as a multiple of those of the corpus."""
     max_rate: float = 4.0
@@ -58,36 +58,65 @@ class MixTargets:
 
 
 @dataclass(frozen=True)
-class RateRule:
-    """A document's rate as a function of its memberships: a starting rate, and each step's momentum and vector."""
+class Descent:
+    """What all documents' rates have in common: a starting rate, and each step's momentum and vector by domain."""
 
-    sources: tuple[str, ...]
     start: float
     max_rate: float
     steps: tuple[tuple[float, np.ndarray], ...] = ()
     scale: float = 1.0
 
-    def memberships(self, posteriors: pa.Array, sources: pa.Array) -> np.ndarray:
-        """A column for each domain, for each named source, and for the other sources."""
-        numbers = pc.index_in(sources, pa.array(self.sources, pa.string())).fill_null(len(self.sources))
-        by_domain = posteriors.flatten().to_numpy().reshape(len(posteriors), -1)
-        return np.hstack([by_domain, np.eye(len(self.sources) + 1)[numbers.to_numpy()]])
+    def rates(self, posteriors: pa.Array, terms: pa.Array) -> pa.Array:
+        """The rates after all steps, given each document's posteriors and its source's term for each step."""
+        by_domain, by_step = _matrix(posteriors), _matrix(terms).T
+        rates = before = np.full(len(posteriors), self.start, float)
+        for (momentum, step), term in zip(self.steps, by_step):
+            moved = rates + momentum * (rates - before) + by_domain @ step + term
+            rates, before = np.clip(moved, 0, self.max_rate), rates
+        return pa.array(np.minimum(rates * self.scale, self.max_rate))
+
+
+@dataclass(frozen=True)
+class RateRule:
+    """A document's rate as a function of its posteriors and its source.
+
+    `sources` has the `terms` for each value of `group`: the source, or null for those that share a target.
+    """
+
+    descent: Descent
+    group: Column
+    sources: DataFrame
 
-    def rates(self, memberships: np.ndarray) -> np.ndarray:
-        """The rates after all steps."""
-        rates = before = np.full(len(memberships), self.start, float)
-        for momentum, step in self.steps:
-            rates, before = np.clip(rates + momentum * (rates - before) + memberships @ step, 0, self.max_rate), rates
-        return np.minimum(rates * self.scale, self.max_rate)
+    def with_terms(self, rows: DataFrame) -> DataFrame:
+        """Add the `terms` of each row's `source`. They are zero for a source that the fit has not seen."""
+        joined = rows.join(self.sources.select("group", "terms"), self.group.eqNullSafe(F.col("group")), "left")
+        return joined.withColumn("terms", F.coalesce("terms", F.array_repeat(F.lit(0.0), len(self.descent.steps))))
+
+    def rated(self, profiles: DataFrame) -> DataFrame:
+        """Add the `group` and the `rate`."""
+        descent = self.descent
+
+        def rate(posteriors: pa.Array, terms: pa.Array) -> pa.Array:
+            return descent.rates(posteriors, terms)
+
+        rates = F.arrow_udf(rate, "double")("posteriors", "terms")
+        return self.with_terms(profiles).withColumn("rate", rates).drop("terms")
 
     def apply(self, profiles: DataFrame) -> DataFrame:
         """Add the `rate`, and `copies`: the rate rounded up or down by the document's draw."""
+        return self.rated(profiles).withColumn("copies", _copies(F.col("rate"), F.col("draw"))).drop("draw", "group")
 
-        def rate(posteriors: pa.Array, sources: pa.Array) -> pa.Array:
-            return pa.array(self.rates(self.memberships(posteriors, sources)))
 
-        rated = profiles.withColumn("rate", F.arrow_udf(rate, "double")("posteriors", "source"))
-        return rated.withColumn("copies", _copies(F.col("rate"), F.col("draw"))).drop("draw")
+@dataclass(frozen=True)
+class _Gaps:
+    """How far the expected totals are from their targets."""
+
+    closed: bool
+    widest: float
+    loss: float
+    by_domain: np.ndarray
+    """The domains' gaps, less what closing those of the sources does for them."""
+    expected_tokens: float
 
 
 def sampling_rates(documents: DataFrame, classifier: DomainClassifier, targets: MixTargets, seed: int = 0) -> DataFrame:
@@ -102,15 +131,20 @@ def sampling_rates(documents: DataFrame, classifier: DomainClassifier, targets:
 
 
 def mix(documents: DataFrame, classifier: DomainClassifier, targets: MixTargets, seed: int = 0) -> DataFrame:
-    """Each row as many times as `sampling_rates` says. The texts are classified twice rather than shuffled."""
+    """Each row as many times as `sampling_rates` says.
+
+    The texts are classified twice rather than shuffled, unless the sources are too many for Spark to broadcast.
+    """
     rule = fit_rate_rule(stored(_profiles(documents, classifier, seed), "profiles"), classifier.domains, targets)
+    descent = rule.descent
 
-    def rate(texts: pa.Array, sources: pa.Array) -> pa.Array:
+    def rate(texts: pa.Array, terms: pa.Array) -> pa.Array:
         found = pa.concat_arrays([classifier.classify(texts[part]) for part in text_slices(texts)])
-        return pa.array(rule.rates(rule.memberships(found.field("posteriors"), sources)))
+        return descent.rates(found.field("posteriors"), terms)
 
-    copies = _copies(F.arrow_udf(rate, "double")(whole_text(), F.col("source").cast("string")), _draw(seed))
-    rated = whole_rows(documents, copies.alias("copies"))
+    rows = whole_rows(documents, F.col("source").cast("string"), _draw(seed).alias("draw"))
+    copies = _copies(F.arrow_udf(rate, "double")(whole_text("row.text"), "terms"), F.col("draw"))
+    rated = rule.with_terms(rows).select("row", copies.alias("copies"))
     return rated.select("row", F.explode(F.array_repeat(F.lit(0), "copies"))).select("row.*")
 
 
@@ -118,34 +152,28 @@ def fit_rate_rule(
     profiles: DataFrame, domains: tuple[str, ...], targets: MixTargets, tolerance: float = 1e-3, max_steps: int = 60
 ) -> RateRule:
     """Take steps until every expected total is within `tolerance` of its target, or the loss stops falling."""
-    source_weights = targets.source_weights or _tempered_weights(profiles, targets)
-    sources = tuple(name for name in source_weights if name is not None)
-    rule = RateRule(sources, min(targets.size, targets.max_rate), targets.max_rate)
-    overlaps = _token_overlaps(profiles, rule, len(domains) + len(sources) + 1)
-    tokens = overlaps[:, len(domains) :].sum(axis=1)
-    by_domain, by_source = np.split(tokens, [len(domains)])
-    wanted = targets.size * np.concatenate([
-        _divided(by_domain, [targets.domain_weights.get(name, 0) for name in domains]),
-        _divided(by_source, [source_weights.get(name, 0) for name in (*sources, None)]),
-    ])
-
-    # Residuals are weighed by the inverse of the groups' overlaps. A step of length one is then safe,
-    # and nearly closes the gap unless rates meet their bounds.
-    weighing = np.linalg.inv(overlaps + np.diag(_DAMPING * np.maximum(tokens, 1)))
-    allowed = tolerance * np.maximum(np.where(wanted > 0, wanted, tokens), 1)
-    totals = before = rule.start * tokens
-    losses, streak = [np.inf], 0
-    while (abs(totals - wanted) > allowed).any():
-        losses.append((wanted - totals) @ weighing @ (wanted - totals))
-        if len(rule.steps) == max_steps or losses[-1] > (1 - _LEAST_PROGRESS) * losses[-_PATIENCE:][0]:
-            _log.warning("The mix misses its targets by up to %.0f tokens.", abs(totals - wanted).max())
-            return replace(rule, scale=wanted.sum() / max(totals.sum(), 1))
+    group, weight = _group_and_weight(targets)
+    sizes = stored(_token_sums(profiles.withColumn("group", group), F.col("n_tokens"), len(domains)), "source_sizes")
+    count, all_weight, by_domain = sizes.agg(F.count("*"), F.sum(weight), _sums("by_domain", 1, len(domains))).first()
+    tokens = np.array(by_domain)
+    shares = _divided(tokens, [targets.domain_weights.get(name, 0) for name in domains])
+    sources = sizes.withColumn("share", weight * (tokens.sum() / all_weight if all_weight else 0.0))
+    weighing = _weighing(profiles, sources, tokens)
+
+    size = targets.size
+    rule = _even_rule(sources, group, min(size, targets.max_rate), targets.max_rate)
+    history, streak = [], 0
+    while not (gaps := _gaps(rule.sources, size, shares, tokens, weighing, tolerance)).closed:
+        history.append(gaps)
+        stalled = len(history) >= _PATIENCE and gaps.loss > (1 - _LEAST_PROGRESS) * history[-_PATIENCE].loss
+        if stalled or len(history) > max_steps:
+            return _scaled(rule, gaps, size * tokens.sum())
         # Nesterov's momentum, begun anew when the loss rises. It is linear, so it carries over from rates to totals.
-        streak = streak + 1 if losses[-1] < losses[-2] else 1
+        before = history[-2:][0]
+        streak = streak + 1 if gaps.loss < before.loss else 1
         momentum = (streak - 1) / (streak + 2)
-        step = weighing @ (wanted - totals - momentum * (totals - before))
-        rule = replace(rule, steps=(*rule.steps, (momentum, step)))
-        totals, before = _expected_totals(profiles, rule, len(tokens)), totals
+        step = weighing @ (gaps.by_domain + momentum * (gaps.by_domain - before.by_domain))
+        rule = _stepped(rule, profiles, size, momentum, step, 1 + count // _SOURCES_PER_TASK)
     return rule
 
 
@@ -164,11 +192,15 @@ def _profiles(documents: DataFrame, classifier: DomainClassifier, seed: int) ->
     return described.select("*", "found.*").drop("found")
 
 
-def _tempered_weights(profiles: DataFrame, targets: MixTargets) -> dict[str | None, float]:
-    sizes = profiles.groupBy("source").agg(F.sum("n_tokens").alias("tokens"))
-    named = dict(sizes.where("source IS NOT NULL").orderBy(F.desc("tokens"), "source").take(targets.named_sources))
-    rest = (profiles.agg(F.sum("n_tokens")).first()[0] or 0) - sum(named.values())
-    return {source: tokens**targets.source_exponent for source, tokens in {**named, None: rest}.items()}
+def _group_and_weight(targets: MixTargets) -> tuple[Column, Column]:
+    """The `group` of a `source`, and the weight of a group with some number of `tokens`."""
+    group, weight = F.col("source"), F.pow("tokens", F.lit(targets.source_exponent))
+    if targets.source_weights:
+        named = {name: float(value) for name, value in targets.source_weights.items() if name is not None}
+        weights = F.map_from_arrays(F.lit(list(named)).cast("array<string>"), F.lit(list(named.values())))
+        group = F.when(group.isin(list(named)), group)
+        weight = F.coalesce(weights[F.col("group")], F.lit(float(targets.source_weights.get(None, 0))))
+    return group, F.when(F.col("tokens") > 0, weight).otherwise(0.0)
 
 
 def _divided(tokens: np.ndarray, weights: list[float]) -> np.ndarray:
@@ -177,17 +209,91 @@ def _divided(tokens: np.ndarray, weights: list[float]) -> np.ndarray:
     return tokens.sum() * usable / usable.sum() if usable.any() else usable
 
 
-def _token_overlaps(profiles: DataFrame, rule: RateRule, groups: int) -> np.ndarray:
-    def add(overlaps: np.ndarray, batch: pa.RecordBatch) -> None:
-        memberships = rule.memberships(batch["posteriors"], batch["source"])
-        overlaps += (memberships.T * batch["n_tokens"].to_numpy()) @ memberships
+def _matrix(lists: pa.Array) -> np.ndarray:
+    values = lists.flatten().to_numpy()
+    return values.reshape(len(lists), len(values) // max(len(lists), 1))
+
+
+def _sums(vectors: str, factor: Column | int, width: int) -> Column:
+    return F.array(*(F.coalesce(F.sum(F.col(vectors)[place] * factor), F.lit(0.0)) for place in range(width)))
 
-    return tally(profiles.select("posteriors", "source", "n_tokens"), (groups, groups), add)
 
+def _token_sums(profiles: DataFrame, tokens: Column, width: int) -> DataFrame:
+    """Each group's `tokens`, in all and `by_domain`."""
+    by_domain = _sums("posteriors", tokens, width).alias("by_domain")
+    return profiles.groupBy("group").agg(F.sum(tokens).cast("double").alias("tokens"), by_domain)
 
-def _expected_totals(profiles: DataFrame, rule: RateRule, groups: int) -> np.ndarray:
-    def add(totals: np.ndarray, batch: pa.RecordBatch) -> None:
-        memberships = rule.memberships(batch["posteriors"], batch["source"])
-        totals += (rule.rates(memberships) * batch["n_tokens"].to_numpy()) @ memberships
 
-    return tally(profiles.select("posteriors", "source", "n_tokens"), (groups,), add)
+def _damped_tokens() -> Column:
+    return F.col("tokens") + _DAMPING * F.greatest("tokens", F.lit(1.0))
+
+
+def _weighing(profiles: DataFrame, sources: DataFrame, tokens: np.ndarray) -> np.ndarray:
+    """The domains' block of the inverse of the groups' overlaps, by which the gaps are weighed.
+
+    A step of length one is then safe, and nearly closes the gaps unless rates meet their bounds. Sources do not
+    overlap each other, so they are eliminated one by one (a Schur complement) and leave a matrix of domains.
+    """
+
+    def add(overlaps: np.ndarray, batch: pa.RecordBatch) -> None:
+        vectors = _matrix(batch["vector"])
+        overlaps += (vectors.T * batch["factor"].to_numpy()) @ vectors
+
+    products = profiles.select("posteriors", "n_tokens").union(sources.select("by_domain", -1 / _damped_tokens()))
+    overlaps = tally(products.toDF("vector", "factor"), (len(tokens), len(tokens)), add)
+    return np.linalg.inv(overlaps + np.diag(_DAMPING * np.maximum(tokens, 1)))
+
+
+def _even_rule(sources: DataFrame, group: Column, rate: float, max_rate: float) -> RateRule:
+    """One rate for all. Each source gets its expected `total`, now and a step `before`, and its `domain_totals`."""
+    total, domain_totals = rate * F.col("tokens"), F.transform("by_domain", lambda tokens: rate * tokens)
+    state = {"terms": F.array().cast("array<double>"), "before": total, "total": total, "domain_totals": domain_totals}
+    return RateRule(Descent(rate, max_rate), group, sources.withColumns(state))
+
+
+def _gaps(
+    sources: DataFrame, size: float, shares: np.ndarray, tokens: np.ndarray, weighing: np.ndarray, tolerance: float
+) -> _Gaps:
+    """Compare the totals with `size` times the shares, which are the targets of a mix as large as the corpus."""
+    target = size * F.col("share")
+    gap = target - F.col("total")
+    allowance = tolerance * F.greatest(F.when(target > 0, target).otherwise(F.col("tokens")), F.lit(1.0))
+    found = sources.agg(
+        F.count_if(F.abs(gap) > allowance).alias("missed"),
+        F.max(F.abs(gap)).alias("widest"),
+        F.sum(gap * gap / _damped_tokens()).alias("loss"),
+        _sums("domain_totals", 1, len(tokens)).alias("totals"),
+        _sums("by_domain", gap / _damped_tokens(), len(tokens)).alias("carried"),
+    ).first()
+    wanted = size * shares
+    gaps = wanted - found.totals
+    left = gaps - found.carried
+    allowed = tolerance * np.maximum(np.where(wanted > 0, wanted, tokens), 1)
+    return _Gaps(
+        closed=not found.missed and (abs(gaps) <= allowed).all(),
+        widest=max(abs(gaps).max(), found.widest or 0),
+        loss=left @ weighing @ left + (found.loss or 0),
+        by_domain=left,
+        expected_tokens=sum(found.totals),
+    )
+
+
+def _stepped(
+    rule: RateRule, profiles: DataFrame, size: float, momentum: float, step: np.ndarray, tasks: int
+) -> RateRule:
+    """The rule after one more step, in which each source makes up what the domains' `step` leaves of its gap."""
+    gap = size * F.col("share") - F.col("total") - momentum * (F.col("total") - F.col("before"))
+    moved = sum(F.col("by_domain")[place] * length for place, length in enumerate(step.tolist()))
+    terms = F.concat("terms", F.array((gap - moved) / _damped_tokens()))
+    sources = rule.sources.withColumns({"terms": terms, "before": F.col("total")}).drop("total", "domain_totals")
+    rule = RateRule(replace(rule.descent, steps=(*rule.descent.steps, (momentum, step))), rule.group, sources)
+
+    sums = _token_sums(rule.rated(profiles), F.col("rate") * F.col("n_tokens"), len(step))
+    totals = sums.toDF("summed", "total", "domain_totals")
+    joined = totals.join(sources, F.col("summed").eqNullSafe(F.col("group"))).drop("summed")
+    return replace(rule, sources=stored(joined.coalesce(tasks), "source_terms"))
+
+
+def _scaled(rule: RateRule, gaps: _Gaps, wanted_tokens: float) -> RateRule:
+    _log.warning("The mix misses its targets by up to %.0f tokens.", gaps.widest)
+    return replace(rule, descent=replace(rule.descent, scale=wanted_tokens / max(gaps.expected_tokens, 1)))

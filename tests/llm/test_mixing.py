@@ -63,7 +63,7 @@ def test_posteriors_that_tell_nothing_leave_the_size_of_the_mix_alone(spark):
 def test_a_dominant_source_shrinks_and_small_ones_share_a_target(frame, classifier, rng):
     sources = ["hot"] * 450 + ["small", "smaller", None, None, None] * 10
     rows = [(n, prose(rng, 20, DOMAINS["tales" if n % 4 else "figures"]), source) for n, source in enumerate(sources)]
-    documents, targets = frame(rows, SOURCED), MixTargets(dict.fromkeys(classifier.domains, 1), named_sources=1)
+    documents, targets = frame(rows, SOURCED), MixTargets(dict.fromkeys(classifier.domains, 1), {"hot": 3, None: 1})
     rated = records(sampling_rates(documents, classifier, targets))
 
     by_domain, by_source = totals(rated)
@@ -73,6 +73,26 @@ def test_a_dominant_source_shrinks_and_small_ones_share_a_target(frame, classifi
     assert kept_ids(mix(documents.repartition(3), classifier, targets), documents) == drawn
 
 
+def test_hundreds_of_equal_sources_get_equal_rates(frame, classifier, rng):
+    text = prose(rng, 30, DOMAINS["tales"])
+    documents = frame([(n, text, f"site {n}" if n else None) for n in range(300)], SOURCED)
+    rated = records(sampling_rates(documents, classifier, MixTargets({"tales": 1})))
+    assert [row["rate"] for row in rated] == approx([1] * 300, rel=0.002)
+
+
+def test_every_source_of_a_long_tail_weighs_the_root_of_its_tokens(spark):
+    sizes = {f"site {n}" if n else None: 40 + 4 * n for n in range(1000)} | {"hot": 400_000, "empty": 0}
+    parts = [(3, [0.9, 0.1]), (1, [0.2, 0.8])]
+    rows = [(name, size * quarters // 4, chances, 0.0) for name, size in sizes.items() for quarters, chances in parts]
+    profiles = spark.createDataFrame(rows, ["source", "n_tokens", "posteriors", "draw"]).coalesce(2)
+    rule = fit_rate_rule(profiles, ("x", "y"), MixTargets({"x": 4, "y": 1}, size=0.25))
+
+    by_domain, by_source = totals(records(rule.apply(profiles)))
+    wanted, roots = 0.25 * sum(sizes.values()), sum(size**0.5 for size in sizes.values())
+    assert by_domain == approx([0.8 * wanted, 0.2 * wanted], rel=0.002)
+    assert by_source == approx({name: wanted * size**0.5 / roots for name, size in sizes.items()}, rel=0.002)
+
+
 def test_odd_rows_and_targets_out_of_reach(frame, classifier, rng, caplog):
     rows = [(None, None, None), (1, "", "a"), (2, prose(rng, 200_000, DOMAINS["tales"]), "a")]
     rows += [(3, "1+2 2+1", "a")] * 2
