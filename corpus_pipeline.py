@@ -19,8 +19,8 @@ from hearthlake.llm.vocabulary import read_ranks
 from hearthlake.sources.tables import read_table
 from hearthlake.storage.scratch import stored
 
-# No document is used twice, which would undo the deduplication. The weights are then met by halving the corpus.
-MIX_TARGETS = MixTargets(DOMAIN_WEIGHTS, size=0.5, max_rate=1.0)
+# No document is used twice, which would undo the deduplication. The mix is the largest that then meets the weights.
+MIX_TARGETS = MixTargets(DOMAIN_WEIGHTS, size=None, max_rate=1.0)
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -31,7 +31,13 @@ _DAMPING = 0.01
 # The targets count as out of reach once the loss has fallen by less than this share over this many steps.
 _LEAST_PROGRESS = 0.05
 _PATIENCE = 5
+# In long steps, rates at a bound count this much less after each success, down to a least share.
+_HELD_DECAY = 0.25
+_LEAST_HELD = 0.001
 _SOURCES_PER_TASK = 50_000
+# The first sources to run out do not limit the size of a mix while they hold less than this share of the weight.
+# They are used in full instead. One stray source of a few words would otherwise shrink the mix to almost nothing.
+_STRAY_WEIGHT = 0.01
 
 
 @dataclass(frozen=True)
@@ -46,14 +52,14 @@ class MixTargets:
     domain_weights: Mapping[str, float]
     source_weights: Mapping[str | None, float] | None = None
     source_exponent: float = 0.5
-    size: float = 1.0
-    """The tokens of the mix, as a multiple of those of the corpus."""
+    size: float | None = 1.0
+    """The tokens of the mix, as a multiple of those of the corpus. None asks for the most that meet the weights."""
     max_rate: float = 4.0
     """The most times that a document may be used."""
 
     def __post_init__(self):
         weights = [*self.domain_weights.values(), *(self.source_weights or {}).values()]
-        if min([*weights, self.size, self.max_rate]) < 0:
+        if min([*weights, self.size or 0, self.max_rate]) < 0:
             raise ValueError("Weights, size and max_rate must not be negative.")
 
 
@@ -116,7 +122,10 @@ class _Gaps:
     loss: float
     by_domain: np.ndarray
     """The domains' gaps, less what closing those of the sources does for them."""
-    expected_tokens: float
+    excess: float
+    """The share by which the targets must shrink to close the gaps, if the loss goes on falling at its slope."""
+    scale: float
+    """The factor on all rates that gives the mix its size."""
 
 
 def sampling_rates(documents: DataFrame, classifier: DomainClassifier, targets: MixTargets, seed: int = 0) -> DataFrame:
@@ -151,29 +160,58 @@ def mix(documents: DataFrame, classifier: DomainClassifier, targets: MixTargets,
 def fit_rate_rule(
     profiles: DataFrame, domains: tuple[str, ...], targets: MixTargets, tolerance: float = 1e-3, max_steps: int = 60
 ) -> RateRule:
-    """Take steps until every expected total is within `tolerance` of its target, or the loss stops falling."""
+    """Take steps until every expected total is within `tolerance` of its target, or the loss stops falling.
+
+    An open size starts at the most that each domain and source has tokens for. As they may not all allow that at
+    once, Newton's method lowers it whenever the steps stall. If the posteriors are too flat to meet the domain
+    weights at any size, nothing is given up for them, and only the sources limit the size.
+    """
     group, weight = _group_and_weight(targets)
     sizes = stored(_token_sums(profiles.withColumn("group", group), F.col("n_tokens"), len(domains)), "source_sizes")
     count, all_weight, by_domain = sizes.agg(F.count("*"), F.sum(weight), _sums("by_domain", 1, len(domains))).first()
     tokens = np.array(by_domain)
     shares = _divided(tokens, [targets.domain_weights.get(name, 0) for name in domains])
     sources = sizes.withColumn("share", weight * (tokens.sum() / all_weight if all_weight else 0.0))
+    sources = sources.withColumn("most", targets.max_rate * F.col("tokens") if targets.size is None else F.lit(np.inf))
     weighing = _weighing(profiles, sources, tokens)
 
-    size = targets.size
-    rule = _even_rule(sources, group, min(size, targets.max_rate), targets.max_rate)
-    history, streak = [], 0
-    while not (gaps := _gaps(rule.sources, size, shares, tokens, weighing, tolerance)).closed:
-        history.append(gaps)
-        stalled = len(history) >= _PATIENCE and gaps.loss > (1 - _LEAST_PROGRESS) * history[-_PATIENCE].loss
-        if stalled or len(history) > max_steps:
-            return _scaled(rule, gaps, size * tokens.sum())
-        # Nesterov's momentum, begun anew when the loss rises. It is linear, so it carries over from rates to totals.
-        before = history[-2:][0]
-        streak = streak + 1 if gaps.loss < before.loss else 1
-        momentum = (streak - 1) / (streak + 2)
-        step = weighing @ (gaps.by_domain + momentum * (gaps.by_domain - before.by_domain))
-        rule = _stepped(rule, profiles, size, momentum, step, 1 + count // _SOURCES_PER_TASK)
+    def descend(rule: RateRule, size: float, long_steps: bool = False) -> tuple[RateRule, _Gaps]:
+        history, streak = [], 0
+        while not (gaps := _gaps(rule.sources, size, shares, tokens, weighing, tolerance)).closed:
+            history.append(gaps)
+            stalled = len(history) >= _PATIENCE and gaps.loss > (1 - _LEAST_PROGRESS) * history[-_PATIENCE].loss
+            if stalled or len(history) > max_steps:
+                return rule, min(history, key=lambda past: past.loss) if long_steps else gaps
+            # Nesterov's momentum, begun anew when the loss rises. Being linear, it carries over from rates to totals.
+            before = history[-2:][0]
+            streak = streak + 1 if gaps.loss < before.loss else 1
+            momentum = 0.0 if long_steps else (streak - 1) / (streak + 2)
+            if long_steps and streak > 1:
+                held = max(_HELD_DECAY ** (streak - 1), _LEAST_HELD)
+                step, term = _long_step(rule.sources, size, gaps, weighing, held)
+            else:
+                step = weighing @ (gaps.by_domain + momentum * (gaps.by_domain - before.by_domain))
+                gap = _target(size) - F.col("total") - momentum * (F.col("total") - F.col("before"))
+                term = (gap - _dot("by_domain", step)) / _damped_tokens()
+            rule = _stepped(rule, momentum, step, term)
+            rule = _with_totals(rule, profiles, len(domains), long_steps, 1 + count // _SOURCES_PER_TASK)
+        return rule, gaps
+
+    def fit(size: float) -> tuple[RateRule, _Gaps]:
+        return descend(_even_rule(sources, group, min(size, targets.max_rate), targets.max_rate), size)
+
+    if targets.size is not None:
+        return _finished(*fit(targets.size))
+
+    source_limit = _size_by_sources(sources, tokens.sum())
+    size = first_size = min([source_limit, *(targets.max_rate * tokens[shares > 0] / shares[shares > 0]).tolist()])
+    rule, gaps = first = fit(size)
+    while not gaps.closed:
+        size *= 1 - max(gaps.excess, tolerance)
+        if size <= tolerance * first_size or _out_of_reach(profiles, rule, shares, weighing @ gaps.by_domain):
+            return _finished(*(first if first_size == source_limit else fit(source_limit)))
+        rule, gaps = descend(rule, size, long_steps=True)
+    _log.info("The weights allow a mix of %.3f times the corpus.", size)
     return rule
 
 
@@ -218,16 +256,40 @@ def _sums(vectors: str, factor: Column | int, width: int) -> Column:
     return F.array(*(F.coalesce(F.sum(F.col(vectors)[place] * factor), F.lit(0.0)) for place in range(width)))
 
 
-def _token_sums(profiles: DataFrame, tokens: Column, width: int) -> DataFrame:
+def _token_sums(profiles: DataFrame, tokens: Column, width: int, *more: Column) -> DataFrame:
     """Each group's `tokens`, in all and `by_domain`."""
     by_domain = _sums("posteriors", tokens, width).alias("by_domain")
-    return profiles.groupBy("group").agg(F.sum(tokens).cast("double").alias("tokens"), by_domain)
+    return profiles.groupBy("group").agg(F.sum(tokens).cast("double").alias("tokens"), by_domain, *more)
 
 
 def _damped_tokens() -> Column:
     return F.col("tokens") + _DAMPING * F.greatest("tokens", F.lit(1.0))
 
 
+def _target(size: float) -> Column:
+    return F.least(size * F.col("share"), "most")
+
+
+def _dot(vectors: str, other: np.ndarray) -> Column:
+    return sum(F.col(vectors)[place] * value for place, value in enumerate(other.tolist()))
+
+
+def _size_by_sources(sources: DataFrame, all_tokens: float) -> float:
+    """The size at which the first source that is no stray runs out."""
+    frequency = F.ceil(F.col("share") * (2**50 / max(all_tokens, 1)))
+    limit = F.percentile(F.col("most") / F.col("share"), _STRAY_WEIGHT, frequency)
+    return sources.where("share > 0").agg(F.coalesce(limit, F.lit(1.0))).first()[0]
+
+
+def _out_of_reach(profiles: DataFrame, rule: RateRule, shares: np.ndarray, direction: np.ndarray) -> bool:
+    """Whether the domains' shares lie further in this direction than even a mix of each source's furthest text."""
+    furthest = F.max(_dot("posteriors", direction)).alias("furthest")
+    best = profiles.where("n_tokens > 0").groupBy(rule.group.alias("searched")).agg(furthest)
+    joined = best.join(rule.sources, F.col("searched").eqNullSafe(F.col("group")))
+    reached = joined.agg(F.sum(F.col("furthest") * F.col("share"))).first()[0] or 0
+    return reached < shares @ direction and not np.isclose(reached, shares @ direction)
+
+
 def _weighing(profiles: DataFrame, sources: DataFrame, tokens: np.ndarray) -> np.ndarray:
     """The domains' block of the inverse of the groups' overlaps, by which the gaps are weighed.
 
@@ -255,7 +317,7 @@ def _gaps(
     sources: DataFrame, size: float, shares: np.ndarray, tokens: np.ndarray, weighing: np.ndarray, tolerance: float
 ) -> _Gaps:
     """Compare the totals with `size` times the shares, which are the targets of a mix as large as the corpus."""
-    target = size * F.col("share")
+    target = _target(size)
     gap = target - F.col("total")
     allowance = tolerance * F.greatest(F.when(target > 0, target).otherwise(F.col("tokens")), F.lit(1.0))
     found = sources.agg(
@@ -264,36 +326,75 @@ def _gaps(
         F.sum(gap * gap / _damped_tokens()).alias("loss"),
         _sums("domain_totals", 1, len(tokens)).alias("totals"),
         _sums("by_domain", gap / _damped_tokens(), len(tokens)).alias("carried"),
+        _sums("by_domain", target / _damped_tokens(), len(tokens)).alias("carried_targets"),
+        F.sum(gap * target / _damped_tokens()).alias("slope"),
+        F.sum(size * F.col("share") - target).alias("lacking"),
     ).first()
-    wanted = size * shares
+    wanted = (size - (found.lacking or 0) / max(tokens.sum(), 1)) * shares
     gaps = wanted - found.totals
     left = gaps - found.carried
     allowed = tolerance * np.maximum(np.where(wanted > 0, wanted, tokens), 1)
+    loss = left @ weighing @ left + (found.loss or 0)
+    slope = (wanted - found.carried_targets) @ weighing @ left + (found.slope or 0)
     return _Gaps(
         closed=not found.missed and (abs(gaps) <= allowed).all(),
         widest=max(abs(gaps).max(), found.widest or 0),
-        loss=left @ weighing @ left + (found.loss or 0),
+        loss=loss,
         by_domain=left,
-        expected_tokens=sum(found.totals),
+        excess=float(loss / slope) if slope > loss else 1.0,
+        scale=wanted.sum() / max(sum(found.totals), 1),
     )
 
 
-def _stepped(
-    rule: RateRule, profiles: DataFrame, size: float, momentum: float, step: np.ndarray, tasks: int
-) -> RateRule:
-    """The rule after one more step, in which each source makes up what the domains' `step` leaves of its gap."""
-    gap = size * F.col("share") - F.col("total") - momentum * (F.col("total") - F.col("before"))
-    moved = sum(F.col("by_domain")[place] * length for place, length in enumerate(step.tolist()))
-    terms = F.concat("terms", F.array((gap - moved) / _damped_tokens()))
-    sources = rule.sources.withColumns({"terms": terms, "before": F.col("total")}).drop("total", "domain_totals")
-    rule = RateRule(replace(rule.descent, steps=(*rule.descent.steps, (momentum, step))), rule.group, sources)
-
-    sums = _token_sums(rule.rated(profiles), F.col("rate") * F.col("n_tokens"), len(step))
-    totals = sums.toDF("summed", "total", "domain_totals")
+def _long_step(
+    sources: DataFrame, size: float, gaps: _Gaps, weighing: np.ndarray, held: float
+) -> tuple[np.ndarray, Column]:
+    """The domains' step and the sources' terms, if rates at a bound count in the overlaps only by the share `held`.
+
+    In the largest mix nearly all rates are at a bound, and safe steps move the few others far too slowly.
+    """
+    width = len(weighing)
+
+    def add(system: np.ndarray, batch: pa.RecordBatch) -> None:
+        free, whole = _matrix(batch["free"]).reshape(-1, width, width), _matrix(batch["by_domain"])
+        gap, damped = batch["gap"].to_numpy(), batch["damped"].to_numpy()
+        moving = (1 - held) * free.sum(axis=2) + held * whole
+        moving_tokens = (1 - held) * free.sum(axis=(1, 2)) + held * damped
+        system[:, :width] += (1 - held) * free.sum(axis=0)
+        # The sources were eliminated with all their tokens. That is undone, and done anew with those that move.
+        system += (whole.T / damped) @ np.column_stack([held * whole, gap])
+        system -= (moving.T / moving_tokens) @ np.column_stack([moving, gap])
+
+    gap = _target(size) - F.col("total")
+    rows = sources.select("free", "by_domain", gap.alias("gap"), _damped_tokens().alias("damped"))
+    system = tally(rows, (width, width + 1), add)
+    step = np.linalg.solve(system[:, :width] + held * np.linalg.inv(weighing), system[:, width] + gaps.by_domain)
+    moved = _dot("free", (1 - held) * step.repeat(width)) + _dot("by_domain", held * step)
+    return step, (gap - moved) / (_dot("free", np.full(width**2, 1 - held)) + held * _damped_tokens())
+
+
+def _stepped(rule: RateRule, momentum: float, step: np.ndarray, term: Column) -> RateRule:
+    """The rule after one more step, in which each source's `term` makes up what the domains' `step` leaves."""
+    sources = rule.sources.withColumns({"terms": F.concat("terms", F.array(term)), "before": F.col("total")})
+    return RateRule(replace(rule.descent, steps=(*rule.descent.steps, (momentum, step))), rule.group, sources)
+
+
+def _with_totals(rule: RateRule, profiles: DataFrame, width: int, with_free: bool, tasks: int) -> RateRule:
+    """Sum each source's totals anew, and if asked `free`: the domains' overlaps where rates are at no bound."""
+    more = []
+    if with_free:
+        free = F.when((F.col("rate") > 0) & (F.col("rate") < rule.descent.max_rate), F.col("n_tokens"))
+        overlaps = (_sums("posteriors", free * F.col("posteriors")[place], width) for place in range(width))
+        more.append(F.concat(*overlaps).alias("free"))
+    sums = _token_sums(rule.rated(profiles), F.col("rate") * F.col("n_tokens"), width, *more)
+    totals = sums.withColumnsRenamed({"group": "summed", "tokens": "total", "by_domain": "domain_totals"})
+    sources = rule.sources.drop(*totals.columns)
     joined = totals.join(sources, F.col("summed").eqNullSafe(F.col("group"))).drop("summed")
     return replace(rule, sources=stored(joined.coalesce(tasks), "source_terms"))
 
 
-def _scaled(rule: RateRule, gaps: _Gaps, wanted_tokens: float) -> RateRule:
+def _finished(rule: RateRule, gaps: _Gaps) -> RateRule:
+    if gaps.closed:
+        return rule
     _log.warning("The mix misses its targets by up to %.0f tokens.", gaps.widest)
-    return replace(rule, descent=replace(rule.descent, scale=wanted_tokens / max(gaps.expected_tokens, 1)))
+    return replace(rule, descent=replace(rule.descent, scale=gaps.scale))

@@ -30,6 +30,13 @@ def test_each_stage_takes_effect(spark, frame, ranks, rng, tmp_path):
     assert all(row["round_trip"] and row["token_ids"] == encode(texts[row["doc_id"]]) for row in encoded)
 
 
+def test_a_corpus_that_meets_its_weights_is_kept_whole(spark, frame, rng, tmp_path):
+    docs = frame([(n, prose(rng, 30), "ka", f"site {n % 4}") for n in range(80)], DOCUMENTS)
+    labels = frame([(n, 1, 0) for n in range(20)], "doc_id long, quality int, toxic int")
+    labels.write.parquet(f"{tmp_path}/labels.parquet")
+    assert kept_ids(corpus_pipeline.mix_sources(spark, docs, str(tmp_path)), docs) == list(range(80))
+
+
 def test_empty_tables_give_no_tokens(spark, frame, ranks, tmp_path):
     frame([], DOCUMENTS).write.parquet(f"{tmp_path}/documents.parquet")
     frame([], "doc_id long, quality int, toxic int").write.parquet(f"{tmp_path}/labels.parquet")

@@ -93,6 +93,28 @@ def test_every_source_of_a_long_tail_weighs_the_root_of_its_tokens(spark):
     assert by_source == approx({name: wanted * size**0.5 / roots for name, size in sizes.items()}, rel=0.002)
 
 
+X, Y, FLAT = [1.0, 0.0], [0.0, 1.0], [0.8, 0.2]
+
+
+@pytest.mark.parametrize(
+    "rows, rates",
+    [
+        ([("a", 100, X), ("a", 100, Y), ("b", 100, X), ("b", 100, Y)], [1, 1, 1, 1]),
+        ([("a", 600, X), ("a", 400, Y)], [2 / 3, 1]),
+        ([("a", 450, X), ("a", 450, Y), ("b", 200, X), ("b", 200, Y)], [2 / 3, 2 / 3, 1, 1]),
+        ([("a", 900, X), ("b", 300, Y), ("b", 600, X), ("c", 900, Y)], [2 / 3, 1, 1 / 2, 2 / 3]),
+        ([("a", 500_000, X), ("a", 500_000, Y), ("stray", 4, X)], [1, 1, 1]),
+        ([("a", 100, FLAT), ("b", 100, FLAT)], [1, 1]),
+    ],
+    ids=["weights met", "scarce domain", "scarce source", "scarce together", "stray source", "flat posteriors"],
+)
+def test_an_open_size_keeps_as_much_as_the_weights_allow(spark, rows, rates):
+    profiles = spark.createDataFrame(rows, ["source", "n_tokens", "posteriors"]).coalesce(1)
+    rule = fit_rate_rule(profiles, ("x", "y"), MixTargets({"x": 1, "y": 1}, size=None, max_rate=1))
+    found = {(row["source"], *row["posteriors"]): row["rate"] for row in records(rule.rated(profiles))}
+    assert [found[source, *chances] for source, _, chances in rows] == approx(rates, rel=0.01)
+
+
 def test_odd_rows_and_targets_out_of_reach(frame, classifier, rng, caplog):
     rows = [(None, None, None), (1, "", "a"), (2, prose(rng, 200_000, DOMAINS["tales"]), "a")]
     rows += [(3, "1+2 2+1", "a")] * 2
