@@ -4,6 +4,7 @@ import html
 import re
 import zlib
 from collections import Counter
+from dataclasses import dataclass
 from typing import NamedTuple
 
 from hearthlake.llm.wrappers import GROUP, SLOT, Part, alike, repetition
@@ -58,12 +59,13 @@ _COMMENTS_HEADING = re.compile(r"(\d+ |reader |leave a )?(comments?|repl(y|ies)|
 _INVISIBLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 _OVERLONG_NUMBER = re.compile(r"&#(?=[0-9]{9})0*+([0-9]{0,8})[0-9]*")
 
-# Elements nested deeper than this hand their content to their ancestor at this depth.
-_MAX_DEPTH = 64
+# Aligning is recursive, so a very long chain of nested elements loses links in its middle, which hand their content to
+# their parent. The outer and the inner levels stay, and furniture and articles get further levels at both ends.
+_OUTER_LEVELS = 64
+_INNER_LEVELS = 32
+_TELLING_LEVELS = 32
 _MAX_KNOWN_TAGS = 20_000
 _LONG_SERIES = 6
-# Fixed notices stand at the start or end of an element's paragraphs. It remembers this many texts at each.
-_EDGE_BLOCKS = 2
 
 
 class Page(NamedTuple):
@@ -135,9 +137,26 @@ def _has_word(name: str, telling: frozenset[str]) -> bool:
     return _DESCRIPTIVE_WORDS.isdisjoint(words[:-1]) and not telling.isdisjoint(words)
 
 
+def _further_levels(tag: str, label: str) -> int:
+    return _TELLING_LEVELS if label.endswith(FURNITURE) or tag in ("main", "article") else 0
+
+
+@dataclass(slots=True)
+class _OpenElement:
+    """`start` is the place of its first child, `depth` counts the outer levels down to it, `height` those within."""
+
+    tag: str
+    label: str
+    start: int
+    depth: int
+    height: int = 0
+
+
 class _PageBuilder:
     def __init__(self):
-        self._open: list[tuple[str, str, list[Part]]] = [("", "page", [])]
+        self._open = [_OpenElement("", "page", 0, 1)]
+        # The children of all open elements, in page order.
+        self._parts: list[Part] = []
         self._open_tags: Counter[str] = Counter()
         self._blocks: list[str] = []
         self._pieces: list[str] = []
@@ -162,9 +181,11 @@ class _PageBuilder:
             self._skipped_count += tag == self._skipped
         elif tag in _BLOCKS or ("-" in tag and label.endswith(FURNITURE)):
             self._end_block()
-            while (inner := self._open[-1][0]) == "p" or inner in HEADINGS or inner in _IMPLIED_ENDS.get(tag, ()):
+            while (inner := self._open[-1].tag) == "p" or inner in HEADINGS or inner in _IMPLIED_ENDS.get(tag, ()):
                 self._close_innermost()
-            self._open.append((tag, label, [] if len(self._open) < _MAX_DEPTH else self._open[-1][2]))
+            depth = self._open[-1].depth
+            is_outer = depth < _OUTER_LEVELS + _further_levels(tag, label)
+            self._open.append(_OpenElement(tag, label, len(self._parts), depth + is_outer))
             self._open_tags[tag] += 1
         elif tag == "hr" or (tag == "br" and self._after_break):
             self._end_block()
@@ -194,14 +215,14 @@ class _PageBuilder:
         self._end_block()
         while len(self._open) > 1:
             self._close_innermost()
-        expression = Part.around("page", _fold_lists(self._open[0][2]))
+        expression = Part.around("page", _fold_lists(self._parts))
         # Copies of one article must not pass for a template, so pages are told apart by what their article holds.
         article = (text_key(self._headline + max(self._blocks, key=len, default="")),)
+        seen = [(text_key(text), (len(text), article)) for text in self._blocks]
         for element in expression.walk():
             if element.children:
                 own = [n for child in element.children if tag_of(child) in PARAGRAPH_TAGS for n in child.blocks]
-                texts = [self._blocks[number] for number in (*own[:_EDGE_BLOCKS], *own[-_EDGE_BLOCKS:])]
-                element.constants = {text_key(text): (len(text), article) for text in dict.fromkeys(texts)}
+                element.constants = dict(seen[number] for number in own)
         return Page(expression, self._blocks)
 
     def _end_block(self) -> None:
@@ -209,23 +230,26 @@ class _PageBuilder:
             return
         text = " ".join("".join(self._pieces).split())
         if text:
-            tag, _, siblings = self._open[-1]
             link_chars = min(self._link_chars, len(text))
-            siblings.append(Part(SLOT, (), False, False, 1, len(text), link_chars, {}, [len(self._blocks)]))
+            self._parts.append(Part(SLOT, (), False, False, 1, len(text), link_chars, {}, [len(self._blocks)]))
             self._blocks.append(text)
-            self._headline = text if tag == "h1" else self._headline
+            self._headline = text if self._open[-1].tag == "h1" else self._headline
             self._in_link = False
         self._pieces, self._link_chars, self._after_break = [], 0, False
 
     def _close_innermost(self) -> str:
-        tag, label, children = self._open.pop()
+        element = self._open.pop()
+        tag, label, parent = element.tag, element.label, self._open[-1]
         self._open_tags[tag] -= 1
-        siblings = self._open[-1][2]
-        if children and children is not siblings:
-            opening = self._blocks[children[0].blocks[0]] if tag_of(children[0]) in HEADINGS else ""
+        if element.start < len(self._parts):
+            first = self._parts[element.start]
+            opening = self._blocks[first.blocks[0]] if tag_of(first) in HEADINGS else ""
             if tag in ("div", "section") and _COMMENTS_HEADING.fullmatch(opening):
                 label = f"{tag}.comments{FURNITURE}"
-            siblings.append(Part.around(label, _fold_lists(children)))
+            stays = element.depth > parent.depth or element.height < _INNER_LEVELS + _further_levels(tag, label)
+            if stays:
+                self._parts[element.start :] = [Part.around(label, _fold_lists(self._parts[element.start :]))]
+            parent.height = max(parent.height, element.height + stays)
         return tag
 
 

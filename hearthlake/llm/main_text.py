@@ -7,7 +7,7 @@ of their hashes, which makes a wrapper independent of how the pages were partiti
 
 import json
 from collections.abc import Iterable, Iterator
-from functools import reduce
+from functools import partial, reduce
 from itertools import groupby, islice
 from operator import itemgetter
 
@@ -17,15 +17,17 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hearthlake.llm.article_slots import article_blocks
-from hearthlake.llm.html_pages import PageReader
+from hearthlake.llm.html_pages import PageReader, tag_of
 from hearthlake.llm.texts import text_slices, whole_text
-from hearthlake.llm.wrappers import Part, generalise, pruned
+from hearthlake.llm.wrappers import MIN_ARTICLES, Part, generalise, pruned
 from hearthlake.storage.scratch import stored
 
 # At each level a host's shapes fall into this many groups.
 _LEVELS = (1024, 32, 1)
 # The characters of shapes that a task holds before it hands them on.
 _HELD_CHARS = 2 << 20
+# Each text that a shape remembers counts as this many.
+_CONSTANT_CHARS = 4
 _ROWS_PER_BATCH = 256
 
 _HOST = r"^\s*(?:[A-Za-z][\w+.-]*:)?//(?:[^/?#@]*@)?([^/?#:]*)"
@@ -44,7 +46,7 @@ def infer_wrappers(pages: DataFrame) -> DataFrame:
     for groups in _LEVELS:
         grouped = shapes.select("host", (F.col("shape") % groups).alias("group"), "shape", "wrapper")
         arranged = grouped.repartition("host", "group").sortWithinPartitions("host", "group", "shape")
-        shapes = arranged.mapInArrow(_align_groups, _SHAPES)
+        shapes = arranged.mapInArrow(partial(_align_groups, whole_hosts=groups == 1), _SHAPES)
     return shapes.drop("shape")
 
 
@@ -68,7 +70,8 @@ def _sum_shapes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         expression = reader.read(markup).expression
         shape = str(expression)
         key = host, xxhash.xxh3_64_intdigest(shape.encode()) >> 1
-        size += 0 if key in held else len(shape) + 100
+        if key not in held:
+            size += len(shape) + 100 + _CONSTANT_CHARS * sum(len(part.constants) for part in expression.walk())
         held[key] = generalise(held[key], expression) if key in held else expression
         if size > _HELD_CHARS:
             yield from _batches(held.items())
@@ -76,14 +79,26 @@ def _sum_shapes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     yield from _batches(held.items())
 
 
-def _align_groups(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _align_groups(batches: Iterator[pa.RecordBatch], whole_hosts: bool) -> Iterator[pa.RecordBatch]:
     def aligned(rows: Iterator[tuple]) -> Part:
         by_shape = (reduce(generalise, (_loaded(row[3]) for row in same)) for _, same in groupby(rows, itemgetter(2)))
-        return reduce(lambda wrapper, shape: pruned(generalise(wrapper, shape)), by_shape)
+        merged = reduce(lambda wrapper, shape: pruned(generalise(wrapper, shape)), by_shape)
+        return _without_lone_texts(merged) if whole_hosts else merged
 
     return _batches((key, aligned(rows)) for key, rows in groupby(_rows(batches, "wrapper"), itemgetter(0, 1)))
 
 
+def _without_lone_texts(part: Part) -> Part:
+    """Forget the texts that one more page could not make template, as a host's wrapper travels with all its pages.
+
+    A main heading keeps them, because one other page is enough to show that it is the site's name.
+    """
+    if tag_of(part) == "h1":
+        return part
+    constants = {key: seen for key, seen in part.constants.items() if len(seen[1]) + 1 >= MIN_ARTICLES}
+    return part.changed(constants=constants, children=[_without_lone_texts(child) for child in part.children])
+
+
 def _extract(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
     reader, loaded, size = PageReader(), {None: None}, 0
     for markups, wrappers in batches:

@@ -142,6 +142,40 @@ def test_copies_of_an_article_are_no_template():
     assert blocks_of(retitled[0], wrapper_of(*retitled)) == ["0", "The same story"]
 
 
+@pytest.mark.parametrize("place", range(7))
+def test_fixed_notices_are_template_wherever_they_stand(rng, place):
+    articles = [[prose(rng, 30) for _ in range(6)] for _ in range(4)]
+    notices = ["Support our work", "All rights reserved", "Prices may change"]
+    pages = ["<article><p>" + "<p>".join([*texts[:place], *notices, *texts[place:]]) for texts in articles]
+    wrapper = wrapper_of(*pages)
+    assert [blocks_of(page, wrapper) for page in pages] == articles
+
+
+@pytest.mark.parametrize("depth", [0, 62, 63, 64, 100, 5000])
+@pytest.mark.parametrize(
+    "page",
+    [
+        "<nav>menu</nav><h1>a</h1><p>the story</p><div class=comment><p>remark</div><footer>legal</footer>",
+        "<form><nav>menu</nav><div><h1>a</h1><p>the story</div></form>",
+        "<h1>a</h1><p>the story</p><footer>" + "<div>legal" * 500,
+        "<h1>a</h1><p>the story</p>" + "<div class=comment><p>remark" * 500,
+        "<article><h1>a</h1><p>the story<div><h3>Comments</h3>" + "<div><p>remark" * 500,
+    ],
+    ids=["siblings", "frame", "deep footer", "nested comments", "comments by heading"],
+)
+def test_furniture_is_left_out_behind_unclosed_elements(depth, page):
+    assert blocks_of("<div>" * depth + page) == ["a", "the story"]
+
+
+def test_a_stored_wrapper_holds_notices_but_not_the_texts_of_one_article(frame):
+    pages = [f"<article><p>a{n}<p>b{n}<p>ad<p>c{n}<p>d{n}" for n in range(4)]
+    pages.append("<main>" + "".join(f"<p>line {n}" for n in range(2000)))
+    crawl = frame(((n, "http://site.example", page) for n, page in enumerate(pages)), PAGES)
+    wrappers = infer_wrappers(crawl)
+    assert len(wrappers.first()["wrapper"]) < 1000
+    assert min(tuples(extract_main_text(crawl, wrappers)))[2].split() == ["a0", "b0", "c0", "d0"]
+
+
 def test_a_page_larger_than_any_wrapper_loses_nothing(rng):
     tags = rng.choices(["p", "h2", "h3", "pre", "blockquote"], k=10 * MAX_PARTS)
     page = "<article>" + "".join(f"<{tag}>{number}</{tag}>" for number, tag in enumerate(tags))
