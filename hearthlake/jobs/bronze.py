@@ -17,7 +17,7 @@ from hearthlake.plans.flatten import flatten_pages
 from hearthlake.plans.quality import RAW_EXPECTATIONS
 from hearthlake.schema import PAYLOAD_FIELDS, PayloadField
 from hearthlake.session import run_concurrently, session_settings
-from hearthlake.sources import landing
+from hearthlake.sources import arrivals, landing
 from hearthlake.sources.registry import Source
 from hearthlake.storage import files
 from hearthlake.storage.batches import Batch, BatchFolder
@@ -27,6 +27,9 @@ from hearthlake.streaming.flows import checkpoint_id, for_each_batch
 # A streamed batch is labelled with its source, its checkpoint's id and its number.
 _STREAMED_LABEL = re.compile(r"(?P<source>.+)\.(?P<checkpoint>[0-9a-f-]{36})\.\d+")
 
+# The folder of a source's checkpoint in which tasks note its files.
+_LISTS = "arrivals"
+
 _COUNT_SCHEMA = pa.schema(
     {"source_name": pa.string(), "expectation": pa.string(), "passed_rows": pa.int64(), "failed_rows": pa.int64()}
 )
@@ -42,6 +45,8 @@ def ingest_pages(
 
     Each source is a stream with its own checkpoint, so one can be added or retired without touching the rest.
     A checkpoint may be lost or replaced: a path that was stored under another one, or imported, is not stored again.
+
+    Tasks find and read the files. Only a store that they cannot reach is left to Spark's file source.
     """
     spark, schema = lake.spark, StructType.fromDDL(landing.RAW_COLUMNS)
     landing.create_landing_folders(spark, lake.landing_root, sources)
@@ -63,13 +68,18 @@ def ingest_pages(
         failures = observation.get if written else raw.read_label(label, schema).agg(*counters).first().asDict()
         lake.append_batch(EXPECTATION_COUNTS, _count_rows(spark, source, failures), label)
 
-    def ingest(source: Source) -> None:
-        checkpoint = _checkpoint(lake, source, _rotations(lake, source))
-        pages = landing.stream_pages(spark, lake.landing_root, source, run_time)
+    def ingest(source: Source, in_tasks: bool) -> None:
+        checkpoint = _fitting_checkpoint(lake, source, in_tasks)
+        lists = f"{checkpoint}/{_LISTS}" if in_tasks else None
+        if lists is not None:
+            files.make_folder(spark, lists)
+            landing.note_new_pages(spark, lake.landing_root, source, lists)
+        pages = landing.stream_pages(spark, lake.landing_root, source, run_time, lists)
         for_each_batch(pages, checkpoint, None, partial(store, source, checkpoint))
 
-    with session_settings(spark, _small_file_settings(spark, len(sources))):
-        run_concurrently(spark, [partial(ingest, source) for source in sources])
+    in_tasks = [arrivals.is_reachable(landing.source_root(spark, lake.landing_root, s), s.name) for s in sources]
+    with session_settings(spark, _small_file_settings(spark, len(sources), all(in_tasks))):
+        run_concurrently(spark, [partial(ingest, *each) for each in zip(sources, in_tasks)])
 
 
 def reset_source(lake: Lakehouse, source: Source) -> None:
@@ -80,7 +90,7 @@ def reset_source(lake: Lakehouse, source: Source) -> None:
 def put_away_loaded_files(lake: Lakehouse, source: Source, modified_before: datetime | None = None) -> None:
     """Move a source's loaded files, or the older of them, out of its landing folder, and reset the source.
 
-    Spark lists a landing folder on every run and remembers each file for as long as the checkpoint lives.
+    A landing folder is listed on every run, and each file is remembered for as long as the checkpoint lives.
     Calling this now and then bounds both by the files that land in between. Files that are not loaded yet stay,
     however old they are. The step deletes nothing and is safe to repeat after a failure.
     """
@@ -125,6 +135,15 @@ def _checkpoint(lake: Lakehouse, source: Source, rotations: int) -> str:
     return lake.checkpoint(f"{RAW.name}/{source.name}" + (f"+{rotations}" if rotations else ""))
 
 
+def _fitting_checkpoint(lake: Lakehouse, source: Source, with_lists: bool) -> str:
+    """The source's checkpoint, or a new one if its files were found in the other way, whose progress is of no use."""
+    checkpoint = _checkpoint(lake, source, _rotations(lake, source))
+    if files.glob(lake.spark, checkpoint, "*") and files.exists(lake.spark, f"{checkpoint}/{_LISTS}") != with_lists:
+        reset_source(lake, source)
+        return _checkpoint(lake, source, _rotations(lake, source))
+    return checkpoint
+
+
 def _rotations(lake: Lakehouse, source: Source) -> int:
     later = files.glob(lake.spark, lake.checkpoint(RAW.name), f"{source.name}+*")
     return max((int(path.rsplit("+", 1)[1]) for path in later), default=0)
@@ -146,11 +165,11 @@ def _count_rows(spark: SparkSession, source: Source, observed: Mapping[str, int]
     return spark.createDataFrame(pa.Table.from_pylist(rows, _COUNT_SCHEMA)).coalesce(1)
 
 
-def _small_file_settings(spark: SparkSession, streams: int) -> dict[str, str]:
-    """Pages are a few kilobytes each. By default Spark would look up each in a task and read only 32 per task."""
+def _small_file_settings(spark: SparkSession, streams: int, only_lists: bool) -> dict[str, str]:
+    """By default Spark looks up each small file in a task and reads 32 per task: too few pages, and too many lists."""
     share_of_cores = str(max(2, spark.sparkContext.defaultParallelism * 2 // max(streams, 1)))
     return {
-        "spark.sql.files.openCostInBytes": str(64 << 10),
+        "spark.sql.files.openCostInBytes": str(arrivals.LIST_BYTES if only_lists else 64 << 10),
         "spark.sql.files.minPartitionNum": share_of_cores,
         "spark.sql.sources.parallelPartitionDiscovery.parallelism": share_of_cores,
     }

@@ -12,11 +12,12 @@ from urllib.parse import urlparse
 from uuid import uuid4
 
 import pyarrow as pa
-from pyarrow.fs import FileSystem, FileType, LocalFileSystem
+from pyarrow.fs import FileSystem, FileType
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hearthlake.functions.dates import processing_time
+from hearthlake.sources import arrivals
 from hearthlake.sources.registry import Source
 from hearthlake.sources.tables import ANY_FILE_AGE
 from hearthlake.storage import files
@@ -52,18 +53,31 @@ def source_root(spark: SparkSession, landing_root: str, source: Source) -> str:
     return files.qualified(spark, source.root or landing_root).rstrip("/")
 
 
-def stream_pages(spark: SparkSession, landing_root: str, source: Source, run_time: datetime | None = None) -> DataFrame:
+def note_new_pages(spark: SparkSession, landing_root: str, source: Source, lists: str) -> None:
+    """List a source's folder in tasks, and note the pages that are new in the folder `lists`, for `stream_pages`."""
+    listed = arrivals.list_files(spark, source_root(spark, landing_root, source), source.name, PAGE_SUFFIX)
+    arrivals.note_new_files(listed.where("length > 0"), lists, FILES_PER_BATCH)
+
+
+def stream_pages(
+    spark: SparkSession, landing_root: str, source: Source, run_time: datetime | None = None, lists: str | None = None
+) -> DataFrame:
     """One raw row per non-empty JSON file anywhere in a source's folder, with file metadata and source tags.
 
-    Files are read as bytes, since the text source spends several times longer on opening a small file.
+    The stream takes the pages that are noted in `lists`. Without that folder Spark's file source finds them,
+    which reaches any store but holds the name of every file in one process.
     """
     root = source_root(spark, landing_root, source)
-    reader = spark.readStream.format("binaryFile").schema(_BINARY_FILE_COLUMNS).options(**_PAGE_FILES, **ANY_FILE_AGE)
-    landed = reader.load(f"{root}/{source.name}", maxFilesPerTrigger=FILES_PER_BATCH)
+    if lists is not None:
+        landed = arrivals.stream_files(spark, root, lists, FILES_PER_BATCH)
+    else:
+        reader = spark.readStream.format("binaryFile").schema(_BINARY_FILE_COLUMNS).options(**_PAGE_FILES)
+        landed = reader.load(f"{root}/{source.name}", maxFilesPerTrigger=FILES_PER_BATCH, **ANY_FILE_AGE)
+        landed = landed.withColumn("path", _relative_path(F.col("path"), root))
     return landed.where("length > 0").select(
         F.col("content").cast("string").alias("raw_json"),
         F.substring_index("path", "/", -1).alias("source_file_name"),
-        _relative_path(F.col("path"), root).alias("source_file_path"),
+        F.col("path").alias("source_file_path"),
         F.col("length").alias("source_file_size"),
         F.col("modificationTime").alias("source_mod_time"),
         F.lit(source.city).alias("city"),
@@ -107,7 +121,7 @@ def find_files(paths: DataFrame, root: str) -> DataFrame:
     prefixes = {"landing": "", "archive": f"{LOADED_FOLDER}/"}
 
     def look(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        store, folder = _open_store(root)
+        store, folder = arrivals.open_store(root)
         for batch in batches:
             for location, prefix in prefixes.items():
                 found = store.get_file_info([f"{folder}/{prefix}{path}" for path in batch["file_path"].to_pylist()])
@@ -153,10 +167,6 @@ def is_mounted(root: str) -> bool:
     return urlparse(root).scheme == "file"
 
 
-def _open_store(root: str) -> tuple[FileSystem, str]:
-    return (LocalFileSystem(), root.removeprefix("file:")) if root.startswith("file:") else FileSystem.from_uri(root)
-
-
 def _run_on_executors(rows: DataFrame, handle: Callable[[FileSystem, str, pa.RecordBatch], None], root: str) -> None:
     """Call `handle(store, folder, batch)` in tasks, which on a mount first make sure that it is the same mount."""
     mount = root.removeprefix("file:") if is_mounted(root) else None
@@ -165,7 +175,7 @@ def _run_on_executors(rows: DataFrame, handle: Callable[[FileSystem, str, pa.Rec
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         if mount and not os.path.isdir(probe):
             raise OSError(f"{root} is not shared by all executors.")
-        store, folder = _open_store(root)
+        store, folder = arrivals.open_store(root)
         for batch in batches:
             handle(store, folder, batch)
         yield from ()

@@ -114,3 +114,9 @@ def crash_on_write(monkeypatch, folder_name, finished=False):
     with monkeypatch.context() as patch, pytest.raises(Exception, match="crash made up for the test"):
         patch.setattr(BatchFolder, "_store", store_and_crash)
         yield
+
+
+def files_known_to_streams(lake):
+    """The files that the streams of a lakehouse keep in their progress, and so in memory."""
+    logs = Path(lake.checkpoint("").removeprefix("file:")).rglob("sources/0/[0-9]*")
+    return [path for log in logs for path in re.findall(r'"path":"([^"]*)"', log.read_text())]
