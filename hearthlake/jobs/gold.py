@@ -11,6 +11,9 @@ from hearthlake.plans.master import listing_master
 from hearthlake.session import WIDE_ROW_SETTINGS, run_concurrently, session_settings
 from hearthlake.storage.lakehouse import Lakehouse, Table
 
+# Listings take over ten times their stored size in memory, and a task of the default size would sort them on disk.
+_MASTER_SETTINGS = {"spark.sql.files.maxPartitionBytes": "48m", "spark.sql.parquet.compression.codec": "zstd"}
+
 
 class GoldRefreshError(RuntimeError):
     """Some gold tables keep their last good contents. `statuses` and `errors` are by table name."""
@@ -38,7 +41,7 @@ def refresh_gold(
         except Exception as error:
             statuses[table.name], errors[table.name] = "failed", error
 
-    with session_settings(lake.spark, WIDE_ROW_SETTINGS):
+    with session_settings(lake.spark, WIDE_ROW_SETTINGS | _MASTER_SETTINGS):
         refresh(MASTER, partial(listing_master, validated, snapshot_date))
     if not errors:
         master = lake.read(MASTER)

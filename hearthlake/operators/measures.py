@@ -13,17 +13,23 @@ from hearthlake.operators.joins import join_on_keys
 SKETCH_ACCURACY = 20_000
 SKETCH_PERCENTS = (10, 25, 50, 75, 90)
 
+# Groups are hashed to slots. Those in a slot with more rows than this are too large to be given to one task.
+SMALL_GROUP_ROWS = 100_000
+_SLOTS = 1 << 14
+
 
 class Measure(NamedTuple):
-    """A SQL aggregate expression."""
+    """A SQL aggregate expression, and perhaps an equal one that is cheaper but holds a group's values in memory."""
 
     sql: str
     counts_distinct: bool = False
+    small_group_sql: str | None = None
 
 
 def distinct_count(column: str) -> Measure:
     """The exact number of different non-null values."""
-    return Measure(f"count(DISTINCT {column})", counts_distinct=True)
+    from_set = f"bigint(size(collect_set({column})))"
+    return Measure(f"count(DISTINCT {column})", counts_distinct=True, small_group_sql=from_set)
 
 
 def count_where(condition: str) -> Measure:
@@ -82,3 +88,16 @@ def summarize(rows: DataFrame, keys: Sequence[str], measures: Mapping[str, Measu
     parts = [aggregate(kind) for kind in sorted({measure.counts_distinct for measure in measures.values()})]
     summary = parts[0] if len(parts) == 1 else join_on_keys(*parts, keys)
     return summary.selectExpr(*(f"`{name}`" for name in (*keys, *measures)))
+
+
+def summarize_many_groups(rows: DataFrame, keys: Sequence[str], measures: Mapping[str, Measure]) -> DataFrame:
+    """Like `summarize`, for keys under which most groups have few rows.
+
+    A task sees a row or two of such a group, and its partial sketches and counts are several times as large as
+    those rows. So the rows themselves are shuffled, once. Large groups are still reduced where their rows lie.
+    """
+    slotted = rows.withColumn("_slot", F.xxhash64(*keys).bitwiseAND(_SLOTS - 1))
+    crowded = F.broadcast(slotted.groupBy("_slot").count().where(F.col("count") > SMALL_GROUP_ROWS).select("_slot"))
+    small = slotted.join(crowded, "_slot", "left_anti").repartition(*keys).groupBy(*keys)
+    aggregates = (F.expr(f"{each.small_group_sql or each.sql} AS `{name}`") for name, each in measures.items())
+    return small.agg(*aggregates).union(summarize(slotted.join(crowded, "_slot", "left_semi"), keys, measures))

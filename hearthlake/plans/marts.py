@@ -19,6 +19,7 @@ from hearthlake.operators.measures import (
     share_where,
     standard_deviation,
     summarize,
+    summarize_many_groups,
 )
 from hearthlake.plans.current import CITY, HOME_TYPE, LOCALITY, SEGMENT
 from hearthlake.plans.derive import READY_TO_MOVE, STALE_AFTER_DAYS, UNDER_CONSTRUCTION
@@ -90,11 +91,11 @@ _POSSESSION_MIX = _per_kind(count_where, "{}_count", "ready_to_move", "under_con
 _SELLER_MIX = _per_kind(count_where, "{}_listing_count", "owner", "broker", "builder")
 
 
-def _mart(master: DataFrame, keys: Sequence[str], *measure_sets: Mapping[str, Measure]) -> DataFrame:
+def _mart(master: DataFrame, keys: Sequence[str], *measure_sets: Mapping[str, Measure], by=summarize) -> DataFrame:
     measures = {"listing_count": Measure("count(*)")}
     for measure_set in measure_sets:
         measures.update(measure_set)
-    return summarize(master, ["snapshot_date", *keys], measures)
+    return by(master, ["snapshot_date", *keys], measures)
 
 
 def _with_confidence(mart: DataFrame) -> DataFrame:
@@ -134,6 +135,7 @@ def locality_summary(master: DataFrame) -> DataFrame:
         _per_kind(share_where, "{}_share", "owner", "broker", "builder", "ready_to_move", "under_construction"),
         _per_kind(share_where, "{}_share", "apartment", "villa", "furnished"),
         _coverage("pct_with_coordinates", "pct_with_project_name"),
+        by=summarize_many_groups,
     )
 
 
@@ -145,6 +147,7 @@ def market_inventory(master: DataFrame) -> DataFrame:
         _SELLERS | _PROJECTS,
         _TYPICAL_PRICE | _TYPICAL_RATE | _TYPICAL_AREA,
         _POSSESSION_MIX | _SELLER_MIX,
+        by=summarize_many_groups,
     )
     return _with_confidence(inventory)
 
@@ -159,6 +162,7 @@ def price_benchmark(master: DataFrame) -> DataFrame:
         _SEGMENT_KEYS,
         _TYPICAL_PRICE | {"stddev_price": standard_deviation("price")} | _PRICE_RANGE | _TYPICAL_RATE,
         {f"p{percent}_price_per_sqft": percentile(_RATE, percent) for percent in (10, 25, 75, 90)},
+        by=summarize_many_groups,
     )
     city_keys = ["snapshot_date", *CITY, *HOME_TYPE]
     city_rate = "city_median_ppsf_for_same_segment"
@@ -184,6 +188,7 @@ def project_summary(master: DataFrame) -> DataFrame:
         _TYPICAL_PRICE | _PRICE_RANGE | _TYPICAL_RATE | _TYPICAL_AREA,
         _POSSESSION_MIX | _SELLER_MIX,
         _coverage("pct_with_coordinates"),
+        by=summarize_many_groups,
     )
 
 

@@ -8,8 +8,10 @@ from pyspark.sql import functions as F
 from hearthlake.functions.numbers import percent_above
 from hearthlake.operators.joins import join_on_keys
 from hearthlake.operators.measures import median, summarize
+from hearthlake.operators.packing import with_texts_packed
+from hearthlake.operators.prefilter import possible_members
 from hearthlake.plans import derive
-from hearthlake.plans.current import LOCALITY, SEGMENT, current_listings
+from hearthlake.plans.current import LOCALITY, RECENCY, SEGMENT, current_listings
 
 # Names under which dashboards know the three times that order a listing's sightings.
 _TIME_ALIASES = {
@@ -20,6 +22,9 @@ _TIME_ALIASES = {
 
 _MEDIAN_INPUTS = ("price", "covered_area_sqft", "sqft_price", *SEGMENT)
 
+# What orders the sightings, and the one long text, which gains nothing by being packed.
+_NOT_PACKED = (*RECENCY, *_MEDIAN_INPUTS, "listing_id", "detail_desc")
+
 
 def priced_listings(sightings: DataFrame) -> DataFrame:
     """The current listings with normalised names and prices per square foot, ready for `with_local_medians`.
@@ -27,7 +32,7 @@ def priced_listings(sightings: DataFrame) -> DataFrame:
     That reads them more than once. Letting its inputs break ties makes each reading see the same values,
     even if a page shows a listing in two states, and lets all of them share one scan and shuffle.
     """
-    return current_listings(sightings, _MEDIAN_INPUTS).withColumns(derive.normalized_names() | derive.price_rates())
+    return _priced(_current(sightings))
 
 
 def local_medians(listings: DataFrame) -> DataFrame:
@@ -64,9 +69,10 @@ def listing_master(sightings: DataFrame, snapshot_date: date) -> DataFrame:
     Whole rows are shuffled once, by listing. The comparisons are worked out on a few columns and join them there.
     """
     # The join would add this filter to just one of the readings, which then could not share a shuffle.
-    listings = priced_listings(sightings.where("listing_id IS NOT NULL"))
+    sightings = sightings.where("listing_id IS NOT NULL")
+    listings = priced_listings(sightings)
     comparisons = with_local_medians(listings).drop(*(name for name in listings.columns if name != "listing_id"))
-    enriched = listings.withColumns(
+    enriched = _priced(_current_whole_rows(sightings)).withColumns(
         {
             **{alias: F.col(name) for alias, name in _TIME_ALIASES.items()},
             **derive.presence_flags(),
@@ -77,3 +83,17 @@ def listing_master(sightings: DataFrame, snapshot_date: date) -> DataFrame:
     )
     in_order = dict.fromkeys([*sightings.columns, *_TIME_ALIASES, *enriched.columns, *comparisons.columns])
     return enriched.join(comparisons, "listing_id", "left").selectExpr(*(f"`{name}`" for name in in_order))
+
+
+def _current(sightings: DataFrame) -> DataFrame:
+    return current_listings(sightings, _MEDIAN_INPUTS)
+
+
+def _current_whole_rows(sightings: DataFrame) -> DataFrame:
+    """`_current` for a caller that keeps all columns: few superseded rows are shuffled, and all rows go packed."""
+    candidates = possible_members(sightings, _current(sightings), ["listing_id", *RECENCY])
+    return with_texts_packed(candidates, _current, _NOT_PACKED)
+
+
+def _priced(listings: DataFrame) -> DataFrame:
+    return listings.withColumns(derive.normalized_names() | derive.price_rates())
