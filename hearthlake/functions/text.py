@@ -10,9 +10,9 @@ NULL_WORDS = ("", "null", "none", "na", "n/a")
 # to plan, and generate a method too long for the JVM to compile. Most values need no change and skip the regex.
 _IRREGULAR_SPACING = " OR ".join(f"contains(cell, '{spacing}')" for spacing in ("  ", *"\t\n\v\f\r"))
 _CLEAN_CELL = rf"""cell -> CASE
-    WHEN octet_length(trim(cell)) <= {max(map(len, NULL_WORDS))} AND lower(trim(cell)) IN {NULL_WORDS} THEN NULL
+    WHEN cell IS NULL OR octet_length(cell) <= {max(map(len, NULL_WORDS))} AND lower(cell) IN {NULL_WORDS} THEN NULL
     WHEN {_IRREGULAR_SPACING} THEN trim(regexp_replace(cell, r'\s+', ' '))
-    ELSE trim(cell) END"""
+    ELSE cell END"""
 
 
 def squeeze_space(text: Column) -> Column:
@@ -25,7 +25,7 @@ def clean_text(text: Column) -> Column:
 
     Null words are recognised before tabs and line breaks become spaces, so a lone tab ends as empty text.
     """
-    return F.call_function("transform", F.array(text), F.expr(_CLEAN_CELL))[0]
+    return F.call_function("transform", F.array(F.trim(text)), F.expr(_CLEAN_CELL))[0]
 
 
 def remove_space(text: Column) -> Column:

@@ -167,7 +167,7 @@ def _count_rows(spark: SparkSession, source: Source, observed: Mapping[str, int]
 
 def _small_file_settings(spark: SparkSession, streams: int, only_lists: bool) -> dict[str, str]:
     """By default Spark looks up each small file in a task and reads 32 per task: too few pages, and too many lists."""
-    share_of_cores = str(max(2, spark.sparkContext.defaultParallelism * 2 // max(streams, 1)))
+    share_of_cores = str(max(2, spark.sparkContext.defaultParallelism * 4 // max(streams, 1)))
     return {
         "spark.sql.files.openCostInBytes": str(arrivals.LIST_BYTES if only_lists else 64 << 10),
         "spark.sql.files.minPartitionNum": share_of_cores,

@@ -25,12 +25,17 @@ class GoldRefreshError(RuntimeError):
 
 
 def refresh_gold(
-    lake: Lakehouse, validated: DataFrame, snapshot_date: date, marts: Collection[Table] = MARTS
+    lake: Lakehouse,
+    validated: DataFrame,
+    snapshot_date: date,
+    marts: Collection[Table] = MARTS,
+    mostly_current: bool = False,
 ) -> dict[str, str]:
     """Replace the master, then the marts, which read the stored master side by side.
 
     Each table ends `refreshed`, `failed`, or `skipped` because the master failed. One mart's failure does not
     stop the others. The statuses are returned if all is well, and raised as a `GoldRefreshError` otherwise.
+    `mostly_current` is as for `listing_master`.
     """
     statuses, errors = {table.name: "skipped" for table in (MASTER, *marts)}, {}
 
@@ -42,7 +47,7 @@ def refresh_gold(
             statuses[table.name], errors[table.name] = "failed", error
 
     with session_settings(lake.spark, WIDE_ROW_SETTINGS | _MASTER_SETTINGS):
-        refresh(MASTER, partial(listing_master, validated, snapshot_date))
+        refresh(MASTER, partial(listing_master, validated, snapshot_date, mostly_current))
     if not errors:
         master = lake.read(MASTER)
         run_concurrently(lake.spark, [partial(refresh, table, partial(MARTS[table], master)) for table in marts])

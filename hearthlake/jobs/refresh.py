@@ -12,6 +12,7 @@ from hearthlake.jobs.tables import CLEANED, FLATTENED, QUARANTINE, VALIDATED
 from hearthlake.operators.rules import Rule
 from hearthlake.plans.quality import LISTING_RULES
 from hearthlake.schema import PAYLOAD_FIELDS, PayloadField
+from hearthlake.session import SHORT_SHUFFLE_TASK_SETTINGS, session_settings, short_task_settings
 from hearthlake.sources.registry import Source
 from hearthlake.storage.lakehouse import Lakehouse
 
@@ -54,7 +55,8 @@ def refresh_lakehouse(
     if recheck_quarantine:
         replay_quarantine(lake, rules, run_time)
     sightings = update_current_listings(lake) if incremental else lake.read(VALIDATED)
-    refresh_gold(lake, sightings, run_time.date())
+    with session_settings(spark, SHORT_SHUFFLE_TASK_SETTINGS):
+        refresh_gold(lake, sightings, run_time.date(), mostly_current=incremental)
     if put_away:
         for source in sources:
             if source.root is None:
@@ -94,6 +96,7 @@ def rebuild_from_raw(
 def _refine_new_pages(
     lake: Lakehouse, run_time: datetime | None, rules: Sequence[Rule], fields: Sequence[PayloadField]
 ) -> None:
-    flatten_raw(lake, fields)
-    clean_stream(lake, lake.read_stream(FLATTENED))
-    route_stream(lake, lake.read_stream(CLEANED), run_time, rules)
+    with session_settings(lake.spark, short_task_settings(lake.spark)):
+        flatten_raw(lake, fields)
+        clean_stream(lake, lake.read_stream(FLATTENED))
+        route_stream(lake, lake.read_stream(CLEANED), run_time, rules)

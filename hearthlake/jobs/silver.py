@@ -13,7 +13,7 @@ from hearthlake.jobs.tables import CLEANED, QUARANTINE, RECHECKS, VALIDATED
 from hearthlake.operators.rules import Rule
 from hearthlake.plans.cleaning import clean_listings
 from hearthlake.plans.quality import LISTING_RULES, evaluate_rules, quarantined_rows, validated_rows
-from hearthlake.session import WIDE_ROW_SETTINGS, run_concurrently, session_settings
+from hearthlake.session import WIDE_ROW_SETTINGS, run_concurrently, session_settings, short_task_settings
 from hearthlake.storage.batches import BatchFolder
 from hearthlake.storage.lakehouse import Lakehouse
 from hearthlake.streaming.flows import for_each_batch
@@ -57,7 +57,8 @@ def update_current_listings(lake: Lakehouse) -> DataFrame:
     Gold comes out the same from it as from all validated rows, without reading the superseded sightings again.
     """
     validated, current = lake.read_stream(VALIDATED), current_table(lake)
-    for_each_batch(validated, lake.checkpoint(lake.in_build("current_listings")), current.path, current.merge)
+    with session_settings(lake.spark, short_task_settings(lake.spark)):
+        for_each_batch(validated, lake.checkpoint(lake.in_build("current_listings")), current.path, current.merge)
     return current.read().selectExpr(*validated.columns)
 
 

@@ -63,16 +63,17 @@ def with_local_medians(listings: DataFrame) -> DataFrame:
     )
 
 
-def listing_master(sightings: DataFrame, snapshot_date: date) -> DataFrame:
+def listing_master(sightings: DataFrame, snapshot_date: date, mostly_current: bool = False) -> DataFrame:
     """Each listing's current row with all its columns and 38 derived ones, as of the snapshot date.
 
     Whole rows are shuffled once, by listing. The comparisons are worked out on a few columns and join them there.
+    Sightings that are `mostly_current` are not thinned out and packed first, which saves time and changes no row.
     """
     # The join would add this filter to just one of the readings, which then could not share a shuffle.
     sightings = sightings.where("listing_id IS NOT NULL")
     listings = priced_listings(sightings)
     comparisons = with_local_medians(listings).drop(*(name for name in listings.columns if name != "listing_id"))
-    enriched = _priced(_current_whole_rows(sightings)).withColumns(
+    enriched = (listings if mostly_current else _priced(_current_whole_rows(sightings))).withColumns(
         {
             **{alias: F.col(name) for alias, name in _TIME_ALIASES.items()},
             **derive.presence_flags(),

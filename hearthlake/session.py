@@ -14,6 +14,9 @@ T = TypeVar("T")
 # Above this many fields Spark generates many small methods instead, which run much faster.
 WIDE_ROW_SETTINGS = {"spark.sql.codegen.maxFields": "50"}
 
+# A megabyte of shuffled listings takes about a third of a second to sort and store.
+SHORT_SHUFFLE_TASK_SETTINGS = {"spark.sql.adaptive.advisoryPartitionSizeInBytes": "16m"}
+
 SESSION_DEFAULTS = {
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
@@ -26,6 +29,7 @@ SESSION_DEFAULTS = {
 }
 
 _SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
+_TASKS_PER_CORE = 4
 
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
@@ -38,6 +42,14 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
     return spark
 
 
+def short_task_settings(spark: SparkSession) -> dict[str, str]:
+    """For stages that work long on each stored byte. With one task per core, all would wait for the largest."""
+    return {
+        "spark.sql.files.minPartitionNum": str(_TASKS_PER_CORE * spark.sparkContext.defaultParallelism),
+        **SHORT_SHUFFLE_TASK_SETTINGS,
+    }
+
+
 @contextmanager
 def session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     """Apply SQL settings inside the block only. A setting that the user has chosen is left alone."""

@@ -16,7 +16,7 @@ from hearthlake.plans.quality import LISTING_RULES, relax_rules
 from hearthlake.sources import landing
 from hearthlake.sources.registry import Source, registered_sources
 from hearthlake.storage.lakehouse import Lakehouse
-from tests.support import crash_on_write, instant, records, tuples
+from tests.support import crash_on_write, instant, records, settings, tuples
 
 NORTH = Source("north", "Northby", "upload")
 SOUTH = Source("south", "Southby", "push")
@@ -303,3 +303,15 @@ def test_the_registry_rejects_repeated_and_unsafe_names(spark):
 def test_the_registry_may_be_of_any_size(spark):
     registry = spark.range(1001).selectExpr("concat('s', id) AS source_name", "'X' AS city", "'t' AS source_type")
     assert len(registered_sources(registry)) == 1001
+
+
+def test_a_load_of_many_files_is_refined_in_several_tasks_per_core(spark, lake):
+    count = 2 * spark.sparkContext.defaultParallelism
+    tags = (1, instant(), NORTH.city, NORTH.name, NORTH.type, instant())
+    pages = [(page(home(number + 1)), "page.json", f"north/{number}/page.json", *tags) for number in range(count)]
+    bronze.declare_raw(lake)
+    with settings(spark, files_maxRecordsPerFile=1):
+        lake.append_batch(tables.RAW, spark.createDataFrame(pages, landing.RAW_COLUMNS), "pages")
+    load_new_files(lake, [])
+    assert len(lake.read(tables.CLEANED).inputFiles()) == count
+    assert ids(lake, tables.VALIDATED) == list(range(1, count + 1))
