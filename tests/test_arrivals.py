@@ -1,11 +1,12 @@
 """Landed files are found and read in tasks, and come out as they do from Spark's own file source."""
 
 from hearthlake.jobs import bronze, tables
+from hearthlake.jobs.refresh import rebuild_from_raw
 from hearthlake.sources import arrivals
 from hearthlake.sources.registry import Source
 from hearthlake.storage.lakehouse import Lakehouse
 from tests.support import assert_same_rows, files_known_to_streams, instant, records
-from tests.test_lakehouse_job import NORTH, land, raw_paths
+from tests.test_lakehouse_job import NORTH, home, ids, land, page, raw_paths
 
 
 def test_a_stream_remembers_one_list_for_many_pages_and_none_for_an_idle_run(lake):
@@ -44,3 +45,14 @@ def test_a_source_may_change_between_the_file_source_and_lists(lake, monkeypatch
 
 def test_a_scheme_that_only_spark_knows_is_not_reachable():
     assert not arrivals.is_reachable("made-up://store/landing", "north")
+
+
+def test_no_stream_holds_page_names_before_or_after_a_rebuild(lake):
+    land(lake.landing_root, "north/one.json", page(home(1)))
+    bronze.ingest_pages(lake, [NORTH])
+    rebuild_from_raw(lake)
+    land(lake.landing_root, "north/two.json", page(home(2)))
+    bronze.ingest_pages(lake, [NORTH])
+    bronze.flatten_raw(lake)
+    assert ids(lake, tables.FLATTENED) == ["1", "2"]
+    assert {path.rsplit(".", 1)[1] for path in files_known_to_streams(lake)} == {"parquet"}
