@@ -111,9 +111,15 @@ def with_restored_times(pages: DataFrame, root: str) -> DataFrame:
 
 def put_away(loaded: DataFrame, root: str, source: Source) -> None:
     """Move the source's files whose `source_file_path` is in `loaded` to the same path under `LOADED_FOLDER`."""
-    listed = loaded.sparkSession.read.format("binaryFile").options(**_PAGE_FILES).load(f"{root}/{source.name}")
-    landed = listed.select(_relative_path(F.col("path"), root).alias("source_file_path"))
-    _run_on_executors(checkpointed(landed.join(loaded, "source_file_path", "left_semi")), _move_files, root)
+    spark, path = loaded.sparkSession, F.col("path")
+    if arrivals.is_reachable(root, source.name):
+        listed = arrivals.list_files(spark, root, source.name, PAGE_SUFFIX)
+    else:
+        listed = spark.read.format("binaryFile").options(**_PAGE_FILES).load(f"{root}/{source.name}")
+        path = _relative_path(path, root)
+    # A broadcast would collect the names in one place.
+    due = listed.select(path.alias("source_file_path")).join(loaded.hint("merge"), "source_file_path", "left_semi")
+    _run_on_executors(checkpointed(due), _move_files, root)
 
 
 def find_files(paths: DataFrame, root: str) -> DataFrame:

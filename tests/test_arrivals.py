@@ -1,11 +1,13 @@
 """Landed files are found and read in tasks, and come out as they do from Spark's own file source."""
 
+from pyspark.sql import DataFrameReader
+
 from hearthlake.jobs import bronze, tables
 from hearthlake.jobs.refresh import rebuild_from_raw
-from hearthlake.sources import arrivals
+from hearthlake.sources import arrivals, landing
 from hearthlake.sources.registry import Source
 from hearthlake.storage.lakehouse import Lakehouse
-from tests.support import assert_same_rows, files_known_to_streams, instant, records
+from tests.support import assert_same_rows, files_known_to_streams, instant, records, tuples
 from tests.test_lakehouse_job import NORTH, home, ids, land, page, raw_paths
 
 
@@ -56,3 +58,16 @@ def test_no_stream_holds_page_names_before_or_after_a_rebuild(lake):
     bronze.flatten_raw(lake)
     assert ids(lake, tables.FLATTENED) == ["1", "2"]
     assert {path.rsplit(".", 1)[1] for path in files_known_to_streams(lake)} == {"parquet"}
+
+
+def test_files_to_put_away_are_found_in_tasks(spark, lake, monkeypatch):
+    for day in (1, 9):
+        land(lake.landing_root, f"north/{day}.json", "{}", modified=instant(day))
+    bronze.ingest_pages(lake, [NORTH])
+    formats, choose = [], DataFrameReader.format
+    monkeypatch.setattr(DataFrameReader, "format", lambda reader, name: formats.append(name) or choose(reader, name))
+    bronze.put_away_loaded_files(lake, NORTH, instant(5))
+
+    assert "binaryFile" not in formats
+    found = landing.find_files(lake.read(tables.RAW).selectExpr("source_file_path AS file_path"), lake.landing_root)
+    assert sorted(tuples(found)) == [("north/1.json", "archive", 2), ("north/9.json", "landing", 2)]
