@@ -8,7 +8,7 @@ from hearthlake.sources import arrivals, landing
 from hearthlake.sources.registry import Source
 from hearthlake.storage.lakehouse import Lakehouse
 from tests.support import assert_same_rows, files_known_to_streams, instant, records, tuples
-from tests.test_lakehouse_job import NORTH, home, ids, land, page, raw_paths
+from tests.test_lakehouse_job import NORTH, SOUTH, home, ids, land, page, raw_paths
 
 
 def test_a_stream_remembers_one_list_for_many_pages_and_none_for_an_idle_run(lake):
@@ -71,3 +71,13 @@ def test_files_to_put_away_are_found_in_tasks(spark, lake, monkeypatch):
     assert "binaryFile" not in formats
     found = landing.find_files(lake.read(tables.RAW).selectExpr("source_file_path AS file_path"), lake.landing_root)
     assert sorted(tuples(found)) == [("north/1.json", "archive", 2), ("north/9.json", "landing", 2)]
+
+
+def test_the_backlog_of_an_added_source_takes_one_list(lake):
+    paths = ["north/0.json", *(f"south/{number:02d}.json" for number in range(40))]
+    for path in paths:
+        land(lake.landing_root, path, "{}", modified=instant(-365))
+    for sources in ([NORTH], [NORTH, SOUTH]):
+        bronze.ingest_pages(lake, sources)
+    assert raw_paths(lake) == paths
+    assert len(files_known_to_streams(lake)) == 2
