@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from hearthlake.history.current_table import monthly_loads
 from hearthlake.jobs import bronze, silver, tables
 from hearthlake.jobs.gold import refresh_gold
-from hearthlake.jobs.reconcile import file_accounts, gold_totals, row_counts
+from hearthlake.jobs.reconcile import counted_master, file_accounts, gold_totals, row_counts
 from hearthlake.jobs.refresh import load_new_files, rebuild_from_raw, refresh_lakehouse
 from hearthlake.jobs.withdrawal import BadLoads, withdraw_loads, withdrawal_report
 from hearthlake.periods import ARCHIVE_CUTOFF, INTERIM_RUN_TIME, RUN_TIME, SNAPSHOT_DATE, START_OF_JUNE, START_OF_MAY
@@ -137,8 +137,7 @@ def end_to_end_schema_upgrade(spark: SparkSession, data_dir: str) -> DataFrame:
     refresh_lakehouse(spark, lake.root, sources, RUN_TIME, lake.catalog, lake.prefix, fields=fields)
 
     shown = ("listing_id", "source_file_path", "ingestion_time", "price", *(field.column for field in _LATER_FIELDS))
-    sightings = lake.read(tables.VALIDATED).groupBy("listing_id").agg(F.count("*").alias("sighting_count"))
-    return lake.read(tables.MASTER).select(*shown).join(sightings, "listing_id")
+    return counted_master(lake).select(*shown, "sighting_count")
 
 
 def landing_archive_and_reset(spark: SparkSession, data_dir: str) -> DataFrame:

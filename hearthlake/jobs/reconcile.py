@@ -16,6 +16,13 @@ def row_counts(lake: Lakehouse, tables: Iterable[Table] = LISTING_TABLES) -> Dat
     return reduce(DataFrame.union, (_totals(lake, table) for table in tables))
 
 
+def counted_master(lake: Lakehouse) -> DataFrame:
+    """The stored master, with the number of each listing's validated rows as `sighting_count`."""
+    sightings = lake.read(VALIDATED).groupBy("listing_id").agg(F.count("*").alias("sighting_count"))
+    # A few columns of the wide master pass for a small table, and a broadcast would collect every listing.
+    return lake.read(MASTER).join(sightings.hint("merge"), "listing_id")
+
+
 def gold_totals(lake: Lakehouse) -> DataFrame:
     """Per gold table: its rows, the listings that they cover, and its oldest snapshot date."""
 

@@ -83,7 +83,9 @@ def listing_master(sightings: DataFrame, snapshot_date: date, mostly_current: bo
         }
     )
     in_order = dict.fromkeys([*sightings.columns, *_TIME_ALIASES, *enriched.columns, *comparisons.columns])
-    return enriched.join(comparisons, "listing_id", "left").selectExpr(*(f"`{name}`" for name in in_order))
+    # A broadcast would collect a row for every listing in one place.
+    compared = enriched.join(comparisons.hint("merge"), "listing_id", "left")
+    return compared.selectExpr(*(f"`{name}`" for name in in_order))
 
 
 def _current(sightings: DataFrame) -> DataFrame:
